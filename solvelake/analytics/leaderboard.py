@@ -54,7 +54,7 @@ def ingest_counts(pages: DataFrame) -> DataFrame:
     counts = grouped.groupBy(F.coalesce("capture_id", "first_capture").alias("capture_id")).agg(
         F.sum(F.when(is_capture, F.col("found"))).alias("found"),
         F.sum(F.when(is_capture, F.col("parsed"))).alias("parsed"),
-        F.count("first_capture").alias("kept"),
+        F.count_if(~is_capture).alias("kept"),
     )
     captures = pages.select("capture_id", "crawl_no", "page")
     return captures.join(counts, "capture_id", "left").fillna(0, ["found", "parsed", "kept"])

@@ -3,3 +3,36 @@
 A query that writes does so in a new folder under `spark.checkpoint.dir`. Beside most modules, a
 `_sql` module states the same results in plain DuckDB SQL, which the tests hold the queries to.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from solvelake.plans import (
+    activity,
+    audience,
+    contests,
+    discussions,
+    ingest,
+    merges,
+    models,
+    problems,
+    reports,
+    streams,
+    views,
+)
+
+_MODULES = (ingest, reports, merges, views, problems, discussions, activity, contests, audience, streams, models)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

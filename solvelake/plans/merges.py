@@ -27,7 +27,7 @@ def language_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each refetched user's languages in the stored table, and give the change log."""
     languages = merge.CurrentLanguageStats(spark, new_folder(spark, "current-languages"))
     languages.seed(read_table(spark, data_dir, "language_stats"))
-    return languages.refresh(read_table(spark, data_dir, "api_responses"))
+    return languages.merge(read_table(spark, data_dir, "api_responses"))
 
 
 def submission_history_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -98,7 +98,9 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back what `write_csv` wrote."""
-    return spark.read.schema(schema).options(header="true", multiLine="true", lineSep="\n", **_DIALECT).csv(path)
+    # With Spark's default null value, the quoted empty text would be read as null too.
+    options = {"header": "true", "multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
+    return spark.read.schema(schema).options(**options, **_DIALECT).csv(path)
 
 
 def unpack_inbox(csv_files: DataFrame, folder: str, datasets: Sequence[str] = ()) -> dict[str, str]:

@@ -40,12 +40,12 @@ class Markup:
 
 _RAW_FIELDS = ("rank_text", "href", "link_text", "score_text", "title", "contests_text")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# One match per tag or run of text. Comments, scripts, styles and declarations capture nothing.
+# One match per tag or run of text. Comments, declarations and the insides of scripts and styles capture nothing.
 _TOKEN = re.compile(
     r"""</(?P<end>[a-z][^\s/>]*)[^>]*>?
-      | <!--.*?(?:-->|\Z) | <script(?=[\s/>]).*?(?:</script\s*>|\Z) | <style(?=[\s/>]).*?(?:</style\s*>|\Z)
+      | <(?P<opaque>script|style)(?=[\s/>]).*?(?:</(?P=opaque)\s*>|\Z)
       | <(?P<start>[a-z][^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*)>?
-      | <[!?][^>]*>?
+      | <!--.*?(?:-->|\Z) | <[!?][^>]*>?
       | (?P<text>.[^<]*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -115,8 +115,8 @@ def _outline(html: str) -> tuple[list[_Element], list[str]]:
     """A page's elements and texts. An end tag also closes what was left open inside; a stray one is ignored."""
     elements, texts, seen_tags = [], [], {}
     current = _Element("", {}, None, 0, 0)
-    for end, start, text in _TOKEN.findall(html):
-        if start:
+    for end, opaque, start, text in _TOKEN.findall(html):
+        if start := start or opaque and f"{opaque}/":
             tag, attributes, has_content = seen_tags.get(start) or seen_tags.setdefault(start, _start_tag(start))
             element = current.last_child = _Element(tag, attributes, current, len(elements) + 1, len(texts))
             elements.append(element)

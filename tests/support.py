@@ -6,7 +6,9 @@ import csv
 import json
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -76,6 +78,14 @@ def run_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and give the plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def plain(value):
     """Rows, structs and lists as nested tuples."""
     if isinstance(value, Mapping):
