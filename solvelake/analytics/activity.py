@@ -20,6 +20,8 @@ from solvelake.runtime import stage
 from solvelake.sources.tables import ACCEPTED, ALL_LEVELS, LEVELS, TIERS
 
 RECENT_LIMIT = 20
+ACCOUNT_FIELDS = ("username", "real_name", "country", "ranking", "reputation", "points", "badges")
+RECENT_FIELDS = ("title_slug", "submitted_at", "status", "lang")
 _FIGURES = ("tried", "submissions", "solved", "ac_submissions")
 
 
@@ -108,10 +110,10 @@ def submission_calendar(submissions: DataFrame) -> DataFrame:
     return counts.select("username", "day", midnight_epoch("day").alias("day_epoch"), "submissions")
 
 
-def calendar_texts(calendar: DataFrame) -> DataFrame:
+def calendar_texts(calendar: DataFrame, per: Sequence[str] = ("username",)) -> DataFrame:
     """Each user's `submission_calendar` as JSON text from epoch seconds to count, days ascending."""
     days = F.sort_array(F.collect_list(F.struct("day_epoch", "submissions")))
-    return calendar.groupBy("username").agg(F.to_json(F.map_from_entries(days)).alias("submissionCalendar"))
+    return calendar.groupBy(*per).agg(F.to_json(F.map_from_entries(days)).alias("submissionCalendar"))
 
 
 def year_calendar(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -168,15 +170,21 @@ def recent_accepted(
     )
 
 
-def assemble_profiles(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
+def assemble_profiles(
+    profiles: DataFrame,
+    submissions: DataFrame,
+    problems: DataFrame,
+    account_fields: Sequence[str] = ACCOUNT_FIELDS,
+    recent_fields: Sequence[str] = RECENT_FIELDS,
+) -> DataFrame:
     """Every account as one nested document: profile, counts per level, calendar and recent submissions."""
-    accounts = profiles.select("username", "real_name", "country", "ranking", "reputation", "points", "badges")
+    accounts = profiles.select(*account_fields)
     calendars = (
         submission_calendar(submissions)
         .groupBy("username")
         .agg(F.sort_array(F.collect_list(F.struct("day", "submissions"))).alias("calendar"))
     )
-    entry = F.struct("position", F.struct("title_slug", "submitted_at", "status", "lang").alias("entry"))
+    entry = F.struct("position", F.struct(*recent_fields).alias("entry"))
     recent = (
         recent_submissions(submissions, problems)
         .groupBy("username")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.functions.text import all_of, any_of, whole_number
-from solvelake.operators.ranking import top_rows
+from solvelake.operators.ranking import least_per_key, top_rows
 from solvelake.sources.tables import ALL_LEVELS, LEVELS
 
 DEFAULT_PAGE_SIZE = 20
@@ -48,6 +48,11 @@ def filter_problems(problems: DataFrame, searches: dict[str, ProblemSearch]) ->
     return problems.select(F.explode(matched).alias("request"), "question_id", "title_slug", "difficulty")
 
 
+def list_order() -> list[Column]:
+    """By displayed number; ids that are no number go last."""
+    return [whole_number("frontend_id").asc_nulls_last(), F.asc("question_id")]
+
+
 def problem_page(
     problems: DataFrame, search: ProblemSearch = ProblemSearch(), skip: int | None = None, limit: int | None = None
 ) -> DataFrame:
@@ -61,12 +66,16 @@ def problem_page(
     if not limit:
         limit = 1 if limit is None and skip is not None else DEFAULT_PAGE_SIZE
     matches = problems.filter(search.condition()).select("question_id", "frontend_id", "title", "difficulty")
-    order = [whole_number("frontend_id").asc_nulls_last(), "question_id"]
-    page = top_rows(matches, order, (skip or 0) + limit).filter(F.col("position") > (skip or 0))
+    page = top_rows(matches, list_order(), (skip or 0) + limit).filter(F.col("position") > (skip or 0))
     total = matches.agg(F.count("*")).scalar()
     return page.select(F.col("position").cast("bigint"), total.alias("total"), *matches.columns)
 
 
+def one_per_slug(problems: DataFrame) -> DataFrame:
+    """The catalogue with unique slugs: should two problems claim one, it names the one of least id."""
+    return least_per_key(problems, ["title_slug"], ["question_id"])
+
+
 def lookup_problems(problems: DataFrame, slugs: DataFrame | str | None) -> DataFrame:
     """The problem of one slug, or of each distinct `title_slug` in a table. `found` is false for unknown ones."""
     if not isinstance(slugs, DataFrame):
@@ -75,7 +84,8 @@ def lookup_problems(problems: DataFrame, slugs: DataFrame | str | None) -> DataF
         problems = problems.filter(F.col("title_slug") == slugs)
         slugs = problems.sparkSession.range(1).select(F.lit(slugs).alias("title_slug"))
     details = ["question_id", "frontend_id", "title", "difficulty", "is_paid_only", "likes", "dislikes", "content"]
-    joined = slugs.select("title_slug").distinct().join(problems, "title_slug", "left")
+    known = one_per_slug(problems.select("title_slug", *details))
+    joined = slugs.select("title_slug").distinct().join(known, "title_slug", "left")
     return joined.select("title_slug", F.col("question_id").isNotNull().alias("found"), *details)
 
 

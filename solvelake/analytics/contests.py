@@ -128,12 +128,13 @@ def acceptance_by_rating(
         "difficulty",
         is_accepted().alias("accepted"),
     ).drop("submission_id")
+    points = F.floor(_finite_rating())
     bands = (
         results.select(
             "username",
             F.col("contest_start").alias("moment"),
             "contest_id",
-            (F.floor(_finite_rating() / band_width) * band_width).alias("rating_band"),
+            F.try_subtract(points, F.pmod(points, F.lit(band_width))).alias("rating_band"),
         )
         .dropna(subset="rating_band")
         .distinct()

@@ -23,7 +23,7 @@ COMMENT_ORDERS = {
 def topic_details(topics: DataFrame, comments: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every topic with its post, rewards, author and number of top-level comments."""
     post = ["topic_id", "title", "content", "created_at", "view_count", "vote_count", "pinned", "tags", "coin_rewards"]
-    authored = _with_author(topics.select(*post, "username"), profiles, "avatar", "reputation", "is_active")
+    authored = with_author(topics.select(*post, "username"), profiles, "avatar", "reputation", "is_active")
     counts = _comment_counts(comments.filter(F.col("parent_id").isNull()))
     return authored.join(counts, "topic_id", "left").select(
         *authored.columns, F.coalesce("top_level_comment_count", F.lit(0)).alias("top_level_comment_count")
@@ -50,7 +50,7 @@ def official_solutions(problems: DataFrame, topics: DataFrame, comments: DataFra
         .join(_comment_counts(comments), "topic_id", "left")
         .fillna(0, counts)
     )
-    return solutions.join(_with_author(discussions, profiles, "reputation"), "question_id", "left").select(
+    return solutions.join(with_author(discussions, profiles, "reputation"), "question_id", "left").select(
         *solutions.columns, "topic_id", "view_count", "author", *counts, "author_reputation"
     )
 
@@ -72,7 +72,7 @@ def trending_topics(
     top = top_rows(visible, [F.desc_nulls_last("view_count"), "topic_id"], first or DEFAULT_TRENDING)
     # The inner join lets the few authors pick their profiles without a shuffle of all profiles.
     authors = profiles.join(top.select("username").distinct(), "username")
-    return _with_author(top.select("position", *visible.columns), authors, "avatar", "is_active")
+    return with_author(top.select("position", *visible.columns), authors, "avatar", "is_active")
 
 
 def comment_pages(
@@ -140,7 +140,7 @@ def _comment_counts(comments: DataFrame) -> DataFrame:
     )
 
 
-def _with_author(posts: DataFrame, profiles: DataFrame, *details: str) -> DataFrame:
+def with_author(posts: DataFrame, profiles: DataFrame, *details: str) -> DataFrame:
     """Rename `username` to `author` and add profile `details` as `author_...`, null without a profile."""
     authors = profiles.select("username", *(F.col(name).alias(f"author_{name}") for name in details))
     return lookup(posts, authors, ["username"]).withColumnRenamed("username", "author")

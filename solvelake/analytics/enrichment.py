@@ -18,20 +18,20 @@ UNKNOWN_LANGUAGE = "Unknown"
 LANGUAGE_LIST = "matchedUser.languageProblemCount"
 
 
-def solved_counts(default: int | None = 0) -> dict[str, Column]:
-    """The six counts of a decoded 'profile' response, each from the first entry with its level's label."""
-    counts = {}
-    for names, source in ((TRIED_COUNTS, "totalSubmissionNum"), (ACCEPTED_COUNTS, "acSubmissionNum")):
-        entries = payload(
-            "profile", f"matchedUser.submitStats.{source}", "array<struct<difficulty:string, count:variant>>"
-        )
-        for name, level in zip(names, LEVELS):
-            count = F.when(F.col("status") == OK, first_labelled(entries, F.lit(level))["count"])
-            counts[name] = documents.value_or_default(count, "int", default)
-    return counts
-
-
-def first_labelled(entries: Column, difficulty: Column) -> Column:
+def with_solved_counts(decoded: DataFrame, default: int | None = 0) -> DataFrame:
+    """Add the six counts of decoded 'profile' responses, each from the first entry with its level's label."""
+    sources = {"totalSubmissionNum": TRIED_COUNTS, "acSubmissionNum": ACCEPTED_COUNTS}
+    lists = ", ".join(f"{source}: array<struct<difficulty:string, count:variant>>" for source in sources)
+    stats = F.when(F.col("status") == OK, payload("profile", "matchedUser.submitStats", f"struct<{lists}>"))
+    counts = {
+        name: documents.value_or_default(first_labelled(F.col(f"_stats.{source}"), level)["count"], "int", default)
+        for source, names in sources.items()
+        for name, level in zip(names, LEVELS)
+    }
+    return decoded.withColumn("_stats", stats).withColumns(counts).drop("_stats")
+
+
+def first_labelled(entries: Column, difficulty: Column | str) -> Column:
     """The first of a list's entries with that `difficulty`, else null."""
     return F.get(entries, (F.array_position(entries["difficulty"], difficulty) - 1).cast("int"))
 
@@ -60,11 +60,11 @@ def user_figures(responses: DataFrame) -> DataFrame:
     holds null for the user or for the list: the service doesn't know it, so it gets no rows.
     """
     is_profile = F.col("kind") == "profile"
-    counts = F.struct(*(count.alias(name) for name, count in solved_counts().items()))
+    counts = F.struct(*SOLVED_COUNTS)
     skipped = documents.is_explicit_null(DOCUMENT, "data.matchedUser") | documents.is_explicit_null(
         DOCUMENT, f"data.{LANGUAGE_LIST}"
     )
-    extracted = ok_responses(responses, "profile", "languages").select(
+    extracted = with_solved_counts(ok_responses(responses, "profile", "languages")).select(
         F.col("request_key").alias("username"),
         F.when(is_profile, F.struct(*RECENCY, counts.alias("counts"))).alias("profile"),
         F.when(~is_profile, F.struct(*RECENCY, language_entries().alias("languages"), skipped.alias("skipped"))).alias(

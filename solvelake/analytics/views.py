@@ -112,24 +112,25 @@ def _counts_by_position(entries: Column) -> list[Column]:
     return [F.get(entries["count"], place) for place in range(4)]
 
 
-def parse_calendar(text: Column) -> Column:
-    """Calendar text as an ascending list of (day, count); null unless it maps whole numbers to integers."""
+_CALENDAR_ENTRY = r'\s*+" *+[+-]?[0-9]++ *+"\s*+:\s*+-?[0-9]++\s*+'
+_CALENDAR = rf"\A\s*+\{{(?:{_CALENDAR_ENTRY}(?:,{_CALENDAR_ENTRY})*+|\s*+)\}}\s*+\z"
+
 
-    def day_and_count(entry: Column) -> Column:
-        value = entry["value"]
-        count = F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
-        return F.struct(whole_number(entry["key"], "bigint").alias("day"), count.alias("count"))
+def calendar_map(text: Column) -> Column:
+    """Calendar text as a map; null unless it is a JSON object from whole numbers to integers."""
+    return F.from_json(F.regexp_extract(text, _CALENDAR, 0), "map<string, int>")
 
-    def days(document: Column) -> Column:
-        entries = F.map_entries(documents.field(document, "", "map<string, variant>"))
-        return F.when(documents.is_complete(document), F.transform(entries, day_and_count))
 
-    def checked(entries: Column) -> Column:
-        is_valid = F.forall(entries, lambda entry: entry["day"].isNotNull() & entry["count"].isNotNull())
-        return F.when(is_valid, F.sort_array(entries))
+def parse_calendar(text: Column) -> Column:
+    """The `calendar_map` as an ascending list of (day, count), with days in epoch seconds."""
+
+    def in_order(days: Column) -> Column:
+        all_fit = F.array_size(F.array_compact(days["day"])) == F.array_size(days)
+        return F.when(all_fit, F.sort_array(days))
 
-    # Passing each step through a one-element list computes it once, however often the next step uses it.
-    return F.transform(F.transform(F.array(documents.parse(text)), days), checked)[0]
+    days = F.map_entries(calendar_map(text)).try_cast("array<struct<day:bigint, count:int>>")
+    # As the one entry of a list, the parsed text is computed once however often it is used.
+    return F.transform(F.array(days), in_order)[0]
 
 
 @_view("profile")

@@ -143,7 +143,7 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the saved responses as typed tables and as route documents."""
     responses = read_for_parsing(spark, args.data, "api_responses")
-    serve.export_documents(responses, f"{args.out}/documents", args.origin)
+    serve.export_documents(serve.route_documents(responses, args.origin), args.out)
     return serve.publish_tables(responses, Warehouse(spark, f"{args.out}/tables", args.database)).counts
 
 

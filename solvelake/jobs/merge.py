@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvelake.analytics.enrichment import LANGUAGE_LIST, solved_counts
+from solvelake.analytics.enrichment import LANGUAGE_LIST, with_solved_counts
 from solvelake.analytics.leaderboard import READING_ORDER, ranked_entries
 from solvelake.analytics.roster import clean_names
 from solvelake.functions.text import all_of, whole_number
@@ -18,7 +18,7 @@ from solvelake.operators.ranking import greatest_per_key, least_per_key
 from solvelake.runtime import stage
 from solvelake.sources.batches import KeyedTable
 from solvelake.sources.leaderboard_html import NOT_AVAILABLE
-from solvelake.sources.responses import latest_ok, payload
+from solvelake.sources.responses import RECENCY, latest_ok, ok_responses, payload
 from solvelake.sources.tables import SOLVED_COUNTS, USER_COLUMNS
 
 INSERTED, UPDATED, DELETED, UNCHANGED, KEPT = "inserted", "updated", "deleted", "unchanged", "kept"
@@ -84,8 +84,9 @@ class CurrentSolvedStats:
 
     def merge(self, responses: DataFrame) -> DataFrame:
         """Merge the latest complete profiles, and give every user with an `action`: inserted, updated or unchanged."""
-        fresh = latest_ok(responses, "profile", solved_counts(default=None)).dropna()
-        both = _side_by_side(self.table.read(), fresh.withColumnRenamed("request_key", "username"))
+        profiles = with_solved_counts(ok_responses(responses, "profile"), default=None)
+        profiles = profiles.select(F.col("request_key").alias("username"), *RECENCY, *SOLVED_COUNTS)
+        both = _side_by_side(self.table.read(), greatest_per_key(profiles, ["username"], RECENCY).dropna())
         action = F.when(F.col("old").isNull(), INSERTED).when(F.col("new") != F.col("old"), UPDATED).otherwise(UNCHANGED)
         merged = both.withColumns({"row": F.coalesce("new", "old"), "action": action})
         changes = stage(merged.select("username", "row.*", "action"), "solved-changes")
@@ -125,8 +126,6 @@ class CurrentLanguageStats:
             *self._KEYS, old, F.coalesce("fresh_solved", F.when(F.col("refreshed").isNull(), old)).alias("new_solved")
         )
         changes = stage(pairs.withColumn("action", action), "language-changes")
-        self.table.upsert(
-            changes.filter(F.col("action").isin(INSERTED, UPDATED)).withColumn("problemssolved", new),
-            delete=changes.filter(F.col("action") == DELETED),
-        )
+        changed = changes.filter(F.col("action") != UNCHANGED).withColumn("problemssolved", new)
+        self.table.upsert(changed, delete_if=F.col("action") == DELETED)
         return changes

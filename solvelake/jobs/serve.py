@@ -6,7 +6,7 @@ The documents are keyed by URL, so any key-value store or static host can serve
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.analytics import views
+from solvelake.analytics.answers import all_answers
+from solvelake.functions import documents
 from solvelake.operators.ranking import greatest_per_key
 from solvelake.runtime import run_together, stage
 from solvelake.sources.payloads import PAYLOADS
-from solvelake.sources.responses import ERROR, MISSING, OK, RECENCY, decode, error_message, payload
+from solvelake.sources.responses import DOCUMENT, ERROR, MISSING, OK, RECENCY, decode, error_message, payload
 from solvelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,27 +38,26 @@ class PublishedResponses:
 def publish_tables(responses: DataFrame, warehouse: Warehouse) -> PublishedResponses:
     """Replace one typed table per kind with its ok responses, and `quarantine` with all that are not ok.
 
-    Each body is parsed once. The table `response_counts` gets the counts per kind and status.
+    One scan sorts the responses by destination, so each table reads only its own. The table
+    `response_counts` gets the counts per kind and status.
     """
     is_ok = F.col("status") == OK
-    routed = decode(responses).withColumns(
-        {
-            "error_message": error_message(),
-            "body": F.when(~is_ok, F.col("body")),
-            "target": F.when(~is_ok, QUARANTINE).when(F.col("kind").isin(*PAYLOADS), F.col("kind")),
-        }
+    target = F.when(~is_ok, QUARANTINE).when(F.col("kind").isin(*PAYLOADS), F.col("kind"))
+    routed = decode(responses).withColumns({"error_message": error_message(), "target": target}).drop(DOCUMENT)
+    routed = stage(routed.hint("rebalance", "target"), "routed-responses", partition_by=["target"])
+
+    def publish(kind: str) -> DataFrame:
+        request = ["response_id", "request_key", "fetched_at"]
+        rows = decode(routed.filter(F.col("target") == kind)).select(*request, F.inline(F.array(payload(kind))))
+        return warehouse.replace(kind, rows)
+
+    failures = routed.filter(F.col("target") == QUARANTINE).select(*responses.columns, "status")
+    *_, counts = run_together(
+        warehouse.spark,
+        *(partial(publish, kind) for kind in PAYLOADS),
+        partial(warehouse.replace, QUARANTINE, failures),
+        partial(warehouse.replace, "response_counts", routed.groupBy("kind", "status").count()),
     )
-    routed = stage(routed, "decoded-responses", partition_by=["target"])
-
-    tables = {
-        kind: routed.filter(F.col("target") == kind)
-        .select("response_id", "request_key", "fetched_at", F.explode(F.array(payload(kind))).alias("data"))
-        .select("response_id", "request_key", "fetched_at", "data.*")
-        for kind in PAYLOADS
-    }
-    tables[QUARANTINE] = routed.filter(F.col("target") == QUARANTINE).select(*responses.columns, "status")
-    tables["response_counts"] = routed.groupBy("kind", "status").agg(F.count("*").alias("responses"))
-    *_, counts = run_together(warehouse.spark, *(partial(warehouse.replace, *table) for table in tables.items()))
     log.info("Published the responses to %s; the table response_counts has their numbers", warehouse.folder)
 
     current = greatest_per_key(routed.filter(is_ok).select("kind", "request_key", *RECENCY), ["kind", "request_key"], RECENCY)
@@ -68,108 +69,47 @@ def publish_tables(responses: DataFrame, warehouse: Warehouse) -> PublishedRespo
     return PublishedResponses(statuses, counts)
 
 
-def _answer(http_status: int, document: Column) -> Column:
-    return F.struct(F.lit(http_status).alias("http_status"), document.alias("document"))
-
-
-def _error_object(message: Column) -> Column:
-    return F.to_json(F.struct(message.alias("error")))
-
-
-def _envelope() -> Column:
-    return F.col("body")
-
-
-def _data() -> Column:
-    return F.get_json_object("body", "$.data")
-
-
-def _forward_envelope() -> Column:
-    return _answer(200, _envelope())
-
-
-def _first_error() -> Column:
-    return _answer(500, _error_object(F.coalesce(error_message(), F.lit("The service reported an error."))))
-
-
-def _error_list() -> Column:
-    return _answer(400, F.get_json_object("body", "$.errors"))
+# What a route makes of a response: an ok one is reshaped by a view, unwrapped to its data or passed on whole.
+# One with errors is passed on whole (HTTP 200), or cut to its first message (500) or to its error list (400).
+DATA, ENVELOPE, FIRST_ERROR, ERROR_LIST = "data", "envelope", "first error", "error list"
 
 
 @dataclass(frozen=True)
 class Route:
-    """A URL pattern, the kind of response behind it, its document and its answer to a response with errors."""
+    """A URL pattern, the kind of response behind it, and its answers to an ok response and to one with errors."""
 
     name: str
     pattern: str
     kind: str
-    document: Callable[[], Column]
-    on_error: Callable[[], Column] = _forward_envelope
-
-    def url(self) -> Column:
-        """The URL of the response's request."""
-        key = F.col("request_key")
-        if self.kind == "year_calendar":
-            parts = [F.regexp_replace(key, r"/[^/]*+\z", ""), F.substring_index(key, "/", -1)]
-            return F.format_string(self.pattern, *map(_url_text, parts))
-        # The key of a problem list is a query string already.
-        return F.format_string(self.pattern, key if self.kind == "problems" else _url_text(key))
-
-    def answer(self) -> Column:
-        """The HTTP status and JSON document for a decoded response."""
-        reason = F.when(F.col("status") == MISSING, "The service didn't answer.")
-        unusable = _error_object(reason.otherwise("The service's answer couldn't be read."))
-        return (
-            F.when(F.col("status") == OK, _answer(200, self.document()))
-            .when(F.col("status") == ERROR, self.on_error())
-            .otherwise(_answer(500, unusable))
-        )
-
-
-def _url_text(text: Column) -> Column:
-    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
-
-
-def _view_route(name: str, pattern: str, view: views.View, on_error: Callable[[], Column] = _forward_envelope) -> Route:
-    def document() -> Column:
-        fields = (column.alias(key) for key, column in view.columns().items())
-        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-    return Route(name, pattern, view.kind, document, on_error)
-
-
-def _full_profile_document(field: views.Field) -> dict[str, Column]:
-    """The full profile with its calendar as a JSON object from day to count."""
-    columns = views.full_profile.shape(field)
-    days = columns["submissionCalendar"]
-    return {**columns, "submissionCalendar": F.transform(F.array(days), _day_map)[0]}
-
-
-def _day_map(days: Column) -> Column:
-    return F.when(F.size(F.array_distinct(days["day"])) == F.size(days), F.map_from_entries(days))
+    on_ok: views.View | str
+    on_error: str
 
 
 def routes(origin: str = views.DEFAULT_ORIGIN) -> list[Route]:
     """The 22 data routes, with the URL patterns that clients call."""
-    passed_on = partial(Route, document=_envelope, on_error=_first_error)
+
+    def reshaped(name: str, pattern: str, view: views.View, on_error: str = ENVELOPE) -> Route:
+        return Route(name, pattern, view.kind, view, on_error)
+
+    passed_on = partial(Route, on_ok=ENVELOPE, on_error=FIRST_ERROR)
     return [
-        _view_route("profile", "/%s", views.user_profile),
-        _view_route("badges", "/%s/badges", views.user_badges),
-        _view_route("solved", "/%s/solved", views.solved_summary),
-        _view_route("calendar", "/%s/calendar", views.calendar_text),
-        _view_route("contest", "/%s/contest", views.contest_summary),
-        _view_route("contest_history", "/%s/contest/history", views.contest_history),
-        _view_route("submissions", "/%s/submission", views.submission_list),
-        _view_route("accepted", "/%s/acSubmission", views.accepted_list),
-        _view_route("full_profile", "/userProfile/%s", views.View("profile", _full_profile_document), _first_error),
-        _view_route("daily", "/daily?date=%s", views.daily_problem(origin)),
-        _view_route("problem", "/select?titleSlug=%s", views.problem_detail(origin)),
-        _view_route("problems", "/problems?%s", views.problem_list, _error_list),
-        Route("languages", "/languageStats?username=%s", "languages", _data),
-        Route("trending", "/trendingDiscuss?first=%s", "trending", _data),
+        reshaped("profile", "/%s", views.user_profile),
+        reshaped("badges", "/%s/badges", views.user_badges),
+        reshaped("solved", "/%s/solved", views.solved_summary),
+        reshaped("calendar", "/%s/calendar", views.calendar_text),
+        reshaped("contest", "/%s/contest", views.contest_summary),
+        reshaped("contest_history", "/%s/contest/history", views.contest_history),
+        reshaped("submissions", "/%s/submission", views.submission_list),
+        reshaped("accepted", "/%s/acSubmission", views.accepted_list),
+        reshaped("full_profile", "/userProfile/%s", views.View("profile", _full_profile_document), FIRST_ERROR),
+        reshaped("daily", "/daily?date=%s", views.daily_problem(origin)),
+        reshaped("problem", "/select?titleSlug=%s", views.problem_detail(origin)),
+        reshaped("problems", "/problems?%s", views.problem_list, ERROR_LIST),
+        Route("languages", "/languageStats?username=%s", "languages", DATA, ENVELOPE),
+        Route("trending", "/trendingDiscuss?first=%s", "trending", DATA, ENVELOPE),
         passed_on("skills", "/skillStats/%s", "skills"),
         passed_on("progress", "/userProfileUserQuestionProgressV2/%s", "progress"),
-        passed_on("year_calendar", "/userProfileCalendar?username=%s&year=%s", "year_calendar"),
+        passed_on("year_calendar", "/userProfileCalendar?username=%s", "year_calendar"),
         passed_on("contest_ranking", "/userContestRankingInfo/%s", "contest"),
         passed_on("daily_question", "/dailyQuestion?date=%s", "daily"),
         passed_on("solution", "/officialSolution?titleSlug=%s", "solution"),
@@ -184,22 +124,80 @@ def route_documents(responses: DataFrame, origin: str = views.DEFAULT_ORIGIN) ->
     A request is answered from its latest ok response, or else from its latest failure, whose
     `response_id` and `status` the row carries. All routes share one scan and one shuffle.
     """
-    known = responses.filter(F.col("kind").isin(*PAYLOADS))
-    candidates = decode(known).select(*responses.columns, (F.col("status") == OK).alias("is_ok"))
-    chosen = decode(greatest_per_key(candidates, ["kind", "request_key"], ["is_ok", *RECENCY]))
+    candidates = decode(responses.filter(F.col("kind").isin(*PAYLOADS))).select(*responses.columns, "status")
+    chosen = greatest_per_key(candidates, ["kind", "request_key"], [F.col("status") == OK, *RECENCY])
+    return _documents(chosen, origin)
+
+
+def computed_documents(tables: Mapping[str, DataFrame], origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
+    """The documents of all routes as computed from the base tables, with no saved response needed."""
+    answers = all_answers(tables).withColumns({"status": F.lit(OK), "response_id": F.lit(None)})
+    return _documents(answers, origin).drop("status", "response_id")
+
+
+def export_documents(rows: DataFrame, folder: str) -> DataFrame:
+    """Overwrite `folder`/documents with route documents as JSON lines, one subfolder per route, and open them."""
+    path = f"{folder}/documents"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").json(path)
+    return rows.sparkSession.read.schema(rows.schema).json(path).select(rows.columns)
+
+
+def _documents(responses: DataFrame, origin: str) -> DataFrame:
+    """Answer every route of each response's kind."""
+    chosen, status = documents.with_document(responses, "body", DOCUMENT), F.col("status")
     answers = (
         F.when(
             F.col("kind") == route.kind,
-            F.struct(F.lit(route.name).alias("route"), route.url().alias("url"), route.answer().alias("answer")),
+            F.struct(F.lit(route.name), F.lit(route.pattern), F.lit(route.on_error), _ok_document(route.on_ok).alias("_")),
         )
         for route in routes(origin)
     )
-    answered = chosen.select("request_key", "response_id", "status", F.inline(F.array_compact(F.array(*answers))))
-    return answered.select("route", "request_key", "url", "response_id", "status", "answer.*")
+    answered = chosen.select(
+        "*", F.inline(F.array_compact(F.array(*answers))).alias("route", "pattern", "on_error", "ok_document")
+    )
+
+    on_error = F.when(status == ERROR, F.col("on_error"))
+    message = (
+        F.when(status == ERROR, F.coalesce(error_message(), F.lit("The service reported an error.")))
+        .when(status == MISSING, "The service didn't answer.")
+        .otherwise("The service's answer couldn't be read.")
+    )
+    http_status = F.when((status == OK) | (on_error == ENVELOPE), 200).when(on_error == ERROR_LIST, 400).otherwise(500)
+    document = (
+        F.when(status == OK, F.col("ok_document"))
+        .when(on_error == ENVELOPE, F.col("body"))
+        .when(on_error == ERROR_LIST, F.get_json_object("body", "$.errors"))
+        .otherwise(F.to_json(F.struct(message.alias("error"))))
+    )
+    return answered.select(
+        "route",
+        "request_key",
+        F.replace("pattern", F.lit("%s"), _key_in_url()).alias("url"),
+        "response_id",
+        "status",
+        http_status.alias("http_status"),
+        document.alias("document"),
+    )
+
+
+def _ok_document(on_ok: views.View | str) -> Column:
+    if isinstance(on_ok, views.View):
+        fields = (column.alias(key) for key, column in on_ok.columns().items())
+        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.get_json_object("body", "$.data") if on_ok == DATA else F.col("body")
 
 
-def export_documents(responses: DataFrame, folder: str, origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
-    """Overwrite `folder` with the `route_documents` as JSON lines, one subfolder per route, and open them."""
-    rows = route_documents(responses, origin)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").json(folder)
-    return responses.sparkSession.read.schema(rows.schema).json(folder).select(rows.columns)
+def _full_profile_document(field: views.Field) -> dict[str, Column]:
+    """The full profile with its calendar as a JSON object from day to count."""
+    calendar = views.calendar_map(field("matchedUser.submissionCalendar"))
+    return {**views.full_profile.shape(field), "submissionCalendar": calendar}
+
+
+def _key_in_url() -> Column:
+    """The request key, URL-encoded. A problem list's key is a query string already; a calendar's is username/year."""
+    encoded = F.replace(F.url_encode("request_key"), F.lit("+"), F.lit("%20"))
+    return (
+        F.when(F.col("kind") == "problems", F.col("request_key"))
+        .when(F.col("kind") == "year_calendar", F.regexp_replace(encoded, r"%2F(?=[0-9]+\z)", "&year="))
+        .otherwise(encoded)
+    )

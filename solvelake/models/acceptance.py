@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from solvelake.sources.warehouse import Warehouse
 FACTORS = ("username", "question_id", "lang", "difficulty")
 # Every factor's rate starts from this many submissions at the overall rate.
 PRIOR_WEIGHT = 10
+GRID_STEP = 0.125
 _MARGIN = 1e-6
 
 
@@ -54,11 +54,10 @@ def predict_acceptance(
     with_features = partial(_with_features, counts=dict(zip(FACTORS, tables)), overall=overall)
 
     if 0 < wins < tries:
-        outcomes = F.create_map(F.lit(1.0), "wins", F.lit(0.0), F.col("tries") - F.col("wins"))
-        examples = with_features(cells).select("features", F.explode(outcomes).alias("label", "weight"))
-        regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(examples.filter("weight > 0"))
+        regression = _fit_regression(with_features(cells))
         regression.write().overwrite().save(f"{folder}/model/regression")
-        scored = regression.transform(with_features(held_out.withColumns({"tries": F.lit(0), "wins": F.lit(0)})))
+        unseen = with_features(held_out.withColumns({"tries": F.lit(0), "wins": F.lit(0)}))
+        scored = regression.transform(unseen.withColumn("features", array_to_vector(F.col("features"))))
         chance = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_MARGIN)), F.lit(1 - _MARGIN))
     else:
         scored, chance = held_out, F.lit(overall)
@@ -82,7 +81,18 @@ def _with_features(rows: DataFrame, counts: Mapping[str, DataFrame], overall: fl
             tries, wins = tries - F.col("tries"), wins - F.col("wins")
         odds = (wins + PRIOR_WEIGHT * overall) / (tries - wins + PRIOR_WEIGHT * (1 - overall))
         rows = rows.withColumn(f"odds_{factor}", F.log(odds)).drop("all_tries", "all_wins")
-    return VectorAssembler(inputCols=[f"odds_{factor}" for factor in counts], outputCol="features").transform(rows)
+    return rows.withColumn("features", F.array(*(f"odds_{factor}" for factor in counts)))
+
+
+def _fit_regression(cells: DataFrame) -> LogisticRegressionModel:
+    """Fit on counts over a grid of the features, so that the solver's passes don't grow with the data."""
+    point = F.transform("features", lambda odds: F.rint(odds / GRID_STEP) * GRID_STEP).alias("features")
+    outcomes = F.create_map(F.lit(1.0), F.sum("wins"), F.lit(0.0), F.sum("tries") - F.sum("wins"))
+    grid = cells.groupBy(point).agg(outcomes.alias("outcomes"))
+    examples = grid.select(
+        array_to_vector(F.col("features")).alias("features"), F.explode("outcomes").alias("label", "weight")
+    )
+    return LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(examples.filter("weight > 0"))
 
 
 def _log_loss(chance: Column) -> Column:

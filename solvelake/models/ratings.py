@@ -43,7 +43,7 @@ def first_attempts(submissions: DataFrame) -> DataFrame:
     """Per user and problem: whether the first judged submission was a `success`, as 0 or 1."""
     judged = submissions.dropna(subset=["status", "question_id"])
     first = F.min_by(is_accepted().cast("int"), F.struct("submitted_at", "submission_id"))
-    return judged.groupBy("username", "question_id").agg(first.alias("success"))
+    return judged.groupBy("question_id", "username").agg(first.alias("success"))
 
 
 def fit_ratings(submissions: DataFrame, tolerance: float = 0.01, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
@@ -191,7 +191,7 @@ def _fit_with_joins(attempts: DataFrame, problems: DataFrame, tolerance: float)
     for _ in range(_MAX_PASSES):
         summaries = []
         for key in totals:
-            side = checkpoint(with_slopes(key))
+            side = stage(with_slopes(key), "estimates")
             estimates[key] = side.select(key, improved.alias("estimate"))
             summaries.append(side.agg(F.max(F.abs("gradient")), F.sum(improved), F.count("*")).first())
         gradients, sums, counts = zip(*summaries)

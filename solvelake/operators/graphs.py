@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.operators.joins import lookup
-from solvelake.runtime import checkpoint, ship_with_tasks
+from solvelake.runtime import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("component"))
     while True:
-        links = links.filter(F.col("node") != F.col("component")).distinct()
-        links = checkpoint(links.mapInArrow(_contract_batches, "node long, component long").distinct())
+        # Sorted, so that a task that is run again cuts the same batches and gives the same links.
+        links = links.filter(F.col("node") != F.col("component")).distinct().sortWithinPartitions("component", "node")
+        links = stage(links.mapInArrow(_contract_batches, "node long, component long").distinct(), "links")
         if _is_star_forest(links):
             return links.unionByName(links.select("component", F.col("component").alias("node")).distinct())
         links = _small_star(_large_star(links))
@@ -38,31 +39,20 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     `nodes` has a unique `node` and its `parent`. A chain that meets an unknown parent or runs in
     a circle gives no row. Every pass doubles the distance that each open pointer spans.
     """
-    is_root = F.col("parent").isNull()
-    latest = nodes.select(
-        "node",
-        F.coalesce("parent", "node").alias("root"),
-        (~is_root).cast("bigint").alias("depth"),
-        is_root.alias("settled"),
-    )
-    latest = checkpoint(latest)
+    parents = nodes.select(F.col("node").alias("root"), F.col("parent").isNull().alias("settled"))
+    children = nodes.dropna().select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
+    latest = stage(lookup(children, parents, ["root"], "inner"), "ancestors")
     settled = latest.filter("settled")
-    while True:
+    # Depths have no gaps, so once a pass settles nothing, what is left has no root.
+    while all(latest.agg(F.count_if("settled"), F.count_if(~F.col("settled"))).first()):
         pending = latest.filter(~F.col("settled"))
-        targets = settled.unionByName(pending).toDF("root", "next_root", "more_depth", "next_settled")
-        latest = checkpoint(
-            lookup(pending, targets, ["root"], "inner").select(
-                "node",
-                F.col("next_root").alias("root"),
-                (F.col("depth") + F.col("more_depth")).alias("depth"),
-                F.col("next_settled").alias("settled"),
-            )
-        )
-        settled = settled.unionByName(latest.filter("settled"))
-        arrived, total = latest.agg(F.count_if("settled"), F.count("*")).first()
-        # Depths have no gaps, so once a pass settles nothing, what is left has no root.
-        if arrived in (0, total):
-            return settled.drop("settled")
+        targets = settled.union(pending).toDF("root", "next_root", "more_depth", "next_settled")
+        jumped = lookup(pending, targets, ["root"], "inner")
+        jumped = jumped.select("node", "next_root", F.col("depth") + F.col("more_depth"), "next_settled")
+        latest = stage(jumped.toDF(*latest.columns), "ancestors")
+        settled = settled.union(latest.filter("settled"))
+    roots = nodes.filter(F.col("parent").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
+    return roots.union(settled.drop("settled"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

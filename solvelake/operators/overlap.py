@@ -24,7 +24,7 @@ from solvelake.runtime import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
-# A tile of 64-bit counts takes 128 MiB of a task's memory at most.
+# A tile of 32-bit counts takes 64 MiB of a task's memory at most.
 TILE_SIDE = 4096
 _ROWS_PER_BATCH = 256
 
@@ -57,7 +57,7 @@ def shared_members(
 
     counts = (
         tiles.select("row_block", "column_block", "rows", "columns")
-        .mapInArrow(partial(_fill_tiles, side), "index long, column_block long, columns array<int>, counts array<long>")
+        .mapInArrow(partial(_fill_tiles, side), "index long, column_block long, columns array<int>, counts array<int>")
         .repartition("index", "column_block")
         .sortWithinPartitions("index", "column_block")
         .mapInArrow(partial(_add_tile_rows, side, max(1, at_least)), "index long, other_index long, shared long")
@@ -70,9 +70,9 @@ def shared_members(
 def _fill_tiles(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a task's members tile by tile, giving the non-zero cells of each row."""
     for (row_block, column_block), members in _grouped(batches):
-        tile = np.zeros((side, side), np.int64)
+        tile = np.zeros((side, side), np.int32)
         for _, _, rows, columns in members:
-            tile[rows[:, None], columns] += 1
+            np.add.at(tile.ravel(), (rows[:, None] * side + columns).ravel(), np.int32(1))
         used = np.flatnonzero(tile.any(axis=1))
         for start in range(0, len(used), _ROWS_PER_BATCH):
             rows = used[start : start + _ROWS_PER_BATCH]

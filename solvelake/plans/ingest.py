@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solvelake.analytics import leaderboard, roster
+from solvelake.analytics import fetching, leaderboard, roster
 from solvelake.jobs import enrich, load, scrape
 from solvelake.runtime import new_folder
 from solvelake.sources.csv_files import inbox_file_id, unpack_inbox
@@ -30,6 +30,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard.ingest_counts(read_for_parsing(spark, data_dir, "leaderboard_pages"))
 
 
+def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page ranges that each crawl lacks a usable capture of."""
+    return fetching.crawl_gaps(read_for_parsing(spark, data_dir, "leaderboard_pages"))
+
+
 def roster_slice(spark: SparkSession, data_dir: str, start: int | None = None, count: int = ROSTER_BATCH_SIZE) -> DataFrame:
     """The next batch of the roster with clean names, by default from a third of the way in."""
     lines = read_table(spark, data_dir, "ranked_users")
@@ -41,6 +46,11 @@ def pending_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.pending_users(*read_tables(spark, data_dir, "ranked_users", "solved_stats"))
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests for roster users that never succeeded, with how each last failed."""
+    return fetching.refetch_queue(*_enrichment_inputs(spark, data_dir))
+
+
 def enrich_solved_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the roster, and give every line's tried and accepted counts."""
     return enrich.enrich(*_enrichment_inputs(spark, data_dir), Warehouse(spark, new_folder(spark, "enrich"))).solved

@@ -3,6 +3,7 @@
 from solvelake.plans.sql_terms import (
     LANGUAGE_ENTRY,
     LANGUAGE_LIST,
+    RESPONSES,
     SOLVED_ROWS,
     entries,
     latest,
@@ -24,6 +25,17 @@ PENDING_USERS = f"""
     FROM {_ROSTER} ANTI JOIN {SOLVED_ROWS} USING (username) GROUP BY username
 """
 
+REFETCH_QUEUE = f"""
+    SELECT username, kind, count(response_id) OVER request AS attempts, fetched_at AS last_attempt,
+        status AS last_status,
+        CASE WHEN status = 'error' THEN json_extract_string(doc, '$.errors[0].message') END AS last_error
+    FROM (SELECT DISTINCT username, unnest(['profile', 'languages']) AS kind FROM {_ROSTER})
+    LEFT JOIN (SELECT *, request_key AS username FROM {RESPONSES}) USING (username, kind)
+    WINDOW request AS (PARTITION BY username, kind)
+    QUALIFY count(*) FILTER (status = 'ok') OVER request = 0
+        AND row_number() OVER (request ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
 ENRICH_SOLVED_STATS = f"""
     SELECT line_no, username, {solved_counts("0")}, request_key IS NOT NULL AS fetched
     FROM {_ROSTER} LEFT JOIN {latest("profile")} ON request_key = username

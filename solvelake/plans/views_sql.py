@@ -71,7 +71,7 @@ _CALENDAR = rf"\s*\{{(\s*|{_CALENDAR_ENTRY}(,{_CALENDAR_ENTRY})*)\}}\s*"
 FULL_PROFILE = f"""
     WITH texts AS (SELECT *, {at("matchedUser.submissionCalendar")} AS raw FROM {latest("profile")}),
     parsed AS (
-        SELECT *, (CASE WHEN regexp_full_match(raw, '{_CALENDAR}') THEN raw END)::JSON::MAP(BIGINT, INTEGER) AS calendar
+        SELECT *, CASE WHEN regexp_full_match(raw, '{_CALENDAR}') THEN TRY(raw::JSON::MAP(BIGINT, INT)) END AS calendar
         FROM texts)
     SELECT request_key, {_count(_ACCEPTED, 0)} AS totalSolved, {at(_TRIED, _COUNTS)} AS totalSubmissions,
         {_count("allQuestionsCount", 0)} AS totalQuestions,

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame needs it; iterative jobs write many.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without per-session class loaders, generated code compiles faster and streams share it across restarts.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Multi-step jobs repeat more plans than the default cache of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,17 +97,13 @@ class KeyedTable:
             rows = greatest_per_key(rows, self.keys, ["_batch"])
         return rows.filter(~F.col("_deleted")).drop("_deleted", "_batch")
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, delete: DataFrame | None = None) -> None:
-        """Insert or replace `rows` and remove the keys in `delete`, all or nothing.
+    def upsert(self, rows: DataFrame, batch: int | None = None, delete_if: Column | bool = False) -> None:
+        """Insert or replace `rows`, one per key, all or nothing. A row that meets `delete_if` removes its key.
 
-        No key may occur twice in the two together. `batch` defaults to the next number.
+        `batch` defaults to the next number.
         """
         batch = self.next_batch() if batch is None else batch
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            removed = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        self._changes.write(changes, batch)
+        self._changes.write(rows.withColumn("_deleted", F.lit(delete_if)), batch)
         if (batch + 1) % self.compact_every == 0:
             self._snapshots.write(self._merged(batch), batch)
 

@@ -22,8 +22,8 @@ from solvelake.sources import files
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Reading with LF alone keeps a CRLF inside quotes intact, and lets both endings share a file.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# Spark lists up to 32 folders directly and starts a job for more.
-_SHARDS = 32
+# Spark lists more than 32 sibling folders with a task each, so unpacked files are grouped into shards.
+_FILES_PER_SHARD = 16
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,10 @@ def unpack_inbox(csv_files: DataFrame, folder: str, datasets: Sequence[str] = ()
     spark = csv_files.sparkSession
     if datasets:
         csv_files = csv_files.filter(F.col("dataset").isin(*datasets))
-    shard = F.pmod(F.xxhash64("file_id"), F.lit(_SHARDS)).alias("shard")
-    contents = csv_files.filter(F.col("content").isNotNull()).select("dataset", shard, "file_id", "content")
-    contents.write.partitionBy("dataset", "shard", "file_id").text(folder)
+    contents = csv_files.filter(F.col("content").isNotNull()).select("dataset", "file_id", "content")
+    most_files = csv_files.groupBy("dataset").count().agg(F.max("count")).first()[0] or 0
+    shard = F.pmod(F.xxhash64("file_id"), F.lit(most_files // _FILES_PER_SHARD + 1))
+    contents.withColumn("shard", shard).write.partitionBy("dataset", "shard", "file_id").text(folder)
     for dataset in datasets:
         files.touch(spark, f"{folder}/dataset={dataset}/_SUCCESS")
     return {

@@ -27,6 +27,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, folder: str) -> None:
+    """Move a file or folder into `folder`, under its own name."""
+    file_system, target = _locate(spark, folder)
+    file_system.mkdirs(target)
+    location = _locate(spark, source)[1]
+    if not file_system.rename(location, _locate(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"Could not move {source} into {folder}.")
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

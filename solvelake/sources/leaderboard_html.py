@@ -97,9 +97,11 @@ def read_ranked_entries(pages: DataFrame, markup: Markup = Markup()) -> DataFram
 class _Element:
     """An element, with the ranges of its descendants and of its texts in document order."""
 
+    __slots__ = ("tag", "attributes", "classes", "parent", "last_child_start", "start", "end", "text_start", "text_end")
+
     def __init__(self, tag: str, attributes: dict[str, str], parent: _Element | None, start: int, text_start: int):
         self.tag, self.attributes, self.classes = tag, attributes, attributes.get("class", "")
-        self.parent, self.last_child = parent, None
+        self.parent, self.last_child_start = parent, None
         self.start, self.end, self.text_start, self.text_end = start, None, text_start, None
 
 
@@ -118,8 +120,9 @@ def _outline(html: str) -> tuple[list[_Element], list[str]]:
     for end, opaque, start, text in _TOKEN.findall(html):
         if start := start or opaque and f"{opaque}/":
             tag, attributes, has_content = seen_tags.get(start) or seen_tags.setdefault(start, _start_tag(start))
-            element = current.last_child = _Element(tag, attributes, current, len(elements) + 1, len(texts))
+            element = _Element(tag, attributes, current, len(elements) + 1, len(texts))
             elements.append(element)
+            current.last_child_start = element.start
             if has_content:
                 current = element
             else:
@@ -148,7 +151,7 @@ def _entries(html: str, markup: Markup) -> Iterator[tuple[str | None, ...]]:
     for entry in (element for element in elements if markup.entry in element.classes):
         parts = inside(entry)
         rank_boxes = [part for part in (entry, *parts) if markup.rank_box in part.classes]
-        ranks = [part for part in inside(*rank_boxes) if part.tag == "div" and part.parent.last_child is part]
+        ranks = [part for part in inside(*rank_boxes) if part.tag == "div" and part.parent.last_child_start == part.start]
         links = [part for part in parts if part.tag == "a" and markup.profile_link in part.attributes.get("href", "")]
         score_boxes = [part for part in parts if part.tag == "div" and markup.score_box in part.classes]
         boxed, anywhere = (

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from solvelake.runtime import run_together
+from solvelake.sources import files
 from solvelake.sources.tables import SCHEMAS, arrival_batches
 
 
@@ -32,7 +36,7 @@ class LandingJob(ABC):
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
         """Start or resume. With an interval such as '1 minute' the job keeps running; otherwise it ends
         once it has caught up. `max_files` limits the size of a batch."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", "true")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -53,7 +57,10 @@ class LandingJob(ABC):
 
     def backfill(self, archive: DataFrame, landing: str, batches: int = 3) -> DataFrame:
         """Land an archived table in `batches` by arrival, catching up after each, and give the result."""
-        for rows in arrival_batches(archive, self.source, batches):
-            rows.write.mode("append").parquet(landing)
+        parts = arrival_batches(archive, self.source, batches)
+        waiting = [f"{self.folder}/waiting/{uuid.uuid4().hex}" for _ in parts]
+        run_together(self.spark, *(partial(rows.write.parquet, path) for rows, path in zip(parts, waiting)))
+        for path in waiting:
+            files.move(self.spark, path, landing)
             self.catch_up(landing)
         return self.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from solvelake.analytics.enrichment import explode_languages, language_entries, solved_counts
+from solvelake.analytics.enrichment import explode_languages, language_entries, with_solved_counts
 from solvelake.functions.times import utc_hour
 from solvelake.sources.batches import KeyedTable
 from solvelake.sources.responses import OK, STATUSES, decode, ok_responses
@@ -45,7 +45,7 @@ class StreamEnrichment(LandingJob):
     @staticmethod
     def _tables(responses: DataFrame) -> dict[str, DataFrame]:
         responses = responses.withColumnRenamed("request_key", "username")
-        profiles = decode(responses.filter(F.col("kind") == "profile")).withColumns(solved_counts())
+        profiles = with_solved_counts(decode(responses.filter(F.col("kind") == "profile")))
         languages = ok_responses(responses, "languages").withColumn("languages", language_entries())
         return {
             "solved_stats": profiles.select("response_id", "username", "status", *SOLVED_COUNTS),

@@ -7,7 +7,9 @@ ledger that it touches, and it writes only the rows that it changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,18 +44,18 @@ class _LedgerJob(LandingJob):
         """Fold in one batch. It builds on earlier batches only, so Spark may safely run it again."""
         rows = unique_submissions(landed, "username", "question_id", "submitted_at", is_accepted().alias("accepted"))
         if batch > 0:
-            earlier = self._ledger.read(before=batch).filter(_submitted_within(landed, "submitted_at", "submitted_at"))
-            rows = rows.join(earlier, "submission_id", "left_anti")
+            # As literals, the batch's times let Parquet skip most of the ledger.
+            span = landed.agg(F.min("submitted_at").cast("string"), F.max("submitted_at").cast("string")).first()
+            first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+            nearby = self._ledger.read(before=batch).filter(F.col("submitted_at").between(first, last))
+            # The semi join lets a small batch probe the ledger where it lies; an anti join would shuffle it.
+            seen = lookup(nearby.select("submission_id"), landed.select("submission_id"), ["submission_id"], "left_semi")
+            rows = rows.join(seen, "submission_id", "left_anti")
         self._fold(self._ledger.write(rows, batch), batch)
 
+    @abstractmethod
     def _fold(self, unseen: DataFrame, batch: int) -> None:
-        raise NotImplementedError
-
-
-def _submitted_within(rows: DataFrame, start: str, end: str) -> Column:
-    """Whether `submitted_at` lies in the time that `rows` span, as literals that Parquet can skip files by."""
-    first, last = rows.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
-    return F.col("submitted_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+        """Write that batch of `table`, given the submissions that no earlier batch held."""
 
 
 class SolvedProgress(_LedgerJob):
@@ -100,61 +102,55 @@ class PracticeSessions(_LedgerJob):
     A late row can extend a session or join two; the sessions that it supersedes are deleted.
 
     Time is cut into slots of `idle_seconds`. All of a user's rows in one slot share a session, so
-    sessions are found from one interval per slot. However busy a user is, the calendar bounds
-    what one task has to order.
+    a batch is first reduced to one piece per slot, and the pieces are merged with the stored
+    sessions. However busy a user is, the calendar bounds the pieces and the catalogue bounds the
+    set of problems that each one carries.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = IDLE_SECONDS):
         super().__init__(spark, folder)
         self._idle_seconds = idle_seconds
         schema = """username string, session_start timestamp_ntz, session_end timestamp_ntz,
-                    submissions bigint, accepted bigint, problems bigint"""
+                    submissions bigint, accepted bigint, problems array<bigint>"""
         self.table = KeyedTable(spark, f"{folder}/sessions", schema, ["username", "session_start"])
 
-    def _slot(self, moment: str) -> Column:
-        return F.floor(F.floor(epoch_seconds(moment)) / self._idle_seconds).cast("bigint").alias("slot")
+    def read(self) -> DataFrame:
+        return self.table.read().withColumn("problems", F.array_size("problems").cast("bigint"))
 
     def _fold(self, unseen: DataFrame, batch: int) -> None:
-        changed = stage(self._changed_sessions(unseen, batch), "changed-sessions")
-        session = ["username", "session_start", "session_end"]
-        slots = changed.select(
-            *session, F.explode(F.sequence(self._slot("session_start"), self._slot("session_end"))).alias("slot")
-        )
-        rows = self._ledger.read(before=batch + 1).filter(_submitted_within(changed, "session_start", "session_end"))
-        counted = (
-            lookup(rows.withColumn("slot", self._slot("submitted_at")), slots, ["username", "slot"], "inner")
-            .groupBy(session)
-            .agg(
-                F.count("*").alias("submissions"),
-                F.count_if("accepted").alias("accepted"),
-                F.count_distinct("question_id").alias("problems"),
-            )
-        )
-        superseded = changed.select("username", F.explode("superseded").alias("session_start"))
-        self.table.upsert(counted, batch, delete=superseded)
-
-    def _changed_sessions(self, unseen: DataFrame, batch: int) -> DataFrame:
-        """The sessions that hold an unseen row, each with the other starts that it has `superseded`."""
-        added = unseen.groupBy("username", self._slot("submitted_at")).agg(
-            F.min("submitted_at").alias("start"), F.max("submitted_at").alias("end"), F.lit(False).alias("is_stored")
+        slot = F.floor(F.floor(epoch_seconds("submitted_at")).cast("bigint") / self._idle_seconds)
+        pieces = unseen.groupBy(slot.alias("slot"), "username").agg(
+            F.min("submitted_at").alias("session_start"),
+            F.max("submitted_at").alias("session_end"),
+            F.count("*").alias("submissions"),
+            F.count_if("accepted").alias("accepted"),
+            F.collect_set("question_id").alias("problems"),
         )
         stored = self.table.read(before=batch, matching=unseen.select("username").distinct())
-        intervals = added.drop("slot").union(stored.select("username", "session_start", "session_end", F.lit(True)))
-
-        in_order = Window.partitionBy("username").orderBy("start", "is_stored")
-        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens_session = F.col("start") > reached + F.expr(f"INTERVAL {self._idle_seconds} SECONDS")
-        stored_starts = F.collect_list(F.when(F.col("is_stored"), F.col("start")))
+        changed = self._merge(pieces.unionByName(stored, allowMissingColumns=True))
+        # A changed session is written under its own start, and deletes the other starts that it absorbed.
+        rows = changed.withColumn("session_start", F.explode(F.array_union(F.array("start"), "stored_starts")))
+        self.table.upsert(rows, batch, delete_if=F.col("session_start") != F.col("start"))
+
+    def _merge(self, pieces: DataFrame) -> DataFrame:
+        """Join each user's pieces into sessions, and keep those that hold a new piece, which has a `slot`."""
+        in_order = Window.partitionBy("username").orderBy("session_start", "slot")
+        reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens_session = F.col("session_start") > reached + F.expr(f"INTERVAL {self._idle_seconds} SECONDS")
+        numbered = pieces.withColumn("opens", opens_session).withColumn("session", F.count_if("opens").over(in_order))
+        # Problems are gathered one by one, so a session's set never holds a repeat. A piece counts on its first row.
+        counts_once = F.coalesce("pos", F.lit(0)) == 0
         return (
-            intervals.withColumn("opens", opens_session)
-            .withColumn("session", F.count_if("opens").over(in_order))
+            numbered.select("*", F.posexplode_outer("problems"))
             .groupBy("username", "session")
             .agg(
-                F.min("start").alias("session_start"),
-                F.max("end").alias("session_end"),
-                F.array_remove(stored_starts, F.min("start")).alias("superseded"),
-                F.bool_and("is_stored").alias("is_unchanged"),
+                F.min("session_start").alias("start"),
+                F.max("session_end").alias("session_end"),
+                F.sum(F.when(counts_once, F.col("submissions"))).alias("submissions"),
+                F.sum(F.when(counts_once, F.col("accepted"))).alias("accepted"),
+                F.collect_set("col").alias("problems"),
+                F.collect_set(F.when(F.col("slot").isNull(), F.col("session_start"))).alias("stored_starts"),
+                F.count("slot").alias("new_pieces"),
             )
-            .filter(~F.col("is_unchanged"))
-            .drop("session", "is_unchanged")
+            .filter(F.col("new_pieces") > 0)
         )

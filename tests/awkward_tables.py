@@ -28,7 +28,7 @@ TEXTS = [None, "", " pad ", "a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines
 STATUSES = ["Accepted", "Accepted", "Accepted", "Wrong Answer", "Wrong Answer", "accepted", None]
 TAGS = ["sequences", "counting", "memo-tables", "range-trees", "Sequences", None]
 CALENDARS = ['{"9": 1, "10": 2, "-5": 0}', '{"1700000000":3}', " { } ", "", "{", "[]", '{"1": "2"}', '{"x": 1}']
-CALENDARS += ['{"1": 2.5}', '{"1": null}', '{"1": 2} tail', "null", '{" 7 ": 1, "99999999999": 4}']
+CALENDARS += ['{"1": 2.5}', '{"1": null}', '{"1": 2} tail', "null", '{" 7 ": 1, "99999999999": 4}', '{"1": 1, "2": 9999999999}']
 BROKEN_BODIES = [None, "", "Too many requests", "[]", "{}", '{"data": null}', '{"data": []}', '{"data": "{}"}', "7"]
 BROKEN_BODIES += ['{"data": {}} tail', '{"data": {}}, {}', "{'data': {}}", '[{"data": {}}]', '{"data": {"a": 1}']
 ERRORS = [[], [{"message": "Slow down."}, {"message": "Again."}], [{}], [{"message": None}], "text", {}, False]

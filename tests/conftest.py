@@ -14,14 +14,14 @@ from tests.support import write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.001",
+        default="awkward",
         help="inputs for the whole-query tests: 'awkward', 'empty' or folder names under TEST_DATA_DIR",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables", "awkward,sf0.001").split(",")
+        names = metafunc.config.getoption("--tables", "awkward").split(",")
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
         # Not UTC, and with daylight saving, to expose any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -5,6 +5,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from solvelake.analytics.fetching import crawl_gaps
 from solvelake.jobs.merge import CurrentUsers
 from solvelake.jobs.scrape import scrape
 from solvelake.plans import ingest, merges, reports, streams
@@ -93,6 +94,19 @@ def test_ingest_counts(spark, data_dir):
     assert_same_rows(ingest.ingest_counts(spark, data_dir), expected)
 
 
+def test_crawl_gaps(spark, data_dir):
+    good = {(found["crawl_no"], found["page"]) for found in ranked_entries(read_rows(data_dir, "leaderboard_pages"))}
+    gaps = ingest.crawl_gaps(spark, data_dir).collect()
+    listed = [(crawl, page) for crawl, first, last in gaps for page in range(first, last + 1)]
+    assert sorted(listed) == sorted({(crawl, page) for crawl, last in good for page in range(1, last)} - good)
+
+
+def test_neighbouring_bad_pages_are_one_gap(spark):
+    html = {2: entry("1", "ada"), 3: None, 4: "<h1>Too many requests</h1>", 6: entry("2", "bob"), 7: None}
+    pages = [(page, 1, page, at(), text) for page, text in html.items()] + [(9, 1, 6, at(), None)]
+    assert_same_rows(crawl_gaps(frame(spark, "leaderboard_pages", pages)), [(1, 1, 1), (1, 3, 5)])
+
+
 def test_rank_movement(spark, data_dir):
     crawls = first_entries(read_rows(data_dir, "leaderboard_pages"))
     old, new = [{}, {}, *(crawls[number] for number in sorted(crawls))][-2:]

@@ -65,11 +65,11 @@ def test_every_route_answers_every_saved_request(spark, data_dir):
     for route, sql in VIEW_OF_ROUTE.items():
         (_, *names), rows = run_duckdb(data_dir, sql)
         for key, *values in rows:
-            view = reshaped[route, key] = dict(zip(names, values))
-            if route == "full_profile" and view["submissionCalendar"] is not None:
-                view["submissionCalendar"] = {str(day["day"]): day["count"] for day in view["submissionCalendar"]}
+            reshaped[route, key] = dict(zip(names, values))
     for row in exported:
         document = json.loads(row.document)
+        if row.route == "full_profile" and (days := document.get("submissionCalendar")) is not None:
+            document["submissionCalendar"] = [{"day": int(day), "count": days[day]} for day in sorted(days, key=int)]
         assert row.status == status(saved[row.response_id]["body"])
         if row.route in VIEW_OF_ROUTE:
             assert (document if row.status == "ok" else None) == reshaped.get((row.route, row.request_key))

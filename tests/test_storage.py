@@ -67,8 +67,9 @@ def test_keyed_table_through_upserts_deletes_replays_and_snapshots(spark, tmp_pa
     steps = [({"a": 0, "b": 0, None: 0}, []), ({"a": 1}, ["b"]), ({"b": 2}, [None]), ({"c": 3}, []), ({}, ["a"])]
     states = [{}]
     for batch, (rows, deleted) in enumerate(steps):
+        changes = frame(spark, "key string, n int", (rows | dict.fromkeys(deleted)).items())
         for _ in range(2 if batch == 1 else 1):
-            table.upsert(frame(spark, "key string, n int", rows.items()), batch, frame(spark, "key string", zip(deleted)))
+            table.upsert(changes, batch, delete_if=F.col("n").isNull())
         states.append({key: n for key, n in (states[-1] | rows).items() if key not in deleted})
     for batch, state in enumerate(states):
         assert dict(table.read(before=batch).collect()) == state
