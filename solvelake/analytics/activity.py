@@ -26,8 +26,8 @@ _FIGURES = ("tried", "submissions", "solved", "ac_submissions")
 
 
 def is_accepted() -> Column:
-    """Whether a submission was accepted; null while it is unjudged."""
-    return F.col("status") == ACCEPTED
+    """The column `accepted`: whether a submission was; null while it is unjudged."""
+    return (F.col("status") == ACCEPTED).alias("accepted")
 
 
 def unique_submissions(submissions: DataFrame, *columns: Column | str) -> DataFrame:
@@ -218,7 +218,7 @@ def assemble_profiles(
 
 def _problem_tallies(submissions: DataFrame) -> DataFrame:
     """What each (username, question_id) adds to the four figures of its level."""
-    attempts = unique_submissions(submissions, "username", "question_id", is_accepted().alias("accepted"))
+    attempts = unique_submissions(submissions, "username", "question_id", is_accepted())
     return attempts.groupBy("username", "question_id").agg(
         F.lit(1).alias("tried"),
         F.count("*").alias("submissions"),

@@ -126,7 +126,7 @@ def acceptance_by_rating(
         "username",
         F.col("submitted_at").alias("moment"),
         "difficulty",
-        is_accepted().alias("accepted"),
+        is_accepted(),
     ).drop("submission_id")
     points = F.floor(_finite_rating())
     bands = (

@@ -21,7 +21,7 @@ DAYS_PER_WEEK = 7
 def acceptance_rate(problems: DataFrame, submissions: DataFrame) -> DataFrame:
     """Every problem's accepted and total submissions, and the percentage accepted; null if nobody tried."""
     totals = (
-        unique_submissions(submissions, "question_id", is_accepted().alias("accepted"))
+        unique_submissions(submissions, "question_id", is_accepted())
         .groupBy("question_id")
         .agg(F.count_if("accepted").alias("total_accepted"), F.count("*").alias("total_submissions"))
     )
@@ -34,49 +34,41 @@ def acceptance_rate(problems: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def attempts_to_accept(submissions: DataFrame) -> DataFrame:
-    """Per problem: users who tried and solved it, first-try solvers, mean attempts and exact median seconds."""
-    efforts = stage(_efforts(submissions), "solving-efforts")
-    totals = efforts.groupBy("question_id").agg(
-        F.count("*").alias("users_tried"),
-        F.count("attempts").alias("users_solved"),
-        F.count_if(F.col("attempts") == 1).alias("first_try"),
-        F.avg("attempts").alias("avg_attempts"),
-    )
-    solvers = efforts.select("question_id", "seconds", "username").dropna(subset="seconds")
-    ordered = with_position(solvers, ["seconds", "username"], ["question_id"], size="solvers")
-    middle = ordered.filter(F.abs(2 * F.col("position") - F.col("solvers") - 1) <= 1)
-    medians = middle.groupBy("question_id").agg(F.avg("seconds").cast("double").alias("median_seconds"))
-    return totals.join(medians, "question_id", "left")
-
+    """Per problem: users who tried and solved it, first-try solvers, mean attempts and exact median seconds.
 
-def _efforts(submissions: DataFrame) -> DataFrame:
-    """Per user and problem tried: `attempts` and `seconds` up to the first acceptance, null without one.
-
-    Attempts are summed up per day first, so an account that hammers one problem stays spread out.
+    No user's attempts are ever lined up: a solver's attempts are one plus the failures that
+    precede the first acceptance, and both are aggregates.
     """
-    pair = ["username", "question_id"]
-    attempts = unique_submissions(
-        submissions.dropna(subset="question_id"), *pair, "submitted_at", is_accepted().alias("accepted")
-    ).withColumn("day", utc_day("submitted_at"))
-    within_day = Window.partitionBy(*pair, "day").orderBy("submitted_at", "submission_id")
-    days = (
-        attempts.withColumn("number", F.row_number().over(within_day))
-        .groupBy(*pair, "day")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.min("submitted_at").alias("started_at"),
-            F.min(F.when(F.col("accepted"), F.col("number"))).alias("accepted_as"),
-            F.min(F.when(F.col("accepted"), F.col("submitted_at"))).alias("accepted_at"),
-        )
+    pair = ["question_id", "username"]
+    attempts, moment = submissions.dropna(subset="question_id"), F.struct("submitted_at", "submission_id")
+    pairs = attempts.groupBy(pair).agg(
+        F.min("submitted_at").alias("started_at"), F.min(F.when(is_accepted(), moment)).alias("success")
     )
-    earlier = F.sum("attempts").over(Window.partitionBy(*pair).orderBy("day")) - F.col("attempts")
-    return (
-        days.withColumn("accepted_as", earlier + F.col("accepted_as"))
-        .groupBy(*pair)
-        .agg(
-            F.min("accepted_as").alias("attempts"),
-            seconds_between(F.min("started_at"), F.min("accepted_at")).alias("seconds"),
-        )
+    pairs = stage(pairs, "first-successes")
+    solvers = pairs.dropna(subset="success")
+
+    retries = (
+        lookup(attempts.filter(~is_accepted().eqNullSafe(True)), solvers, pair, "inner")
+        .filter(moment < F.col("success"))
+        .groupBy(pair)
+        .agg(F.count_distinct("submission_id").alias("failures"))
+        .groupBy("question_id")
+        .agg(F.count("*").alias("retriers"), F.sum("failures").alias("failures"))
+    )
+    times = solvers.select(*pair, seconds_between("started_at", "success.submitted_at").cast("double").alias("seconds"))
+    medians = (
+        with_position(times, ["seconds", "username"], ["question_id"], size="solvers")
+        .filter(F.abs(2 * F.col("position") - F.col("solvers") - 1) <= 1)
+        .groupBy("question_id")
+        .agg(F.avg("seconds").alias("median_seconds"))
+    )
+    totals = pairs.groupBy("question_id").agg(F.count("*").alias("users_tried"), F.count("success").alias("users_solved"))
+    joined = totals.join(retries, "question_id", "left").fillna(0).join(medians, "question_id", "left")
+    return joined.select(
+        *totals.columns,
+        (F.col("users_solved") - F.col("retriers")).alias("first_try"),
+        F.try_divide(F.col("users_solved") + F.col("failures"), "users_solved").alias("avg_attempts"),
+        "median_seconds",
     )
 
 
@@ -85,7 +77,7 @@ def daily_challenge_turnout(problems: DataFrame, submissions: DataFrame) -> Data
     challenges = daily_challenges(problems).select("challenge_date", "question_id")
     featured = with_problem(submissions, problems.filter(F.array_size("daily_dates") > 0))
     attempts = unique_submissions(
-        featured, "question_id", "username", utc_day("submitted_at").alias("day"), is_accepted().alias("accepted")
+        featured, "question_id", "username", utc_day("submitted_at").alias("day"), is_accepted()
     )
     first_solved = F.min(F.when(F.col("solved"), F.col("day"))).over(Window.partitionBy("question_id", "username"))
     days = (

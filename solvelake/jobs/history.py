@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from solvelake.functions import documents
 from solvelake.functions.text import whole_number
 from solvelake.functions.times import from_epoch_seconds
+from solvelake.operators.joins import lookup
 from solvelake.operators.ranking import with_position
 from solvelake.runtime import stage
 from solvelake.sources.batches import BatchLog, KeyedTable
@@ -109,7 +110,7 @@ class ProfileHistory:
             )
         )
         unseen = stage(observed.join(earlier, "response_id", "left_anti"), "profile-observations")
-        affected = earlier.join(unseen.select("username").distinct(), "username", "left_semi")
+        affected = lookup(earlier, unseen.select("username").distinct(), ["username"], "left_semi")
         self._table.upsert(profile_versions(unseen.unionByName(affected)), batch)
         self._ledger.write(unseen, batch)
 

@@ -44,7 +44,7 @@ def publish_tables(responses: DataFrame, warehouse: Warehouse) -> PublishedRespo
     is_ok = F.col("status") == OK
     target = F.when(~is_ok, QUARANTINE).when(F.col("kind").isin(*PAYLOADS), F.col("kind"))
     routed = decode(responses).withColumns({"error_message": error_message(), "target": target}).drop(DOCUMENT)
-    routed = stage(routed.hint("rebalance", "target"), "routed-responses", partition_by=["target"])
+    routed = stage(routed, "routed-responses", partition_by=["target"])
 
     def publish(kind: str) -> DataFrame:
         request = ["response_id", "request_key", "fetched_at"]

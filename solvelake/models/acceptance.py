@@ -37,11 +37,11 @@ def predict_acceptance(
     spark = submissions.sparkSession
     is_past = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")
     judged = submissions.dropna(subset=["status", "question_id"])
-    judged = lookup(judged, problems.select("question_id", "difficulty"), ["question_id"])
-    past, held_out = (
-        unique_submissions(judged.filter(side), *FACTORS, is_accepted().alias("accepted")) for side in (is_past, ~is_past)
-    )
-    cells = stage(past.groupBy(*FACTORS).agg(F.count("*").alias("tries"), F.count_if("accepted").alias("wins")), "cells")
+    levels, cell = problems.select("question_id", "difficulty"), ["username", "question_id", "lang"]
+    past, held_out = (unique_submissions(judged.filter(side), *cell, is_accepted()) for side in (is_past, ~is_past))
+    cells = past.groupBy(cell).agg(F.count("*").alias("tries"), F.count_if("accepted").alias("wins"))
+    cells = stage(lookup(cells, levels, ["question_id"]), "acceptance-cells")
+    held_out = lookup(held_out, levels, ["question_id"])
 
     saved = Warehouse(spark, f"{folder}/model")
     totals = [F.sum("tries").alias("tries"), F.sum("wins").alias("wins")]
@@ -88,11 +88,10 @@ def _fit_regression(cells: DataFrame) -> LogisticRegressionModel:
     """Fit on counts over a grid of the features, so that the solver's passes don't grow with the data."""
     point = F.transform("features", lambda odds: F.rint(odds / GRID_STEP) * GRID_STEP).alias("features")
     outcomes = F.create_map(F.lit(1.0), F.sum("wins"), F.lit(0.0), F.sum("tries") - F.sum("wins"))
-    grid = cells.groupBy(point).agg(outcomes.alias("outcomes"))
-    examples = grid.select(
-        array_to_vector(F.col("features")).alias("features"), F.explode("outcomes").alias("label", "weight")
-    )
-    return LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(examples.filter("weight > 0"))
+    grid = cells.groupBy(point).agg(outcomes.alias("outcomes")).select("features", F.explode("outcomes"))
+    examples = stage(grid.toDF("features", "label", "weight").filter(F.col("weight") > 0), "acceptance-examples")
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
+    return regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
 
 
 def _log_loss(chance: Column) -> Column:

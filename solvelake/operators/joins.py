@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.functions.text import all_of
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    where: Column | bool = True,
 ) -> DataFrame:
-    """Join `rows` to the row of `table` that has the same `keys`, spreading hot keys over tasks.
+    """Join `rows` to the row of `table` that has the same `keys` and meets `where`, spreading hot keys.
 
     Adaptive execution splits a hot key only if both sides arrive straight from a shuffle. A
     `table` that was just aggregated by `keys` would reuse that partitioning and lose the split.
@@ -24,4 +29,4 @@ def lookup(
         table = table.filter(all_of(F.col(key).isNotNull() for key in keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), same_key & where, how).drop(*aliases.values())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvelake.operators.joins import lookup
-from solvelake.runtime import checkpoint
+from solvelake.runtime import checkpoint, stage
 
 Order = Sequence[Column | str]
 
@@ -115,7 +115,8 @@ def _with_span(rows: DataFrame, indexed: DataFrame, keys: Sequence[str], total:
         .agg(F.min("_index").alias("_first"), F.max("_index").alias("_last"))
         .withColumns({"_first": F.min("_first").over(all_slices), "_last": F.max("_last").over(all_slices)})
     )
-    return lookup(rows, spans, [*keys, "_slice"], "inner", match_nulls=True)
+    # Staged, so that with few keys the rows are not shuffled again.
+    return lookup(rows, stage(spans, "spans"), [*keys, "_slice"], "inner", match_nulls=True)
 
 
 def _numbered(spanned: DataFrame, columns: Sequence[str], index: Column, name: str, size: str | None) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Ordered work on each key's events, done day by day.
+"""Ordered work on each key's events, cut up by time.
 
-A window over all of a key's events gives the busiest key to one task. These operators first work
-within (key, day) and then connect the days, so the largest thing ever held per key is bounded by
-the length of the calendar, not by the number of events.
+A window over all of a key's events gives the busiest key to one task. These operators work within
+a key's days instead, so what is ever held for a whole key is bounded by the length of the
+calendar, not by the number of events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from solvelake.functions.times import utc_day
+from solvelake.operators.joins import lookup
+from solvelake.runtime import stage
+
+STRETCH_DAYS = 32
 
 
 def newest_runs(events: DataFrame, key: str, value: str, time: str, tie_break: str, limit: int) -> DataFrame:
@@ -35,36 +39,23 @@ def newest_runs(events: DataFrame, key: str, value: str, time: str, tie_break: s
 def as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str, tie_break: str) -> DataFrame:
     """Add to each event the `value` of its key's last change at or before its `time`.
 
-    `changes` has the columns `key`, `time`, `tie_break` and a non-null `value`. An event before
-    the first change gets null. Events, changes and the value that each day opens with are lined
-    up in one sequence per (key, day); no event is ever paired with more than one change.
+    `changes` has the columns `key`, `time`, `tie_break` and `value`. An event before the first
+    change gets null. Each change is listed under the stretches of days in which it holds, so a busy
+    key's events are split by stretch and meet only the few changes of their own.
     """
-    events = events.withColumn("_day", utc_day(time))
-    changes = changes.select(key, utc_day(time).alias("_day"), time, tie_break, value)
-
-    days = events.select(key, "_day").distinct()
-    closings = changes.groupBy(key, "_day").agg(F.max_by(value, F.struct(time, tie_break)).alias(value))
-    # A day's own closing sorts after its valueless marker, which therefore sees earlier days only.
-    days_so_far = Window.partitionBy(key).orderBy("_day", F.asc_nulls_first(value))
-    openings = (
-        days.unionByName(closings, allowMissingColumns=True)
-        .withColumn("_opening", F.last(value, ignorenulls=True).over(_running(days_so_far)))
-        .filter(F.col(value).isNull() & F.col("_opening").isNotNull())
-        .select(key, "_day", F.col("_opening").alias(value))
-    )
-
-    sequence = Window.partitionBy(key, "_day").orderBy(
-        F.asc_nulls_first(time), F.asc_nulls_first("_is_event"), "_change_order"
-    )
-    return (
-        events.withColumn("_is_event", F.lit(True))
-        .unionByName(changes.withColumnRenamed(tie_break, "_change_order"), allowMissingColumns=True)
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(_running(sequence)))
-        .filter("_is_event")
-        .drop("_day", "_is_event", "_change_order")
-    )
-
 
-def _running(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def stretch(moment: str) -> Column:
+        return F.floor(F.unix_date(utc_day(moment)) / STRETCH_DAYS)
+
+    # Nothing changes after this stretch, so it stands for all later ones.
+    last_stretch = F.lit(changes.agg(F.max(stretch(time))).first()[0]).cast("bigint")
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(time, tie_break))
+    periods = changes.select(key, value, F.col(time).alias("_from"), until.alias("_until"))
+    stretches = F.sequence(stretch("_from"), F.coalesce(stretch("_until"), last_stretch))
+    holds = (F.col("_from") <= F.col(time)) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    return lookup(
+        events.withColumn("_stretch", F.least(stretch(time), last_stretch)),
+        stage(periods.withColumn("_stretch", F.explode(stretches)), "periods"),
+        [key, "_stretch"],
+        where=holds,
+    ).drop("_stretch", "_from", "_until")

@@ -14,7 +14,7 @@ from solvelake.sources.warehouse import Warehouse
 
 def responses_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a typed table per kind of response, set failures aside, and give every response's status."""
-    responses = read_for_parsing(spark, data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses")
     return serve.publish_tables(responses, Warehouse(spark, new_folder(spark, "response-tables"))).statuses
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from solvelake.operators.joins import lookup
 from solvelake.operators.ranking import greatest_per_key
 from solvelake.sources import files
 from solvelake.sources.tables import empty_table
@@ -22,7 +23,7 @@ _PREFIX = "_batch="
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table."""
+    """An append-only table. Batches are written in order, so only the last ones can be incomplete."""
 
     spark: SparkSession
     folder: str
@@ -36,7 +37,10 @@ class BatchLog:
         """The numbers of the complete batches from `start` on, and below `before` if that is given."""
         entries = files.children(self.spark, self.folder)
         numbers = sorted(int(entry.removeprefix(_PREFIX)) for entry in entries if entry.startswith(_PREFIX))
-        return [n for n in numbers if n >= start and (before is None or n < before) and self.has(n)]
+        numbers = [n for n in numbers if n >= start and (before is None or n < before)]
+        while numbers and not self.has(numbers[-1]):
+            numbers.pop()
+        return numbers
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""
@@ -92,7 +96,7 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
         if len(snapshot) + len(changes) > 1:
             rows = greatest_per_key(rows, self.keys, ["_batch"])
         return rows.filter(~F.col("_deleted")).drop("_deleted", "_batch")

@@ -37,12 +37,9 @@ class _LedgerJob(LandingJob):
     def writers(self, landed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"ledger": landed.writeStream.foreachBatch(self.process)}
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def process(self, landed: DataFrame, batch: int) -> None:
         """Fold in one batch. It builds on earlier batches only, so Spark may safely run it again."""
-        rows = unique_submissions(landed, "username", "question_id", "submitted_at", is_accepted().alias("accepted"))
+        rows = unique_submissions(landed, "username", "question_id", "submitted_at", is_accepted())
         if batch > 0:
             # As literals, the batch's times let Parquet skip most of the ledger.
             span = landed.agg(F.min("submitted_at").cast("string"), F.max("submitted_at").cast("string")).first()
@@ -59,38 +56,46 @@ class _LedgerJob(LandingJob):
 
 
 class SolvedProgress(_LedgerJob):
-    """Keeps each user's submissions, problems tried and solved, and latest first solve, per difficulty."""
+    """Keeps each user's submissions, problems tried and solved, and latest first solve, per difficulty.
+
+    A stored row maps the problems tried to when each was first solved; the catalogue bounds that map.
+    """
+
+    _KEYS = ["username", "difficulty"]
 
     def __init__(self, spark: SparkSession, folder: str, problems: DataFrame):
         super().__init__(spark, folder)
         self._problems = problems
-        self._tallies = BatchLog(
-            spark, f"{folder}/tallies", "username string, question_id bigint, submissions bigint, solved_at timestamp_ntz"
-        )
         schema = """username string, difficulty string, submissions bigint, tried bigint, solved bigint,
-                    last_new_solve timestamp_ntz"""
-        self.table = KeyedTable(spark, f"{folder}/progress", schema, ["username", "difficulty"])
+                    last_new_solve timestamp_ntz, problems map<bigint, timestamp_ntz>"""
+        self.table = KeyedTable(spark, f"{folder}/progress", schema, self._KEYS)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("problems")
 
     def _fold(self, unseen: DataFrame, batch: int) -> None:
-        pair = ["username", "question_id"]
-        added = unseen.groupBy(pair).agg(
-            F.count("*").alias("submissions"), F.min(F.when(F.col("accepted"), F.col("submitted_at"))).alias("solved_at")
+        added = with_problem(unseen, self._problems, "difficulty").select(
+            *self._KEYS,
+            "question_id",
+            F.when(F.col("accepted"), F.col("submitted_at")).alias("solved_at"),
+            F.lit(1).alias("submissions"),
         )
-        added = self._tallies.write(added, batch)
-        earlier = lookup(self._tallies.read(before=batch), added.select("username").distinct(), ["username"], "left_semi")
-        pairs = (
-            added.unionByName(earlier)
-            .groupBy(pair)
-            .agg(F.sum("submissions").alias("submissions"), F.min("solved_at").alias("solved_at"))
+        stored = self.table.read(before=batch, matching=unseen.select("username").distinct())
+        # A stored row's submissions ride on its first problem.
+        earlier = stored.select("*", F.posexplode("problems")).select(
+            *self._KEYS, "key", "value", F.when(F.col("pos") == 0, F.col("submissions"))
         )
         progress = (
-            with_problem(pairs, self._problems, "difficulty")
-            .groupBy("username", "difficulty")
+            added.union(earlier)
+            .groupBy(*self._KEYS, "question_id")
+            .agg(F.sum("submissions").alias("submissions"), F.min("solved_at").alias("solved_at"))
+            .groupBy(self._KEYS)
             .agg(
                 F.sum("submissions").alias("submissions"),
                 F.count("*").alias("tried"),
                 F.count("solved_at").alias("solved"),
                 F.max("solved_at").alias("last_new_solve"),
+                F.map_from_entries(F.collect_list(F.struct("question_id", "solved_at"))).alias("problems"),
             )
         )
         self.table.upsert(progress, batch)
