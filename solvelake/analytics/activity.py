@@ -238,7 +238,7 @@ def _with_levels(
 
     Idle accounts and untouched levels have zeros.
     """
-    sums = {f"{figure}_{label}": F.sum(F.when(has_level(label), F.col(figure))) for label in labels for figure in figures}
+    sums = {f"{name}_{label}": F.sum(F.when(has_level(label), F.col(name))) for label in labels for name in figures}
     per_user = with_problem(pairs, problems, "difficulty").groupBy("username")
     per_user = per_user.agg(*(total.alias(name) for name, total in sums.items()))
 

@@ -55,7 +55,8 @@ def all_answers(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_answers(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """The kinds 'profile' and 'submissions' for every account."""
-    users = activity.assemble_profiles(profiles, submissions, problems, profiles.columns, ["title", *activity.RECENT_FIELDS])
+    recent_fields = ["title", *activity.RECENT_FIELDS]
+    users = activity.assemble_profiles(profiles, submissions, problems, profiles.columns, recent_fields)
     recent = {"recentSubmissionList": F.transform("recent_submissions", _submission)}
     days = F.transform("calendar", lambda day: F.struct(midnight_epoch(day["day"]), day["submissions"]))
     badges = F.transform(
@@ -164,7 +165,8 @@ def contest_answers(profiles: DataFrame, results: DataFrame) -> DataFrame:
     }
     history = _list(F.struct("contest_start", "contest_id"), entry)
     standings = contests.contest_standing(profiles, results)
-    users = standings.join(_per_account(profiles, lookup(timeline, details, ["contest_id"]), history=history), "username")
+    histories = _per_account(profiles, lookup(timeline, details, ["contest_id"]), history=history)
+    users = standings.join(histories, "username")
     standing = {
         "attendedContestsCount": "attended",
         "rating": "rating",

@@ -22,7 +22,8 @@ QUANTILE_ACCURACY = 1000
 def cohort_retention(submissions: DataFrame) -> DataFrame:
     """For the users who first submitted in a month: how many are active in each later month."""
     # A user's set of months is bounded by the calendar.
-    months = submissions.groupBy("username").agg(F.collect_set(F.trunc(utc_day("submitted_at"), "month")).alias("months"))
+    month = F.trunc(utc_day("submitted_at"), "month")
+    months = submissions.groupBy("username").agg(F.collect_set(month).alias("months"))
     active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
     return (
@@ -72,7 +73,8 @@ def active_users(submissions: DataFrame) -> DataFrame:
     daily = submissions.groupBy(utc_day("submitted_at").alias("day")).agg(_user_sketch())
     spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_SPANS) - 1))))
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")), True)).alias(f"active_{span}d")
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")), True))
+        .alias(f"active_{span}d")
         for span in ACTIVITY_SPANS
     )
     days = spread.groupBy(F.date_add("day", "age").alias("day")).agg(F.min("age").alias("age"), *estimates)

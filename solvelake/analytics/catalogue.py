@@ -110,7 +110,7 @@ def has_level(label: str) -> Column:
 
 def level_sizes(problems: DataFrame, labels: Sequence[str] = (ALL_LEVELS, *LEVELS)) -> DataFrame:
     """One row whose `sizes` lists (difficulty, count) for each label, zeros included."""
-    sizes = (F.struct(F.lit(label).alias("difficulty"), F.count_if(has_level(label)).alias("count")) for label in labels)
+    sizes = (F.struct(F.lit(name).alias("difficulty"), F.count_if(has_level(name)).alias("count")) for name in labels)
     return problems.agg(F.array(*sizes).alias("sizes"))
 
 

@@ -125,7 +125,9 @@ def comment_pages(
 def comment_threads(comments: DataFrame) -> DataFrame:
     """Every comment's top-level comment, depth and thread size; null where its chain is broken or circular."""
     links = comments.select("comment_id", "topic_id", "parent_id").distinct()
-    roots = resolve_roots(links.select(F.col("comment_id").alias("node"), F.col("parent_id").alias("parent")))
+    # Replies mostly follow their parents in the same topic. Ranges keep them together and still split a hot topic.
+    in_order = links.repartitionByRange("topic_id", "comment_id").sortWithinPartitions("topic_id", "comment_id")
+    roots = resolve_roots(in_order.withColumnsRenamed({"comment_id": "node", "parent_id": "parent"}))
     sizes = roots.groupBy("root").agg(F.count("*").alias("thread_size"))
     threads = lookup(roots, sizes, ["root"]).select(
         F.col("node").alias("comment_id"), F.col("root").alias("root_id"), F.col("depth").cast("int"), "thread_size"

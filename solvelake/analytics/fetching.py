@@ -23,7 +23,9 @@ def refetch_queue(roster: DataFrame, responses: DataFrame, kinds: Sequence[str]
     """
     wanted = clean_names(roster).select("username").distinct().withColumn("kind", F.explode(F.lit(list(kinds))))
     outcome = F.struct(
-        F.col("fetched_at").alias("last_attempt"), F.col("status").alias("last_status"), error_message().alias("last_error")
+        F.col("fetched_at").alias("last_attempt"),
+        F.col("status").alias("last_status"),
+        error_message().alias("last_error"),
     )
     tried = (
         decode(responses.filter(F.col("kind").isin(*kinds)))

@@ -62,7 +62,9 @@ def attempts_to_accept(submissions: DataFrame) -> DataFrame:
         .groupBy("question_id")
         .agg(F.avg("seconds").alias("median_seconds"))
     )
-    totals = pairs.groupBy("question_id").agg(F.count("*").alias("users_tried"), F.count("success").alias("users_solved"))
+    totals = pairs.groupBy("question_id").agg(
+        F.count("*").alias("users_tried"), F.count("success").alias("users_solved")
+    )
     joined = totals.join(retries, "question_id", "left").fillna(0).join(medians, "question_id", "left")
     return joined.select(
         *totals.columns,

@@ -249,7 +249,8 @@ def problem_detail(origin: str = DEFAULT_ORIGIN) -> View:
 def skills(responses: DataFrame) -> DataFrame:
     """One row per user, tier and entry of the saved skill statistics."""
     lists = View("skills", lambda field: _under(field, "matchedUser.tagProblemCounts", TIERS))(responses)
-    entries = lists.unpivot("request_key", list(TIERS), "tier", "tags").select("request_key", "tier", F.posexplode("tags"))
+    tiers = lists.unpivot("request_key", list(TIERS), "tier", "tags")
+    entries = tiers.select("request_key", "tier", F.posexplode("tags"))
     return entries.select("request_key", "tier", (F.col("pos") + 1).alias("entry_no"), "col.*")
 
 

@@ -203,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
 
     def command(run: Callable, *positionals: str) -> Callable:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=[shared])
+        summary = run.__doc__
+        added = commands.add_parser(run.__name__.lstrip("_"), help=summary, description=summary, parents=[shared])
         added.set_defaults(run=run)
         for name in positionals:
             choices = {"name": all_queries(), "job": _STREAMS}.get(name)

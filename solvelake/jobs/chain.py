@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from solvelake.analytics.enrichment import enrich_roster, language_rows, solved_rows, user_figures
 from solvelake.analytics.leaderboard import first_entries, newest_crawls, rank_order, ranked_entries
 from solvelake.analytics.reports import stacked
-from solvelake.jobs.enrich import LANGUAGE_OUTPUT, read_roster
+from solvelake.jobs.enrich import LANGUAGE_OUTPUT
 from solvelake.jobs.load import load_tables
 from solvelake.jobs.report import REPORT_TABLES, publish_reports, read_reports
 from solvelake.runtime import run_together, stage
 from solvelake.sources import files
-from solvelake.sources.csv_files import write_csv
+from solvelake.sources.csv_files import read_folder, write_csv
 from solvelake.sources.tables import SOLVED_COLUMNS, USER_COLUMNS
 from solvelake.sources.warehouse import Warehouse
 
@@ -66,7 +66,10 @@ def _scrape_newest_crawl(pages: DataFrame, folder: str) -> None:
 
 def _enrich_to_csv(responses: DataFrame, folders: Mapping[str, str]) -> None:
     spark = responses.sparkSession
-    enriched = stage(enrich_roster(read_roster(spark, folders["users"]), user_figures(responses)), "enriched-roster")
+    users = read_folder(spark, folders["users"])
+    # The whole roster is covered, so its lines need no consecutive numbers.
+    roster = users.records.select(F.col("offset").alias("line_no"), users.cell("username").alias("username"))
+    enriched = stage(enrich_roster(roster, user_figures(responses)), "enriched-roster")
     run_together(
         spark,
         lambda: write_csv(solved_rows(enriched).select(*SOLVED_COLUMNS), folders["solved_stats"]),

@@ -79,7 +79,9 @@ class ResumableEnrichment:
         counts = ", ".join(f"{name} int" for name in SOLVED_COUNTS)
         self.solved = BatchLog(spark, f"{folder}/solved_stats", f"username string, {counts}, line_no bigint")
         self.languages = BatchLog(
-            spark, f"{folder}/language_stats", "username string, languageName string, problemsSolved int, line_no bigint"
+            spark,
+            f"{folder}/language_stats",
+            "username string, languageName string, problemsSolved int, line_no bigint",
         )
         self._slices = BatchLog(spark, f"{folder}/slices", "slice bigint, line_no bigint, username string")
 

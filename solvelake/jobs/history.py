@@ -38,7 +38,8 @@ class SubmissionHistory:
     def merge(self, responses: DataFrame) -> None:
         """Fold in the responses that were not merged before."""
         batch = self._ledger.next_batch()
-        unseen = responses.filter(F.col("kind").isin(*self._KINDS)).join(self._ledger.read(), "response_id", "left_anti")
+        listings = responses.filter(F.col("kind").isin(*self._KINDS))
+        unseen = listings.join(self._ledger.read(), "response_id", "left_anti")
         sightings = self._sightings(unseen).withColumn("is_new", F.lit(True))
         merged = (
             sightings.unionByName(self._table.read(before=batch), allowMissingColumns=True)

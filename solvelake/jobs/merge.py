@@ -6,7 +6,7 @@ gives a change log; running it again, also after a stop, changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvelake.analytics.enrichment import LANGUAGE_LIST, with_solved_counts
@@ -31,6 +31,11 @@ def _side_by_side(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return old.join(new, "username", "full")
 
 
+def _action(old: Column, new: Column) -> Column:
+    """What happened to a key whose value went from `old` to `new`, null standing for no row."""
+    return F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(new != old, UPDATED).otherwise(UNCHANGED)
+
+
 class CurrentUsers:
     """Every user's entry from the newest crawl that shows them. Nobody is ever deleted."""
 
@@ -87,8 +92,8 @@ class CurrentSolvedStats:
         profiles = with_solved_counts(ok_responses(responses, "profile"), default=None)
         profiles = profiles.select(F.col("request_key").alias("username"), *RECENCY, *SOLVED_COUNTS)
         both = _side_by_side(self.table.read(), greatest_per_key(profiles, ["username"], RECENCY).dropna())
-        action = F.when(F.col("old").isNull(), INSERTED).when(F.col("new") != F.col("old"), UPDATED).otherwise(UNCHANGED)
-        merged = both.withColumns({"row": F.coalesce("new", "old"), "action": action})
+        row = F.coalesce("new", "old")
+        merged = both.withColumns({"row": row, "action": _action(F.col("old"), row)})
         changes = stage(merged.select("username", "row.*", "action"), "solved-changes")
         self.table.upsert(changes.filter(F.col("action") != UNCHANGED))
         return changes
@@ -121,11 +126,10 @@ class CurrentLanguageStats:
         stored = lookup(stored, lists.select("username", F.lit(True).alias("refreshed")), ["username"])
 
         old, new = F.col("old_solved"), F.col("new_solved")
-        action = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(new != old, UPDATED).otherwise(UNCHANGED)
         pairs = stored.join(fresh, self._KEYS, "full").select(
             *self._KEYS, old, F.coalesce("fresh_solved", F.when(F.col("refreshed").isNull(), old)).alias("new_solved")
         )
-        changes = stage(pairs.withColumn("action", action), "language-changes")
+        changes = stage(pairs.withColumn("action", _action(old, new)), "language-changes")
         changed = changes.filter(F.col("action") != UNCHANGED).withColumn("problemssolved", new)
         self.table.upsert(changed, delete_if=F.col("action") == DELETED)
         return changes

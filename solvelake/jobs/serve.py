@@ -60,7 +60,8 @@ def publish_tables(responses: DataFrame, warehouse: Warehouse) -> PublishedRespo
     )
     log.info("Published the responses to %s; the table response_counts has their numbers", warehouse.folder)
 
-    current = greatest_per_key(routed.filter(is_ok).select("kind", "request_key", *RECENCY), ["kind", "request_key"], RECENCY)
+    request = ["kind", "request_key"]
+    current = greatest_per_key(routed.filter(is_ok).select(*request, *RECENCY), request, RECENCY)
     statuses = (
         routed.select("response_id", "kind", "request_key", "status", "error_message")
         .join(current.select("response_id", F.lit(True).alias("is_current")), "response_id", "left")
@@ -148,7 +149,7 @@ def _documents(responses: DataFrame, origin: str) -> DataFrame:
     answers = (
         F.when(
             F.col("kind") == route.kind,
-            F.struct(F.lit(route.name), F.lit(route.pattern), F.lit(route.on_error), _ok_document(route.on_ok).alias("_")),
+            F.struct(*map(F.lit, (route.name, route.pattern, route.on_error)), _ok_document(route.on_ok).alias("ok")),
         )
         for route in routes(origin)
     )

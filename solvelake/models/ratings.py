@@ -46,7 +46,9 @@ def first_attempts(submissions: DataFrame) -> DataFrame:
     return judged.groupBy("question_id", "username").agg(first.alias("success"))
 
 
-def fit_ratings(submissions: DataFrame, tolerance: float = 0.01, max_vector_length: int = MAX_VECTOR_LENGTH) -> DataFrame:
+def fit_ratings(
+    submissions: DataFrame, tolerance: float = 0.01, max_vector_length: int = MAX_VECTOR_LENGTH
+) -> DataFrame:
     """One row per user and per problem with its first attempts, successes and `rating`.
 
     Every rating is within `tolerance` points of the exact optimum's.

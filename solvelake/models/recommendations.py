@@ -53,12 +53,14 @@ def recommend_problems(
         .union(popular.select("username", F.array(F.struct("question_id", F.lit(0.0).alias("vote")))))
         .repartition("username")
     )
-    tallies = ballots.select("username", F.inline("votes")).groupBy("username", "question_id").agg(F.sum("vote").alias("votes"))
+    cast = ballots.select("username", F.inline("votes"))
+    tallies = cast.groupBy("username", "question_id").agg(F.sum("vote").alias("votes"))
     scored = with_problem(tallies.filter(F.col("votes") >= 0), chart, "chart_place").withColumn(
         "score", F.col("votes") + POPULARITY_WEIGHT / F.col("chart_place")
     )
     best = top_per_group(scored, ["username"], [F.desc("score"), "question_id"], limit)
-    rows = Warehouse(spark, folder).replace("recommendations", best.select("username", "position", "question_id", "score"))
+    lists = best.select("username", "position", "question_id", "score")
+    rows = Warehouse(spark, folder).replace("recommendations", lists)
 
     later = solves(submissions.filter(~is_past))
 
@@ -71,7 +73,7 @@ def recommend_problems(
 def _votes(solved: DataFrame) -> DataFrame:
     """Per problem: `votes`, a list of its closest problems with their weights."""
     overlaps = shared_members(solved, "username", "question_id", at_least=2)
-    cosine = F.col("shared") / F.sqrt((F.col("members") + SHRINKAGE).cast("double") * (F.col("other_members") + SHRINKAGE))
+    cosine = F.col("shared") / F.sqrt(F.col("members") + SHRINKAGE) / F.sqrt(F.col("other_members") + SHRINKAGE)
     closest = top_per_group(overlaps.withColumn("vote", cosine), ["item"], [F.desc("vote"), "other"], VOTES_PER_PROBLEM)
     return closest.groupBy(F.col("item").alias("question_id")).agg(
         F.collect_list(F.struct(F.col("other").alias("question_id"), "vote")).alias("votes")
@@ -80,7 +82,8 @@ def _votes(solved: DataFrame) -> DataFrame:
 
 def _most_popular_unsolved(solved: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
     """Each user's `limit` most popular unsolved problems, which lie among the first n + `limit` for n solves."""
-    places = with_problem(solved, chart, "chart_place").groupBy("username").agg(F.collect_list("chart_place").alias("taken"))
+    charted = with_problem(solved, chart, "chart_place")
+    places = charted.groupBy("username").agg(F.collect_list("chart_place").alias("taken"))
     free = F.array_except(F.sequence(F.lit(1), F.array_size("taken").cast("bigint") + limit), "taken")
     picks = places.select("username", F.explode(F.slice(free, 1, limit)).alias("chart_place"))
     return lookup(picks, chart, ["chart_place"], "inner").select("username", "question_id")

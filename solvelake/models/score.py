@@ -19,7 +19,10 @@ HOLD_OUT_EVERY = 5
 # Counts span orders of magnitude, so they enter as logarithms, beside smoothed success rates.
 _FEATURES = {
     **{f"log_{name}": f"log1p({name})" for name in SOLVED_COUNTS},
-    **{f"rate_{tried}": f"({won} + 1D) / (greatest({tried}, {won}) + 2D)" for tried, won in zip(TRIED_COUNTS, ACCEPTED_COUNTS)},
+    **{
+        f"rate_{tried}": f"({accepted} + 1D) / (greatest({tried}, {accepted}) + 2D)"
+        for tried, accepted in zip(TRIED_COUNTS, ACCEPTED_COUNTS)
+    },
     "is_blank": f"double(greatest({', '.join(SOLVED_COUNTS)}) = 0)",
 }
 

@@ -78,7 +78,8 @@ def _assign(mixes: DataFrame, segments: int) -> DataFrame:
         .groupBy("username")
         .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
     )
-    vector = F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda n: F.coalesce(F.col("shares")[n], F.lit(0.0)))
+    places = F.sequence(F.lit(0), F.lit(dimensions - 1))
+    vector = F.transform(places, lambda place: F.coalesce(F.col("shares")[place], F.lit(0.0)))
     vectors = checkpoint(shares.select("username", vector.alias("features")).sortWithinPartitions("username"))
     model = KMeans(k=segments, seed=_SEED, tol=1e-2, predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("username", "segment")

@@ -36,14 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def resolve_roots(nodes: DataFrame) -> DataFrame:
     """`node`, `root` and `depth` of every node whose chain of parents ends at a null parent.
 
-    `nodes` has a unique `node` and its `parent`. A chain that meets an unknown parent or runs in
-    a circle gives no row. Every pass doubles the distance that each open pointer spans.
+    `nodes` has a unique bigint `node` and its `parent`. A chain that meets an unknown parent or
+    runs in a circle gives no row. Chains are first followed within each Arrow batch, so it pays to
+    keep related nodes together. Every further pass doubles the distance that open pointers span.
     """
-    parents = nodes.select(F.col("node").alias("root"), F.col("parent").isNull().alias("settled"))
-    children = nodes.dropna().select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
-    latest = stage(lookup(children, parents, ["root"], "inner"), "ancestors")
+    schema = "node long, root long, depth long, settled boolean"
+    latest = stage(nodes.select("node", "parent").mapInArrow(_climb_batches, schema), "ancestors")
     settled = latest.filter("settled")
-    # Depths have no gaps, so once a pass settles nothing, what is left has no root.
+    # The topmost open node under a root settles in the next pass, so after a pass without any there is none.
     while all(latest.agg(F.count_if("settled"), F.count_if(~F.col("settled"))).first()):
         pending = latest.filter(~F.col("settled"))
         targets = settled.union(pending).toDF("root", "next_root", "more_depth", "next_settled")
@@ -51,8 +51,7 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         jumped = jumped.select("node", "next_root", F.col("depth") + F.col("more_depth"), "next_settled")
         latest = stage(jumped.toDF(*latest.columns), "ancestors")
         settled = settled.union(latest.filter("settled"))
-    roots = nodes.filter(F.col("parent").isNull()).select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
-    return roots.union(settled.drop("settled"))
+    return settled.drop("settled")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -86,3 +85,19 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 least = least[least]
         moved = least != np.arange(len(nodes))
         yield pa.record_batch({"node": nodes[moved], "component": nodes[least[moved]]})
+
+
+def _climb_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at its furthest ancestor that the batch itself shows; `settled` if that is a root."""
+    for batch in batches:
+        node, settled = batch["node"].to_numpy(), batch["parent"].is_null().to_numpy(zero_copy_only=False)
+        root, depth = batch["parent"].fill_null(batch["node"]).to_numpy(), (~settled).astype(np.int64)
+        by_node = np.argsort(node)
+        for _ in range(len(node).bit_length()):
+            above = by_node.take(np.searchsorted(node, root, sorter=by_node), mode="clip")
+            climbs = ~settled & (node[above] == root)
+            if not climbs.any():
+                break
+            root, depth = np.where(climbs, root[above], root), np.where(climbs, depth + depth[above], depth)
+            settled = settled | (climbs & settled[above])
+        yield pa.record_batch({"node": node, "root": root, "depth": depth, "settled": settled})

@@ -34,7 +34,8 @@ def comment_page(
     page_size: int = 10,
 ) -> DataFrame:
     """Top-level comments in pages, with reply counts; by default all pages of all topics."""
-    return discussions.comment_pages(read_table(spark, data_dir, "discuss_comments"), topic_id, order, page_no, page_size)
+    comments = read_table(spark, data_dir, "discuss_comments")
+    return discussions.comment_pages(comments, topic_id, order, page_no, page_size)
 
 
 def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:

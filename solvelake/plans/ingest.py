@@ -35,7 +35,9 @@ def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.crawl_gaps(read_for_parsing(spark, data_dir, "leaderboard_pages"))
 
 
-def roster_slice(spark: SparkSession, data_dir: str, start: int | None = None, count: int = ROSTER_BATCH_SIZE) -> DataFrame:
+def roster_slice(
+    spark: SparkSession, data_dir: str, start: int | None = None, count: int = ROSTER_BATCH_SIZE
+) -> DataFrame:
     """The next batch of the roster with clean names, by default from a third of the way in."""
     lines = read_table(spark, data_dir, "ranked_users")
     return roster.roster_slice(lines, lines.count() // 3 if start is None else start, count)

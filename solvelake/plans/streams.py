@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvelake.runtime import new_folder
-from solvelake.sources.tables import read_for_parsing, read_table
+from solvelake.sources.tables import input_splits, read_for_parsing, read_table
 from solvelake.streaming.leaderboard import LiveLeaderboard
 from solvelake.streaming.responses import FetchHealth, StreamEnrichment
 from solvelake.streaming.submissions import PracticeSessions, SolvedProgress
@@ -25,8 +25,9 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, batches: int = 3) ->
 
 def stream_leaderboard_users(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each user's most recent leaderboard entry and number of sightings."""
-    job = LiveLeaderboard(spark, new_folder(spark, "live-leaderboard"))
-    return job.backfill(read_for_parsing(spark, data_dir, job.source), f"{job.folder}/landing", batches)
+    pages = read_for_parsing(spark, data_dir, LiveLeaderboard.source)
+    job = LiveLeaderboard(spark, new_folder(spark, "live-leaderboard"), max(1, input_splits(pages)))
+    return job.backfill(pages, f"{job.folder}/landing", batches)
 
 
 def stream_solved_progress(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -30,7 +30,8 @@ STREAM_FETCH_HEALTH = f"""
 STREAM_SOLVED_PROGRESS = f"""
     SELECT username, difficulty, count(*) AS submissions, count(DISTINCT question_id) AS tried,
         count(DISTINCT question_id) FILTER (status = 'Accepted') AS solved, max(solved_at) AS last_new_solve
-    FROM (SELECT *, min(submitted_at) FILTER (status = 'Accepted') OVER (PARTITION BY username, question_id) AS solved_at
+    FROM (SELECT *, min(submitted_at) FILTER (status = 'Accepted')
+                        OVER (PARTITION BY username, question_id) AS solved_at
           FROM {SUBMISSIONS})
     JOIN problems USING (question_id) GROUP BY ALL
 """

@@ -151,7 +151,8 @@ def _entries(html: str, markup: Markup) -> Iterator[tuple[str | None, ...]]:
     for entry in (element for element in elements if markup.entry in element.classes):
         parts = inside(entry)
         rank_boxes = [part for part in (entry, *parts) if markup.rank_box in part.classes]
-        ranks = [part for part in inside(*rank_boxes) if part.tag == "div" and part.parent.last_child_start == part.start]
+        last_children = (part for part in inside(*rank_boxes) if part.parent.last_child_start == part.start)
+        ranks = [part for part in last_children if part.tag == "div"]
         links = [part for part in parts if part.tag == "a" and markup.profile_link in part.attributes.get("href", "")]
         score_boxes = [part for part in parts if part.tag == "div" and markup.score_box in part.classes]
         boxed, anywhere = (

@@ -83,6 +83,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def input_splits(table: DataFrame) -> int:
+    """The number of tasks that read a table."""
+    return table.rdd.getNumPartitions()
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a table of raw texts so that parsing them uses every core.
 
@@ -91,7 +96,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, rows.columns[0]) if 2 * input_splits(rows) <= cores else rows
 
 
 def arrival_batches(rows: DataFrame, name: str, count: int) -> list[DataFrame]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,21 @@ from solvelake.runtime import run_together
 from solvelake.sources import files
 from solvelake.sources.tables import SCHEMAS, arrival_batches
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LandingJob(ABC):
     """A job that follows landed files of the input table `source` and keeps its outputs under `folder`.
 
-    No job uses a watermark: a row counts however late it comes.
+    No job uses a watermark: a row counts however late it comes. `state_partitions` is the number
+    of state stores of a stateful job, by default the session's shuffle partitions. Each store
+    writes a file per batch, and the first run fixes their number for good.
     """
 
     source: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        self.spark, self.folder, self.state_partitions = spark, folder, state_partitions
 
     @abstractmethod
     def writers(self, landed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -34,16 +40,20 @@ class LandingJob(ABC):
         """The job's result so far."""
 
     def start(self, landing: str, every: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
-        """Start or resume. With an interval such as '1 minute' the job keeps running; otherwise it ends
-        once it has caught up. `max_files` limits the size of a batch."""
+        """Start or resume the job.
+
+        With an interval such as '1 minute' it keeps running; otherwise it ends once it has caught
+        up. `max_files` limits the size of a batch.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", "true")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(reader.parquet(landing)).items()
-        ]
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(reader.parquet(landing)).items()
+            ]
 
     def catch_up(self, landing: str, max_files: int | None = None) -> None:
         """Process what has landed since the last run, then stop."""
@@ -64,3 +74,14 @@ class LandingJob(ABC):
             files.move(self.spark, path, landing)
             self.catch_up(landing)
         return self.read()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting for a moment. A stream copies the session's settings when it starts."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

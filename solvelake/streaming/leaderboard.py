@@ -17,8 +17,8 @@ class LiveLeaderboard(LandingJob):
 
     source = "leaderboard_pages"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions)
         schema = """username string, global_rank string, display_name string, score string, country string,
                     contests_attended string, page int, fetched_at timestamp_ntz, sightings bigint"""
         self.table = KeyedTable(spark, f"{folder}/users", schema, ["username"])

@@ -59,7 +59,8 @@ class FetchHealth(LandingJob):
     source = "api_responses"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        # The state has one row per hour and kind, however many responses there are.
+        super().__init__(spark, folder, state_partitions=4)
         counts = ", ".join(f"{status} bigint" for status in STATUSES)
         schema = f"hour_start timestamp_ntz, kind string, responses bigint, {counts}, failure_rate double"
         self.table = KeyedTable(spark, f"{folder}/hourly", schema, ["hour_start", "kind"])
@@ -68,7 +69,10 @@ class FetchHealth(LandingJob):
         hourly = (
             decode(landed)
             .groupBy(utc_hour("fetched_at").alias("hour_start"), "kind")
-            .agg(F.count("*").alias("responses"), *(F.count_if(F.col("status") == name).alias(name) for name in STATUSES))
+            .agg(
+                F.count("*").alias("responses"),
+                *(F.count_if(F.col("status") == name).alias(name) for name in STATUSES),
+            )
             .withColumn("failure_rate", (F.col("responses") - F.col(OK)) / F.col("responses"))
         )
         return {"hourly": hourly.writeStream.outputMode("update").foreachBatch(self.table.upsert)}

@@ -31,7 +31,8 @@ class _LedgerJob(LandingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "submission_id bigint, username string, question_id bigint, submitted_at timestamp_ntz, accepted boolean"
+        schema = """submission_id bigint, username string, question_id bigint, submitted_at timestamp_ntz,
+                    accepted boolean"""
         self._ledger = BatchLog(spark, f"{folder}/ledger", schema)
 
     def writers(self, landed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -46,7 +47,7 @@ class _LedgerJob(LandingJob):
             first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
             nearby = self._ledger.read(before=batch).filter(F.col("submitted_at").between(first, last))
             # The semi join lets a small batch probe the ledger where it lies; an anti join would shuffle it.
-            seen = lookup(nearby.select("submission_id"), landed.select("submission_id"), ["submission_id"], "left_semi")
+            seen = lookup(nearby, landed.select("submission_id"), ["submission_id"], "left_semi")
             rows = rows.join(seen, "submission_id", "left_anti")
         self._fold(self._ledger.write(rows, batch), batch)
 

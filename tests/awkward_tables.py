@@ -28,7 +28,8 @@ TEXTS = [None, "", " pad ", "a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines
 STATUSES = ["Accepted", "Accepted", "Accepted", "Wrong Answer", "Wrong Answer", "accepted", None]
 TAGS = ["sequences", "counting", "memo-tables", "range-trees", "Sequences", None]
 CALENDARS = ['{"9": 1, "10": 2, "-5": 0}', '{"1700000000":3}', " { } ", "", "{", "[]", '{"1": "2"}', '{"x": 1}']
-CALENDARS += ['{"1": 2.5}', '{"1": null}', '{"1": 2} tail', "null", '{" 7 ": 1, "99999999999": 4}', '{"1": 1, "2": 9999999999}']
+CALENDARS += ['{"1": 2.5}', '{"1": null}', '{"1": 2} tail', "null"]
+CALENDARS += ['{" 7 ": 1, "99999999999": 4}', '{"1": 1, "2": 9999999999}']
 BROKEN_BODIES = [None, "", "Too many requests", "[]", "{}", '{"data": null}', '{"data": []}', '{"data": "{}"}', "7"]
 BROKEN_BODIES += ['{"data": {}} tail', '{"data": {}}, {}', "{'data': {}}", '[{"data": {}}]', '{"data": {"a": 1}']
 ERRORS = [[], [{"message": "Slow down."}, {"message": "Again."}], [{}], [{"message": None}], "text", {}, False]
@@ -64,7 +65,8 @@ def build(seed: int) -> dict[str, list]:
         ],
         "language_stats": with_copies(
             [(pick(NAMES[:-1]), pick(LANGUAGES), pick(NUMBERS)) for _ in range(80)]
-            + [("Username", "languageName", "problemsSolved"), ("username", "languageName", None), ("stray", "Zeb", "1")]
+            + [("Username", "languageName", "problemsSolved"), ("username", "languageName", None)]
+            + [("stray", "Zeb", "1")]
         ),
         "solved_stats": with_copies(
             [(pick(NAMES[:-1]), *rng.choices(NUMBERS, k=6)) for _ in range(50)] + [SOLVED_COLUMNS, ("stray", *"000000")]
@@ -108,7 +110,9 @@ def _page(rng: Random) -> str | None:
                     '<a name="/u/none">1 < 2</a></span>',
                 ]
             ),
-            pick([f'<span class=dot></span><span title="{country}"></span>', '<i title="x"></i>', "<span title></span>"]),
+            pick(
+                [f'<span class=dot></span><span title="{country}"></span>', '<i title="x"></i>', "<span title></span>"]
+            ),
             pick(
                 [
                     '<div class="min-w-[80px]"><p><div class="x font-medium"> 1500 </div></p></div>',
@@ -207,7 +211,9 @@ def _problem(rng: Random, number: int) -> dict:
         "difficulty": pick([*LEVELS, "Medium", "Medium", "medium", "All"]),
         "is_paid_only": pick([True, False, None]),
         "content": pick(TEXTS),
-        "topic_tags": _some(rng, lambda: {"slug": pick(TAGS + TAGS[:2] * 4), "tier": pick([*TIERS, "Advanced", None])}, 9),
+        "topic_tags": _some(
+            rng, lambda: {"slug": pick(TAGS + TAGS[:2] * 4), "tier": pick([*TIERS, "Advanced", None])}, 9
+        ),
         "similar_questions": pick([links, links, links[:-1], links + "]", None, "", "[]", links[1:-1], "[null, 1]"]),
         "daily_dates": _some(rng, lambda: at(days=pick([-69, 0, 1, 7, 8, 9, 100])).date()),
         "solution": pick([None, {}, {"id": "1", "ratings": _some(rng, lambda: pick([1, 5, INT_MAX]))}]),
@@ -220,14 +226,16 @@ def _profile(rng: Random, name: str) -> dict:
         category = rng.choice(["daily", "contest", "contest", "Daily", None])
         return {"name": rng.choice(["Gold", "gold", None]), "category": category, "earned_on": earned_on}
 
-    return {"username": name, "avatar": rng.choice(TEXTS), "reputation": rng.choice([None, 3]), "badges": _some(rng, badge, 8)}
+    avatar, reputation = rng.choice(TEXTS), rng.choice([None, 3])
+    return {"username": name, "avatar": avatar, "reputation": reputation, "badges": _some(rng, badge, 8)}
 
 
 def _contest_results(rng: Random) -> list[tuple]:
     pick = rng.choice
     ratings = [None, float("nan"), float("inf"), -float("inf"), 1500.0, 1500.0, 1599.999, 1600.0, -0.5]
     return [
-        (name, contest, "Weekly", at(pick([0, 0, 1800]), contest % 3), 4, pick([None, 0, 3]), pick([None, 0, 60]), pick(ratings))
+        (name, contest, "Weekly", at(pick([0, 0, 1800]), contest % 3), 4)
+        + (pick([None, 0, 3]), pick([None, 0, 60]), pick(ratings))
         for name in [*dict.fromkeys(USERS), "stranger"]
         for contest in rng.sample(range(7), rng.randint(0, 6))
     ]
@@ -255,6 +263,7 @@ def _comments(rng: Random) -> list[tuple]:
     parents |= {100: None, **{n: n - 1 for n in range(101, 170)}}
     parents |= {200: 200, 201: 202, 202: 203, 203: 201, 204: 203}
     return [
-        (n, pick([0, 0, 0, 1, 2, 77]), parent, pick(NAMES), pick(TEXTS), at(pick([0, 5400])), pick([None, 1]), pick([None, True]))
+        (n, pick([0, 0, 0, 1, 2, 77]), parent, pick(NAMES), pick(TEXTS))
+        + (at(pick([0, 5400])), pick([None, 1]), pick([None, True]))
         for n, parent in parents.items()
     ]

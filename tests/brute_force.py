@@ -88,7 +88,8 @@ def page_entries(html: str | None) -> list[dict]:
 def ranked_entries(pages: list[dict]) -> list[dict]:
     """The ranked entries of all pages, with their page's columns, in reading order."""
     in_order = sorted(pages, key=lambda page: (page["page"], page["capture_id"]))
-    return [page | entry for page in in_order for entry in page_entries(page["html"]) if entry["global_rank"] is not None]
+    entries = (page | entry for page in in_order for entry in page_entries(page["html"]))
+    return [entry for entry in entries if entry["global_rank"] is not None]
 
 
 def first_entries(pages: list[dict]) -> dict[int, dict[str, dict]]:

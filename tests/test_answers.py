@@ -65,7 +65,8 @@ def test_all_routes_answer_in_the_declared_shapes(documents):
 
 
 def test_account_routes(documents, check):
-    check(fields(documents["profile"].items(), "avatar reputation"), "username, avatar, reputation", "FROM user_profiles")
+    accounts = fields(documents["profile"].items(), "avatar reputation")
+    check(accounts, "username, avatar, reputation", "FROM user_profiles")
     solved = fields(under(documents["solved"], "acSubmissionNum"), "difficulty count submissions")
     check(solved, "username, difficulty, solved, ac_submissions", activity_sql.SUBMIT_STATS)
     calendars = under(documents["full_profile"], "submissionCalendar")
@@ -74,7 +75,8 @@ def test_account_routes(documents, check):
     languages = under(documents["languages"], "matchedUser.languageProblemCount")
     check(fields(languages, "languageName problemsSolved"), "*", activity_sql.LANGUAGE_COUNTS)
     tiers = under(documents["skills"], "data.matchedUser.tagProblemCounts")
-    skills = [(name, tier, t["tagSlug"], t["problemsSolved"]) for name, lists in tiers for tier in lists for t in lists[tier]]
+    tags = [(name, tier, tag) for name, lists in tiers for tier in lists for tag in lists[tier]]
+    skills = [(name, tier, tag["tagSlug"], tag["problemsSolved"]) for name, tier, tag in tags]
     check(skills, "*", activity_sql.SKILL_STATS)
     failed = under(documents["progress"], "data.userProfileUserQuestionProgressV2.numFailedQuestions")
     check(fields(failed, "difficulty count"), "username, upper(difficulty), failed", activity_sql.QUESTION_PROGRESS)
@@ -104,7 +106,8 @@ def test_contest_routes(documents, check):
 
 
 def test_problem_routes(documents, check):
-    check(fields(documents["problem"].items(), "questionTitle question"), "title_slug, title, content", "FROM problems", "")
+    statements = fields(documents["problem"].items(), "questionTitle question")
+    check(statements, "title_slug, title, content", "FROM problems", "")
     daily = fields(documents["daily"].items(), "questionId")
     check(daily, "challenge_date::VARCHAR, min(question_id)::VARCHAR", problems_sql.DAILY_LOOKUP, "GROUP BY 1")
     listed = fields(under(documents["problems"], "problemsetQuestionList"), "titleSlug acRate")

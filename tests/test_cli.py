@@ -33,7 +33,8 @@ def test_load_report_fetch_and_sql(spark, tmp_path, capsys):
 
 def test_a_query_with_options_for_one_user(spark, awkward, tmp_path):
     run("query", "recent_submissions", awkward, "--set", "limit=2", "--user", "ada", "--save", tmp_path / "rows")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rows")).select("username", "position"), [("ada", 1), ("ada", 2)])
+    saved = spark.read.parquet(str(tmp_path / "rows"))
+    assert_same_rows(saved.select("username", "position"), [("ada", 1), ("ada", 2)])
 
 
 @pytest.mark.usefixtures("spark")

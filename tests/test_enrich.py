@@ -25,7 +25,7 @@ def languages(entries: list | None) -> dict:
 @pytest.fixture
 def inputs(spark):
     roster = [(1, " ada "), (2, "failed"), (3, "gone"), (4, " "), (5, None), (8, "ada")]
-    shuffled = [{"difficulty": "Hard", "count": 3}, {"difficulty": "Easy", "count": 9}, {"difficulty": "Easy", "count": 1}]
+    shuffled = [{"difficulty": level, "count": count} for level, count in [("Hard", 3), ("Easy", 9), ("Easy", 1)]]
     saved = responses(
         ("profile", "ada", profile([], [])),
         ("profile", "ada", profile(shuffled, [{"difficulty": "Easy", "count": None}, {"difficulty": "Hard"}])),

@@ -50,8 +50,10 @@ def test_markup_can_follow_a_redesign(spark):
 
 
 FRAGMENTS = [
-    *(f'<div class="{name}">' for name in ["bg-fill-quaternary", "w-[65px]", "min-w-[80px]", "font-medium", "a text-xs"]),
-    *["<div>", "</div>", "</div>", "<div/>", "<a href=/u/ada/>", "<A HREF='/u/b'>", "</a>", "<span title='>'>", "</span>"],
+    *(f'<div class="{name}">' for name in ["bg-fill-quaternary", "w-[65px]", "min-w-[80px]", "font-medium"]),
+    '<div class="a text-xs">',
+    *["<div>", "</div>", "</div>", "<div/>"],
+    *["<a href=/u/ada/>", "<A HREF='/u/b'>", "</a>", "<span title='>'>", "</span>"],
     *["<br>", "</p>", "7", " ", "&amp;", " contests", "a < b", "<!-- <div> -->", "<script>'</div>'</script>"],
 ]
 
@@ -129,15 +131,18 @@ def test_users_upsert(spark, data_dir):
     incoming = {}
     for found in sorted(ranked_entries(read_rows(data_dir, "leaderboard_pages")), key=lambda e: -e["crawl_no"]):
         name = found["username"].strip()
-        incoming.setdefault(name, (*pick(found, [*VALUE_FIELDS, "crawl_no"]), "updated" if name in stored else "inserted"))
+        action = "updated" if name in stored else "inserted"
+        incoming.setdefault(name, (*pick(found, [*VALUE_FIELDS, "crawl_no"]), action))
     expected = [(name, *values) for name, values in (stored | incoming).items() if name not in ("", "N/A")]
     assert_same_rows(merges.users_upsert(spark, data_dir), expected)
 
 
 def test_stream_leaderboard_users(spark, data_dir):
-    entries = [found for found in ranked_entries(read_rows(data_dir, "leaderboard_pages")) if found["username"] != "N/A"]
+    pages = read_rows(data_dir, "leaderboard_pages")
+    entries = [found for found in ranked_entries(pages) if found["username"] != "N/A"]
     sightings = Counter(found["username"] for found in entries)
-    newest = {e["username"]: e for e in sorted(entries, key=lambda e: (e["fetched_at"], e["capture_id"], -e["row_pos"]))}
+    entries.sort(key=lambda found: (found["fetched_at"], found["capture_id"], -found["row_pos"]))
+    newest = {found["username"]: found for found in entries}
     expected = [(name, *pick(found, [*VALUE_FIELDS, "fetched_at"]), sightings[name]) for name, found in newest.items()]
     assert_same_rows(streams.stream_leaderboard_users(spark, data_dir), expected)
 

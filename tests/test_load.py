@@ -46,7 +46,8 @@ def test_declared_load(spark, data_dir, dataset):
             "boolean": lambda cell, flag_type=flag_type: truthy(cell, flag_type),
         }
         for record in records:
-            expected.append((file_id, *(convert[kind](record.get(name)) for name, kind in DECLARED_TYPES[dataset].items())))
+            values = (convert[kind](record.get(name)) for name, kind in DECLARED_TYPES[dataset].items())
+            expected.append((file_id, *values))
     assert_same_rows(getattr(ingest, f"load_{dataset}_csv")(spark, data_dir), expected)
 
 
@@ -74,7 +75,8 @@ def test_load_replaces_the_table_and_quarantines_torn_lines(spark, tmp_path):
     folder, warehouse = tmp_path / "csv", Warehouse(spark, str(tmp_path / "tables"))
     folder.mkdir()
     header = "username,languageName,problemsSolved\r\n"
-    (folder / "run.csv").write_text(f"{header}ada,Zeb, 7 \r\n{header}null,Mor{header}bob,Ze\r\ncy,Zeb,1,\r\n", newline="")
+    content = f"{header}ada,Zeb, 7 \r\n{header}null,Mor{header}bob,Ze\r\ncy,Zeb,1,\r\n"
+    (folder / "run.csv").write_text(content, newline="")
     warehouse.replace("language_stats", spark.range(3))
     for _ in range(2):
         load_table(str(folder), warehouse, "language_stats", DECLARED_TYPES["language_stats"])

@@ -25,7 +25,8 @@ def exact_ratings(submissions: list[dict]) -> dict[tuple, tuple]:
     firsts = {}
     for row in sorted(submissions, key=lambda row: (row["submitted_at"], row["submission_id"])):
         if row["status"] is not None and row["question_id"] is not None:
-            firsts.setdefault((("user", row["username"]), ("problem", str(row["question_id"]))), row["status"] == "Accepted")
+            pair = ("user", row["username"]), ("problem", str(row["question_id"]))
+            firsts.setdefault(pair, row["status"] == "Accepted")
     index = {key: n for n, key in enumerate({key for pair in firsts for key in pair})}
     user, problem = np.array([[index[key] for key in pair] for pair in firsts], int).reshape(-1, 2).T
     success, estimate = np.array(list(firsts.values()), float), np.zeros(len(index))
@@ -38,8 +39,10 @@ def exact_ratings(submissions: list[dict]) -> dict[tuple, tuple]:
         variance = chance * (1 - chance)
         hessian = np.diag(1 + total(user, variance) + total(problem, variance))
         hessian[user, problem] = hessian[problem, user] = -variance
-        estimate -= np.linalg.solve(hessian, estimate + total(user, chance - success) - total(problem, chance - success))
-    figures = total(user) + total(problem), total(user, success) + total(problem, success), 1500 + 400 * estimate / math.log(10)
+        gradient = estimate + total(user, chance - success) - total(problem, chance - success)
+        estimate -= np.linalg.solve(hessian, gradient)
+    rating = 1500 + 400 * estimate / math.log(10)
+    figures = total(user) + total(problem), total(user, success) + total(problem, success), rating
     return dict(zip(index, zip(*figures)))
 
 
@@ -61,14 +64,16 @@ def test_ratings_by_joins_reach_the_same_optimum(spark, awkward):
 
 def test_ratings_of_separate_and_one_sided_groups(spark):
     outcomes = [("ace", n, "Accepted") for n in range(300)] + [(f"u{n}", 500, "Wrong Answer") for n in range(300)]
-    rows = frame(spark, "submissions", [(n, user, problem, at(), state) for n, (user, problem, state) in enumerate(outcomes)])
+    attempts = [(n, user, problem, at(), state) for n, (user, problem, state) in enumerate(outcomes)]
+    rows = frame(spark, "submissions", attempts)
     assert_exact_ratings(ratings.fit_ratings(rows), [row.asDict() for row in rows.collect()], 0.01)
 
 
 def scores_by_hand(data_dir: str) -> tuple[dict, dict]:
     """The true scores of the training users and of the held-out ones."""
     rows = read_rows(data_dir, "solved_stats")
-    usable = {row["username"] for row in rows if all(whole(row[name]) is not None and whole(row[name]) >= 0 for name in COUNTS)}
+    counts = [(row["username"], [whole(row[name]) for name in COUNTS]) for row in rows]
+    usable = {name for name, six in counts if None not in six and min(six) >= 0}
     lines = {}
     for line in sorted(read_rows(data_dir, "ranked_users"), key=lambda line: line["line_no"]):
         if line["username"] in usable - {None} and whole(line["score"]) is not None:
@@ -95,7 +100,8 @@ def test_predicted_scores_beat_the_mean_and_the_model_is_saved(spark, samples, t
     assert result.baseline == pytest.approx(np.sqrt(np.mean((held_out - training.mean()) ** 2)))
     assert result.model <= 0.85 * result.baseline
 
-    again = PipelineModel.load(str(tmp_path / "model")).transform(score.labelled_users(*tables).filter("line_no % 5 = 0"))
+    saved = PipelineModel.load(str(tmp_path / "model"))
+    again = saved.transform(score.labelled_users(*tables).filter("line_no % 5 = 0"))
     assert_same_rows(again.select(result.rows.columns), result.rows.collect())
     (report,) = (tmp_path / "evaluation").glob("part-*")
     assert json.loads(report.read_text())["baseline"] == result.baseline
@@ -174,7 +180,7 @@ def segment_distances(rows: list, language_stats: list[dict]) -> tuple[float, fl
             counts[name] |= Counter({language: whole(solved)})
     languages = sorted({language for found in counts.values() for language in found})
     assert sorted(row.username for row in rows) == sorted(counts)
-    mixes = {name: np.array([found[language] for language in languages]) / found.total() for name, found in counts.items()}
+    mixes = {name: np.array([found[key] for key in languages]) / found.total() for name, found in counts.items()}
     assert len({(tuple(mixes[row.username]), row.segment) for row in rows}) == len(set(map(tuple, mixes.values())))
     for segment in {row.segment for row in rows}:
         assert 0 <= segment < 8

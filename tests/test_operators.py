@@ -47,7 +47,8 @@ def test_positions_span_partitions(spark, scores):
 def test_ties_share_a_rank_across_partitions(spark, scores):
     rows = frame(spark, "key string, score int, n int", scores)
     expected = [
-        (*row, 1 + sum(other[0] == row[0] and best_first(other) < best_first(row) for other in scores)) for row in scores
+        (*row, 1 + sum(other[0] == row[0] and best_first(other) < best_first(row) for other in scores))
+        for row in scores
     ]
     assert_same_rows(with_rank(rows, [F.desc_nulls_last("score")], ["score"], "n", ["key"]), expected)
 
@@ -96,8 +97,10 @@ def test_newest_runs_collapse_across_days(spark, rng):
 
 
 def test_as_of_takes_the_last_change_up_to_each_event(spark, rng):
-    events = [(rng.choice(KEYS), at(rng.randrange(3), rng.randrange(9))) for _ in range(200)]
-    changes = [(rng.choice(KEYS[:-1]), at(rng.randrange(3), rng.randrange(2, 7)), n, rng.randrange(50)) for n in range(25)]
+    events = [(rng.choice(KEYS), at(rng.randrange(3), 20 * rng.randrange(12))) for _ in range(200)]
+    changes = [
+        (rng.choice(KEYS[:-1]), at(rng.randrange(3), 20 * rng.randrange(2, 7)), n, rng.randrange(50)) for n in range(25)
+    ]
 
     def value(key, time):
         return max((change[1:] for change in changes if change[0] == key and change[1] <= time), default=[None])[-1]
@@ -116,7 +119,7 @@ def test_shared_members_is_exact_for_any_tiling(spark, rng, tile_side):
     members = defaultdict(set)
     for member, item in memberships:
         members[item].add(member)
-    pairs = [(a, b, len(members[a] & members[b]), len(members[a]), len(members[b])) for a, b in permutations(members, 2)]
+    pairs = [(a, b, len(x & y), len(x), len(y)) for (a, x), (b, y) in permutations(members.items(), 2)]
     found = shared_members(frame(spark, "who int, what int", memberships), "who", "what", 2, tile_side)
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= 2])
 
@@ -130,8 +133,10 @@ def test_connected_components_of_long_chains_and_a_hub(spark, rng, configure):
     assert_same_rows(connected_components(frame(spark, "a long, b long", edges + edges[:9])), expected)
 
 
-@pytest.mark.parametrize("depth", [1, 4, 17])
-def test_resolve_roots_leaves_out_circles_and_orphans(spark, depth):
-    parents = {0: None, **{n: n - 1 for n in range(1, depth + 1)}, 50: 51, 51: 52, 52: 50, 53: 50, 60: 60, 70: 99, 71: 70}
-    roots = resolve_roots(frame(spark, "node long, parent long", parents.items()))
+@pytest.mark.parametrize(("depth", "batch_size"), [(1, 1), (4, 1), (17, 3), (32, 100)])
+def test_resolve_roots_leaves_out_circles_and_orphans(spark, configure, depth, batch_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)})
+    rootless = {50: 51, 51: 52, 52: 50, 53: 50, 60: 60, 70: 99, 71: 70}
+    parents = {0: None, **{n: n - 1 for n in range(1, depth + 1)}, **rootless}
+    roots = resolve_roots(frame(spark, "node long, parent long", parents.items()).coalesce(1))
     assert Counter(map(tuple, roots.collect())) == Counter((n, 0, n) for n in range(depth + 1))

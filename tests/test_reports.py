@@ -18,7 +18,12 @@ def test_reports_are_written_in_order_with_empty_fields_for_null(spark, tmp_path
         "solved_stats": frame(spark, "solved_stats", solved),
     }
     publish_reports(tables, str(tmp_path))
-    assert csv_lines(tmp_path / "popular_languages") == [["languagename", "user_count"], ["Zeb", "2"], ["C, too", "1"], ["", "1"]]
+    assert csv_lines(tmp_path / "popular_languages") == [
+        ["languagename", "user_count"],
+        ["Zeb", "2"],
+        ["C, too", "1"],
+        ["", "1"],
+    ]
     assert csv_lines(tmp_path / "languages_by_country") == [
         ["country", "languagename", "user_count"],
         ["Vale", "Zeb", "2"],

@@ -35,7 +35,8 @@ def test_one_slug_and_one_day(problems):
 
 
 def test_incomplete_requests_are_rejected(spark, problems):
-    topics, comments, profiles = (frame(spark, name, []) for name in ("discuss_topics", "discuss_comments", "user_profiles"))
+    names = ("discuss_topics", "discuss_comments", "user_profiles")
+    topics, comments, profiles = (frame(spark, name, []) for name in names)
     for request in (
         lambda: lookup_problems(problems, None),
         lambda: lookup_problems(problems, ""),
@@ -56,7 +57,9 @@ def test_zero_trending_topics_means_twenty(spark):
     assert_same_rows(trending_topics(topics, profiles, 2).select("position", "topic_id"), [(1, 24), (2, 23)])
 
 
-@pytest.mark.parametrize(("order", "ids"), [("newest_to_oldest", [4, 3]), ("oldest_to_newest", [2, 3]), ("most_votes", [4, 1])])
+@pytest.mark.parametrize(
+    ("order", "ids"), [("newest_to_oldest", [4, 3]), ("oldest_to_newest", [2, 3]), ("most_votes", [4, 1])]
+)
 def test_one_page_of_one_topic(spark, order, ids):
     rows = [{"comment_id": n, "topic_id": n // 7, "created_at": at(n), "vote_count": n % 3} for n in range(9)]
     page = comment_pages(frame(spark, "discuss_comments", rows), topic_id=0, order=order, page_no=2, page_size=2)
@@ -67,7 +70,8 @@ def test_runs_of_successes_collapse_unless_told_otherwise(spark, problems):
     rows = [(n, "ada", question, at(-n), "Accepted") for n, question in enumerate([1, 1, 2, 1])]
     submissions = frame(spark, "submissions", rows)
     assert_same_rows(recent_accepted(submissions, problems).select("submission_id"), [(0,), (2,), (3,)])
-    assert_same_rows(recent_accepted(submissions, problems, 2, collapse_runs=False).select("submission_id"), [(0,), (1,)])
+    uncollapsed = recent_accepted(submissions, problems, 2, collapse_runs=False)
+    assert_same_rows(uncollapsed.select("submission_id"), [(0,), (1,)])
 
 
 def test_calendar_text_maps_utc_midnights_to_counts(spark):

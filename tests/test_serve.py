@@ -57,7 +57,8 @@ def test_every_response_lands_in_one_place_with_its_values(spark, awkward, tmp_p
 def test_every_route_answers_every_saved_request(spark, data_dir):
     saved = {row["response_id"]: row for row in read_rows(data_dir, "api_responses")}
     exported = views.route_documents_export(spark, data_dir).collect()
-    wanted = {(route.name, row["request_key"]) for route in routes() for row in saved.values() if row["kind"] == route.kind}
+    requests = {(row["kind"], row["request_key"]) for row in saved.values()}
+    wanted = {(route.name, key) for route in routes() for kind, key in requests if kind == route.kind}
     assert len({route.name for route in routes()}) == 22
     assert sorted((row.route, row.request_key) for row in exported) == sorted(wanted)
 

@@ -35,7 +35,8 @@ def test_solved_quantiles(spark, data_dir):
     for country, n, *quantiles in rows:
         assert quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in totals[country][max(math.floor((share - 0.01) * n) - 1, 0) : math.ceil((share + 0.01) * n) + 1]
+            first, last = max(math.floor((share - 0.01) * n), 1), math.ceil((share + 0.01) * n) + 1
+            assert value in totals[country][first - 1 : last]
 
 
 def test_sketches_of_overlapping_runs_merge_without_double_counting(spark):
@@ -48,5 +49,6 @@ def test_sketches_of_overlapping_runs_merge_without_double_counting(spark):
 
 
 def test_the_empty_username_is_a_user(spark):
-    users, usage = frame(spark, "username string, country string", [("", None)]), frame(spark, "language_stats", [("",)])
+    users = frame(spark, "username string, country string", [("", None)])
+    usage = frame(spark, "language_stats", [("",)])
     assert_same_rows(language_reach(reach_sketches(usage, users)).select("approx_users"), [(1,)] * 4)

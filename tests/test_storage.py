@@ -31,7 +31,9 @@ def test_fetch_rows_restricts_only_by_what_is_given(warehouse):
     assert "EqualTo(username,ada)" in executed_plan(one_user)
 
 
-@pytest.mark.parametrize(("table", "columns"), [("nobody", None), ("../people", None), ("people", ["n; DROP"]), ("people", ["*"])])
+@pytest.mark.parametrize(
+    ("table", "columns"), [("nobody", None), ("../people", None), ("people", ["n; DROP"]), ("people", ["*"])]
+)
 def test_fetch_rows_rejects_unknown_names(warehouse, table, columns):
     with pytest.raises(ValueError):
         warehouse.fetch_rows(table, columns=columns)
@@ -55,7 +57,7 @@ def test_a_failed_batch_is_invisible_and_can_be_redone(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     log.write(spark.range(2), 0)
     with pytest.raises(Exception, match="disk full"):
-        log.write(spark.range(9).withColumn("id", F.when(F.col("id") > 7, F.raise_error("disk full")).otherwise(F.col("id"))), 1)
+        log.write(spark.range(9).selectExpr("if(id > 7, raise_error('disk full'), id) AS id"), 1)
     assert (log.next_batch(), log.read().count()) == (1, 2)
     for _ in range(2):
         log.write(spark.range(5, 6), 1)
