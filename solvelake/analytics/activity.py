@@ -95,7 +95,8 @@ def skill_stats(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Distinct problems solved per user, tier and topic tag."""
     usable = F.filter("topic_tags", lambda tag: tag["slug"].isNotNull() & tag["tier"].isin(*TIERS))
     tags = F.transform(usable, lambda tag: F.struct(tag["tier"].alias("tier"), tag["slug"].alias("tag_slug")))
-    tagged = with_problem(solves(submissions), problems, F.array_distinct(tags).alias("tags"))
+    # A user has at most one row per problem, so users can be gathered before the tags multiply their rows.
+    tagged = with_problem(solves(submissions).repartition("username"), problems, F.array_distinct(tags).alias("tags"))
     return (
         tagged.select("username", F.inline("tags"))
         .groupBy("username", "tier", "tag_slug")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solvelake.functions.text import decimal_number, whole_number, whole_number_sum
+from solvelake.functions.text import decimal_sort_key, whole_number, whole_number_sum
 from solvelake.operators.ranking import greatest_per_key, least_per_key, top_per_group, with_position
 from solvelake.sources.leaderboard_html import NOT_AVAILABLE, read_entries, read_ranked_entries
 from solvelake.sources.tables import ACCEPTED_COUNTS, USER_COLUMNS
@@ -27,15 +27,12 @@ def first_entries(entries: DataFrame) -> DataFrame:
     return least_per_key(entries, ["crawl_no", "username"], READING_ORDER)
 
 
-def rank_order() -> list[Column]:
-    """By `global_rank` as a number, then by name. Ranks that are no number go last."""
-    return [decimal_number("global_rank").asc_nulls_last(), F.asc("username")]
-
-
 def crawl_users(pages: DataFrame) -> DataFrame:
-    """One row per crawl and username, with its `position` in rank order."""
+    """One row per crawl and username, with its `position` by numeric rank. Ranks that are no number go last."""
     users = first_entries(ranked_entries(pages)).select("crawl_no", *USER_COLUMNS)
-    return with_position(users, rank_order(), ["crawl_no"]).select("crawl_no", "position", *USER_COLUMNS)
+    users = users.withColumn("rank_key", decimal_sort_key("global_rank"))
+    ordered = with_position(users, [F.asc_nulls_last("rank_key"), "username"], ["crawl_no"])
+    return ordered.select("crawl_no", "position", *USER_COLUMNS)
 
 
 def ingest_counts(pages: DataFrame) -> DataFrame:

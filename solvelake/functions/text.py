@@ -63,6 +63,13 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(is_decimal_number(text), as_column(text).try_cast("double"))
 
 
+def decimal_sort_key(text: Column | str) -> Column:
+    """A key that orders decimal numbers, else null. It also parts integers of up to 38 digits that share a double."""
+    value = decimal_number(text)
+    digits = F.when(F.abs(value) >= 2**53, as_column(text).try_cast("decimal(38)"))
+    return F.when(value.isNotNull(), F.struct(value.alias("value"), digits.alias("digits")))
+
+
 def is_nonzero_number(text: Column | str) -> Column:
     """Whether a decimal number differs from zero, even one too small for a double."""
     return as_column(text).rlike(r"\A[^eE1-9]*+[1-9]")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.analytics.enrichment import enrich_roster, language_rows, solved_rows, user_figures
-from solvelake.analytics.leaderboard import first_entries, newest_crawls, rank_order, ranked_entries
+from solvelake.analytics.leaderboard import crawl_users, newest_crawls
 from solvelake.analytics.reports import stacked
 from solvelake.jobs.enrich import LANGUAGE_OUTPUT
 from solvelake.jobs.load import load_tables
@@ -59,9 +59,7 @@ def pages_to_reports(pages: DataFrame, responses: DataFrame, folder: str, databa
 
 def _scrape_newest_crawl(pages: DataFrame, folder: str) -> None:
     newest = pages.filter(F.col("crawl_no").isin(newest_crawls(pages, 1)))
-    # Staged, because sorting reads its input twice.
-    users = stage(first_entries(ranked_entries(newest)).select(*USER_COLUMNS), "crawl-users")
-    write_csv(users.orderBy(rank_order()), folder)
+    write_csv(crawl_users(newest).orderBy("position").select(*USER_COLUMNS), folder)
 
 
 def _enrich_to_csv(responses: DataFrame, folders: Mapping[str, str]) -> None:

@@ -15,7 +15,7 @@ from solvelake.runtime import run_together, stage
 from solvelake.sources import files
 from solvelake.sources.batches import BatchLog
 from solvelake.sources.csv_files import read_folder
-from solvelake.sources.tables import SOLVED_COLUMNS, SOLVED_COUNTS
+from solvelake.sources.tables import SOLVED_COLUMNS, SOLVED_COUNTS, USER_COLUMNS
 from solvelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"The roster {path} doesn't exist. Run the scrape job first, or check the path.")
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema("line_no bigint, username string").parquet(path)
-    folder = read_folder(spark, path)
+    folder = read_folder(spark, path, USER_COLUMNS)
     if "username" not in folder.columns:
         raise ValueError(f"The roster {path} has no username column.")
     lines = folder.records.select("source_file", "offset", folder.cell("username").alias("username"))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +56,8 @@ def predict_acceptance(
     if 0 < wins < tries:
         regression = _fit_regression(with_features(cells))
         regression.write().overwrite().save(f"{folder}/model/regression")
-        unseen = with_features(held_out.withColumns({"tries": F.lit(0), "wins": F.lit(0)}))
-        scored = regression.transform(unseen.withColumn("features", array_to_vector(F.col("features"))))
-        chance = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+        scored = with_features(held_out.withColumns({"tries": F.lit(0), "wins": F.lit(0)}))
+        chance = _chance(regression)
     else:
         scored, chance = held_out, F.lit(overall)
 
@@ -94,5 +93,15 @@ def _fit_regression(cells: DataFrame) -> LogisticRegressionModel:
     return regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
 
 
+def _chance(regression: LogisticRegressionModel) -> Column:
+    """The regression's prediction, never quite 0 or 1.
+
+    The weights are cut to six decimals, which removes the trace that summing order leaves in them.
+    """
+    terms = (round(float(weight), 6) * F.col("features")[n] for n, weight in enumerate(regression.coefficients))
+    chance = 1 / (1 + F.exp(-sum(terms, F.lit(round(regression.intercept, 6)))))
+    return F.least(F.greatest(chance, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+
+
 def _log_loss(chance: Column) -> Column:
     return -F.avg(F.log(F.when(F.col("accepted"), chance).otherwise(1 - chance)))

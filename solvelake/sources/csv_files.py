@@ -7,11 +7,12 @@ line is its header, and the files of a folder may differ in their columns and in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from solvelake.functions.text import all_of
@@ -24,6 +25,9 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Spark lists more than 32 sibling folders with a task each, so unpacked files are grouped into shards.
 _FILES_PER_SHARD = 16
+# Spark's CSV reader handles no more columns than this.
+_MAX_COLUMNS = 20_480
+_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 @dataclass(frozen=True)
@@ -44,26 +48,23 @@ class CsvFolder:
         return F.col(f"_cell{self.columns.index(name)}")
 
 
-def read_folder(spark: SparkSession, folder: str) -> CsvFolder:
-    """Read a CSV file, or every file under a folder.
+def read_folder(spark: SparkSession, folder: str, wanted: Collection[str] = ()) -> CsvFolder:
+    """Read a CSV file, or every file under a folder: the `wanted` columns, by default all.
 
     A first pass over the lines finds the headers. It also finds whether any record spans lines;
     if none does, large files are split over many tasks.
     """
     path = files.literal_path(folder)
     headers = _file_headers(spark, path)
-    layout = (
-        headers.select("spans_lines", F.size("header").alias("width"), F.posexplode("header").alias("place", "name"))
-        .groupBy("width", "place", "name")
-        .agg(F.bool_or("spans_lines").alias("spans_lines"))
-        .collect()
-    )
-    layout.sort(key=lambda column: (column.place, column.name))
-    columns = list(dict.fromkeys(column.name for column in layout))
+    layout = _layout(headers, wanted)
+    columns = list(dict.fromkeys(column.name for column in layout if column.name is not None))
     width = max((column.width for column in layout), default=1)
+    one_header = len(layout) == len(columns) == width
 
-    rows = _positional_records(spark, path, width, any(column.spans_lines for column in layout))
-    if len(layout) == len(columns) == width:
+    # Spark reads cells by position either way, but logs a warning for each file whose names differ.
+    names = columns if one_header and all(map(_PLAIN_NAME.fullmatch, columns)) else [f"c{n}" for n in range(width)]
+    rows = _positional_records(spark, path, names, any(column.spans_lines for column in layout))
+    if one_header:
         rows = rows.withColumn("header", F.lit(columns))
     else:
         rows = lookup(rows, stage(headers.drop("spans_lines"), "csv-headers"), ["source_file"], "inner")
@@ -156,14 +157,26 @@ def _file_headers(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _layout(headers: DataFrame, wanted: Collection[str]) -> list[Row]:
+    """The distinct (`width`, `place`, `name`) of the headers' cells, in order. A name that isn't wanted is None."""
+    cells = headers.select("*", F.size("header").alias("width"), F.posexplode("header").alias("place", "name"))
+    if wanted:
+        cells = cells.withColumn("name", F.when(F.col("name").isin(*wanted), F.col("name")))
+    layout = cells.groupBy("width", "place", "name").agg(F.bool_or("spans_lines").alias("spans_lines"))
+    found = layout.orderBy("place", "name").take(_MAX_COLUMNS + 1)
+    if len(found) > _MAX_COLUMNS:
+        raise ValueError(f"The files name more than {_MAX_COLUMNS} columns between them. Do they all have a header?")
+    return found
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)
 
 
-def _positional_records(spark: SparkSession, path: str, width: int, spans_lines: bool) -> DataFrame:
-    """Per record after a header: `source_file`, its first `width` `cells`, its `cell_count` and its `record` text."""
-    names = [f"_c{place}" for place in range(width)]
+def _positional_records(spark: SparkSession, path: str, names: Sequence[str], spans_lines: bool) -> DataFrame:
+    """Per record after a header: its place, as many `cells` as `names`, its `cell_count` and its `record` text."""
+    width = len(names)
     rows = (
         spark.read.schema(", ".join(f"{name} string" for name in [*names, "_misfit"]))
         .options(header="true", multiLine=spans_lines, **_DIALECT, **_READ_OPTIONS)
@@ -172,13 +185,14 @@ def _positional_records(spark: SparkSession, path: str, width: int, spans_lines:
     )
     # Spark keeps the raw text only of records whose number of cells is not `width`.
     separators = F.length(F.regexp_replace("_misfit", r'(?<![^,])\s*+(?:"[^"]*+")++|[^,]++', ""))
-    counted = rows.select(*_place_in_file(), F.coalesce(separators + 1, F.lit(width)).alias("cell_count"), "*")
+    raw = [*(F.col(name).alias(f"_c{place}") for place, name in enumerate(names)), "_misfit"]
+    counted = rows.select(*_place_in_file(), F.coalesce(separators + 1, F.lit(width)).alias("cell_count"), *raw)
     counted = counted.filter(~((F.col("cell_count") == 1) & F.col("_c0").eqNullSafe("\r")))
 
     def without_line_end(place: int, cell: Column) -> Column:
         ends_line = (F.col("cell_count") == place + 1) & cell.endswith("\r")
         return F.when(ends_line, F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))).otherwise(cell)
 
-    cells = [without_line_end(place, F.col(name)) for place, name in enumerate(names)]
+    cells = [without_line_end(place, F.col(f"_c{place}")) for place in range(width)]
     record = F.coalesce("_misfit", F.to_csv(F.struct(*cells), _DIALECT))
     return counted.select("source_file", "offset", "cell_count", F.array(*cells).alias("cells"), record.alias("record"))

@@ -22,6 +22,7 @@ USERS = ["drill_bot"] * 6 + ["ada", "Ada", "ada ", "007", "null", "NA", "N/A", "
 NAMES = [*USERS, None, "", " ", "\N{NO-BREAK SPACE}ada\N{IDEOGRAPHIC SPACE}", "o'brien", "loner"]
 NUMBERS = ["0", "1", "2", "3", "7", "7", "10", "15", " 7 ", "+7", "007", "-1", str(INT_MAX), str(-INT_MAX - 1)] * 3
 NUMBERS += [None, "", "7.0", "1e1", "1,204", "-", "N/A", "NaN", "Infinity", "1d", "٧", str(INT_MAX + 1), "7\x01"]
+NUMBERS += [str(10**20), str(10**20 + 1)]
 COUNTRIES = ["Vale", "Vale", "Vale", "vale", " Vale", None, "", "Not specified", "NA", 'A, "B"', "岚", "😀", "x\r\ny"]
 LANGUAGES = ["Zeb++", "zeb++", "Morva", "Élvix", "Unknown", None, "", "null", "languageName", "#x"]
 TEXTS = [None, "", " pad ", "a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "😀" * 250, "None"]

@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward",
-        help="inputs for the whole-query tests: 'awkward', 'empty' or folder names under TEST_DATA_DIR",
+        help="inputs for the whole-query tests: awkward, awkward-SEED, empty or a folder under TEST_DATA_DIR",
     )
 
 
@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # Not UTC, and with daylight saving, to expose any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # Makes any join without a condition an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.ui.showConsoleProgress": "false",
@@ -82,7 +84,10 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def data_dir(request) -> str:
+def data_dir(request, tmp_path_factory) -> str:
     if request.param in ("awkward", "empty"):
         return request.getfixturevalue(request.param)
+    if request.param.startswith("awkward-"):
+        tables = awkward_tables.build(seed=int(request.param.removeprefix("awkward-")))
+        return write_tables(tmp_path_factory.mktemp("awkward"), tables)
     return f"{request.getfixturevalue('samples')}/{request.param}"

@@ -4,6 +4,7 @@ import sys
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from solvelake.functions import documents, text, times
@@ -28,6 +29,12 @@ def test_decimal_number(spark):
     evaluate(spark, "string", {"0.0e5": False, "-0": False, "1e-999": True, "0.01": True}, text.is_nonzero_number)
 
 
+def test_decimal_sort_key_ties_equal_numbers_and_parts_huge_ones(spark):
+    ranks = {"-1": 1, "1e-999999999": 2, "7": 3, "7.0": 3, " +7": 3, "1e1": 4, "1e20": 5, str(10**20 + 1): 6, "x": 7}
+    by_key = Window.orderBy(text.decimal_sort_key("x").asc_nulls_last())
+    evaluate(spark, "string", ranks, lambda _: F.dense_rank().over(by_key))
+
+
 def test_strip_space_covers_unicode_white_space(spark):
     spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and not "\x1c" <= c <= "\x1f")
     zero_width = "\N{ZERO WIDTH SPACE}"

@@ -126,7 +126,7 @@ def test_acceptance_beats_the_overall_rate_without_seeing_held_out_outcomes(spar
     is_hidden = F.expr("submitted_at >= TIMESTAMP_NTZ '2024-10-01' AND status IS NOT NULL")
     altered = submissions.withColumn("status", F.when(is_hidden, "Accepted").otherwise(F.col("status")))
     again = acceptance.predict_acceptance(altered, problems, str(tmp_path / "altered")).rows.collect()
-    assert {row[0]: row[2] for row in again} == pytest.approx({row[0]: row[2] for row in rows}, rel=1e-9)
+    assert {row[0]: row[2] for row in again} == {row[0]: row[2] for row in rows}
 
 
 def solves_by_hand(data_dir: str) -> tuple[set, dict, dict]:
