@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvelake.analytics.catalogue import has_level, level_sizes
+from solvelake.functions.lists import distinct_structs
 from solvelake.functions.times import midnight_epoch, utc_day
 from solvelake.operators.joins import lookup
 from solvelake.operators.ranking import top_per_group
@@ -96,7 +97,7 @@ def skill_stats(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     usable = F.filter("topic_tags", lambda tag: tag["slug"].isNotNull() & tag["tier"].isin(*TIERS))
     tags = F.transform(usable, lambda tag: F.struct(tag["tier"].alias("tier"), tag["slug"].alias("tag_slug")))
     # A user has at most one row per problem, so users can be gathered before the tags multiply their rows.
-    tagged = with_problem(solves(submissions).repartition("username"), problems, F.array_distinct(tags).alias("tags"))
+    tagged = with_problem(solves(submissions).repartition("username"), problems, distinct_structs(tags).alias("tags"))
     return (
         tagged.select("username", F.inline("tags"))
         .groupBy("username", "tier", "tag_slug")

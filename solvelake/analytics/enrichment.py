@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from solvelake.analytics.roster import clean_names
 from solvelake.functions import documents
+from solvelake.functions.lists import first_where
 from solvelake.operators.joins import lookup
 from solvelake.sources.responses import DOCUMENT, OK, RECENCY, ok_responses, payload
 from solvelake.sources.tables import ACCEPTED_COUNTS, LEVELS, SOLVED_COUNTS, TRIED_COUNTS
@@ -23,19 +24,15 @@ def with_solved_counts(decoded: DataFrame, default: int | None = 0) -> DataFrame
     sources = {"totalSubmissionNum": TRIED_COUNTS, "acSubmissionNum": ACCEPTED_COUNTS}
     lists = ", ".join(f"{source}: array<struct<difficulty:string, count:variant>>" for source in sources)
     stats = F.when(F.col("status") == OK, payload("profile", "matchedUser.submitStats", f"struct<{lists}>"))
-    counts = {
-        name: documents.value_or_default(first_labelled(F.col(f"_stats.{source}"), level)["count"], "int", default)
+    entries = {
+        name: first_where(F.col("_stats")[source], "difficulty", level)
         for source, names in sources.items()
         for name, level in zip(names, LEVELS)
     }
+    counts = {name: documents.value_or_default(entry["count"], "int", default) for name, entry in entries.items()}
     return decoded.withColumn("_stats", stats).withColumns(counts).drop("_stats")
 
 
-def first_labelled(entries: Column, difficulty: Column | str) -> Column:
-    """The first of a list's entries with that `difficulty`, else null."""
-    return F.get(entries, (F.array_position(entries["difficulty"], difficulty) - 1).cast("int"))
-
-
 def language_entries() -> Column:
     """The list of (languageName, problemsSolved) of a decoded 'languages' response."""
     return F.transform(

@@ -13,9 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solvelake.analytics.enrichment import first_labelled
-from solvelake.functions import documents
-from solvelake.functions.text import whole_number
+from solvelake.functions.lists import computed_once, first_where
 from solvelake.functions.times import from_epoch_seconds
 from solvelake.operators.ranking import greatest_per_key
 from solvelake.sources.responses import RECENCY, latest_ok, ok_responses, payload
@@ -129,8 +127,7 @@ def parse_calendar(text: Column) -> Column:
         return F.when(all_fit, F.sort_array(days))
 
     days = F.map_entries(calendar_map(text)).try_cast("array<struct<day:bigint, count:int>>")
-    # As the one entry of a list, the parsed text is computed once however often it is used.
-    return F.transform(F.array(days), in_order)[0]
+    return computed_once(days, in_order)
 
 
 @_view("profile")
@@ -269,7 +266,7 @@ def progress(responses: DataFrame) -> DataFrame:
     lists = F.col("lists")
     labels = F.flatten(F.array_compact(F.array(*(lists[name]["difficulty"] for name, _ in _PROGRESS_SOURCES.values()))))
     figures = (
-        first_labelled(lists[source], F.col("difficulty"))[value].alias(name)
+        first_where(lists[source], "difficulty", F.col("difficulty"))[value].alias(name)
         for name, (source, value) in _PROGRESS_SOURCES.items()
     )
     labelled = saved.withColumn("difficulty", F.explode(F.array_distinct(F.array_compact(labels))))

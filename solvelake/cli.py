@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvelake.analytics.roster import roster_slice
+from solvelake.analytics.routes import route_documents
 from solvelake.analytics.views import DEFAULT_ORIGIN
 from solvelake.jobs import audit, chain, enrich, history, load, merge, publish, report, scrape, serve
 from solvelake.plans import all_queries
@@ -143,7 +144,7 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the saved responses as typed tables and as route documents."""
     responses = read_for_parsing(spark, args.data, "api_responses")
-    serve.export_documents(serve.route_documents(responses, args.origin), args.out)
+    serve.export_documents(route_documents(responses, args.origin), args.out)
     return serve.publish_tables(responses, Warehouse(spark, f"{args.out}/tables", args.database)).counts
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvelake.functions import documents
+from solvelake.functions.lists import distinct_structs
 from solvelake.functions.text import whole_number
 from solvelake.functions.times import from_epoch_seconds
 from solvelake.operators.joins import lookup
@@ -69,7 +70,7 @@ class SubmissionHistory:
         )
         sightings = ok_responses(responses, *self._KINDS).select(
             F.col("request_key").alias("username"),
-            F.inline(F.array_distinct(entries)),
+            F.inline(distinct_structs(entries)),
             F.col("fetched_at").alias("first_seen"),
             F.lit(1).cast("bigint").alias("responses"),
         )

@@ -17,7 +17,7 @@ REPORT_TABLES = ("users", "language_stats", "solved_stats")
 def publish_report(report: Report, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Overwrite the report's CSV under `folder`, in order, and give its rows with their `position`."""
     rows = report.ordered(tables)
-    write_csv(rows.orderBy("position").drop("position"), f"{folder}/{report.name}")
+    write_csv(rows.drop("position"), f"{folder}/{report.name}")
     return rows
 
 

@@ -6,20 +6,16 @@ The documents are keyed by URL, so any key-value store or static host can serve
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solvelake.analytics import views
-from solvelake.analytics.answers import all_answers
-from solvelake.functions import documents
 from solvelake.operators.ranking import greatest_per_key
 from solvelake.runtime import run_together, stage
 from solvelake.sources.payloads import PAYLOADS
-from solvelake.sources.responses import DOCUMENT, ERROR, MISSING, OK, RECENCY, decode, error_message, payload
+from solvelake.sources.responses import DOCUMENT, OK, RECENCY, decode, error_message, payload
 from solvelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,135 +66,9 @@ def publish_tables(responses: DataFrame, warehouse: Warehouse) -> PublishedRespo
     return PublishedResponses(statuses, counts)
 
 
-# What a route makes of a response: an ok one is reshaped by a view, unwrapped to its data or passed on whole.
-# One with errors is passed on whole (HTTP 200), or cut to its first message (500) or to its error list (400).
-DATA, ENVELOPE, FIRST_ERROR, ERROR_LIST = "data", "envelope", "first error", "error list"
-
-
-@dataclass(frozen=True)
-class Route:
-    """A URL pattern, the kind of response behind it, and its answers to an ok response and to one with errors."""
-
-    name: str
-    pattern: str
-    kind: str
-    on_ok: views.View | str
-    on_error: str
-
-
-def routes(origin: str = views.DEFAULT_ORIGIN) -> list[Route]:
-    """The 22 data routes, with the URL patterns that clients call."""
-
-    def reshaped(name: str, pattern: str, view: views.View, on_error: str = ENVELOPE) -> Route:
-        return Route(name, pattern, view.kind, view, on_error)
-
-    passed_on = partial(Route, on_ok=ENVELOPE, on_error=FIRST_ERROR)
-    return [
-        reshaped("profile", "/%s", views.user_profile),
-        reshaped("badges", "/%s/badges", views.user_badges),
-        reshaped("solved", "/%s/solved", views.solved_summary),
-        reshaped("calendar", "/%s/calendar", views.calendar_text),
-        reshaped("contest", "/%s/contest", views.contest_summary),
-        reshaped("contest_history", "/%s/contest/history", views.contest_history),
-        reshaped("submissions", "/%s/submission", views.submission_list),
-        reshaped("accepted", "/%s/acSubmission", views.accepted_list),
-        reshaped("full_profile", "/userProfile/%s", views.View("profile", _full_profile_document), FIRST_ERROR),
-        reshaped("daily", "/daily?date=%s", views.daily_problem(origin)),
-        reshaped("problem", "/select?titleSlug=%s", views.problem_detail(origin)),
-        reshaped("problems", "/problems?%s", views.problem_list, ERROR_LIST),
-        Route("languages", "/languageStats?username=%s", "languages", DATA, ENVELOPE),
-        Route("trending", "/trendingDiscuss?first=%s", "trending", DATA, ENVELOPE),
-        passed_on("skills", "/skillStats/%s", "skills"),
-        passed_on("progress", "/userProfileUserQuestionProgressV2/%s", "progress"),
-        passed_on("year_calendar", "/userProfileCalendar?username=%s", "year_calendar"),
-        passed_on("contest_ranking", "/userContestRankingInfo/%s", "contest"),
-        passed_on("daily_question", "/dailyQuestion?date=%s", "daily"),
-        passed_on("solution", "/officialSolution?titleSlug=%s", "solution"),
-        passed_on("topic", "/discussTopic/%s", "topic"),
-        passed_on("comments", "/discussComments/%s", "comments"),
-    ]
-
-
-def route_documents(responses: DataFrame, origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
-    """One row per route and saved request: its `url`, `http_status` and JSON `document`.
-
-    A request is answered from its latest ok response, or else from its latest failure, whose
-    `response_id` and `status` the row carries. All routes share one scan and one shuffle.
-    """
-    candidates = decode(responses.filter(F.col("kind").isin(*PAYLOADS))).select(*responses.columns, "status")
-    chosen = greatest_per_key(candidates, ["kind", "request_key"], [F.col("status") == OK, *RECENCY])
-    return _documents(chosen, origin)
-
-
-def computed_documents(tables: Mapping[str, DataFrame], origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
-    """The documents of all routes as computed from the base tables, with no saved response needed."""
-    answers = all_answers(tables).withColumns({"status": F.lit(OK), "response_id": F.lit(None)})
-    return _documents(answers, origin).drop("status", "response_id")
-
-
-def export_documents(rows: DataFrame, folder: str) -> DataFrame:
+def export_documents(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Overwrite `folder`/documents with route documents as JSON lines, one subfolder per route, and open them."""
     path = f"{folder}/documents"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").json(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("route").json(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).json(path).select(rows.columns)
-
-
-def _documents(responses: DataFrame, origin: str) -> DataFrame:
-    """Answer every route of each response's kind."""
-    chosen, status = documents.with_document(responses, "body", DOCUMENT), F.col("status")
-    answers = (
-        F.when(
-            F.col("kind") == route.kind,
-            F.struct(*map(F.lit, (route.name, route.pattern, route.on_error)), _ok_document(route.on_ok).alias("ok")),
-        )
-        for route in routes(origin)
-    )
-    answered = chosen.select(
-        "*", F.inline(F.array_compact(F.array(*answers))).alias("route", "pattern", "on_error", "ok_document")
-    )
-
-    on_error = F.when(status == ERROR, F.col("on_error"))
-    message = (
-        F.when(status == ERROR, F.coalesce(error_message(), F.lit("The service reported an error.")))
-        .when(status == MISSING, "The service didn't answer.")
-        .otherwise("The service's answer couldn't be read.")
-    )
-    http_status = F.when((status == OK) | (on_error == ENVELOPE), 200).when(on_error == ERROR_LIST, 400).otherwise(500)
-    document = (
-        F.when(status == OK, F.col("ok_document"))
-        .when(on_error == ENVELOPE, F.col("body"))
-        .when(on_error == ERROR_LIST, F.get_json_object("body", "$.errors"))
-        .otherwise(F.to_json(F.struct(message.alias("error"))))
-    )
-    return answered.select(
-        "route",
-        "request_key",
-        F.replace("pattern", F.lit("%s"), _key_in_url()).alias("url"),
-        "response_id",
-        "status",
-        http_status.alias("http_status"),
-        document.alias("document"),
-    )
-
-
-def _ok_document(on_ok: views.View | str) -> Column:
-    if isinstance(on_ok, views.View):
-        fields = (column.alias(key) for key, column in on_ok.columns().items())
-        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return F.get_json_object("body", "$.data") if on_ok == DATA else F.col("body")
-
-
-def _full_profile_document(field: views.Field) -> dict[str, Column]:
-    """The full profile with its calendar as a JSON object from day to count."""
-    calendar = views.calendar_map(field("matchedUser.submissionCalendar"))
-    return {**views.full_profile.shape(field), "submissionCalendar": calendar}
-
-
-def _key_in_url() -> Column:
-    """The request key, URL-encoded. A problem list's key is a query string already; a calendar's is username/year."""
-    encoded = F.replace(F.url_encode("request_key"), F.lit("+"), F.lit("%20"))
-    return (
-        F.when(F.col("kind") == "problems", F.col("request_key"))
-        .when(F.col("kind") == "year_calendar", F.regexp_replace(encoded, r"%2F(?=[0-9]+\z)", "&year="))
-        .otherwise(encoded)
-    )

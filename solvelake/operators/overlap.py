@@ -70,10 +70,11 @@ def shared_members(
 def _fill_tiles(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up a task's members tile by tile, giving the non-zero cells of each row."""
     for (row_block, column_block), members in _grouped(batches):
-        tile = np.zeros((side, side), np.int32)
+        tile, touched = np.zeros((side, side), np.int32), np.zeros(side, bool)
         for _, _, rows, columns in members:
             np.add.at(tile.ravel(), (rows[:, None] * side + columns).ravel(), np.int32(1))
-        used = np.flatnonzero(tile.any(axis=1))
+            touched[rows] = True
+        used = np.flatnonzero(touched)
         for start in range(0, len(used), _ROWS_PER_BATCH):
             rows = used[start : start + _ROWS_PER_BATCH]
             cells = tile[rows]

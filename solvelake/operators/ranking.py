@@ -54,7 +54,8 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: i
 def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = (), size: str | None = None) -> DataFrame:
     """Add `position`, counting each group's rows from 1, and optionally the group's row count as `size`.
 
-    `order` must leave no ties within a group. The sort runs at once and is checkpointed.
+    `order` must leave no ties within a group. The sort runs at once and is checkpointed. Without
+    `groups`, the rows stay in that order across their partitions and need no second sort.
     """
     indexed, total = _with_index(rows, [*groups, *order])
     spanned = _with_span(indexed, indexed, groups, total)

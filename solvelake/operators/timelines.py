@@ -14,7 +14,7 @@ from solvelake.functions.times import utc_day
 from solvelake.operators.joins import lookup
 from solvelake.runtime import stage
 
-STRETCH_DAYS = 32
+STRETCHES = 24
 
 
 def newest_runs(events: DataFrame, key: str, value: str, time: str, tie_break: str, limit: int) -> DataFrame:
@@ -40,22 +40,27 @@ def as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str
     """Add to each event the `value` of its key's last change at or before its `time`.
 
     `changes` has the columns `key`, `time`, `tie_break` and `value`. An event before the first
-    change gets null. Each change is listed under the stretches of days in which it holds, so a busy
-    key's events are split by stretch and meet only the few changes of their own.
+    change gets null. The time that the changes span is cut into stretches, and each change is listed
+    under those in which it holds. A busy key's events are thus split by stretch, and meet only the
+    few changes of their own.
     """
+    first, last = changes.agg(F.min(_day_number(time)), F.max(_day_number(time))).fillna(0).first()
 
     def stretch(moment: str) -> Column:
-        return F.floor(F.unix_date(utc_day(moment)) / STRETCH_DAYS)
+        """Nothing changes after the last stretch, so it also stands for later moments and for an open end."""
+        return F.floor((F.least(_day_number(moment), F.lit(last)) - first) / ((last - first) // STRETCHES + 1))
 
-    # Nothing changes after this stretch, so it stands for all later ones.
-    last_stretch = F.lit(changes.agg(F.max(stretch(time))).first()[0]).cast("bigint")
     until = F.lead(time).over(Window.partitionBy(key).orderBy(time, tie_break))
     periods = changes.select(key, value, F.col(time).alias("_from"), until.alias("_until"))
-    stretches = F.sequence(stretch("_from"), F.coalesce(stretch("_until"), last_stretch))
+    stretches = F.sequence(stretch("_from"), stretch("_until"))
     holds = (F.col("_from") <= F.col(time)) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
     return lookup(
-        events.withColumn("_stretch", F.least(stretch(time), last_stretch)),
+        events.withColumn("_stretch", stretch(time)),
         stage(periods.withColumn("_stretch", F.explode(stretches)), "periods"),
         [key, "_stretch"],
         where=holds,
     ).drop("_stretch", "_from", "_until")
+
+
+def _day_number(moment: str) -> Column:
+    return F.unix_date(utc_day(moment))

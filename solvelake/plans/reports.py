@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solvelake.analytics import leaderboard, reports
 from solvelake.jobs import audit, chain, publish, report
-from solvelake.runtime import new_folder, stage
+from solvelake.runtime import is_single_machine, new_folder, stage
 from solvelake.sources.csv_files import unpack_inbox
 from solvelake.sources.database import Database
 from solvelake.sources.tables import read_for_parsing, read_table, read_tables
@@ -55,6 +55,8 @@ def database_publish(
     The database is `url`, else the session's `spark.solvelake.jdbc.url`, else an embedded one.
     """
     database = Database(spark, url or spark.conf.get(JDBC_URL_SETTING, EMBEDDED_DATABASE), properties or {})
+    if database.url == EMBEDDED_DATABASE and not is_single_machine(spark):
+        raise ValueError(f"Executors cannot see an embedded database. Set {JDBC_URL_SETTING} to one that they can.")
     publish.publish({name: read_table(spark, data_dir, name) for name in publish.PUBLISHED_TABLES}, database)
     return stage(publish.hard_problems_by_roster_line(database), "database-answer")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solvelake.analytics import views
+from solvelake.analytics import routes, views
 from solvelake.analytics.answers import BASE_TABLES
 from solvelake.jobs import serve
 from solvelake.runtime import new_folder
@@ -21,13 +21,13 @@ def responses_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_documents_export(spark: SparkSession, data_dir: str, origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
     """Write the JSON document of each of the 22 data routes for every saved request, errors included."""
     responses = read_for_parsing(spark, data_dir, "api_responses")
-    return serve.export_documents(serve.route_documents(responses, origin), new_folder(spark, "routes"))
+    return serve.export_documents(routes.route_documents(responses, origin), new_folder(spark, "routes"))
 
 
 def route_documents_from_tables(spark: SparkSession, data_dir: str, origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
     """Write the documents of the same 22 routes as computed from the base tables, without the service."""
     tables = {name: read_table(spark, data_dir, name) for name in BASE_TABLES}
-    return serve.export_documents(serve.computed_documents(tables, origin), new_folder(spark, "routes"))
+    return serve.export_documents(routes.computed_documents(tables, origin), new_folder(spark, "routes"), "gzip")
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled logs compress so well that the default floor of 1 MiB leaves cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame needs it; iterative jobs write many.

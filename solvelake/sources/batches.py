@@ -18,7 +18,7 @@ from solvelake.operators.ranking import greatest_per_key
 from solvelake.sources import files
 from solvelake.sources.tables import empty_table
 
-_PREFIX = "_batch="
+_PREFIX = "batch="
 
 
 @dataclass(frozen=True)
@@ -51,15 +51,15 @@ class BatchLog:
         rows.select(StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(self._path(batch))
         # Some clusters turn Spark's own completion marker off.
         files.touch(self.spark, f"{self._path(batch)}/_SUCCESS")
-        return self.read_batches([batch]).drop("_batch")
+        return self.read_batches([batch]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below `before`."""
-        return self.read_batches(self.batches(before=before)).drop("_batch")
+        return self.read_batches(self.batches(before=before)).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of those batches, with their number as `_batch`."""
-        schema = f"{self.schema}, _batch bigint"
+        """The rows of those batches, with their number as `batch`."""
+        schema = f"{self.schema}, batch bigint"
         if not batches:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batches))
@@ -98,8 +98,8 @@ class KeyedTable:
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
         if len(snapshot) + len(changes) > 1:
-            rows = greatest_per_key(rows, self.keys, ["_batch"])
-        return rows.filter(~F.col("_deleted")).drop("_deleted", "_batch")
+            rows = greatest_per_key(rows, self.keys, ["batch"])
+        return rows.filter(~F.col("_deleted")).drop("_deleted", "batch")
 
     def upsert(self, rows: DataFrame, batch: int | None = None, delete_if: Column | bool = False) -> None:
         """Insert or replace `rows`, one per key, all or nothing. A row that meets `delete_if` removes its key.
@@ -113,6 +113,6 @@ class KeyedTable:
 
     def _merged(self, batch: int) -> DataFrame:
         """The table after `batch`, without reading a snapshot that an earlier try of that batch left."""
-        earlier = self.read(before=batch).withColumns({"_deleted": F.lit(False), "_batch": F.lit(-1)})
-        rows = greatest_per_key(earlier.unionByName(self._changes.read_batches([batch])), self.keys, ["_batch"])
+        earlier = self.read(before=batch).withColumns({"_deleted": F.lit(False), "batch": F.lit(-1)})
+        rows = greatest_per_key(earlier.unionByName(self._changes.read_batches([batch])), self.keys, ["batch"])
         return rows.filter(~F.col("_deleted"))

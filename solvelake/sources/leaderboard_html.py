@@ -7,6 +7,7 @@ elements of each entry. Cleaning their texts and filling in defaults is left to
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -115,7 +116,7 @@ def _start_tag(source: str) -> tuple[str, dict[str, str], bool]:
 
 def _outline(html: str) -> tuple[list[_Element], list[str]]:
     """A page's elements and texts. An end tag also closes what was left open inside; a stray one is ignored."""
-    elements, texts, seen_tags = [], [], {}
+    elements, texts, seen_tags, open_tags = [], [], {}, defaultdict(int)
     current = _Element("", {}, None, 0, 0)
     for end, opaque, start, text in _TOKEN.findall(html):
         if start := start or opaque and f"{opaque}/":
@@ -125,14 +126,15 @@ def _outline(html: str) -> tuple[list[_Element], list[str]]:
             current.last_child_start = element.start
             if has_content:
                 current = element
+                open_tags[tag] += 1
             else:
                 element.end, element.text_end = element.start, element.text_start
-        elif end:
-            tag, closed = end.lower(), current
-            while closed and closed.tag != tag:
-                closed = closed.parent
-            while closed and current is not closed.parent:
-                current.end, current.text_end, current = len(elements), len(texts), current.parent
+        elif end and open_tags[tag := end.lower()]:
+            closed = None
+            while closed != tag:
+                current.end, current.text_end = len(elements), len(texts)
+                closed, current = current.tag, current.parent
+                open_tags[closed] -= 1
         elif text:
             texts.append(unescape(text))
     return elements, texts

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from solvelake.analytics.activity import is_accepted, unique_submissions, with_problem
 from solvelake.functions.times import epoch_seconds
 from solvelake.operators.joins import lookup
-from solvelake.runtime import stage
 from solvelake.sources.batches import BatchLog, KeyedTable
 from solvelake.streaming.landing import LandingJob
 
@@ -47,7 +46,7 @@ class _LedgerJob(LandingJob):
             first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
             nearby = self._ledger.read(before=batch).filter(F.col("submitted_at").between(first, last))
             # The semi join lets a small batch probe the ledger where it lies; an anti join would shuffle it.
-            seen = lookup(nearby, landed.select("submission_id"), ["submission_id"], "left_semi")
+            seen = lookup(nearby, landed.select("submission_id").distinct(), ["submission_id"], "left_semi")
             rows = rows.join(seen, "submission_id", "left_anti")
         self._fold(self._ledger.write(rows, batch), batch)
 

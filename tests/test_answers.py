@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
-from solvelake.jobs.serve import DATA, ENVELOPE, routes
+from solvelake.analytics.routes import DATA, ENVELOPE, routes
 from solvelake.plans import activity_sql, contests_sql, discussions_sql, problems_sql, views
 from solvelake.sources.payloads import PAYLOADS
 from tests.support import assert_same_rows, run_duckdb

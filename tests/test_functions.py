@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from solvelake.functions import documents, text, times
+from solvelake.functions import documents, lists, text, times
 from tests.support import frame
 
 
@@ -50,6 +50,11 @@ def test_times_ignore_the_session_zone(spark):
     evaluate(spark, "bigint", moments, times.from_epoch_seconds)
 
 
+def test_distinct_structs_of_a_very_long_list(spark):
+    entries = F.expr("transform(sequence(1, 200000), n -> struct(nullif(n % 100000, 0) AS a, 'x' AS b))")
+    assert spark.range(1).select(F.size(lists.distinct_structs(F.array_append(entries, None)))).first()[0] == 100_000
+
+
 def test_documents_tell_absent_from_null_and_reject_trailing_text(spark):
     def describe(column):
         document = documents.parse(column)

@@ -43,6 +43,11 @@ def test_fields_and_defaults(spark):
     )
 
 
+def test_a_page_with_many_unclosed_and_stray_tags(spark):
+    html = "<p>" * 100_000 + "</b>" * 100_000 + entry("1", "ada")
+    assert_same_rows(read_entries(frame(spark, "html string", [(html,)])).select("username"), [("ada",)])
+
+
 def test_markup_can_follow_a_redesign(spark):
     html = '<div class="row"><p class="place"><div>3</div></p><a href="/people/ada">Ada</a></div>'
     markup = Markup(entry="row", rank_box="place", profile_link="/people/")

@@ -47,6 +47,8 @@ def test_the_log_is_read_once_and_only_in_the_needed_columns(spark, awkward, que
     assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == columns
 
 
-@pytest.mark.parametrize("query", [contests.contest_timeline, contests.acceptance_by_rating, activity.question_progress])
+@pytest.mark.parametrize(
+    "query", [contests.contest_timeline, contests.acceptance_by_rating, activity.question_progress]
+)
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, awkward, many_partitions, query):
     assert not re.search("Broadcast|Cartesian|Python", executed_plan(query(spark, awkward)))

@@ -5,7 +5,8 @@ from collections import Counter
 
 from pyspark.sql.types import ArrayType, StructType
 
-from solvelake.jobs.serve import publish_tables, route_documents, routes
+from solvelake.analytics.routes import route_documents, routes
+from solvelake.jobs.serve import publish_tables
 from solvelake.plans import views, views_sql
 from solvelake.sources.payloads import PAYLOADS
 from solvelake.sources.tables import read_table
