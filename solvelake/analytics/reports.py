@@ -6,7 +6,7 @@ username before any join: a name on a million rows joins as one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,7 +29,7 @@ def typed_solved_stats(solved_stats: DataFrame) -> DataFrame:
     return _typed(solved_stats, SOLVED_COLUMNS, SOLVED_COUNTS)
 
 
-def _typed(rows: DataFrame, columns, counts) -> DataFrame:
+def _typed(rows: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     text_counts = [name for name, data_type in rows.dtypes if name.lower() in counts and data_type == "string"]
     if not text_counts:
         return rows

@@ -14,7 +14,7 @@ from solvelake.analytics.answers import all_answers
 from solvelake.functions import documents
 from solvelake.operators.ranking import greatest_per_key
 from solvelake.sources.payloads import PAYLOADS
-from solvelake.sources.responses import DOCUMENT, ERROR, MISSING, OK, RECENCY, decode, error_message
+from solvelake.sources.responses import DOCUMENT, ERROR, MISSING, OK, RECENCY, decode, payload
 
 # What a route makes of a response: an ok one is reshaped by a view, unwrapped to its data or passed on whole.
 # One with errors is passed on whole (HTTP 200), or cut to its first message (500) or to its error list (400).
@@ -84,21 +84,26 @@ def computed_documents(tables: Mapping[str, DataFrame], origin: str = views.DEFA
 
 def _documents(responses: DataFrame, origin: str) -> DataFrame:
     """Answer every route of each response's kind."""
-    chosen, status = documents.with_document(responses, "body", DOCUMENT), F.col("status")
+    status, all_routes = F.col("status"), routes(origin)
+    # Each payload is typed once, in a column named after its kind, however many views read it.
+    viewed = sorted({route.kind for route in all_routes if isinstance(route.on_ok, views.View)})
+    chosen = documents.with_document(responses, F.when(F.col("kind").isin(viewed), F.col("body")), DOCUMENT)
+    chosen = chosen.withColumns({f"{kind}_data": F.when(F.col("kind") == kind, payload(kind)) for kind in viewed})
     answers = (
         F.when(
             F.col("kind") == route.kind,
             F.struct(*map(F.lit, (route.name, route.pattern, route.on_error)), _ok_document(route.on_ok).alias("ok")),
         )
-        for route in routes(origin)
+        for route in all_routes
     )
     answered = chosen.select(
         "*", F.inline(F.array_compact(F.array(*answers))).alias("route", "pattern", "on_error", "ok_document")
     )
 
     on_error = F.when(status == ERROR, F.col("on_error"))
+    first_message = F.get_json_object("body", "$.errors[0].message")
     message = (
-        F.when(status == ERROR, F.coalesce(error_message(), F.lit("The service reported an error.")))
+        F.when(status == ERROR, F.coalesce(first_message, F.lit("The service reported an error.")))
         .when(status == MISSING, "The service didn't answer.")
         .otherwise("The service's answer couldn't be read.")
     )
@@ -122,7 +127,8 @@ def _documents(responses: DataFrame, origin: str) -> DataFrame:
 
 def _ok_document(on_ok: views.View | str) -> Column:
     if isinstance(on_ok, views.View):
-        fields = (column.alias(key) for key, column in on_ok.columns().items())
+        columns = on_ok.shape(lambda path: F.col(f"{on_ok.kind}_data.{path}"))
+        fields = (column.alias(key) for key, column in columns.items())
         return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return F.get_json_object("body", "$.data") if on_ok == DATA else F.col("body")
 

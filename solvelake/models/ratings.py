@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.analytics.activity import is_accepted
@@ -70,7 +70,7 @@ def fit_ratings(
     return users.union(problems)
 
 
-def _totals(attempts: DataFrame, key: str, *more) -> DataFrame:
+def _totals(attempts: DataFrame, key: str, *more: Column) -> DataFrame:
     return attempts.groupBy(key).agg(F.count("*").alias("attempts"), F.sum("success").alias("successes"), *more)
 
 

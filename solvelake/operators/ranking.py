@@ -7,7 +7,7 @@ by as many tasks as it needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,7 +80,7 @@ def with_rank(
     return _numbered(_with_span(tied, indexed, groups, total), rows.columns, F.col("_tie"), "rank", size)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], by: Order, choose) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], by: Order, choose: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*by)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(rows.columns)

@@ -1,8 +1,8 @@
 """Ordered work on each key's events, cut up by time.
 
-A window over all of a key's events gives the busiest key to one task. These operators work within
-a key's days instead, so what is ever held for a whole key is bounded by the length of the
-calendar, not by the number of events.
+A window over all of a key's events gives the busiest key to one task. These operators work on
+each key's days or stretches of days instead, so what is ever held for a whole key is bounded by
+the calendar or by the key's few changes, not by the number of events.
 """
 
 from __future__ import annotations
