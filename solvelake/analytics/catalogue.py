@@ -78,15 +78,17 @@ def one_per_slug(problems: DataFrame) -> DataFrame:
 
 def lookup_problems(problems: DataFrame, slugs: DataFrame | str | None) -> DataFrame:
     """The problem of one slug, or of each distinct `title_slug` in a table. `found` is false for unknown ones."""
-    if not isinstance(slugs, DataFrame):
-        if not slugs:
-            raise ValueError("A problem lookup needs a slug or a table of slugs.")
-        problems = problems.filter(F.col("title_slug") == slugs)
-        slugs = problems.sparkSession.range(1).select(F.lit(slugs).alias("title_slug"))
     details = ["question_id", "frontend_id", "title", "difficulty", "is_paid_only", "likes", "dislikes", "content"]
-    known = one_per_slug(problems.select("title_slug", *details))
-    joined = slugs.select("title_slug").distinct().join(known, "title_slug", "left")
-    return joined.select("title_slug", F.col("question_id").isNotNull().alias("found"), *details)
+    if isinstance(slugs, DataFrame):
+        known = one_per_slug(problems.select("title_slug", *details))
+        rows = slugs.select("title_slug").distinct().join(known, "title_slug", "left")
+    elif slugs:
+        # An aggregate gives its one row even where nothing matches.
+        match = problems.filter(F.col("title_slug") == slugs).agg(F.min(F.struct(*details)).alias("problem"))
+        rows = match.select(F.lit(slugs).alias("title_slug"), "problem.*")
+    else:
+        raise ValueError("A problem lookup needs a slug or a table of slugs.")
+    return rows.select("title_slug", F.col("question_id").isNotNull().alias("found"), *details)
 
 
 def daily_challenges(problems: DataFrame, day: datetime.date | None = None) -> DataFrame:
