@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,27 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.operators.joins import lookup
-from solvelake.runtime import ship_with_tasks, stage
+from solvelake.runtime import Scratch, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """Label every linked `node` with the least node of its `component`.
 
     `edges` has two bigint columns; direction, repeats and self-links don't matter. Large-star and
     small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) turn
-    each component into a star, and never add to the number of edges. Between them, each Arrow
-    batch of edges is contracted on its own, which saves most of the passes.
+    each component into a star, and never add to the number of edges. Between them, every task
+    contracts its share of about `links_per_task` edges on its own, which saves most of the passes.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("component"))
-    while True:
-        # Sorted, so that a task that is run again cuts the same batches and gives the same links.
-        links = links.filter(F.col("node") != F.col("component")).distinct().sortWithinPartitions("component", "node")
-        links = stage(links.mapInArrow(_contract_batches, "node long, component long").distinct(), "links")
-        if _is_star_forest(links):
-            return links.unionByName(links.select("component", F.col("component").alias("node")).distinct())
-        links = _small_star(_large_star(links))
+    with Scratch(edges.sparkSession, "components") as scratch:
+        while True:
+            links = scratch.stage(links.filter(F.col("node") != F.col("component")), "links")
+            tasks = max(1, math.ceil(links.count() / links_per_task))
+            shares = links.repartitionByRange(tasks, "component", "node") if tasks > 1 else links.coalesce(1)
+            links = scratch.stage(shares.mapInArrow(_contract, "node long, component long"), "stars")
+            if tasks == 1 or _is_star_forest(links):
+                centres = links.select("component", F.col("component").alias("node")).distinct()
+                return stage(links.unionByName(centres), "components")
+            links = _small_star(_large_star(links)).distinct()
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -74,17 +78,19 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.filter(F.col("points") & (F.col("links") > 1)).isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by stars around the least nodes that the batch itself connects."""
-    for batch in batches:
-        nodes, ends = np.unique(np.stack([part.to_numpy() for part in batch.columns]), return_inverse=True)
-        ends, least = ends.reshape(2, -1), np.arange(len(nodes))
-        while (least[ends[0]] != least[ends[1]]).any():
-            np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
-            while (least[least] != least).any():
-                least = least[least]
-        moved = least != np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[moved], "component": nodes[least[moved]]})
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by stars around the least nodes that these links alone connect."""
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not parts:
+        return
+    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
+    ends, least = ends.reshape(2, -1), np.arange(len(nodes))
+    while (least[ends[0]] != least[ends[1]]).any():
+        np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    moved = least != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[moved], "component": nodes[least[moved]]})
 
 
 def _climb_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,9 +57,30 @@ def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Data
     Unlike a checkpoint, the table can be read column by column, and Spark knows its true size,
     so it broadcasts the table in a join if and only if it is small.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_open(rows, new_folder(rows.sparkSession, label), partition_by)
+
+
+class Scratch:
+    """Staged tables that only one step of a job needs. Leaving the `with` block removes them.
+
+    They lie in a new folder of their own, and nothing else is ever removed. Whatever outlives the
+    block must have been written elsewhere, for example by `stage`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+
+    def stage(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like the function `stage`, for the length of the block."""
+        return _write_and_open(rows, f"{self._folder}/{label}-{uuid.uuid4().hex}", partition_by)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -72,3 +93,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _write_and_open(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -36,6 +36,12 @@ def move(spark: SparkSession, source: str, folder: str) -> None:
         raise OSError(f"Could not move {source} into {folder}.")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
