@@ -104,7 +104,7 @@ def train(
         return (bags.T @ errors) @ model.weights.T, hidden.T @ errors, errors.sum(axis=0)
 
     pace = (evidence / evidence.max(initial=1e-9))[:, None]
-    adam([model.embeddings, model.weights, model.bias], gradients, [3 * pace, 0.05, 0.2], steps)
+    adam([model.embeddings, model.weights, model.bias], gradients, [10 * pace, 0.05, 0.2], steps)
     return model
 
 
