@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from solvelake.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
@@ -42,6 +48,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def task_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and place of a `qualified` path, for Python code in a task, which has no JVM to ask."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    scheme, authority, place = re.fullmatch(r"(\w+)://([^/]*)(.*)", path).groups()
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    return file_system, root.rstrip("/") + place
+
+
+def write_from_task(path: str, content: bytes) -> None:
+    """Write a file at a `qualified` path. It appears whole, however often the task is tried."""
+    file_system, place = task_storage(path)
+    hidden = f"{place.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(hidden) as stream:
+        stream.write(content)
+    file_system.move(hidden, place)
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
