@@ -30,7 +30,9 @@ UNIT_NAMES = """
     milligram gram kilogram ounce pound ton tonne milliliter millilitre liter litre cup pint quart gallon
     second minute hour day week month year cent dollar euro rupee peso degree
 """.split()
-UNIT_FORMS = "inch inches foot feet yen percent mm cm km ft mi mg kg oz lb lbs ml sec min hr mph kph % $ € £ ¥".split()
+UNIT_FORMS = """
+    inch inches foot feet yen percent mm cm km ft mi mg kg oz lb lbs ml sec min hr mph kph % $ € £ ¥
+""".split()
 
 # Words that are capitalised for opening a sentence, not for being a name.
 SENTENCE_OPENERS = """

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from solvelake.llm import bwt, corpus
@@ -59,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, group_size: int =
         nodes = scratch.stage(_distinct_texts(docs, window), "nodes")
         stretches = _shared_stretches(docs, nodes, window, group_size)
         grouped = stretches.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
-        found = grouped.mapInArrow(partial(_find_repeats, window=window), "node long, start int, end int, window binary")
+        found = grouped.mapInArrow(partial(_find_repeats, window=window), from_arrow_schema(_FOUND))
         spans = _all_spans(nodes, scratch.stage(found, "found"))
         spans = spans.groupBy("node").agg(F.collect_list(F.array("start", "end")).alias("spans"))
         removals = stage(spans.join(nodes, "node").select("digest", "spans"), "repeated-spans")

@@ -13,11 +13,9 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ from solvelake.llm.arrays import binary_array, flat_bytes, list_array, offsets_o
 from solvelake.llm.word_cache import PORTION_BYTES, WordCache
 from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch
-from solvelake.sources import files
+from solvelake.sources.files import exists, qualified, task_storage
 
 # The first bytes, in UTF-8, of control characters and of every kind of white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -55,7 +53,7 @@ def write_token_files(
     A task takes about `task_bytes` of text at most. `folder` must not exist yet.
     """
     spark = docs.sparkSession
-    if files.exists(spark, folder):
+    if exists(spark, folder):
         raise FileExistsError(folder)
     vocabulary = _Vocabulary(tokenizer_path)
     texts = docs.select(corpus.doc_id(), corpus.text().alias("text"))
@@ -63,7 +61,7 @@ def write_token_files(
     tasks, order = cores * math.ceil(total / task_bytes / cores), (F.asc_nulls_last("doc_id"), "tie")
     ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     write = partial(
-        _write_files, folder=files.qualified(spark, folder), vocabulary=vocabulary, end_id=end_id, size=file_tokens
+        _write_files, folder=qualified(spark, folder), vocabulary=vocabulary, end_id=end_id, size=file_tokens
     )
     with Scratch(spark, "token-files") as scratch:
         written = scratch.stage(ordered.mapInArrow(write, _WRITTEN), "written")
@@ -86,7 +84,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     `ids` is a list, or with `as_bytes` the ids as little-endian unsigned 32-bit integers.
     """
     manifest = read_manifest(spark, folder).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    read = partial(_read_files, folder=files.qualified(spark, folder), as_bytes=as_bytes)
+    read = partial(_read_files, folder=qualified(spark, folder), as_bytes=as_bytes)
     ids_type = "binary" if as_bytes else "array<int>"
     return manifest.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {ids_type}")
 
@@ -98,7 +96,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     paged = read_manifest(spark, folder).withColumn("page", pages)
     wanted = positions.select(F.col("position").cast("long"), F.floor(F.col("position") / _PAGE_TOKENS).alias("page"))
     located = lookup(wanted, paged, ["page"], where=F.col("position").between(F.col("start"), end))
-    read = partial(_read_tokens, folder=files.qualified(spark, folder))
+    read = partial(_read_tokens, folder=qualified(spark, folder))
     return located.sortWithinPartitions("position").mapInArrow(read, "position long, token int")
 
 
@@ -142,7 +140,7 @@ class _Vocabulary:
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: _Vocabulary, end_id: int, size: int
 ) -> Iterator[pa.RecordBatch]:
-    (file_system, path), task, start = _storage(folder), TaskContext.get(), 0
+    (file_system, path), task, start = task_storage(folder), TaskContext.get(), 0
     for number, (doc_ids, lengths, ids) in enumerate(_filled_files(batches, vocabulary, end_id, size)):
         name = f"tokens-{task.partitionId():06d}-{number:05d}-{task.taskAttemptId()}.dac"
         file_system.create_dir(path)
@@ -172,7 +170,7 @@ def _filled_files(batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary, en
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:
-    file_system, path = _storage(folder)
+    file_system, path = task_storage(folder)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{path}/{listed['file']}") as file:
             token_file = dac.TokenFile(file)
@@ -186,7 +184,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str, as_bytes: bool)
 
 
 def _read_tokens(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, path = _storage(folder)
+    file_system, path = task_storage(folder)
     for batch in batches:
         tokens = []
         for name, wanted in groupby(batch.to_pylist(), itemgetter("file")):
@@ -197,10 +195,3 @@ def _read_tokens(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                 token_file = dac.TokenFile(file)
                 tokens += [token_file[row["position"] - row["start"]] for row in wanted]
         yield pa.record_batch({"position": batch["position"], "token": pa.array(tokens, pa.int32())})
-
-
-def _storage(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a fully qualified Hadoop path."""
-    if urlparse(folder).scheme == "file":
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

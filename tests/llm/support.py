@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import frame
+
 SYLLABLES = "ka lo mi ne su ra ti vo be du fa gi ho ju pe zé wü ña".split()
 
 ODD_TEXTS = [None, "", " ", " \t\n\x0b\x0c\r ", "x", "a\x00b", "漢字かな。🧮  é́", "tie", "tie"]
@@ -27,11 +28,7 @@ def prose(seed, sentences: int, per_line: int = 3) -> str:
 
 def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
     """A corpus from (doc_id, text) pairs."""
-    rows = list(rows)
-    table = pa.table(
-        {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    )
-    return spark.createDataFrame(table).repartition(partitions)
+    return frame(spark, "doc_id bigint, text string", rows).repartition(partitions)
 
 
 def with_clutter(docs: DataFrame, *names: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from solvelake.llm.decontamination import drop_contaminated, find_benchmark_items, mark_contamination
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter
 
-TRIP = "{0} walks {1} {2} to the old mill and {3} rides {4} {5} to the bridge. How much further does {6} travel than {7}?"
+TRIP = "{0} walks {1} {2} to the old mill and {3} rides {4} {5} to the bridge. How much further does {6} go than {7}?"
 QUESTION = TRIP.format("Mara", 3, "km", "Tobias", "12.5", "km", "Tobias", "Mara")
 ITEMS = [
     *((1, QUESTION), (1, QUESTION), (2, "why do ripe quinces smell sweet"), (3, "too short"), (4, None), (5, "")),

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import unicodedata
 from datetime import datetime
 
 import pytest
@@ -33,7 +34,7 @@ def rewritten(text: str, key: bytes = KEY) -> str:
 
 
 def shape(text: str) -> str:
-    return "".join("9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char for char in text)
+    return "".join(unicodedata.category(char) if char.isalnum() else char for char in text)
 
 
 def digits(text: str) -> str:

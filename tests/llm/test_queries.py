@@ -64,7 +64,8 @@ def test_held_out_accuracy_in_both_classes(spark, samples, query, label):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {number: prose(number, 30) for number in range(40)} | {number: junk(number) for number in range(40, 60)}
-    texts |= {60: None, 61: texts[1].replace(" ", "  "), 62: texts[2] + " More.", 63: f"{prose(63, 9)} {prose('item', 3)}"}
+    texts |= {60: None, 61: texts[1].replace(" ", "  "), 62: f"{texts[2]} More."}
+    texts[63] = f"{prose(63, 9)} {prose('item', 3)}"
     rows = [(doc_id, text, None, "source", None) for doc_id, text in [*texts.items(), (3, texts[3])]]
     labels = [(number, int(number < 40), 0) for number in range(56)]
     folder = write_corpus(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, prose("item", 3))])

@@ -46,7 +46,8 @@ def expected(rows, window: int) -> Counter:
 
 
 def actual(cleaned) -> Counter:
-    return Counter((row.doc_id, bytes(row.kept_bytes), tuple(map(tuple, row.removed_spans))) for row in cleaned.collect())
+    rows = cleaned.collect()
+    return Counter((row.doc_id, bytes(row.kept_bytes), tuple(map(tuple, row.removed_spans))) for row in rows)
 
 
 @pytest.mark.parametrize("group_size", [256, 2])
