@@ -2,37 +2,39 @@
 
 The dialect: commas; double quotes, doubled inside, around commas and line breaks; an ordinary
 backslash; LF or CRLF; an optional byte-order mark. Empty lines are no records. Each file's first
-line is its header, and the files of a folder may differ in their columns and in their order.
+record is its header, and the files of a folder may differ in their columns and in their order.
+
+Spark's CSV reader can either split files or keep quoted line breaks, for all files of a read alike.
+So files are read as lines, which always splits, and the few lines that a quote ties together are
+joined afterwards.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solvelake.functions.text import all_of
 from solvelake.operators.joins import lookup
-from solvelake.runtime import stage
+from solvelake.runtime import Scratch, stage
 from solvelake.sources import files
+from solvelake.sources.warehouse import table_name
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# Reading with LF alone keeps a CRLF inside quotes intact, and lets both endings share a file.
-_READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# Spark lists more than 32 sibling folders with a task each, so unpacked files are grouped into shards.
-_FILES_PER_SHARD = 16
-# Spark's CSV reader handles no more columns than this.
-_MAX_COLUMNS = 20_480
-_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
+# More distinct names than this mean that records were taken for headers.
+MAX_COLUMNS = 20_480
+
+# A quote counts only at the start of a cell. Doubled quotes read as quoted parts side by side.
+_QUOTED_PARTS = r'(?:"[^"]*+")*+'
+_CELL = rf"({_QUOTED_PARTS}[^,]*+),"
+_ENDS_IN_QUOTES = rf'\A(?:{_QUOTED_PARTS}(?!")[^,]*+,)*+{_QUOTED_PARTS}"[^"]*+\z'
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The records of a folder, all as text. Repeated header lines are in neither frame."""
+    """The records of a folder, all as text. Header lines, first or repeated, are in neither frame."""
 
     columns: list[str]
     """The lower-cased names in the files' headers."""
@@ -51,36 +53,24 @@ class CsvFolder:
 def read_folder(spark: SparkSession, folder: str, wanted: Collection[str] = ()) -> CsvFolder:
     """Read a CSV file, or every file under a folder: the `wanted` columns, by default all.
 
-    A first pass over the lines finds the headers. It also finds whether any record spans lines;
-    if none does, large files are split over many tasks.
+    The files are read once and the records parsed once, into a staged table behind both frames.
     """
-    path = files.literal_path(folder)
-    headers = _file_headers(spark, path)
-    layout = _layout(headers, wanted)
-    columns = list(dict.fromkeys(column.name for column in layout if column.name is not None))
-    width = max((column.width for column in layout), default=1)
-    one_header = len(layout) == len(columns) == width
-
-    # Spark reads cells by position either way, but logs a warning for each file whose names differ.
-    names = columns if one_header and all(map(_PLAIN_NAME.fullmatch, columns)) else [f"c{n}" for n in range(width)]
-    rows = _positional_records(spark, path, names, any(column.spans_lines for column in layout))
-    if one_header:
-        rows = rows.withColumn("header", F.lit(columns))
-    else:
-        rows = lookup(rows, stage(headers.drop("spans_lines"), "csv-headers"), ["source_file"], "inner")
-
-    header, cells = F.col("header"), F.col("cells")
-    is_overlong = F.col("cell_count") > F.size(header)
-    repeats_header = (F.col("cell_count") == F.size(header)) & all_of(
-        F.coalesce(F.lower(cells[place]), F.lit("")) == F.coalesce(F.get(header, place), F.lit(""))
-        for place in range(width)
-    )
-    named = (F.get(cells, (F.array_position(header, name) - 1).cast("int")) for name in columns)
+    with Scratch(spark, "csv-lines") as scratch:
+        records = _records(spark, folder, scratch)
+        parsed = stage(records.withColumn("cells", _cells(F.col("record"))), "csv-records")
+    cells, header = F.col("cells"), F.col("header")
+    headers = parsed.groupBy("source_file").agg(_lowered(F.min_by("cells", "offset")).alias("header"))
+    headers = stage(headers, "csv-headers")
+    columns = _column_names(headers, wanted)
+
+    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
+    rows = lookup(parsed, headers.withColumn("places", places), ["source_file"], "inner")
+    is_overlong = F.size(cells) > F.size(header)
+    is_header = F.when(F.lower(cells[0]) == header[0], _lowered(cells) == header).otherwise(False)
+    named = (F.nullif(F.get(cells, F.col("places")[n]), F.lit("")).alias(f"_cell{n}") for n in range(len(columns)))
     return CsvFolder(
         columns,
-        rows.filter(~is_overlong & ~repeats_header).select(
-            "source_file", "offset", *(cell.alias(f"_cell{n}") for n, cell in enumerate(named))
-        ),
+        rows.filter(~is_overlong & ~is_header).select("source_file", "offset", *named),
         rows.filter(is_overlong).select("source_file", "record"),
     )
 
@@ -105,94 +95,105 @@ def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def unpack_inbox(csv_files: DataFrame, folder: str, datasets: Sequence[str] = ()) -> dict[str, str]:
-    """Write each `content` of an inbox table as a file of its own, and give the folder of each dataset.
+    """Have the executors write each `content` of an inbox table as a file, and give the folder of each dataset.
 
-    `datasets` limits the work to those; each gets a folder even if it has no file. A file's path
-    holds its `file_id`, which `inbox_file_id` reads back.
+    `datasets` limits the work to those; each gets a folder even if it has no file. A file is named
+    by its `file_id`, which `inbox_file_id` reads back.
     """
     spark = csv_files.sparkSession
-    if datasets:
-        csv_files = csv_files.filter(F.col("dataset").isin(*datasets))
-    contents = csv_files.filter(F.col("content").isNotNull()).select("dataset", "file_id", "content")
-    most_files = csv_files.groupBy("dataset").count().agg(F.max("count")).first()[0] or 0
-    shard = F.pmod(F.xxhash64("file_id"), F.lit(most_files // _FILES_PER_SHARD + 1))
-    contents.withColumn("shard", shard).write.partitionBy("dataset", "shard", "file_id").text(folder)
-    for dataset in datasets:
-        files.touch(spark, f"{folder}/dataset={dataset}/_SUCCESS")
-    return {
-        unquote(entry.removeprefix("dataset=")): f"{folder}/{entry}"
-        for entry in files.children(spark, folder)
-        if entry.startswith("dataset=")
-    }
+    datasets = datasets or [row.dataset for row in csv_files.select("dataset").dropna().distinct().collect()]
+    folders = {dataset: f"{files.qualified(spark, folder)}/{table_name(dataset)}" for dataset in sorted(datasets)}
+    for path in folders.values():
+        files.touch(spark, f"{path}/_FOLDER")
+
+    def write(rows: Iterator[Row]) -> None:
+        for dataset, file_id, content in rows:
+            files.write_from_task(f"{folders[dataset]}/{file_id}.csv", content)
+
+    contents = csv_files.filter(F.col("dataset").isin(*folders) & (F.col("content") != ""))
+    contents.select("dataset", "file_id", F.col("content").cast("binary")).foreachPartition(write)
+    return folders
 
 
 def inbox_file_id(source_file: Column | str) -> Column:
     """The `file_id` of a file that `unpack_inbox` wrote."""
-    return F.substring_index(F.substring_index(source_file, "/file_id=", -1), "/", 1).cast("bigint")
+    return F.substring_index(F.substring_index(source_file, "/", -1), ".", 1).cast("bigint")
 
 
-def _place_in_file() -> list[Column]:
-    return [
+def _records(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """The `source_file`, `offset` and text of every non-empty `record`, without its line end."""
+    line = F.col("value")
+    has_quote, quoting = line.contains('"'), Observation()
+    lines = spark.read.text(files.literal_path(folder), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("offset"),
-    ]
-
-
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Per `source_file`: its lower-cased `header`, and `spans_lines` if it cannot be read line by line."""
-    lines = (
-        spark.read.options(**_READ_OPTIONS)
-        .text(path)
-        .select(*_place_in_file(), F.rtrim(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")), F.lit("\r")).alias("line"))
-        .filter(F.col("line") != "")
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        line.alias("record"),
+        (has_quote & line.rlike(_ENDS_IN_QUOTES)).alias("opens"),
+        (has_quote & ~F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("closes"),
     )
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    # Line by line, Spark would cut a quoted line break and skip a record made of white space.
-    spans_lines = (quotes.bitwiseAND(1) == 1) | F.col("line").rlike(r"\A[\x00-\x20]++\z")
-    header = F.regexp_extract_all(F.concat(F.min_by("line", "offset"), F.lit(",")), F.lit(r'((?:"[^"]*+"|[^,])*+),'))
-    # `collect_set` rather than `bool_or` gives a hash aggregation; beside `min_by` the latter sorts every line.
-    return lines.groupBy("source_file").agg(
-        F.transform(header, lambda name: F.lower(_unquoted(name))).alias("header"),
-        F.array_contains(F.collect_set(spans_lines), True).alias("spans_lines"),
+    lines = scratch.stage(lines.observe(quoting, F.count_if("opens").alias("openings")), "lines")
+    records = lines.withColumn("offset", F.struct("split", "line_id"))
+    if quoting.get["openings"]:
+        tied = scratch.stage(_tied_lines(lines), "tied-lines")
+        parts = F.sort_array(F.collect_list(F.struct("offset", "record")))
+        joined = records.join(tied, "line_id").groupBy("source_file", "first_line")
+        joined = joined.agg(F.min("offset").alias("offset"), F.array_join(parts["record"], "\n").alias("record"))
+        records = records.join(tied, "line_id", "left_anti").unionByName(joined, allowMissingColumns=True)
+    text = F.col("record")
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select("source_file", "offset", text.alias("record")).filter(F.col("record") != "")
+
+
+def _tied_lines(lines: DataFrame) -> DataFrame:
+    """The `line_id` of every line of a record that spans several, with that record's `first_line`.
+
+    A line `opens` if it ends in quotes when begun outside them, and `closes` if it ends outside
+    when begun in them. Only such lines, and a marker before each split, are walked in file order.
+    """
+    splits = lines.groupBy("source_file", "split")
+    markers = splits.agg((F.min("line_id") - 1).alias("line_id"), F.max("line_id").alias("last_line"))
+    turns = lines.filter("opens OR closes").drop("record").unionByName(markers, allowMissingColumns=True)
+    in_file = Window.partitionBy("source_file").orderBy("split", "line_id")
+    in_split = Window.partitionBy("source_file", "split").orderBy("line_id")
+
+    # A line that does both flips the state. One that does only one of them sets it.
+    turns = turns.withColumn("flips", F.count_if(F.col("opens") & F.col("closes")).over(in_file))
+    setting = F.when(F.col("opens") != F.col("closes"), F.col("opens").cast("int") + F.col("flips"))
+    state = F.coalesce(F.last(setting, ignorenulls=True).over(in_file), F.lit(0)) + F.col("flips")
+    turns = turns.withColumn("in_quotes", state % 2 == 1)
+    turns = turns.withColumn("goes_on", F.lag("in_quotes", default=False).over(in_file))
+    stretches = turns.select(
+        "in_quotes",
+        F.last(F.when(~F.col("goes_on"), F.col("line_id")), ignorenulls=True).over(in_file).alias("first_line"),
+        (F.col("line_id") + F.col("goes_on").cast("int")).alias("start"),
+        F.coalesce(F.lead("line_id").over(in_split), F.max("last_line").over(in_split)).alias("stop"),
     )
+    stretches = stretches.filter("in_quotes AND start <= stop")
+    return stretches.select("first_line", F.explode(F.sequence("start", "stop")).alias("line_id"))
 
 
-def _layout(headers: DataFrame, wanted: Collection[str]) -> list[Row]:
-    """The distinct (`width`, `place`, `name`) of the headers' cells, in order. A name that isn't wanted is None."""
-    cells = headers.select("*", F.size("header").alias("width"), F.posexplode("header").alias("place", "name"))
+def _cells(record: Column) -> Column:
+    """A record's cells without their quotes."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL)), unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _lowered(cells: Column) -> Column:
+    return F.transform(cells, lambda cell: F.lower(cell))
+
+
+def _column_names(headers: DataFrame, wanted: Collection[str]) -> list[str]:
+    """The distinct names in the headers, or the `wanted` among them, by the first place at which they stand."""
+    names = headers.select(F.posexplode("header").alias("place", "name"))
     if wanted:
-        cells = cells.withColumn("name", F.when(F.col("name").isin(*wanted), F.col("name")))
-    layout = cells.groupBy("width", "place", "name").agg(F.bool_or("spans_lines").alias("spans_lines"))
-    found = layout.orderBy("place", "name").take(_MAX_COLUMNS + 1)
-    if len(found) > _MAX_COLUMNS:
-        raise ValueError(f"The files name more than {_MAX_COLUMNS} columns between them. Do they all have a header?")
-    return found
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
-
-
-def _positional_records(spark: SparkSession, path: str, names: Sequence[str], spans_lines: bool) -> DataFrame:
-    """Per record after a header: its place, as many `cells` as `names`, its `cell_count` and its `record` text."""
-    width = len(names)
-    rows = (
-        spark.read.schema(", ".join(f"{name} string" for name in [*names, "_misfit"]))
-        .options(header="true", multiLine=spans_lines, **_DIALECT, **_READ_OPTIONS)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_misfit", columnPruning="false")
-        .csv(path)
-    )
-    # Spark keeps the raw text only of records whose number of cells is not `width`.
-    separators = F.length(F.regexp_replace("_misfit", r'(?<![^,])\s*+(?:"[^"]*+")++|[^,]++', ""))
-    raw = [*(F.col(name).alias(f"_c{place}") for place, name in enumerate(names)), "_misfit"]
-    counted = rows.select(*_place_in_file(), F.coalesce(separators + 1, F.lit(width)).alias("cell_count"), *raw)
-    counted = counted.filter(~((F.col("cell_count") == 1) & F.col("_c0").eqNullSafe("\r")))
-
-    def without_line_end(place: int, cell: Column) -> Column:
-        ends_line = (F.col("cell_count") == place + 1) & cell.endswith("\r")
-        return F.when(ends_line, F.nullif(F.left(cell, F.length(cell) - 1), F.lit(""))).otherwise(cell)
-
-    cells = [without_line_end(place, F.col(f"_c{place}")) for place in range(width)]
-    record = F.coalesce("_misfit", F.to_csv(F.struct(*cells), _DIALECT))
-    return counted.select("source_file", "offset", "cell_count", F.array(*cells).alias("cells"), record.alias("record"))
+        names = names.filter(F.col("name").isin(*wanted))
+    found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The files name more than {MAX_COLUMNS} columns between them. Do they all have a header?")
+    return [row.name for row in found]

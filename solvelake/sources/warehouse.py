@@ -18,6 +18,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def table_name(text: str) -> str:
+    """A table name of its own for any text: plain names stay, and other characters are percent-encoded."""
+    odd_characters = r"\A[^A-Za-z0-9]|[^A-Za-z0-9_.-]"
+    return re.sub(odd_characters, lambda found: "%" + found[0].encode().hex("%").upper(), text) or "%"
+
+
 def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Answer a SQL query in which `tables` go by their names, leaving no view in the session."""
     query = text.strip().rstrip(";")
@@ -28,6 +34,18 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) ->
     return spark.sql(f"WITH {names} ({body}\n)", **{f"t{n}": rows for n, rows in enumerate(tables.values())})
 
 
+def restricted(rows: DataFrame, name: str, username: str | None, columns: Sequence[str] | None) -> DataFrame:
+    """One user's rows of the table `name`, in the asked columns. An unknown column is a ValueError."""
+    known = {column.lower() for column in rows.columns}
+    needed = [*(columns or []), *(["username"] if username else [])]
+    unknown = [column for column in needed if column.lower() not in known]
+    if unknown:
+        raise ValueError(f"Table {name!r} has no column {', '.join(map(repr, unknown))}.")
+    if username:
+        rows = rows.filter(F.col("username").cast("string") == F.lit(username))
+    return rows.select(*map(quoted, columns)) if columns else rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of named Parquet tables, laid out like the input folder.
@@ -39,6 +57,11 @@ class Warehouse:
     folder: str
     database: str | None = None
 
+    @property
+    def quarantine(self) -> Warehouse:
+        """Where the records that a load set aside lie, each under the name of its table."""
+        return Warehouse(self.spark, f"{self.folder}/quarantine", self.database and f"{self.database}_quarantine")
+
     def names(self) -> list[str]:
         """The names of all tables."""
         entries = files.children(self.spark, self.folder)
@@ -56,7 +79,15 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and open the result."""
-        return self._write(name, rows, "append")
+        return self._write(name, self.conformed(name, rows), "append")
+
+    def conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows` in the column types of the table, if it exists, so that its files stay readable together."""
+        if name not in self.names():
+            return rows
+        stored = {column.name.lower(): column.dataType for column in self.table(name).schema}
+        shared = (column for column in rows.columns if column.lower() in stored)
+        return rows.withColumns({column: F.col(quoted(column)).cast(stored[column.lower()]) for column in shared})
 
     def sql(self, text: str) -> DataFrame:
         """Answer a SQL query over the tables by name."""
@@ -69,18 +100,10 @@ class Warehouse:
         Both restrictions reach the Parquet scan. The username is only ever a value, and column
         names are checked against the table, so neither can smuggle in SQL.
         """
-        rows = self.table(name)
-        known = {column.lower() for column in rows.columns}
-        needed = [*(columns or []), *(["username"] if username else [])]
-        unknown = [column for column in needed if column.lower() not in known]
-        if unknown:
-            raise ValueError(f"Table {name!r} has no column {', '.join(map(repr, unknown))}.")
-        if username:
-            rows = rows.filter(F.col("username").cast("string") == F.lit(username))
-        return rows.select(*map(quoted, columns)) if columns else rows
+        return restricted(self.table(name), name, username, columns)
 
     def _path(self, name: str) -> str:
-        if not re.fullmatch(r"\w[\w.%-]*", name):
+        if not re.fullmatch(r"[\w%][\w.%-]*", name):
             raise ValueError(f"{name!r} is not a table name.")
         return table_path(self.folder, name)
 

@@ -10,6 +10,10 @@ from solvelake.session import build_session
 from tests import awkward_tables
 from tests.support import write_tables
 
+# Some tests read task counters from the event log. The bulky events about plans stay out of it.
+SQL_EVENTS = "org.apache.spark.sql.execution.ui.SparkListenerSQL"
+UNLOGGED = ("ExecutionStart", "AdaptiveExecutionUpdate")
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -29,6 +33,11 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(f"{SQL_EVENTS}{name}" for name in UNLOGGED),
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
@@ -70,6 +79,8 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def samples() -> str:
     """The folder that holds the sample tables at their three scales."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

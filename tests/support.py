@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import json
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -86,6 +88,37 @@ def executed_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@dataclass
+class Work:
+    """The rows that jobs read from their sources, and per stage the rows that each task read from a shuffle."""
+
+    rows_read: int = 0
+    shuffled_per_task: list[list[int]] = field(default_factory=list)
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """Add up, from the session's event log, the work of the jobs that run inside the block."""
+    context, work, group = spark.sparkContext, Work(), uuid.uuid4().hex
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{context.applicationId}*")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    start = log.stat().st_size
+    context.setLocalProperty("measured", group)
+    yield work
+    context.setLocalProperty("measured", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {}
+    with log.open("rb") as lines:
+        lines.seek(start)
+        for event in map(json.loads, lines):
+            if event["Event"] == "SparkListenerJobStart" and event["Properties"].get("measured") == group:
+                stages = {stage: [] for stage in event["Stage IDs"]} | stages
+            elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
+                work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    work.shuffled_per_task = [tasks for tasks in stages.values() if tasks]
+
+
 def plain(value):
     """Rows, structs and lists as nested tuples."""
     if isinstance(value, Mapping):

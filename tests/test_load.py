@@ -1,17 +1,23 @@
 """CSV reading and the load job. The torn and damaged files are made up for the tests."""
 
+import csv
+import io
 from collections import defaultdict
+from itertools import permutations
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from solvelake.jobs.load import DECLARED_TYPES, load_table
+from solvelake.jobs.load import DECLARED_TYPES, load_table, load_tables
 from solvelake.plans import ingest, reports
-from solvelake.sources.csv_files import read_folder, read_written_csv, write_csv
+from solvelake.sources import csv_files
+from solvelake.sources.csv_files import read_folder, read_written_csv, unpack_inbox, write_csv
 from solvelake.sources.warehouse import Warehouse
 from tests.brute_force import csv_file, decimal, stacked_reports, whole
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, frame, measured_work, read_rows
 
 
 def files_of(data_dir: str, dataset: str) -> dict[int, list[dict]]:
@@ -34,8 +40,7 @@ def truthy(cell: str | None, file_type: str) -> bool:
     return cell.lower() == "true" if file_type == "boolean" else decimal(cell) != 0
 
 
-@pytest.mark.parametrize("dataset", DECLARED_TYPES)
-def test_declared_load(spark, data_dir, dataset):
+def loaded_by_hand(data_dir: str, dataset: str) -> list[tuple]:
     expected = []
     for file_id, records in files_of(data_dir, dataset).items():
         flag_type = narrowest_type([record["is_accepted"] for record in records if record.get("is_accepted")])
@@ -48,7 +53,25 @@ def test_declared_load(spark, data_dir, dataset):
         for record in records:
             values = (convert[kind](record.get(name)) for name, kind in DECLARED_TYPES[dataset].items())
             expected.append((file_id, *values))
-    assert_same_rows(getattr(ingest, f"load_{dataset}_csv")(spark, data_dir), expected)
+    return expected
+
+
+@pytest.mark.parametrize("dataset", DECLARED_TYPES)
+def test_declared_load(spark, data_dir, dataset):
+    assert_same_rows(getattr(ingest, f"load_{dataset}_csv")(spark, data_dir), loaded_by_hand(data_dir, dataset))
+
+
+def test_csv_to_database(spark, data_dir):
+    expected = []
+    for table, types in DECLARED_TYPES.items():
+        for _, *values in loaded_by_hand(data_dir, table):
+            row = dict(zip(types, (str(value).lower() if isinstance(value, int) else value for value in values)))
+            expected.append(("all", table, row))
+            if row["username"] == "ada":
+                expected.append(("user", table, row))
+            if row["username"] == "ada" and table in reports.SUMMARY_COLUMNS:
+                expected.append(("user_columns", table, [row[name] for name in reports.SUMMARY_COLUMNS[table]]))
+    assert_same_rows(reports.csv_to_database(spark, data_dir, username="ada"), expected)
 
 
 def test_inferred_load(spark, data_dir):
@@ -83,7 +106,7 @@ def test_load_replaces_the_table_and_quarantines_torn_lines(spark, tmp_path):
     assert_same_rows(warehouse.table("language_stats"), [("ada", "Zeb", 7), ("bob", "Ze", None)])
     source = (folder / "run.csv").as_uri().replace("///", "/")
     assert_same_rows(
-        warehouse.table("language_stats_quarantine"), [(source, f"null,Mor{header.strip()}"), (source, "cy,Zeb,1,")]
+        warehouse.quarantine.table("language_stats"), [(source, f"null,Mor{header.strip()}"), (source, "cy,Zeb,1,")]
     )
 
 
@@ -98,6 +121,52 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, confi
     assert_same_rows(folder.overlong.select("record"), [("1,2,3",)])
 
 
+def test_a_large_file_still_splits_beside_one_with_line_breaks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    (tmp_path / "big.csv").write_text("a,b\n" + "".join(f"{n},plain\n" for n in range(10_000)))
+    (tmp_path / "small.csv").write_text('a,b\n1,"two\nlines"\n')
+    with measured_work(spark) as work:
+        records = read_folder(spark, str(tmp_path)).records
+    assert sum(map(sum, work.shuffled_per_task)) < 100
+    assert max(count for _, count in records.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    assert records.count() == 10_001
+
+
+def test_line_breaks_in_a_header_and_a_carriage_return_in_quotes(spark, tmp_path):
+    (tmp_path / "odd.csv").write_text('id,"First\nname",n\r\n1,5" disk,"x\r"\n2,"a""b","y\r"\r\n', newline="")
+    folder = read_folder(spark, str(tmp_path))
+    assert folder.columns == ["id", "first\nname", "n"]
+    rows = folder.records.select(*map(folder.cell, folder.columns))
+    assert_same_rows(rows, [("1", '5" disk', "x\r"), ("2", 'a"b', "y\r")])
+
+
+def test_records_with_line_breaks_may_span_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
+    rng, cells = Random(4), ["x", " ", '5" disk', '"\n"', '"a\r\n\n,""\n"""', '""', '"' + "long\n" * 200 + '"']
+    content = "a,b\n" + "".join(",".join(rng.choices(cells, [9] * 6 + [1], k=2)) + "\n" for _ in range(150))
+    (tmp_path / "tall.csv").write_text(content, newline="")
+    folder = read_folder(spark, str(tmp_path))
+    rows = folder.records.orderBy("offset").select(folder.cell("a"), folder.cell("b")).fillna("").collect()
+    assert list(map(list, rows)) == list(csv.reader(io.StringIO(content, newline="")))[1:]
+
+
+def test_the_column_limit_counts_distinct_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 3)
+    for header in map(",".join, permutations("abc")):
+        (tmp_path / f"{header}.csv").write_text(f"{header}\n1,1,1\n")
+    assert read_folder(spark, str(tmp_path)).columns == ["a", "b", "c"]
+    (tmp_path / "more.csv").write_text("d\n")
+    with pytest.raises(ValueError, match="more than 3 columns"):
+        read_folder(spark, str(tmp_path))
+
+
+def test_every_dataset_name_gets_a_table_of_its_own(spark, tmp_path):
+    names = ["équipes", "x", "x_quarantine", "_../a b", ""]
+    inbox = frame(spark, "csv_files", [(n, name, "f.csv", f"n\n{n}\n1,2\n") for n, name in enumerate(names)])
+    tables = load_tables(unpack_inbox(inbox, str(tmp_path / "csv")), Warehouse(spark, str(tmp_path / "tables")))
+    assert {name: table.collect() for name, table in tables.items()} == {name: [(n,)] for n, name in enumerate(names)}
+
+
 @settings(max_examples=2, deadline=None, database=None, derandomize=True)
 @given(st.randoms(use_true_random=True))
 def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, rng):
