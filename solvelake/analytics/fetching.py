@@ -42,14 +42,16 @@ def refetch_queue(roster: DataFrame, responses: DataFrame, kinds: Sequence[str]
 
 
 def crawl_gaps(pages: DataFrame) -> DataFrame:
-    """Each crawl's ranges of pages, up to its last good one, of which no capture has a ranked entry.
+    """Each crawl's ranges of pages, from 1 to the last that it tried, of which no capture has a ranked entry.
 
     The users of such pages are missing from the crawl. The ranges are inclusive, like the scrape job's.
     """
-    good = ranked_entries(pages).select("crawl_no", "page").distinct()
-    good = with_position(good, ["crawl_no", "page"])
-    previous = good.select("crawl_no", (F.col("position") + 1).alias("position"), F.col("page").alias("previous"))
-    gaps = good.join(previous, ["crawl_no", "position"], "left").select(
-        "crawl_no", (F.coalesce("previous", F.lit(0)) + 1).alias("first_page"), (F.col("page") - 1).alias("last_page")
-    )
-    return gaps.filter(F.col("first_page") <= F.col("last_page"))
+    page = F.col("page").cast("bigint")
+    # The pages just outside a crawl count as good, so that every gap lies between two good pages.
+    outside = pages.groupBy("crawl_no").agg(F.array(F.least(F.min(page) - 1, F.lit(0)), F.max(page) + 1).alias("ends"))
+    good = ranked_entries(pages).select("crawl_no", page).union(outside.select("crawl_no", F.explode("ends")))
+    good = with_position(good.distinct(), ["crawl_no", "page"])
+    previous = good.select("crawl_no", (F.col("position") + 1).alias("position"), page.alias("previous"))
+    gaps = good.join(previous, ["crawl_no", "position"]).filter(page - F.col("previous") > 1)
+    first, last = (F.col("previous") + 1).cast("int"), (page - 1).cast("int")
+    return gaps.select("crawl_no", first.alias("first_page"), last.alias("last_page"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +15,9 @@ from solvelake.sources.tables import ACCEPTED_COUNTS, USER_COLUMNS
 READING_ORDER = ("page", "capture_id", "row_pos")
 
 
-def ranked_entries(pages: DataFrame) -> DataFrame:
+def ranked_entries(pages: DataFrame, skipped: Accumulator | None = None) -> DataFrame:
     """Every ranked entry, before any deduplication, with its `crawl_no` and place in the crawl."""
-    return read_ranked_entries(pages.select("capture_id", "crawl_no", "page", "html"))
+    return read_ranked_entries(pages.select("capture_id", "crawl_no", "page", "html"), skipped=skipped)
 
 
 def first_entries(entries: DataFrame) -> DataFrame:
@@ -27,9 +28,9 @@ def first_entries(entries: DataFrame) -> DataFrame:
     return least_per_key(entries, ["crawl_no", "username"], READING_ORDER)
 
 
-def crawl_users(pages: DataFrame) -> DataFrame:
+def crawl_users(pages: DataFrame, skipped: Accumulator | None = None) -> DataFrame:
     """One row per crawl and username, with its `position` by numeric rank. Ranks that are no number go last."""
-    users = first_entries(ranked_entries(pages)).select("crawl_no", *USER_COLUMNS)
+    users = first_entries(ranked_entries(pages, skipped)).select("crawl_no", *USER_COLUMNS)
     users = users.withColumn("rank_key", decimal_sort_key("global_rank"))
     ordered = with_position(users, [F.asc_nulls_last("rank_key"), "username"], ["crawl_no"])
     return ordered.select("crawl_no", "position", *USER_COLUMNS)

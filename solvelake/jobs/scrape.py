@@ -17,10 +17,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Scrape:
-    """The users that were saved, with their crawl and position, and how many they are."""
+    """The users that were saved, with their crawl and position, their number, and that of unreadable pages."""
 
     users: DataFrame
     saved: int
+    skipped_pages: int
 
 
 def scrape(pages: DataFrame, folder: str, first_page: int | None = None, last_page: int | None = None) -> Scrape:
@@ -33,8 +34,9 @@ def scrape(pages: DataFrame, folder: str, first_page: int | None = None, last_pa
         pages = pages.filter(F.col("page") >= first_page)
     if last_page is not None:
         pages = pages.filter(F.col("page") <= last_page)
-    users = crawl_users(pages)
+    skipped = pages.sparkSession.sparkContext.accumulator(0)
+    users = crawl_users(pages, skipped)
     write_csv(users.orderBy("crawl_no", "position").select("crawl_no", *USER_COLUMNS), folder, ["crawl_no"])
     saved = users.count()
-    log.info("Saved %d users to %s", saved, folder)
-    return Scrape(users, saved)
+    log.info("Saved %d users to %s, and skipped %d unreadable pages", saved, folder, skipped.value)
+    return Scrape(users, saved, skipped.value)

@@ -6,6 +6,7 @@ elements of each entry. Cleaning their texts and filling in defaults is left to
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,25 +53,36 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-def read_entries(pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
+def read_entries(pages: DataFrame, markup: Markup = Markup(), skipped: Accumulator | None = None) -> DataFrame:
     """One row per entry of each page's `html`, with the page's other columns. Works on streams too.
 
     `row_pos` counts a page's entries from 1. `global_rank` is null for an entry without a rank
     element; the other fields fall back to their defaults. Null html and error pages give no rows.
+    Nor does a page that cannot be read: it is logged, and counted in `skipped`.
     """
     pages = pages.filter(F.col("html").isNotNull())
     schema = pages.drop("html").schema.add("row_pos", "integer")
     for name in _RAW_FIELDS:
         schema.add(name, "string")
 
+    def entries_of(html: pa.StringScalar) -> list[tuple]:
+        try:
+            return list(_entries(html.as_buffer().to_pybytes().decode(errors="replace"), markup))
+        except Exception:
+            logging.getLogger(__name__).exception("Skipped a page that could not be read")
+            if skipped is not None:
+                skipped.add(1)
+            return []
+
     def find_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
                 (page_index, row_pos, *fields)
                 for page_index, html in enumerate(batch["html"])
-                for row_pos, fields in enumerate(_entries(html.as_py(), markup), start=1)
+                for row_pos, fields in enumerate(entries_of(html), start=1)
             ]
             if found:
                 page_indexes, positions, *texts = zip(*found)
@@ -90,9 +103,9 @@ def read_entries(pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
     return pages.mapInArrow(find_entries, schema).withColumns(fields).drop(*_RAW_FIELDS)
 
 
-def read_ranked_entries(pages: DataFrame, markup: Markup = Markup()) -> DataFrame:
+def read_ranked_entries(pages: DataFrame, markup: Markup = Markup(), skipped: Accumulator | None = None) -> DataFrame:
     """The entries that have a rank element, even an empty one."""
-    return read_entries(pages, markup).filter(F.col("global_rank").isNotNull())
+    return read_entries(pages, markup, skipped).filter(F.col("global_rank").isNotNull())
 
 
 class _Element:
@@ -106,10 +119,15 @@ class _Element:
         self.start, self.end, self.text_start, self.text_end = start, None, text_start, None
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are already beyond Unicode, and Python refuses to read thousands."""
+    return unescape(_NUMBERED_CHARACTER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _start_tag(source: str) -> tuple[str, dict[str, str], bool]:
     """A start tag's name, its attributes (the first of a name wins) and whether it can have content."""
     (tag, *_), *pairs = _ATTRIBUTE.findall(source)
-    attributes = {name.lower(): unescape("".join(value)) for name, *value in reversed(pairs)}
+    attributes = {name.lower(): _decoded("".join(value)) for name, *value in reversed(pairs)}
     closes_itself = source.endswith("/") and not (pairs and pairs[-1][-1].endswith("/"))
     return tag.lower(), attributes, tag.lower() not in _VOID_TAGS and not closes_itself
 
@@ -136,7 +154,7 @@ def _outline(html: str) -> tuple[list[_Element], list[str]]:
                 closed, current = current.tag, current.parent
                 open_tags[closed] -= 1
         elif text:
-            texts.append(unescape(text))
+            texts.append(_decoded(text))
     return elements, texts
 
 

@@ -9,7 +9,10 @@ from solvelake.analytics.fetching import crawl_gaps
 from solvelake.jobs.merge import CurrentUsers
 from solvelake.jobs.scrape import scrape
 from solvelake.plans import ingest, merges, reports, streams
+from solvelake.runtime import ship_with_tasks
+from solvelake.sources import leaderboard_html
 from solvelake.sources.leaderboard_html import Markup, read_entries
+from solvelake.streaming.leaderboard import LiveLeaderboard
 from tests import brute_force
 from tests.brute_force import USER_FIELDS, decimal, first_entries, ranked_entries, whole
 from tests.support import assert_same_rows, at, csv_lines, frame, read_rows
@@ -102,16 +105,37 @@ def test_ingest_counts(spark, data_dir):
 
 
 def test_crawl_gaps(spark, data_dir):
-    good = {(found["crawl_no"], found["page"]) for found in ranked_entries(read_rows(data_dir, "leaderboard_pages"))}
+    pages = read_rows(data_dir, "leaderboard_pages")
+    good = {(found["crawl_no"], found["page"]) for found in ranked_entries(pages)}
+    tried = {(capture["crawl_no"], page + 1) for capture in pages for page in range(capture["page"])}
     gaps = ingest.crawl_gaps(spark, data_dir).collect()
     listed = [(crawl, page) for crawl, first, last in gaps for page in range(first, last + 1)]
-    assert sorted(listed) == sorted({(crawl, page) for crawl, last in good for page in range(1, last)} - good)
+    assert sorted(listed) == sorted(tried - good)
 
 
 def test_neighbouring_bad_pages_are_one_gap(spark):
     html = {2: entry("1", "ada"), 3: None, 4: "<h1>Too many requests</h1>", 6: entry("2", "bob"), 7: None}
-    pages = [(page, 1, page, at(), text) for page, text in html.items()] + [(9, 1, 6, at(), None)]
-    assert_same_rows(crawl_gaps(frame(spark, "leaderboard_pages", pages)), [(1, 1, 1), (1, 3, 5)])
+    pages = [(page, 1, page, at(), text) for page, text in html.items()] + [(9, 1, 6, at(), None), (10, 2, 3, at())]
+    gaps = crawl_gaps(frame(spark, "leaderboard_pages", pages))
+    assert_same_rows(gaps, [(1, 1, 1), (1, 3, 5), (1, 7, 7), (2, 1, 3)])
+
+
+def test_an_endless_character_reference_fails_neither_the_job_nor_the_stream(spark, tmp_path):
+    shown = f'<span title="&#{"9" * 5000};">&#{"9" * 5000};&#{"0" * 5000}65;</span>'
+    html = [entry("1", "ada"), entry("2", "bob", shown)]
+    pages = frame(spark, "leaderboard_pages", [(n, 1, n, at(), text) for n, text in enumerate(html, start=1)])
+    streamed = LiveLeaderboard(spark, str(tmp_path / "live"), 1).backfill(pages, str(tmp_path / "landing"), 1)
+    for users in (scrape(pages, str(tmp_path / "users")).users, streamed):
+        assert_same_rows(users.select("username", "display_name"), [("ada", "Someone"), ("bob", "\ufffdA")])
+
+
+def test_a_page_that_cannot_be_read_is_skipped_and_counted(spark, tmp_path, monkeypatch):
+    outline = leaderboard_html._outline
+    monkeypatch.setattr(leaderboard_html, "_outline", lambda html: outline(None if "bob" in html else html))
+    ship_with_tasks(__name__)
+    pages = [(n, 1, n, at(), entry("1", name)) for n, name in enumerate(["ada", "bob"], start=1)]
+    scraped = scrape(frame(spark, "leaderboard_pages", pages), str(tmp_path))
+    assert (scraped.saved, scraped.skipped_pages) == (1, 1)
 
 
 def test_rank_movement(spark, data_dir):
