@@ -21,18 +21,22 @@ from solvelake.runtime import run_together, stage
 from solvelake.sources.warehouse import Warehouse
 
 FACTORS = ("username", "question_id", "lang", "difficulty")
-# Every factor's rate starts from this many submissions at the overall rate.
-PRIOR_WEIGHT = 10
-GRID_STEP = 0.125
 _MARGIN = 1e-6
 
 
 def predict_acceptance(
-    submissions: DataFrame, problems: DataFrame, folder: str, cutoff: str = DEFAULT_CUTOFF
+    submissions: DataFrame,
+    problems: DataFrame,
+    folder: str,
+    cutoff: str = DEFAULT_CUTOFF,
+    prior_weight: float = 10,
+    grid_step: float = 0.125,
 ) -> Evaluation:
     """Learn from the judged submissions before `cutoff`, save the model under `folder` and predict the rest.
 
     Unseen users and problems get the overall rate for that factor. The baseline always predicts it.
+    Every factor's rate starts from `prior_weight` submissions at that rate. The regression is fitted
+    on all rows, with their log-odds rounded to multiples of `grid_step`.
     """
     spark = submissions.sparkSession
     is_past = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")
@@ -51,10 +55,10 @@ def predict_acceptance(
         *(partial(saved.replace, f"by_{factor}", cells.groupBy(factor).agg(*totals)) for factor in FACTORS),
     )
     overall = (wins + 0.5) / (tries + 1)
-    with_features = partial(_with_features, counts=dict(zip(FACTORS, tables)), overall=overall)
+    with_features = partial(_with_features, counts=dict(zip(FACTORS, tables)), overall=overall, prior=prior_weight)
 
     if 0 < wins < tries:
-        regression = _fit_regression(with_features(cells))
+        regression = _fit_regression(with_features(cells), grid_step)
         regression.write().overwrite().save(f"{folder}/model/regression")
         scored = with_features(held_out.withColumns({"tries": F.lit(0), "wins": F.lit(0)}))
         chance = _chance(regression)
@@ -67,7 +71,7 @@ def predict_acceptance(
     return report(rows, "log loss", rows.agg(_log_loss(F.col("probability")), _log_loss(F.lit(overall))), folder)
 
 
-def _with_features(rows: DataFrame, counts: Mapping[str, DataFrame], overall: float) -> DataFrame:
+def _with_features(rows: DataFrame, counts: Mapping[str, DataFrame], overall: float, prior: float) -> DataFrame:
     """Add `features`: each factor's smoothed log-odds of acceptance.
 
     A row's own `tries` and `wins` are left out of its user's and its problem's counts. Otherwise
@@ -78,14 +82,14 @@ def _with_features(rows: DataFrame, counts: Mapping[str, DataFrame], overall: fl
         tries, wins = (F.coalesce(f"all_{name}", F.lit(0)) for name in ("tries", "wins"))
         if factor in ("username", "question_id"):
             tries, wins = tries - F.col("tries"), wins - F.col("wins")
-        odds = (wins + PRIOR_WEIGHT * overall) / (tries - wins + PRIOR_WEIGHT * (1 - overall))
+        odds = (wins + prior * overall) / (tries - wins + prior * (1 - overall))
         rows = rows.withColumn(f"odds_{factor}", F.log(odds)).drop("all_tries", "all_wins")
     return rows.withColumn("features", F.array(*(f"odds_{factor}" for factor in counts)))
 
 
-def _fit_regression(cells: DataFrame) -> LogisticRegressionModel:
+def _fit_regression(cells: DataFrame, grid_step: float) -> LogisticRegressionModel:
     """Fit on counts over a grid of the features, so that the solver's passes don't grow with the data."""
-    point = F.transform("features", lambda odds: F.rint(odds / GRID_STEP) * GRID_STEP).alias("features")
+    point = F.transform("features", lambda odds: F.rint(odds / grid_step) * grid_step).alias("features")
     outcomes = F.create_map(F.lit(1.0), F.sum("wins"), F.lit(0.0), F.sum("tries") - F.sum("wins"))
     grid = cells.groupBy(point).agg(outcomes.alias("outcomes")).select("features", F.explode("outcomes"))
     examples = stage(grid.toDF("features", "label", "weight").filter(F.col("weight") > 0), "acceptance-examples")

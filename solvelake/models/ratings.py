@@ -6,8 +6,8 @@ objective's Hessian is the identity plus a graph Laplacian, so no estimate is fu
 optimum than the greatest entry of the gradient: the stopping rule is an error bound.
 
 Users never leave the executors. Given the hardness vector, each task solves its users' skills
-exactly and sums up the gradient per problem; L-BFGS then moves that vector alone. If there are
-too many problems for a vector, both sides stay tables and are fitted in turn by joins.
+exactly and sums up the gradient per problem; L-BFGS then moves that vector alone. It takes
+8 bytes per problem of the catalogue, however many users and submissions there are.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ log = logging.getLogger(__name__)
 
 MEAN_RATING = 1500
 POINTS_PER_UNIT = 400 / math.log(10)
-# The hardness vector that goes to every task takes 8 MB at most.
-MAX_VECTOR_LENGTH = 1_000_000
 _MAX_PASSES = 1000
 
 
@@ -46,17 +44,14 @@ def first_attempts(submissions: DataFrame) -> DataFrame:
     return judged.groupBy("question_id", "username").agg(first.alias("success"))
 
 
-def fit_ratings(
-    submissions: DataFrame, tolerance: float = 0.01, max_vector_length: int = MAX_VECTOR_LENGTH
-) -> DataFrame:
+def fit_ratings(submissions: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """One row per user and per problem with its first attempts, successes and `rating`.
 
     Every rating is within `tolerance` points of the exact optimum's.
     """
     attempts = stage(first_attempts(submissions), "first-attempts")
     problems = with_position(_totals(attempts, "question_id"), ["question_id"])
-    fit = _fit_with_vector if problems.count() <= max_vector_length else _fit_with_joins
-    sides = zip(("user", "problem"), ("username", "question_id"), fit(attempts, problems, tolerance / POINTS_PER_UNIT))
+    sides = zip(("user", "problem"), ("username", "question_id"), _fit(attempts, problems, tolerance / POINTS_PER_UNIT))
     users, problems = (
         rows.select(
             F.lit(entity).alias("entity"),
@@ -88,7 +83,7 @@ class _Point:
         return gradient / self.curvature + gradient.sum() / self.shift_curvature
 
 
-def _fit_with_vector(attempts: DataFrame, problems: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+def _fit(attempts: DataFrame, problems: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
     problems = problems.withColumn("index", (F.col("position") - 1).cast("int"))
     indexed = lookup(attempts, problems.select("question_id", "index"), ["question_id"])
     # A user's list is no longer than the vector, since each problem has one first attempt.
@@ -170,39 +165,3 @@ def _minimise(evaluate: Callable[[np.ndarray], _Point], start: np.ndarray, toler
         memory.append((direction, reached.gradient - point.gradient))
         point = reached
     raise RuntimeError(f"The ratings did not converge in {_MAX_PASSES} passes.")
-
-
-def _fit_with_joins(attempts: DataFrame, problems: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
-    totals = {"username": _totals(attempts, "username"), "question_id": problems}
-    estimates = {key: rows.select(key, F.lit(0.0).alias("estimate")) for key, rows in totals.items()}
-
-    def with_slopes(key: str) -> DataFrame:
-        """One side's estimates with their gradient and curvature."""
-        paired = lookup(attempts, estimates["username"].toDF("username", "skill"), ["username"])
-        paired = lookup(paired, estimates["question_id"].toDF("question_id", "hardness"), ["question_id"])
-        chance = 1 / (1 + F.exp(F.col("hardness") - F.col("skill")))
-        estimate, sign = (F.first("skill"), 1) if key == "username" else (F.first("hardness"), -1)
-        return paired.groupBy(key).agg(
-            estimate.alias("estimate"),
-            (estimate + sign * F.sum(chance - F.col("success"))).alias("gradient"),
-            (1 + F.sum(chance * (1 - chance))).alias("curvature"),
-        )
-
-    step = F.col("gradient") / F.col("curvature")
-    improved = F.col("estimate") - F.signum(step) * F.log1p(F.abs(step))
-    for _ in range(_MAX_PASSES):
-        summaries = []
-        for key in totals:
-            side = stage(with_slopes(key), "estimates")
-            estimates[key] = side.select(key, improved.alias("estimate"))
-            summaries.append(side.agg(F.max(F.abs("gradient")), F.sum(improved), F.count("*")).first())
-        gradients, sums, counts = zip(*summaries)
-        # Moving all estimates together changes no chance, so the best such move is to centre them.
-        centred = F.col("estimate") - sum(sums) / sum(counts)
-        estimates = {key: rows.withColumn("estimate", centred) for key, rows in estimates.items()}
-        if max(gradients) <= tolerance and all(
-            with_slopes(key).filter(F.abs("gradient") > tolerance).isEmpty() for key in totals
-        ):
-            users, problems = (totals[key].join(estimates[key], key) for key in totals)
-            return users, problems
-    raise RuntimeError(f"The ratings did not converge in {_MAX_PASSES} passes.")

@@ -19,19 +19,25 @@ from solvelake.operators.ranking import top_per_group, with_position
 from solvelake.runtime import run_together, stage
 from solvelake.sources.warehouse import Warehouse
 
-VOTES_PER_PROBLEM = 20
-# Added to both solver counts of a cosine, so that two rare problems need more than chance to look close.
-SHRINKAGE = 50
-POPULARITY_WEIGHT = 1e-3
-
 
 def recommend_problems(
-    submissions: DataFrame, problems: DataFrame, folder: str, cutoff: str = DEFAULT_CUTOFF, limit: int = 10
+    submissions: DataFrame,
+    problems: DataFrame,
+    folder: str,
+    cutoff: str = DEFAULT_CUTOFF,
+    limit: int = 10,
+    neighbours: int = 20,
+    shrinkage: float = 50,
+    popularity_weight: float = 1e-3,
 ) -> Evaluation:
     """Write the table `recommendations` under `folder`: `limit` unsolved problems per user who solved any.
 
     Only submissions before `cutoff` are learned from. A hit is a recommended problem that the
     user solves later; the baseline recommends the most popular unsolved problems.
+
+    Each problem votes for its closest `neighbours`. `shrinkage` is added to both solver counts of a
+    cosine, so that two rare problems need more than chance to look close. The most popular problem
+    gains `popularity_weight`, the second half of it, and so on.
     """
     spark = submissions.sparkSession
     is_past = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")
@@ -40,7 +46,7 @@ def recommend_problems(
     chart, votes = run_together(
         spark,
         lambda: stage(with_position(solvers, [F.desc_nulls_last("count"), "question_id"]).drop("count"), "popularity"),
-        lambda: stage(_votes(solved), "problem-votes"),
+        lambda: stage(_votes(solved, neighbours, shrinkage), "problem-votes"),
     )
     chart = chart.withColumnRenamed("position", "chart_place")
     popular = stage(_most_popular_unsolved(solved, chart, limit), "popular-unsolved")
@@ -56,7 +62,7 @@ def recommend_problems(
     cast = ballots.select("username", F.inline("votes"))
     tallies = cast.groupBy("username", "question_id").agg(F.sum("vote").alias("votes"))
     scored = with_problem(tallies.filter(F.col("votes") >= 0), chart, "chart_place").withColumn(
-        "score", F.col("votes") + POPULARITY_WEIGHT / F.col("chart_place")
+        "score", F.col("votes") + popularity_weight / F.col("chart_place")
     )
     best = top_per_group(scored, ["username"], [F.desc("score"), "question_id"], limit)
     lists = best.select("username", "position", "question_id", "score")
@@ -70,11 +76,11 @@ def recommend_problems(
     return report(rows, "hits", spark.range(1).select(hits(rows), hits(popular)), folder)
 
 
-def _votes(solved: DataFrame) -> DataFrame:
+def _votes(solved: DataFrame, neighbours: int, shrinkage: float) -> DataFrame:
     """Per problem: `votes`, a list of its closest problems with their weights."""
     overlaps = shared_members(solved, "username", "question_id", at_least=2)
-    cosine = F.col("shared") / F.sqrt(F.col("members") + SHRINKAGE) / F.sqrt(F.col("other_members") + SHRINKAGE)
-    closest = top_per_group(overlaps.withColumn("vote", cosine), ["item"], [F.desc("vote"), "other"], VOTES_PER_PROBLEM)
+    cosine = F.col("shared") / F.sqrt(F.col("members") + shrinkage) / F.sqrt(F.col("other_members") + shrinkage)
+    closest = top_per_group(overlaps.withColumn("vote", cosine), ["item"], [F.desc("vote"), "other"], neighbours)
     return closest.groupBy(F.col("item").alias("question_id")).agg(
         F.collect_list(F.struct(F.col("other").alias("question_id"), "vote")).alias("votes")
     )

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from solvelake.functions.text import whole_number
 from solvelake.operators.joins import lookup
+from solvelake.operators.ranking import with_position
 from solvelake.runtime import checkpoint, stage
 from solvelake.sources.warehouse import Warehouse
 
 SEGMENTS = 8
-# The most used languages get a dimension each; any others are hashed onto as many more.
-OWN_DIMENSIONS = 128
 _SEED = 7
 
 
@@ -63,23 +64,23 @@ def language_segments(language_stats: DataFrame, warehouse: Warehouse, segments:
 
 
 def _assign(mixes: DataFrame, segments: int) -> DataFrame:
-    """Each `username` with the `segment` of its nearest centre."""
-    usage = mixes.groupBy("languagename").count().orderBy(F.desc("count"), "languagename")
-    common = [row.languagename for row in usage.take(OWN_DIMENSIONS)]
-    if not common:
+    """Each `username` with the `segment` of its nearest centre. Every language has a dimension of its own."""
+    languages = with_position(mixes.select("languagename").distinct(), ["languagename"])
+    dimensions = languages.count()
+    if not dimensions:
         return mixes.select("username", F.lit(0).alias("segment"))
-    dimensions = len(common) if len(common) < OWN_DIMENSIONS else 2 * OWN_DIMENSIONS
-    own = F.array_position(F.lit(common), F.col("languagename"))
-    hashed = OWN_DIMENSIONS + F.pmod(F.xxhash64("languagename"), F.lit(OWN_DIMENSIONS))
-    # Shares are summed as decimals, so equal mixes give equal vectors in whatever order their rows meet.
-    shares = (
-        mixes.groupBy("username", F.when(own > 0, own - 1).otherwise(hashed).cast("int").alias("dimension"))
-        .agg(F.sum(F.col("share").cast("decimal(8,7)")).cast("double").alias("share"))
-        .groupBy("username")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
-    )
-    places = F.sequence(F.lit(0), F.lit(dimensions - 1))
-    vector = F.transform(places, lambda place: F.coalesce(F.col("shares")[place], F.lit(0.0)))
-    vectors = checkpoint(shares.select("username", vector.alias("features")).sortWithinPartitions("username"))
-    model = KMeans(k=segments, seed=_SEED, tol=1e-2, predictionCol="segment").fit(vectors)
+    entry = F.struct((F.col("position") - 1).alias("index"), "share")
+    users = lookup(mixes, stage(languages, "languages"), ["languagename"]).groupBy("username")
+    users = users.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    features = _sparse_vector(dimensions, F.col("entries.index"), F.col("entries.share")).alias("features")
+    vectors = checkpoint(users.select("username", features).sortWithinPartitions("username"))
+    # The block solver fails where there are fewer distinct mixes than segments.
+    model = KMeans(k=segments, seed=_SEED, tol=1e-2, solver="row", predictionCol="segment").fit(vectors)
     return model.transform(vectors).select("username", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it can read one from JSON without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

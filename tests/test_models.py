@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solvelake.models import acceptance, ratings, recommendations, score, segments
 from solvelake.plans import models
-from solvelake.sources.tables import read_table, read_tables
+from solvelake.sources.tables import read_tables
 from solvelake.sources.warehouse import Warehouse
 from tests.brute_force import COUNTS, whole
 from tests.support import assert_same_rows, at, frame, read_rows
@@ -57,11 +57,6 @@ def test_ratings_reach_the_optimum(spark, data_dir):
     assert_exact_ratings(models.skill_difficulty_fit(spark, data_dir), read_rows(data_dir, "submissions"), 0.01)
 
 
-def test_ratings_by_joins_reach_the_same_optimum(spark, awkward):
-    fitted = ratings.fit_ratings(read_table(spark, awkward, "submissions"), max_vector_length=0)
-    assert_exact_ratings(fitted, read_rows(awkward, "submissions"), 0.01)
-
-
 def test_ratings_of_separate_and_one_sided_groups(spark):
     outcomes = [("ace", n, "Accepted") for n in range(300)] + [(f"u{n}", 500, "Wrong Answer") for n in range(300)]
     attempts = [(n, user, problem, at(), state) for n, (user, problem, state) in enumerate(outcomes)]
@@ -207,3 +202,10 @@ def test_segment_means_are_written_and_exact_for_any_number_of_languages(spark,
     assert within <= overall / 2
     written = warehouse.table("language_segments").groupBy("segment", "size").sum("mean_share")
     assert_same_rows(written, [(*size, 1.0) for size in Counter(row.segment for row in rows).items()])
+
+
+def test_rare_languages_are_told_apart(spark, tmp_path):
+    common = [(f"u{n}", f"common{language}", "1") for n in range(2) for language in range(130)]
+    rare = [(f"only{n}", f"rare{n}", "1") for n in range(40)]
+    table, warehouse = frame(spark, "language_stats", common + rare), Warehouse(spark, str(tmp_path))
+    assert segments.language_segments(table, warehouse, 60).select("segment").distinct().count() == 41
