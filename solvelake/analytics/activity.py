@@ -24,6 +24,7 @@ RECENT_LIMIT = 20
 ACCOUNT_FIELDS = ("username", "real_name", "country", "ranking", "reputation", "points", "badges")
 RECENT_FIELDS = ("title_slug", "submitted_at", "status", "lang")
 _FIGURES = ("tried", "submissions", "solved", "ac_submissions")
+_WITHOUT_COPIES = {"unique": True}
 
 
 def is_accepted() -> Column:
@@ -33,7 +34,19 @@ def is_accepted() -> Column:
 
 def unique_submissions(submissions: DataFrame, *columns: Column | str) -> DataFrame:
     """`submission_id` and `columns` without copies. Only those columns are shuffled."""
-    return submissions.select("submission_id", *columns).distinct()
+    rows = submissions.select("submission_id", *columns)
+    return rows if submissions.schema["submission_id"].metadata == _WITHOUT_COPIES else rows.distinct()
+
+
+def shared_log(submissions: DataFrame) -> DataFrame:
+    """The log read once and staged without copies, for a job that asks several questions of it.
+
+    Its id column is marked, so that `unique_submissions` doesn't shuffle it again. Don't add rows to it.
+    """
+    if submissions.schema["submission_id"].metadata == _WITHOUT_COPIES:
+        return submissions
+    unique = unique_submissions(submissions, "username", "question_id", "submitted_at", "status", "lang")
+    return stage(unique, "submissions").withMetadata("submission_id", _WITHOUT_COPIES)
 
 
 def solves(submissions: DataFrame) -> DataFrame:
@@ -123,12 +136,16 @@ def year_calendar(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
 
     A streak over New Year is cut there.
     """
+    return yearly_figures(submission_calendar(submissions), profiles)
+
+
+def yearly_figures(calendar: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `year_calendar` of a `submission_calendar` that is already at hand."""
     user = Window.partitionBy("username")
     # Consecutive days lie at a constant distance from their row numbers.
     run = F.unix_date("day") - F.row_number().over(user.orderBy("day"))
     years = (
-        submission_calendar(submissions)
-        .withColumn("run", run)
+        calendar.withColumn("run", run)
         .groupBy("username", F.year("day").alias("year"), "run")
         .agg(F.sum("submissions").alias("submissions"), F.count("*").alias("days"))
         .groupBy("username", "year")
@@ -165,7 +182,7 @@ def recent_accepted(
     accepted = submissions.filter(is_accepted())
     if not collapse_runs:
         return recent_submissions(accepted, problems, limit).drop("status")
-    known = unique_submissions(with_problem(accepted, problems), "username", "question_id", "submitted_at", "lang")
+    known = with_problem(accepted, problems)
     newest = newest_runs(known, "username", "question_id", "submitted_at", "submission_id", limit)
     return with_problem(newest, problems, "title", "title_slug").select(
         "username", "position", "submission_id", "title", "title_slug", "submitted_at", "lang"
@@ -180,7 +197,7 @@ def assemble_profiles(
     recent_fields: Sequence[str] = RECENT_FIELDS,
 ) -> DataFrame:
     """Every account as one nested document: profile, counts per level, calendar and recent submissions."""
-    accounts = profiles.select(*account_fields)
+    accounts, submissions = profiles.select(*account_fields), shared_log(submissions)
     calendars = (
         submission_calendar(submissions)
         .groupBy("username")

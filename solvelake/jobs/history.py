@@ -15,8 +15,8 @@ from solvelake.functions.text import whole_number
 from solvelake.functions.times import from_epoch_seconds
 from solvelake.operators.joins import lookup
 from solvelake.operators.ranking import with_position
-from solvelake.runtime import stage
-from solvelake.sources.batches import BatchLog, KeyedTable
+from solvelake.runtime import Scratch, stage
+from solvelake.sources.batches import KeyedTable, Ledger
 from solvelake.sources.responses import DOCUMENT, RECENCY, ok_responses, payload
 
 
@@ -30,7 +30,7 @@ class SubmissionHistory:
         schema = """username string, title_slug string, submitted_at timestamp_ntz, status string, lang string,
                     first_seen timestamp_ntz, responses bigint"""
         self._table = KeyedTable(spark, f"{folder}/history", schema, self._KEYS)
-        self._ledger = BatchLog(spark, f"{folder}/merged_responses", "response_id bigint")
+        self._ledger = Ledger(spark, f"{folder}/merged_responses", "response_id bigint", "response_id")
 
     def read(self) -> DataFrame:
         """The history as of the last finished merge."""
@@ -40,19 +40,16 @@ class SubmissionHistory:
         """Fold in the responses that were not merged before."""
         batch = self._ledger.next_batch()
         listings = responses.filter(F.col("kind").isin(*self._KINDS))
-        unseen = listings.join(self._ledger.read(), "response_id", "left_anti")
-        sightings = self._sightings(unseen).withColumn("is_new", F.lit(True))
-        merged = (
-            sightings.unionByName(self._table.read(before=batch), allowMissingColumns=True)
-            .groupBy(self._KEYS)
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.sum("responses").alias("responses"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-        )
-        self._table.upsert(merged.filter("is_new"), batch)
-        self._ledger.write(unseen, batch)
+        with Scratch(responses.sparkSession, "history") as scratch:
+            unseen = _unseen(listings, self._ledger.read(batch))
+            sightings = scratch.stage(self._summed(self._sightings(unseen)), "sightings")
+            stored = self._table.read(before=batch, matching=sightings.select(self._KEYS))
+            self._table.upsert(self._summed(sightings.unionByName(stored)), batch)
+            self._ledger.write(unseen, batch)
+
+    def _summed(self, sightings: DataFrame) -> DataFrame:
+        figures = F.min("first_seen").alias("first_seen"), F.sum("responses").alias("responses")
+        return sightings.groupBy(self._KEYS).agg(*figures)
 
     def _sightings(self, responses: DataFrame) -> DataFrame:
         """One row per ok response and distinct submission in its list."""
@@ -84,9 +81,8 @@ class ProfileHistory:
         tracked = "country string, company string, school string"
         schema = f"username string, version int, {tracked}, valid_from timestamp_ntz, valid_to timestamp_ntz"
         self._table = KeyedTable(spark, f"{folder}/versions", schema, ["username", "version"])
-        self._ledger = BatchLog(
-            spark, f"{folder}/observations", f"response_id bigint, username string, fetched_at timestamp_ntz, {tracked}"
-        )
+        observed = f"response_id bigint, username string, fetched_at timestamp_ntz, {tracked}"
+        self._ledger = Ledger(spark, f"{folder}/observations", observed, "response_id")
 
     def read(self) -> DataFrame:
         """The history as of the last finished merge."""
@@ -98,9 +94,10 @@ class ProfileHistory:
         A late response can split a version, so the users in the batch are versioned anew from all
         their observations. That never lowers their number of versions, so nothing needs deleting.
         """
-        batch, earlier = self._ledger.next_batch(), self._ledger.read()
+        batch = self._ledger.next_batch()
+        earlier = self._ledger.read(batch)
         observed = (
-            ok_responses(responses, "profile")
+            ok_responses(_unseen(responses, earlier), "profile")
             .filter(documents.is_object(DOCUMENT, "data.matchedUser"))
             .select(
                 "response_id",
@@ -111,12 +108,18 @@ class ProfileHistory:
                 payload("profile", "matchedUser.profile.school").alias("school"),
             )
         )
-        unseen = stage(observed.join(earlier, "response_id", "left_anti"), "profile-observations")
+        unseen = stage(observed, "profile-observations")
         affected = lookup(earlier, unseen.select("username").distinct(), ["username"], "left_semi")
         self._table.upsert(profile_versions(unseen.unionByName(affected)), batch)
         self._ledger.write(unseen, batch)
 
 
+def _unseen(responses: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The responses that the ledger lacks. Only the stretch of it that their ids span is read."""
+    first, last = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    return responses.join(ledger.filter(F.col("response_id").between(first, last)), "response_id", "left_anti")
+
+
 def profile_versions(observations: DataFrame) -> DataFrame:
     """Cut each user's observations into versions wherever country, company or school changes.
 

@@ -20,7 +20,9 @@ STRETCHES = 24
 def newest_runs(events: DataFrame, key: str, value: str, time: str, tie_break: str, limit: int) -> DataFrame:
     """Each key's newest `limit` runs of equal `value`, each shown by its newest event.
 
-    Values x, x, y, x (newest first) give x, y, x. `value` must not be null. Adds `position`.
+    Values x, x, y, x (newest first) give x, y, x, so copies of an event count once. `value` must not
+    be null. Adds `position`. Runs are cut to `limit` per minute, then per day, then per key, so a
+    key that is busy on one day is spread over tasks like one that is busy for years.
     """
     newest_first = [F.desc(time), F.desc(tie_break)]
 
@@ -32,8 +34,11 @@ def newest_runs(events: DataFrame, key: str, value: str, time: str, tie_break: s
             .filter(F.col("position") <= limit)
         )
 
-    by_day = run_heads(events.withColumn("_day", utc_day(time)), Window.partitionBy(key, "_day").orderBy(newest_first))
-    return run_heads(by_day, Window.partitionBy(key).orderBy(newest_first)).drop("_day", "_repeats")
+    minute = F.hour(time) * 60 + F.minute(time)
+    rows = events.withColumns({"_day": utc_day(time), "_minute": minute})
+    for stretch in (["_day", "_minute"], ["_day"], []):
+        rows = run_heads(rows, Window.partitionBy(key, *stretch).orderBy(newest_first))
+    return rows.drop("_day", "_minute", "_repeats")
 
 
 def as_of(events: DataFrame, changes: DataFrame, key: str, time: str, value: str, tie_break: str) -> DataFrame:

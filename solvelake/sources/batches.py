@@ -19,6 +19,7 @@ from solvelake.sources import files
 from solvelake.sources.tables import empty_table
 
 _PREFIX = "batch="
+_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ class BatchLog:
     spark: SparkSession
     folder: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def has(self, batch: int) -> bool:
         """Whether that batch was written completely."""
@@ -42,13 +44,18 @@ class BatchLog:
             numbers.pop()
         return numbers
 
+    def partitions(self, batch: int) -> list[str]:
+        """The values that a batch holds of the first column of `partition_by`."""
+        return [entry.partition("=")[2] for entry in files.children(self.spark, self._path(batch)) if "=" in entry]
+
     def next_batch(self) -> int:
         """The number after the last complete batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write the table's columns of `rows` as that batch, and open it."""
-        rows.select(StructType.fromDDL(self.schema).names).write.mode("overwrite").parquet(self._path(batch))
+        writer = rows.select(StructType.fromDDL(self.schema).names).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._path(batch), partitionBy=self.partition_by)
         # Some clusters turn Spark's own completion marker off.
         files.touch(self.spark, f"{self._path(batch)}/_SUCCESS")
         return self.read_batches([batch]).drop("batch")
@@ -68,18 +75,72 @@ class BatchLog:
         return f"{self.folder}/{_PREFIX}{batch}"
 
 
+class Ledger:
+    """An append-only table that stays quick to open and to search by its column `order`.
+
+    Every `fan_in` batches are also written as one folder, every `fan_in` of those again, and so on.
+    A read therefore opens fewer than `fan_in` folders per level. Files are sorted by `order`, so
+    Parquet skips what a filter on it rules out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, order: str, fan_in: int = 8):
+        self.order, self.fan_in = order, fan_in
+        self._single, self._merged = BatchLog(spark, folder, schema), BatchLog(spark, f"{folder}/merged", schema)
+
+    def next_batch(self) -> int:
+        """The number after the last complete batch."""
+        return self._single.next_batch()
+
+    def read(self, before: int) -> DataFrame:
+        """The rows of the batches below `before`."""
+        return self._between(0, before)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write `rows` as that batch, and open it. Batches are numbered from 0 without gaps."""
+        written, span = self._single.write(rows.sortWithinPartitions(self.order), batch), self._span(batch)
+        if span > 1:
+            self._merged.write(self._between(batch + 1 - span, batch).union(written).orderBy(self.order), batch)
+        return written
+
+    def _span(self, batch: int) -> int:
+        """How many batches are merged once this one is written."""
+        span = 1
+        while (batch + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _between(self, start: int, before: int) -> DataFrame:
+        single, merged, batch = [], [], before - 1
+        while batch >= start:
+            is_merged = self._span(batch) > 1 and self._merged.has(batch)
+            (merged if is_merged else single).append(batch)
+            batch -= self._span(batch) if is_merged else 1
+        return self._single.read_batches(single).union(self._merged.read_batches(merged)).drop("batch")
+
+
+def among(name: str, rows: DataFrame, value: Column) -> Column:
+    """Whether the int column `name` is a `value` of `rows`, as literals that reach the Parquet scan.
+
+    The distinct values are fetched, so they must be few by nature, like days or hash buckets.
+    """
+    values = rows.agg(F.array_join(F.collect_set(value).cast("array<string>"), ",")).first()[0]
+    return F.expr(f"{name} IN ({values})") if values else F.lit(False)
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
     A batch writes only the rows that it changes, and a read takes each key's newest row. Every
     `compact_every` batches the whole table is written out, so a read never spans more batches
     than that. Folders below the newest such snapshot are no longer read and may be expired.
+
+    Files are sorted by a hash bucket of the first key, so a read of few keys skips most of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_every: int = 32):
         self.keys, self.compact_every = list(keys), compact_every
-        self._changes = BatchLog(spark, f"{folder}/changes", f"{schema}, _deleted boolean")
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", f"{schema}, _deleted boolean")
+        self._changes = BatchLog(spark, f"{folder}/changes", f"{schema}, _deleted boolean, _bucket int")
+        self._snapshots = BatchLog(spark, f"{folder}/snapshots", f"{schema}, _deleted boolean, _bucket int")
 
     def next_batch(self) -> int:
         """The number after the last complete batch; 0 for a table that was never written."""
@@ -88,18 +149,20 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was `before` that batch.
 
-        `matching` holds some of the key columns. Other keys are dropped ahead of the shuffle.
+        `matching` holds the first key column and maybe others. Only its buckets are read, and other
+        keys are dropped ahead of the shuffle.
         """
         snapshot = self._snapshots.batches(before=before)[-1:]
         changes = self._changes.batches(snapshot[0] + 1 if snapshot else 0, before)
         rows = self._changes.read_batches(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if matching is not None:
+        if matching is not None and (snapshot or changes):
+            rows = rows.filter(among("_bucket", matching, self._bucket()))
             rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
         if len(snapshot) + len(changes) > 1:
             rows = greatest_per_key(rows, self.keys, ["batch"])
-        return rows.filter(~F.col("_deleted")).drop("_deleted", "batch")
+        return rows.filter(~F.col("_deleted")).drop("_deleted", "_bucket", "batch")
 
     def upsert(self, rows: DataFrame, batch: int | None = None, delete_if: Column | bool = False) -> None:
         """Insert or replace `rows`, one per key, all or nothing. A row that meets `delete_if` removes its key.
@@ -107,12 +170,17 @@ class KeyedTable:
         `batch` defaults to the next number.
         """
         batch = self.next_batch() if batch is None else batch
-        self._changes.write(rows.withColumn("_deleted", F.lit(delete_if)), batch)
+        rows = rows.withColumns({"_deleted": F.lit(delete_if), "_bucket": self._bucket()})
+        self._changes.write(rows.sortWithinPartitions("_bucket"), batch)
         if (batch + 1) % self.compact_every == 0:
-            self._snapshots.write(self._merged(batch), batch)
+            self._snapshots.write(self._merged(batch).orderBy("_bucket", *self.keys), batch)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(_BUCKETS)).cast("int")
 
     def _merged(self, batch: int) -> DataFrame:
         """The table after `batch`, without reading a snapshot that an earlier try of that batch left."""
-        earlier = self.read(before=batch).withColumns({"_deleted": F.lit(False), "batch": F.lit(-1)})
+        marks = {"_deleted": F.lit(False), "_bucket": self._bucket(), "batch": F.lit(-1)}
+        earlier = self.read(before=batch).withColumns(marks)
         rows = greatest_per_key(earlier.unionByName(self._changes.read_batches([batch])), self.keys, ["batch"])
         return rows.filter(~F.col("_deleted"))

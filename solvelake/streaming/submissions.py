@@ -1,7 +1,7 @@
 """Streaming jobs over landed submissions, which come late and come twice.
 
 No row is too late, so Spark's state store would have to hold every submission for ever. The jobs
-keep a Parquet ledger instead. Copies share their time, so a batch reads only the stretch of the
+keep a Parquet ledger instead. Copies share their time, so a batch reads only the days of the
 ledger that it touches, and it writes only the rows that it changes.
 """
 
@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from solvelake.analytics.activity import is_accepted, unique_submissions, with_problem
-from solvelake.functions.times import epoch_seconds
+from solvelake.functions.times import epoch_seconds, utc_day
 from solvelake.operators.joins import lookup
-from solvelake.sources.batches import BatchLog, KeyedTable
+from solvelake.sources.batches import KeyedTable, Ledger, among
 from solvelake.streaming.landing import LandingJob
 
 IDLE_SECONDS = 1800
@@ -31,8 +31,8 @@ class _LedgerJob(LandingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = """submission_id bigint, username string, question_id bigint, submitted_at timestamp_ntz,
-                    accepted boolean"""
-        self._ledger = BatchLog(spark, f"{folder}/ledger", schema)
+                    accepted boolean, day int"""
+        self._ledger = Ledger(spark, f"{folder}/ledger", schema, "day")
 
     def writers(self, landed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"ledger": landed.writeStream.foreachBatch(self.process)}
@@ -40,15 +40,13 @@ class _LedgerJob(LandingJob):
     def process(self, landed: DataFrame, batch: int) -> None:
         """Fold in one batch. It builds on earlier batches only, so Spark may safely run it again."""
         rows = unique_submissions(landed, "username", "question_id", "submitted_at", is_accepted())
+        day = F.unix_date(utc_day("submitted_at"))
         if batch > 0:
-            # As literals, the batch's times let Parquet skip most of the ledger.
-            span = landed.agg(F.min("submitted_at").cast("string"), F.max("submitted_at").cast("string")).first()
-            first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-            nearby = self._ledger.read(before=batch).filter(F.col("submitted_at").between(first, last))
+            nearby = self._ledger.read(before=batch).filter(among("day", landed, day))
             # The semi join lets a small batch probe the ledger where it lies; an anti join would shuffle it.
             seen = lookup(nearby, landed.select("submission_id").distinct(), ["submission_id"], "left_semi")
             rows = rows.join(seen, "submission_id", "left_anti")
-        self._fold(self._ledger.write(rows, batch), batch)
+        self._fold(self._ledger.write(rows.withColumn("day", day), batch), batch)
 
     @abstractmethod
     def _fold(self, unseen: DataFrame, batch: int) -> None:
@@ -107,14 +105,13 @@ class PracticeSessions(_LedgerJob):
     A late row can extend a session or join two; the sessions that it supersedes are deleted.
 
     Time is cut into slots of `idle_seconds`. All of a user's rows in one slot share a session, so
-    a batch is first reduced to one piece per slot, and the pieces are merged with the stored
-    sessions. However busy a user is, the calendar bounds the pieces and the catalogue bounds the
-    set of problems that each one carries.
+    a batch is first reduced to one piece per slot. Pieces and stored sessions are merged day by
+    day. Only sessions close to midnight, two a day at most, then meet those of the user's other days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = IDLE_SECONDS):
         super().__init__(spark, folder)
-        self._idle_seconds = idle_seconds
+        self._idle_seconds, self._idle = idle_seconds, F.expr(f"INTERVAL {idle_seconds} SECONDS")
         schema = """username string, session_start timestamp_ntz, session_end timestamp_ntz,
                     submissions bigint, accepted bigint, problems array<bigint>"""
         self.table = KeyedTable(spark, f"{folder}/sessions", schema, ["username", "session_start"])
@@ -123,39 +120,58 @@ class PracticeSessions(_LedgerJob):
         return self.table.read().withColumn("problems", F.array_size("problems").cast("bigint"))
 
     def _fold(self, unseen: DataFrame, batch: int) -> None:
+        stored = self.table.read(before=batch, matching=unseen.select("username").distinct())
+        by_day = self._merge(self._new_pieces(unseen).unionByName(_cut_at_midnight(stored)), "day")
+        is_early = F.col("session_start") <= _midnight() + self._idle
+        is_edge = is_early | (F.col("session_end") >= _midnight(1) - self._idle)
+        # Any other session is complete, and stays in a group of its own.
+        group = F.when(~is_edge, F.col("session_start"))
+        grouped = by_day.filter(is_edge | F.col("is_changed")).withColumn("group", group)
+        changed = self._merge(grouped, "group").filter("is_changed").withColumnRenamed("session_start", "start")
+        # A changed session is written under its own start, and deletes the other starts that it absorbed.
+        rows = changed.withColumn("session_start", F.explode(F.array_union(F.array("start"), "stored_starts")))
+        self.table.upsert(rows, batch, delete_if=F.col("session_start") != F.col("start"))
+
+    def _new_pieces(self, unseen: DataFrame) -> DataFrame:
         slot = F.floor(F.floor(epoch_seconds("submitted_at")).cast("bigint") / self._idle_seconds)
-        pieces = unseen.groupBy(slot.alias("slot"), "username").agg(
+        pieces = unseen.groupBy("username", "day", slot.alias("slot")).agg(
             F.min("submitted_at").alias("session_start"),
             F.max("submitted_at").alias("session_end"),
             F.count("*").alias("submissions"),
             F.count_if("accepted").alias("accepted"),
             F.collect_set("question_id").alias("problems"),
         )
-        stored = self.table.read(before=batch, matching=unseen.select("username").distinct())
-        changed = self._merge(pieces.unionByName(stored, allowMissingColumns=True))
-        # A changed session is written under its own start, and deletes the other starts that it absorbed.
-        rows = changed.withColumn("session_start", F.explode(F.array_union(F.array("start"), "stored_starts")))
-        self.table.upsert(rows, batch, delete_if=F.col("session_start") != F.col("start"))
+        return pieces.drop("slot").withColumns({"stored_starts": F.array(), "is_changed": F.lit(True)})
 
-    def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Join each user's pieces into sessions, and keep those that hold a new piece, which has a `slot`."""
-        in_order = Window.partitionBy("username").orderBy("session_start", "slot")
+    def _merge(self, pieces: DataFrame, within: str) -> DataFrame:
+        """Join the pieces of each user and value of `within` into sessions."""
+        in_order = Window.partitionBy("username", within).orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens_session = F.col("session_start") > reached + F.expr(f"INTERVAL {self._idle_seconds} SECONDS")
+        opens_session = F.col("session_start") > reached + self._idle
         numbered = pieces.withColumn("opens", opens_session).withColumn("session", F.count_if("opens").over(in_order))
-        # Problems are gathered one by one, so a session's set never holds a repeat. A piece counts on its first row.
-        counts_once = F.coalesce("pos", F.lit(0)) == 0
-        return (
-            numbered.select("*", F.posexplode_outer("problems"))
-            .groupBy("username", "session")
-            .agg(
-                F.min("session_start").alias("start"),
-                F.max("session_end").alias("session_end"),
-                F.sum(F.when(counts_once, F.col("submissions"))).alias("submissions"),
-                F.sum(F.when(counts_once, F.col("accepted"))).alias("accepted"),
-                F.collect_set("col").alias("problems"),
-                F.collect_set(F.when(F.col("slot").isNull(), F.col("session_start"))).alias("stored_starts"),
-                F.count("slot").alias("new_pieces"),
-            )
-            .filter(F.col("new_pieces") > 0)
+        return numbered.groupBy("username", within, "session").agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *(F.sum(name).alias(name) for name in ("submissions", "accepted")),
+            *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("problems", "stored_starts")),
+            F.bool_or("is_changed").alias("is_changed"),
         )
+
+
+def _cut_at_midnight(stored: DataFrame) -> DataFrame:
+    """One piece per stored session and `day` that it covers. Its figures ride on its first piece."""
+    days = F.sequence(*(F.unix_date(utc_day(end)) for end in ("session_start", "session_end")))
+    pieces = stored.select("*", F.posexplode(days).alias("part", "day"))
+    return pieces.select(
+        "username",
+        "day",
+        F.greatest("session_start", _midnight()).alias("session_start"),
+        F.least("session_end", _midnight(1)).alias("session_end"),
+        *(F.when(pieces.part == 0, pieces[name]).alias(name) for name in ("submissions", "accepted", "problems")),
+        F.array(pieces.session_start).alias("stored_starts"),
+        F.lit(False).alias("is_changed"),
+    )
+
+
+def _midnight(days_later: int = 0) -> Column:
+    return F.date_from_unix_date(F.col("day") + days_later).cast("timestamp_ntz")

@@ -124,13 +124,13 @@ def test_shared_members_is_exact_for_any_tiling(spark, rng, tile_side):
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= 2])
 
 
-def test_connected_components_of_long_chains_and_a_hub(spark, rng, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
+@pytest.mark.parametrize("links_per_task", [16, 1000])
+def test_connected_components_of_long_chains_and_a_hub(spark, rng, links_per_task):
     nodes = rng.sample(range(-500, 500), 150)
     chain, star, ring = nodes[:80], nodes[80:140], nodes[140:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, [*ring[1:], ring[0]]), (999, 999)]
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group]
-    assert_same_rows(connected_components(frame(spark, "a long, b long", edges + edges[:9])), expected)
+    assert_same_rows(connected_components(frame(spark, "a long, b long", edges + edges[:9]), links_per_task), expected)
 
 
 @pytest.mark.parametrize(("depth", "batch_size"), [(1, 1), (4, 1), (17, 3), (32, 100)])

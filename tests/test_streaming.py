@@ -64,3 +64,12 @@ def test_a_late_submission_joins_two_sessions(spark, tmp_path):
     assert job.read().count() == 3
     land(first, (4, "ada", 8, at(1800), "Accepted"))
     assert_same_rows(job.read(), [("ada", at(0), at(3600), 3, 2, 2), ("ada", at(5401), at(5401), 1, 0, 0)])
+
+
+def test_late_submissions_inside_and_between_sessions_that_span_days(spark, tmp_path):
+    job, hours = PracticeSessions(spark, str(tmp_path), idle_seconds=6 * 3600), [*range(0, 73, 6), 84, 200]
+    for batch, part in enumerate([hours, [34], [78, 193]]):
+        job.process(frame(spark, "submissions", [(hour, "ada", hour % 4, at(hour * 3600)) for hour in part]), batch)
+    sessions = [(0, 84, 16, 2), (193, 193, 1, 1), (200, 200, 1, 1)]
+    expected = [("ada", at(start * 3600), at(end * 3600), count, 0, tried) for start, end, count, tried in sessions]
+    assert_same_rows(job.read(), expected)
