@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvelake.analytics import catalogue, problem_stats
+from solvelake.analytics import catalogue, problem_stats, search
 from solvelake.analytics.catalogue import ProblemSearch
 from solvelake.sources.tables import read_table, read_tables
 
+# The name of a request that the caller gives.
+OWN = "own"
+
 SAVED_SEARCHES = {
     "all_tags": ProblemSearch("sequences counting", "MEDIUM"),
     "any_tag": ProblemSearch("memo-tables range-trees", match="any"),
@@ -26,21 +29,45 @@ SAVED_PAGES = {
 }
 
 
-def problem_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The problems that match each of the saved searches by tags and difficulty."""
-    return catalogue.filter_problems(read_table(spark, data_dir, "problems"), SAVED_SEARCHES)
-
-
-def problem_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the saved pages of the problem list, with its total before paging."""
-    problems = read_table(spark, data_dir, "problems")
+def problem_filter(
+    spark: SparkSession, data_dir: str, tags: str | None = None, difficulty: str | None = None, match: str = "all"
+) -> DataFrame:
+    """The problems that match a search by tags and difficulty, by default each of the saved searches."""
+    searches = SAVED_SEARCHES if tags is None and difficulty is None else {OWN: ProblemSearch(tags, difficulty, match)}
+    return catalogue.filter_problems(read_table(spark, data_dir, "problems"), searches)
+
+
+def problem_page(
+    spark: SparkSession,
+    data_dir: str,
+    tags: str | None = None,
+    difficulty: str | None = None,
+    skip: int | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """A page of the problem list with its total before paging, by default each of the saved pages."""
+    problems, requests = read_table(spark, data_dir, "problems"), SAVED_PAGES
+    if any(option is not None for option in (tags, difficulty, skip, limit)):
+        requests = {OWN: {"search": ProblemSearch(tags, difficulty), "skip": skip, "limit": limit}}
     pages = (
         catalogue.problem_page(problems, **options).select(F.lit(name).alias("request"), "*")
-        for name, options in SAVED_PAGES.items()
+        for name, options in requests.items()
     )
     return reduce(DataFrame.union, pages)
 
 
+def problem_search(spark: SparkSession, data_dir: str, searches: DataFrame | str | None = None) -> DataFrame:
+    """Every list page of all common searches by tags and difficulty, with acceptance rates.
+
+    `searches` is a table, or the path of one, of requests to answer instead; see `search.requested_pages`.
+    """
+    problems, submissions = read_tables(spark, data_dir, "problems", "submissions")
+    listed = search.listed_problems(problems, submissions)
+    if searches is None:
+        return search.all_pages(search.common_searches(problems), listed)
+    return search.requested_pages(spark.read.parquet(searches) if isinstance(searches, str) else searches, listed)
+
+
 def problem_lookup(spark: SparkSession, data_dir: str, slug: str | None = None) -> DataFrame:
     """The problem of one `slug`, by default of every slug that the service was asked for."""
     problems, responses = read_tables(spark, data_dir, "problems", "api_responses")

@@ -55,6 +55,29 @@ ACCEPTANCE_RATE = f"""
     FROM problems LEFT JOIN {SUBMISSIONS} USING (question_id) GROUP BY question_id, title_slug
 """
 
+PROBLEM_SEARCH = rf"""
+    WITH tagged AS (
+        SELECT *, list_sort(list_distinct(list_filter(
+            coalesce({_SLUGS}, []), lambda slug: regexp_full_match(slug, '[^\t-\r\x85\pZ]+')))) AS slugs
+        FROM problems JOIN (SELECT question_id, ac_rate FROM ({ACCEPTANCE_RATE})) USING (question_id)),
+    searches AS (
+        SELECT wanted, unnest(['EASY', 'MEDIUM', 'HARD', '']) AS level
+        FROM (SELECT slugs AS wanted FROM tagged UNION SELECT [unnest(slugs)] FROM tagged UNION SELECT [])),
+    matches AS (
+        SELECT *, row_number() OVER (search ORDER BY {whole("frontend_id")} NULLS LAST, question_id) - 1 AS place,
+            count(question_id) OVER search AS total
+        FROM searches LEFT JOIN tagged ON list_has_all(slugs, wanted) AND level IN ('', upper(difficulty))
+        WINDOW search AS (PARTITION BY wanted, level))
+    SELECT coalesce(array_to_string(wanted, ' '), '') AS tags, level AS difficulty, (place // 20 * 20)::INT AS skip,
+        total::INT AS totalQuestions, count(question_id)::INT AS count,
+        coalesce(list(struct_pack(
+            questionFrontendId := frontend_id, title := title, titleSlug := title_slug,
+            difficulty := matches.difficulty, isPaidOnly := is_paid_only, acRate := ac_rate,
+            hasSolution := solution IS NOT NULL, hasVideoSolution := coalesce(solution.has_video, false)
+        ) ORDER BY place) FILTER (question_id IS NOT NULL), []) AS problemsetQuestionList
+    FROM matches GROUP BY 1, 2, 3, 4
+"""
+
 ATTEMPTS_TO_ACCEPT = f"""
     WITH numbered AS (
         SELECT *, row_number() OVER (PARTITION BY username, question_id ORDER BY submitted_at, submission_id) AS n

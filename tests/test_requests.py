@@ -7,6 +7,7 @@ import pytest
 from solvelake.analytics.activity import calendar_texts, recent_accepted, submission_calendar
 from solvelake.analytics.catalogue import ProblemSearch, daily_challenges, lookup_problems, problem_page
 from solvelake.analytics.discussions import comment_pages, trending_topics
+from solvelake.plans import problems as plans
 from tests.support import assert_same_rows, at, frame
 
 
@@ -28,6 +29,19 @@ def test_problem_page_defaults(problems, skip, limit, numbers):
     assert_same_rows(page, [(n, 30, n) for n in numbers])
 
 
+def test_a_table_of_requests_gives_the_pages_that_single_requests_give(spark, awkward):
+    schema = "tags string, difficulty string, skip int, limit int"
+    requests = [("",), (None, "", 100), ("sequences  counting", "medium", 1, 3), ("no", None, 0, 0)]
+    pages = plans.problem_search(spark, awkward, frame(spark, schema, requests * 2))
+    pages = pages.orderBy("tags", "skip").select("*", "problemsetQuestionList.title").collect()
+    understood = [("", "", 0, 20), ("", "", 100, 1), ("counting sequences", "MEDIUM", 1, 3), ("no", "", 0, 20)]
+    assert [page[:4] for page in pages] == understood
+    for request, page in zip(requests, pages):
+        single = plans.problem_page(spark, awkward, *request).orderBy("position").collect()
+        assert page.title == [row.title for row in single] and page["count"] == len(single)
+        assert page.totalQuestions == (single[0].total if single else 0)
+
+
 def test_one_slug_and_one_day(problems):
     assert lookup_problems(problems, "p-3").first()[:3] == ("p-3", True, 3)
     assert lookup_problems(problems, "P-3").first()[:3] == ("P-3", False, None)
