@@ -1,24 +1,24 @@
-"""The service's responses, computed from the base tables instead of fetched.
+"""The data of the service's responses, computed from the base tables instead of fetched.
 
-Each function gives `kind`, `request_key` and `body` in the service's own shapes, so every view and
-route works on the result. Fields that the tables don't hold are absent. Every list in a body is
+Each function gives `request_key`, the URL `options` that go with it, and one struct column per kind
+of response, in the service's own shape. Fields that the tables don't hold are absent. Every list is
 bounded by a page size, the calendar or a vocabulary such as the tags, never by a user's activity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solvelake.analytics import activity, catalogue, contests, discussions, problem_stats
+from solvelake.analytics import activity, catalogue, contests, discussions, search
 from solvelake.functions.text import as_column
 from solvelake.functions.times import epoch_seconds, midnight_epoch
 from solvelake.operators.joins import lookup
-from solvelake.operators.ranking import with_position
-from solvelake.runtime import run_together, stage
+from solvelake.runtime import stage
 from solvelake.sources.tables import ACCEPTED, LEVELS, TIERS
 
 BASE_TABLES = ("user_profiles", "submissions", "problems", "contest_results", "discuss_topics", "discuss_comments")
@@ -26,35 +26,42 @@ BASE_TABLES = ("user_profiles", "submissions", "problems", "contest_results", "d
 Shape = Column | str | dict
 
 
-def all_answers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One response of each of the 15 kinds for every request that the `BASE_TABLES` can answer.
+@dataclass(frozen=True)
+class Variants:
+    """The route options to answer besides the defaults: lengths of the submission lists, and comment layouts."""
 
-    The kinds are staged side by side; as one plan they would be re-optimised after every shuffle.
-    """
-    profiles, submissions, problems, results, topics, comments = (tables[name] for name in BASE_TABLES)
+    limits: Sequence[int] = (5, 10)
+    comment_orders: Sequence[str] = tuple(discussions.COMMENT_ORDERS)
+    comments_per_page: Sequence[int] = (discussions.DEFAULT_PAGE_SIZE,)
 
-    def staged(answers: Callable[..., DataFrame], *inputs: DataFrame) -> Callable[[], DataFrame]:
-        return lambda: stage(answers(*inputs), "answers")
-
-    parts = run_together(
-        profiles.sparkSession,
-        staged(profile_answers, profiles, submissions, problems),
-        staged(contest_answers, profiles, results),
-        staged(accepted_answers, profiles, submissions, problems),
-        staged(language_answers, profiles, submissions),
-        staged(skill_answers, profiles, submissions, problems),
-        staged(progress_answers, profiles, submissions, problems),
-        staged(year_calendar_answers, profiles, submissions),
-        staged(problem_list_answers, problems, submissions),
-        staged(problem_answers, problems),
-        staged(solution_answers, problems, topics, comments, profiles),
-        staged(forum_answers, topics, comments, profiles),
-    )
-    return reduce(DataFrame.union, parts)
+
+def all_answers(tables: Mapping[str, DataFrame], variants: Variants = Variants()) -> list[Callable[[], DataFrame]]:
+    """Independent jobs that between them answer every request of all 15 kinds. They share one read of the log."""
+    profiles, submissions, problems, results, topics, comments = (tables[name] for name in BASE_TABLES)
+    submissions = activity.shared_log(submissions)
+    layouts = {(order, size) for order in variants.comment_orders for size in variants.comments_per_page}
+    layouts.add((discussions.DEFAULT_ORDER, discussions.DEFAULT_PAGE_SIZE))
+    return [
+        partial(profile_answers, profiles, submissions, problems),
+        partial(contest_answers, profiles, results),
+        partial(problem_list_answers, problems, submissions),
+        *(partial(comment_answers, topics, comments, profiles, *layout) for layout in sorted(layouts)),
+        partial(submission_answers, profiles, submissions, problems, variants.limits),
+        partial(accepted_answers, profiles, submissions, problems, variants.limits),
+        partial(language_answers, profiles, submissions),
+        partial(skill_answers, profiles, submissions, problems),
+        partial(progress_answers, profiles, submissions, problems),
+        partial(year_calendar_answers, profiles, submissions),
+        partial(problem_answers, problems),
+        partial(daily_answers, problems),
+        partial(solution_answers, problems, topics, comments, profiles),
+        partial(topic_answers, topics, comments, profiles),
+        partial(trending_answers, topics, profiles),
+    ]
 
 
 def profile_answers(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
-    """The kinds 'profile' and 'submissions' for every account."""
+    """The kind 'profile' for every account."""
     recent_fields = ["title", *activity.RECENT_FIELDS]
     users = activity.assemble_profiles(profiles, submissions, problems, profiles.columns, recent_fields)
     recent = {"recentSubmissionList": F.transform("recent_submissions", _submission)}
@@ -80,14 +87,25 @@ def profile_answers(profiles: DataFrame, submissions: DataFrame, problems: DataF
         "submitStats": {"totalSubmissionNum": "total_submission_num", "acSubmissionNum": "ac_submission_num"},
     }
     profile = {"allQuestionsCount": "all_questions_count", "matchedUser": account, **recent}
-    return _answers(users, "username", profile=profile, submissions=recent)
+    return _answers(users, "username", profile=profile)
 
 
-def accepted_answers(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
-    """The kind 'accepted' for every account."""
-    recent = activity.recent_accepted(submissions, problems).withColumn("status", F.lit(ACCEPTED))
-    users = _per_account(profiles, recent, entries=_list("position", _submission(recent)))
-    return _answers(users, "username", accepted={"recentAcSubmissionList": "entries"})
+def submission_answers(
+    profiles: DataFrame, submissions: DataFrame, problems: DataFrame, limits: Sequence[int] = ()
+) -> DataFrame:
+    """The kind 'submissions' for every account, without a limit and with each of `limits`."""
+    recent = activity.recent_submissions(submissions, problems, max([activity.RECENT_LIMIT, *limits]))
+    users = _limited_lists(profiles, recent, limits)
+    return _answers(users, "username", "options", submissions={"recentSubmissionList": "entries"})
+
+
+def accepted_answers(
+    profiles: DataFrame, submissions: DataFrame, problems: DataFrame, limits: Sequence[int] = ()
+) -> DataFrame:
+    """The kind 'accepted' for every account, without a limit and with each of `limits`."""
+    recent = activity.recent_accepted(submissions, problems, max([activity.RECENT_LIMIT, *limits]))
+    users = _limited_lists(profiles, recent.withColumn("status", F.lit(ACCEPTED)), limits)
+    return _answers(users, "username", "options", accepted={"recentAcSubmissionList": "entries"})
 
 
 def language_answers(profiles: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -129,8 +147,9 @@ def progress_answers(profiles: DataFrame, submissions: DataFrame, problems: Data
 def year_calendar_answers(profiles: DataFrame, submissions: DataFrame) -> DataFrame:
     """The kind 'year_calendar' for every account and year in which it submitted."""
     key = ["username", "year"]
-    texts = activity.calendar_texts(activity.submission_calendar(submissions).withColumn("year", F.year("day")), key)
-    years = activity.year_calendar(submissions, profiles).join(texts, key).join(profiles, "username")
+    days = stage(activity.submission_calendar(submissions), "calendar")
+    texts = activity.calendar_texts(days.withColumn("year", F.year("day")), key)
+    years = activity.yearly_figures(days, profiles).join(texts, key).join(profiles, "username")
     earned = F.filter("badges", lambda b: (b["category"] == "daily") & (F.year(b["earned_on"]) == F.col("year")))
     badges = F.transform(
         earned,
@@ -180,44 +199,26 @@ def contest_answers(profiles: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def problem_answers(problems: DataFrame) -> DataFrame:
-    """The kinds 'problem' for every slug and 'daily' for every date. Of two claimants, the least id answers."""
-    solution = {"id": "solution.id", "paidOnly": "solution.paid_only", "hasVideoSolution": "solution.has_video"}
-    question = {
-        "questionId": F.col("question_id").cast("string"),
-        **_listed_problem(),
-        "content": "content",
-        "likes": "likes",
-        "dislikes": "dislikes",
-        "similarQuestions": "similar_questions",
-        "solution": _if_known("solution", solution),
-    }
-    days = catalogue.daily_challenges(problems).groupBy("challenge_date").agg(
-        F.min("question_id").alias("question_id"), F.min_by("link", "question_id").alias("link")
-    )
-    daily = {"activeDailyCodingChallengeQuestion": {"date": "challenge_date", "link": "link", "question": question}}
-    return _answers(catalogue.one_per_slug(problems), "title_slug", problem={"question": question}).union(
-        _answers(days.join(problems, "question_id"), "challenge_date", daily=daily)
-    )
+    """The kind 'problem' for every slug. Of two claimants, the least id answers."""
+    return _answers(catalogue.one_per_slug(problems), "title_slug", problem={"question": _question()})
+
+
+def daily_answers(problems: DataFrame) -> DataFrame:
+    """The kind 'daily' for every date. Of two claimants, the least id answers."""
+    days = catalogue.daily_challenges(problems).groupBy("challenge_date")
+    days = days.agg(F.min("question_id").alias("question_id"), F.min_by("link", "question_id").alias("link"))
+    daily = {"activeDailyCodingChallengeQuestion": {"date": "challenge_date", "link": "link", "question": _question()}}
+    return _answers(days.join(problems, "question_id"), "challenge_date", daily=daily)
 
 
 def problem_list_answers(problems: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The kind 'problems' for every page of the unfiltered list."""
-    size = catalogue.DEFAULT_PAGE_SIZE
-    rates = problem_stats.acceptance_rate(problems, submissions).select("question_id", "ac_rate")
-    entry = {
-        "acRate": "ac_rate",
-        **_listed_problem(),
-        "hasSolution": F.col("solution").isNotNull(),
-        "hasVideoSolution": F.col("solution.has_video").eqNullSafe(True),
-    }
-    listed = problems.join(rates, "question_id").select("question_id", "frontend_id", _object(entry).alias("entry"))
-    pages = (
-        with_position(listed, catalogue.list_order(), size="total")
-        .groupBy(F.expr(f"(position - 1) div {size} * {size}").alias("skip"), "total")
-        .agg(_list("position", "entry").alias("questions"))
-    )
-    page = {"problemsetQuestionList": {"total": "total", "questions": "questions"}}
-    return _answers(pages, F.format_string(f"skip=%d&limit={size}", "skip"), problems=page)
+    """The kind 'problems' for every page of every common search, the unfiltered list among them."""
+    listed = search.listed_problems(problems, submissions, topicTags=_topic_tags())
+    pages = search.all_pages(search.common_searches(problems), listed)
+    filters = (F.when(pages[name] != "", F.concat(F.lit(f"{name}="), F.url_encode(name))) for name in pages.columns[:2])
+    key = F.concat_ws("&", *filters, F.format_string(f"skip=%d&limit={catalogue.DEFAULT_PAGE_SIZE}", "skip"))
+    page = {"total": "totalQuestions", "questions": "problemsetQuestionList"}
+    return _answers(pages, key, problems={"problemsetQuestionList": page})
 
 
 def solution_answers(problems: DataFrame, topics: DataFrame, comments: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -243,12 +244,8 @@ def solution_answers(problems: DataFrame, topics: DataFrame, comments: DataFrame
     return _answers(rows, "title_slug", solution={"question": {"solution": _if_known("solution", solution)}})
 
 
-def forum_answers(topics: DataFrame, comments: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The kinds 'topic' and 'comments' (the first page) for every topic, and the default 'trending' list."""
-    author = {"username": "author", "isActive": "author_is_active", "profile": {"userAvatar": "author_avatar"}}
-    signed = {"creationDate": _epoch("created_at"), "author": _if_known("author", author)}
-    post = {"voteCount": "vote_count", "content": "content", **signed}
-
+def topic_answers(topics: DataFrame, comments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The kind 'topic' for every topic."""
     rewards = F.col("coin_rewards").cast("array<struct<id:string, score:int, description:string, date:string>>")
     topic = {
         "id": "topic_id",
@@ -258,36 +255,48 @@ def forum_answers(topics: DataFrame, comments: DataFrame, profiles: DataFrame) -
         "pinned": "pinned",
         "tags": "tags",
         "hideFromTrending": "hide_from_trending",
-        "post": {**post, "coinRewards": rewards},
+        "post": {**_post(), "coinRewards": rewards},
     }
-    comment = {"id": "comment_id", "pinned": "pinned", "post": post, "numChildren": "num_children"}
-    first_pages = (
-        discussions.with_author(discussions.comment_pages(comments, page_no=1), profiles, "avatar", "is_active")
-        .groupBy("topic_id")
-        .agg(_list("slot", comment).alias("page"))
-    )
-    pages = topics.select("topic_id").join(first_pages, "topic_id", "full")
     hidden = topics.select("topic_id", "hide_from_trending")
     details = discussions.topic_details(topics, comments, profiles).join(hidden, "topic_id")
+    return _answers(details, "topic_id", topic={"topic": topic})
+
 
-    teaser = {"id": "topic_id", "title": "title", "post": {"contentPreview": "content_preview", **signed}}
-    length = discussions.DEFAULT_TRENDING
-    trending = discussions.trending_topics(topics, profiles, length).agg(_list("position", teaser).alias("entries"))
-    return (
-        _answers(details, "topic_id", topic={"topic": topic})
-        .union(_answers(pages, "topic_id", comments={"topicComments": {"data": F.coalesce("page", F.array())}}))
-        .union(_answers(trending, F.lit(length), trending={"cachedTrendingCategoryTopics": "entries"}))
+def comment_answers(topics: DataFrame, comments: DataFrame, profiles: DataFrame, order: str, size: int) -> DataFrame:
+    """The kind 'comments' for every page of every topic in one layout. A topic without any has one empty page.
+
+    The options name only what differs from the default: `orderBy`, `pageNo`, `numPerPage`.
+    """
+    laid_out = discussions.comment_pages(comments, order=order, page_size=size)
+    comment = {"id": "comment_id", "pinned": "pinned", "post": _post(), "numChildren": "num_children"}
+    signed = discussions.with_author(laid_out, profiles, "avatar", "reputation", "is_active")
+    pages = signed.groupBy("topic_id", "page_no").agg(_list("slot", comment).alias("page"))
+    pages = topics.select("topic_id", F.lit(1).alias("page_no")).join(pages, ["topic_id", "page_no"], "full")
+    options = F.concat_ws(
+        "&",
+        F.lit(f"orderBy={order}" if order != discussions.DEFAULT_ORDER else None),
+        F.when(F.col("page_no") > 1, F.format_string("pageNo=%d", "page_no")),
+        F.lit(f"numPerPage={size}" if size != discussions.DEFAULT_PAGE_SIZE else None),
     )
+    return _answers(pages, "topic_id", options, comments={"topicComments": {"data": F.coalesce("page", F.array())}})
+
 
+def trending_answers(topics: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The kind 'trending' for every length up to the default one."""
+    teaser = {"id": "topic_id", "title": "title", "post": {"contentPreview": "content_preview", **_signature()}}
+    longest = discussions.DEFAULT_TRENDING
+    trending = discussions.trending_topics(topics, profiles, longest).agg(_list("position", teaser).alias("entries"))
+    lists = trending.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest))))
+    return _answers(lists, "length", trending={"cachedTrendingCategoryTopics": F.slice("entries", 1, "length")})
 
-def _answers(rows: DataFrame, key: Column | str, **data_by_kind: dict) -> DataFrame:
-    """For every row, one response of each kind with that `data`."""
-    answers = (
-        _object({"kind": F.lit(kind), "body": F.to_json(_object({"data": data}), {"ignoreNullFields": "false"})})
-        for kind, data in data_by_kind.items()
+
+def _answers(rows: DataFrame, key: Column | str, options: Column | str | None = None, **data: dict) -> DataFrame:
+    """For every row, its request and the `data` of each kind."""
+    return rows.select(
+        as_column(key).cast("string").alias("request_key"),
+        (F.lit("") if options is None else as_column(options)).alias("options"),
+        *(_object(shape).alias(kind) for kind, shape in data.items()),
     )
-    request_key = as_column(key).cast("string").alias("request_key")
-    return rows.select(request_key, F.inline(F.array(*answers))).select("kind", "request_key", "body")
 
 
 def _object(shape: Shape) -> Column:
@@ -329,12 +338,40 @@ def _submission(row: Column | DataFrame) -> Column:
     )
 
 
-def _listed_problem() -> dict:
+def _limited_lists(profiles: DataFrame, recent: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Every account's `entries` of the `recent` submissions, under the `options` of no limit and of each limit."""
+    users = _per_account(profiles, recent, entries=_list("position", _submission(recent)))
+    lengths = {"": activity.RECENT_LIMIT, **{f"limit={limit}": limit for limit in limits}}
+    variants = F.explode(F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values()))))
+    return users.select("*", variants.alias("options", "length")).withColumn("entries", F.slice("entries", 1, "length"))
+
+
+def _topic_tags() -> Column:
+    return F.transform("topic_tags", lambda tag: tag.dropFields("tier"))
+
+
+def _question() -> dict:
+    solution = {"id": "solution.id", "paidOnly": "solution.paid_only", "hasVideoSolution": "solution.has_video"}
     return {
+        "questionId": F.col("question_id").cast("string"),
         "questionFrontendId": "frontend_id",
         "title": "title",
         "titleSlug": "title_slug",
         "difficulty": "difficulty",
         "isPaidOnly": "is_paid_only",
-        "topicTags": F.transform("topic_tags", lambda tag: tag.dropFields("tier")),
+        "topicTags": _topic_tags(),
+        "content": "content",
+        "likes": "likes",
+        "dislikes": "dislikes",
+        "similarQuestions": "similar_questions",
+        "solution": _if_known("solution", solution),
     }
+
+
+def _signature(**more: str) -> dict:
+    author = {"username": "author", "isActive": "author_is_active", "profile": {"userAvatar": "author_avatar", **more}}
+    return {"creationDate": _epoch("created_at"), "author": _if_known("author", author)}
+
+
+def _post() -> dict:
+    return {"voteCount": "vote_count", "content": "content", **_signature(reputation="author_reputation")}

@@ -10,6 +10,7 @@ from solvelake.operators.joins import lookup
 from solvelake.operators.ranking import least_per_key, top_per_group, top_rows, with_position
 
 DEFAULT_TRENDING = 20
+DEFAULT_ORDER, DEFAULT_PAGE_SIZE = "newest_to_oldest", 10
 PREVIEW_LENGTH = 200
 
 # The orders in which comments can be paged. Pinning never reorders.
@@ -78,9 +79,9 @@ def trending_topics(
 def comment_pages(
     comments: DataFrame,
     topic_id: int | None = None,
-    order: str = "newest_to_oldest",
+    order: str = DEFAULT_ORDER,
     page_no: int | None = None,
-    page_size: int = 10,
+    page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """Top-level comments laid out in pages, with their number of direct replies.
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.analytics import views
-from solvelake.analytics.answers import all_answers
+from solvelake.analytics.answers import Variants, all_answers
+from solvelake.analytics.catalogue import DEFAULT_PAGE_SIZE
 from solvelake.functions import documents
+from solvelake.functions.text import any_of
 from solvelake.operators.ranking import greatest_per_key
-from solvelake.sources.payloads import PAYLOADS
+from solvelake.runtime import run_together, stage
+from solvelake.sources.payloads import PAYLOADS, declared_field
 from solvelake.sources.responses import DOCUMENT, ERROR, MISSING, OK, RECENCY, decode, payload
 
 # What a route makes of a response: an ok one is reshaped by a view, unwrapped to its data or passed on whole.
 # One with errors is passed on whole (HTTP 200), or cut to its first message (500) or to its error list (400).
 DATA, ENVELOPE, FIRST_ERROR, ERROR_LIST = "data", "envelope", "first error", "error list"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -73,13 +77,58 @@ def route_documents(responses: DataFrame, origin: str = views.DEFAULT_ORIGIN) ->
     """
     candidates = decode(responses.filter(F.col("kind").isin(*PAYLOADS))).select(*responses.columns, "status")
     chosen = greatest_per_key(candidates, ["kind", "request_key"], [F.col("status") == OK, *RECENCY])
-    return _documents(chosen, origin)
+    return _with_default_urls(_documents(chosen, origin), responses.filter(F.col("kind") == "daily"))
 
 
-def computed_documents(tables: Mapping[str, DataFrame], origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
-    """The documents of all routes as computed from the base tables, with no saved response needed."""
-    answers = all_answers(tables).withColumns({"status": F.lit(OK), "response_id": F.lit(None)})
-    return _documents(answers, origin).drop("status", "response_id")
+def computed_documents(
+    tables: Mapping[str, DataFrame], origin: str = views.DEFAULT_ORIGIN, variants: Variants = Variants()
+) -> DataFrame:
+    """The documents of all routes as computed from the base tables, with no saved response needed.
+
+    A `request_key` ends in the URL's options, if it has any. The kinds are staged side by side; as
+    one plan they would be re-optimised after every shuffle.
+    """
+
+    def staged(answers: Callable[[], DataFrame]) -> DataFrame:
+        return stage(_computed(answers(), origin), "documents")
+
+    jobs = (partial(staged, answers) for answers in all_answers(tables, variants))
+    rows = reduce(DataFrame.union, run_together(tables["problems"].sparkSession, *jobs))
+    return _with_default_urls(rows, rows.filter(F.col("route") == "daily"))
+
+
+def _computed(answers: DataFrame, origin: str) -> DataFrame:
+    """The documents of every route whose kind is a column of `answers`. Views read the structs directly."""
+
+    def document(route: Route) -> Column:
+        data, data_type = F.col(route.kind), answers.schema[route.kind].dataType
+        if isinstance(route.on_ok, views.View):
+            return _view_document(route.on_ok, partial(declared_field, data, data_type, route.kind))
+        return F.to_json(data if route.on_ok == DATA else F.struct(data.alias("data")), _WITH_NULLS)
+
+    own = (route for route in routes(origin) if route.kind in answers.columns)
+    answered = F.array(*(F.struct(F.lit(route.name), F.lit(route.pattern), document(route)) for route in own))
+    rows = answers.select("request_key", "options", F.inline(answered).alias("route", "pattern", "document"))
+    options = F.nullif(F.col("options"), F.lit(""))
+    return rows.select(
+        "route",
+        F.concat_ws("?", "request_key", options).alias("request_key"),
+        F.concat_ws("?", _url(), options).alias("url"),
+        F.lit(200).alias("http_status"),
+        "document",
+    )
+
+
+def _with_default_urls(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Repeat the latest of the `days` and the first page of the problem list under the bare URL and an empty key."""
+    is_date = F.col("request_key").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    latest = days.filter(is_date).agg(F.max("request_key")).first()[0]
+    defaults = {"daily": latest, "daily_question": latest, "problems": f"skip=0&limit={DEFAULT_PAGE_SIZE}"}
+    is_default = any_of((F.col("route") == route) & (F.col("request_key") == key) for route, key in defaults.items())
+    own = F.struct("request_key", "url")
+    bare = F.struct(F.lit("").alias("request_key"), F.substring_index("url", "?", 1).alias("url"))
+    named = rows.withColumn("name", F.explode(F.array_compact(F.array(own, F.when(is_default, bare)))))
+    return named.withColumns({"request_key": F.col("name.request_key"), "url": F.col("name.url")}).drop("name")
 
 
 def _documents(responses: DataFrame, origin: str) -> DataFrame:
@@ -117,7 +166,7 @@ def _documents(responses: DataFrame, origin: str) -> DataFrame:
     return answered.select(
         "route",
         "request_key",
-        F.replace("pattern", F.lit("%s"), _key_in_url()).alias("url"),
+        _url().alias("url"),
         "response_id",
         "status",
         http_status.alias("http_status"),
@@ -127,23 +176,26 @@ def _documents(responses: DataFrame, origin: str) -> DataFrame:
 
 def _ok_document(on_ok: views.View | str) -> Column:
     if isinstance(on_ok, views.View):
-        columns = on_ok.shape(lambda path: F.col(f"{on_ok.kind}_data.{path}"))
-        fields = (column.alias(key) for key, column in columns.items())
-        return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+        return _view_document(on_ok, lambda path: F.col(f"{on_ok.kind}_data.{path}"))
     return F.get_json_object("body", "$.data") if on_ok == DATA else F.col("body")
 
 
+def _view_document(view: views.View, field: views.Field) -> Column:
+    return F.to_json(F.struct(*(column.alias(key) for key, column in view.shape(field).items())), _WITH_NULLS)
+
+
 def _full_profile_document(field: views.Field) -> dict[str, Column]:
     """The full profile with its calendar as a JSON object from day to count."""
     calendar = views.calendar_map(field("matchedUser.submissionCalendar"))
     return {**views.full_profile.shape(field), "submissionCalendar": calendar}
 
 
-def _key_in_url() -> Column:
-    """The request key, URL-encoded. A problem list's key is a query string already; a calendar's is username/year."""
+def _url() -> Column:
+    """The `pattern` with the encoded key. A problem list's key is a query string; a calendar's is username/year."""
     encoded = F.replace(F.url_encode("request_key"), F.lit("+"), F.lit("%20"))
-    return (
-        F.when(F.col("kind") == "problems", F.col("request_key"))
-        .when(F.col("kind") == "year_calendar", F.regexp_replace(encoded, r"%2F(?=[0-9]+\z)", "&year="))
+    key = (
+        F.when(F.col("route") == "problems", F.col("request_key"))
+        .when(F.col("route") == "year_calendar", F.regexp_replace(encoded, r"%2F(?=[0-9]+\z)", "&year="))
         .otherwise(encoded)
     )
+    return F.replace("pattern", F.lit("%s"), key)

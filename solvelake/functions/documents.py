@@ -5,12 +5,18 @@ A text is parsed once into a variant, and fields are then read from it by dotted
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solvelake.functions.text import as_column
 
-_END_MARK = "end of text"
+# Random, so that no text can supply the mark itself.
+_END_MARK = uuid.uuid4().hex[:16]
+# Spark's quick parser refuses a longer string. Its general one can be told to take it, and to be as strict.
+_LONGEST_QUICK_STRING = 20_000_000
+_GENERAL_PARSER = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse(text: Column | str) -> Column:
@@ -19,7 +25,9 @@ def parse(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores the rest. The text is therefore
     parsed inside a list, followed by a mark that only comes second if nothing trails the value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
+    listed = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
+    is_long = F.octet_length(text) > _LONGEST_QUICK_STRING
+    return F.when(is_long, F.from_json(listed, "variant", _GENERAL_PARSER)).otherwise(F.try_parse_json(listed))
 
 
 def with_document(rows: DataFrame, text: Column | str, name: str) -> DataFrame:

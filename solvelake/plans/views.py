@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from solvelake.analytics import routes, views
-from solvelake.analytics.answers import BASE_TABLES
+from solvelake.analytics.answers import BASE_TABLES, Variants
 from solvelake.jobs import serve
 from solvelake.runtime import new_folder
 from solvelake.sources.tables import read_for_parsing, read_table
@@ -24,10 +26,18 @@ def route_documents_export(spark: SparkSession, data_dir: str, origin: str = vie
     return serve.export_documents(routes.route_documents(responses, origin), new_folder(spark, "routes"))
 
 
-def route_documents_from_tables(spark: SparkSession, data_dir: str, origin: str = views.DEFAULT_ORIGIN) -> DataFrame:
+def route_documents_from_tables(
+    spark: SparkSession,
+    data_dir: str,
+    origin: str = views.DEFAULT_ORIGIN,
+    limits: Sequence[int] = Variants.limits,
+    comment_orders: Sequence[str] = Variants.comment_orders,
+    comments_per_page: Sequence[int] = Variants.comments_per_page,
+) -> DataFrame:
     """Write the documents of the same 22 routes as computed from the base tables, without the service."""
     tables = {name: read_table(spark, data_dir, name) for name in BASE_TABLES}
-    return serve.export_documents(routes.computed_documents(tables, origin), new_folder(spark, "routes"), "gzip")
+    computed = routes.computed_documents(tables, origin, Variants(limits, comment_orders, comments_per_page))
+    return serve.export_documents(computed, new_folder(spark, "routes"), "gzip")
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:

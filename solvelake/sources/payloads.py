@@ -5,6 +5,8 @@ Ids and most timestamps are text, because the service sends them quoted.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -232,3 +234,26 @@ def type_at(kind: str, path: str) -> DataType:
     for name in filter(None, path.split(".")):
         data_type = data_type[name].dataType
     return data_type
+
+
+def declared_field(data: Column, data_type: StructType, kind: str, path: str) -> Column:
+    """The field at `path` of a struct that holds only part of a kind's `data`, with null for what it lacks."""
+    for name in path.split("."):
+        if name not in data_type.names:
+            return F.lit(None).cast(type_at(kind, path))
+        data, data_type = data[name], data_type[name].dataType
+    return _completed(data, data_type, type_at(kind, path))
+
+
+def _completed(value: Column, given: DataType, declared: DataType) -> Column:
+    if given.simpleString() == declared.simpleString() or not isinstance(declared, (ArrayType, StructType)):
+        return value
+    if isinstance(declared, ArrayType):
+        return F.transform(value, lambda entry: _completed(entry, given.elementType, declared.elementType))
+
+    def part(field: StructField) -> Column:
+        if field.name not in given.names:
+            return F.lit(None).cast(field.dataType)
+        return _completed(value[field.name], given[field.name].dataType, field.dataType)
+
+    return F.when(value.isNotNull(), F.struct(*(part(field).alias(field.name) for field in declared)))

@@ -2,14 +2,17 @@
 
 import json
 from collections import defaultdict
+from datetime import date
+from urllib.parse import parse_qs
 
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
-from solvelake.analytics.routes import DATA, ENVELOPE, routes
+from solvelake.analytics.answers import BASE_TABLES
+from solvelake.analytics.routes import DATA, ENVELOPE, computed_documents, routes
 from solvelake.plans import activity_sql, contests_sql, discussions_sql, problems_sql, views
 from solvelake.sources.payloads import PAYLOADS
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import assert_same_rows, at, frame, run_duckdb
 
 PYTHON_TYPES = {"string": str, "int": int, "bigint": int, "double": float, "boolean": bool}
 
@@ -90,10 +93,12 @@ def test_recent_lists_keep_their_order(documents, check, route):
     listed = [
         (name, position, entry["title"], entry["timestamp"])
         for name, document in documents[route].items()
+        if "?" not in name
         for position, entry in enumerate(document["submission"], start=1)
     ]
     sql = activity_sql.RECENT_ACCEPTED if route == "accepted" else activity_sql.RECENT_SUBMISSIONS
     check(listed, "username, position, title, floor(epoch(submitted_at))::BIGINT::VARCHAR", sql)
+    assert documents[route]["ada?limit=5"] == {"count": 5, "submission": documents[route]["ada"]["submission"][:5]}
 
 
 def test_contest_routes(documents, check):
@@ -108,9 +113,13 @@ def test_contest_routes(documents, check):
 def test_problem_routes(documents, check):
     statements = fields(documents["problem"].items(), "questionTitle question")
     check(statements, "title_slug, title, content", "FROM problems", "")
-    daily = fields(documents["daily"].items(), "questionId")
+    daily = fields([(day, shown) for day, shown in documents["daily"].items() if day], "questionId")
     check(daily, "challenge_date::VARCHAR, min(question_id)::VARCHAR", problems_sql.DAILY_LOOKUP, "GROUP BY 1")
-    listed = fields(under(documents["problems"], "problemsetQuestionList"), "titleSlug acRate")
+    unfiltered = {key: page for key, page in documents["problems"].items() if key.startswith("skip=")}
+    listed = fields(under(unfiltered, "problemsetQuestionList"), "titleSlug acRate")
+    searches = [(parse_qs(key), page["count"]) for key, page in documents["problems"].items() if key]
+    pages = [(*(asked.get(name, [""])[0] for name in ("tags", "difficulty", "skip")), size) for asked, size in searches]
+    check(pages, "tags, difficulty, skip::VARCHAR, count", problems_sql.PROBLEM_SEARCH, "")
     check([row[1:] for row in listed], "title_slug, ac_rate", problems_sql.ACCEPTANCE_RATE, "")
     first_page = (entry["title"] for entry in documents["problems"]["skip=0&limit=20"]["problemsetQuestionList"])
     check(enumerate(first_page, start=1), "position, title", problems_sql.PROBLEM_PAGE, "WHERE request = 'default'")
@@ -122,6 +131,71 @@ def test_forum_routes(documents, check):
     topics = fields(under(documents["topic"], "data.topic"), "viewCount topLevelCommentCount")
     check(topics, "topic_id::VARCHAR, view_count, top_level_comment_count", discussions_sql.TOPIC_DETAIL, "")
     comments = fields(under(documents["comments"], "data.topicComments.data"), "id numChildren")
-    check(comments, "topic_id::VARCHAR, comment_id, num_children", discussions_sql.COMMENT_PAGE, "WHERE page_no = 1")
-    trending = (entry["id"] for _, entry in under(documents["trending"], "cachedTrendingCategoryTopics"))
+    newest_first = [comment for comment in comments if "orderBy" not in comment[0]]
+    page_key = "topic_id || if(page_no > 1, '?pageNo=' || page_no, '')"
+    check(newest_first, f"{page_key}, comment_id, num_children", discussions_sql.COMMENT_PAGE, "")
+    trending = (entry["id"] for entry in documents["trending"]["20"]["cachedTrendingCategoryTopics"])
     check(enumerate(trending, start=1), "position, topic_id", discussions_sql.TRENDING_TOPICS, "")
+
+
+@pytest.fixture(scope="module")
+def small_site(spark) -> tuple[dict, int]:
+    """The documents by URL of a made-up site with one busy topic, and how often its one submission was read."""
+    problem = {"question_id": 1, "frontend_id": "1", "title_slug": "pair-up", "difficulty": "Easy"}
+    rows = {
+        "user_profiles": [{"username": "ada", "reputation": 8}],
+        "submissions": [(1, "ada", 1, at(), "Accepted", "zeb")],
+        "problems": [problem | {"daily_dates": [date(2024, 2, 1), date(2024, 1, 1)]}],
+        "discuss_topics": [{"topic_id": 7, "username": "ada"}],
+        "discuss_comments": [(n, 7, None, "ada", "", at(n), n % 5) for n in range(25)],
+    }
+    tables = {name: frame(spark, name, rows.get(name, [])) for name in BASE_TABLES}
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    tables["submissions"] = tables["submissions"].mapInArrow(counted, tables["submissions"].schema)
+    return {row.url: json.loads(row.document) for row in computed_documents(tables).collect()}, reads.value
+
+
+def test_the_raw_log_is_read_once_for_all_routes(small_site):
+    assert small_site[1] == 1
+
+
+def test_every_comment_is_on_exactly_one_page_in_each_order(small_site):
+    def listed(*options: str) -> list[dict]:
+        pages = (small_site[0][f"/discussComments/7{option}"]["data"]["topicComments"]["data"] for option in options)
+        return [comment for page in pages for comment in page]
+
+    newest = listed("", "?pageNo=2", "?pageNo=3")
+    oldest = listed(*(f"?orderBy=oldest_to_newest{page}" for page in ("", "&pageNo=2", "&pageNo=3")))
+    assert [comment["id"] for comment in oldest] == list(range(25)) and newest == oldest[::-1]
+    assert listed("?orderBy=most_votes")[1]["id"] == 19
+    assert newest[0]["post"]["author"]["profile"]["reputation"] == 8
+
+
+@pytest.mark.parametrize(
+    ("url", "key_count", "some_values"),
+    [
+        ("/ada", 15, {"username": "ada", "reputation": 8, "gitHub": None}),
+        ("/ada/badges", 4, {"activeBadge": None}),
+        ("/ada/solved", 6, {"solvedProblem": 1, "easySolved": 1, "hardSolved": 0}),
+        ("/ada/contest", 7, {"contestParticipation": []}),
+        ("/ada/contest/history", 2, {"count": 0, "contestHistory": []}),
+        ("/ada/submission", 2, {"count": 1}),
+        ("/ada/acSubmission", 2, {"count": 1}),
+        ("/ada/acSubmission?limit=10", 2, {"count": 1}),
+        ("/ada/calendar", 1, {"submissionCalendar": '{"1710028800":1}'}),
+        ("/daily", 17, {"date": "2024-02-01", "titleSlug": "pair-up", "hints": None}),
+        ("/dailyQuestion", 1, {}),
+        ("/problems", 3, {"totalQuestions": 1, "count": 1}),
+        ("/problems?difficulty=HARD&skip=0&limit=20", 3, {"totalQuestions": 0, "problemsetQuestionList": []}),
+        ("/select?titleSlug=pair-up", 16, {"questionId": "1", "companyTagStats": None}),
+    ],
+)
+def test_the_urls_that_clients_call_have_documents(small_site, url, key_count, some_values):
+    document = small_site[0][url]
+    assert len(document) == key_count and some_values.items() <= document.items()

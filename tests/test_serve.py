@@ -3,16 +3,18 @@
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from solvelake.analytics.routes import route_documents, routes
 from solvelake.jobs.serve import publish_tables
 from solvelake.plans import views, views_sql
 from solvelake.sources.payloads import PAYLOADS
+from solvelake.sources.responses import decode, payload
 from solvelake.sources.tables import read_table
 from solvelake.sources.warehouse import Warehouse
 from tests.brute_force import status
-from tests.support import frame, read_rows, responses, run_duckdb
+from tests.support import assert_same_rows, frame, read_rows, responses, run_duckdb
 
 VIEW_OF_ROUTE = {
     "profile": views_sql.USER_PROFILE,
@@ -61,7 +63,11 @@ def test_every_route_answers_every_saved_request(spark, data_dir):
     requests = {(row["kind"], row["request_key"]) for row in saved.values()}
     wanted = {(route.name, key) for route in routes() for kind, key in requests if kind == route.kind}
     assert len({route.name for route in routes()}) == 22
+    by_request = {(row.route, row.request_key): row.document for row in exported}
+    defaults = {row.url: row.document for row in exported if row.url in ("/daily", "/dailyQuestion", "/problems")}
+    exported = [row for row in exported if row.url not in defaults]
     assert sorted((row.route, row.request_key) for row in exported) == sorted(wanted)
+    assert defaults.get("/problems") == by_request.get(("problems", "skip=0&limit=20"))
 
     reshaped = {}
     for route, sql in VIEW_OF_ROUTE.items():
@@ -94,6 +100,30 @@ def test_urls_and_answers_to_failures(spark):
         "/a%20b%2F%C3%A9/submission": (200, failure),
         "/userProfileCalendar?username=ada&year=2024": (500, {"error": "No such record."}),
         "/problems?skip=0&limit=20": (400, failure["errors"]),
+        "/problems": (400, failure["errors"]),
         "/skillStats/ada": (500, {"error": "The service didn't answer."}),
         "/discussTopic/7": (500, {"error": "The service's answer couldn't be read."}),
     }
+
+
+def test_the_bare_daily_urls_answer_with_the_latest_day(spark):
+    challenge, days = "activeDailyCodingChallengeQuestion", ["2024-05-02", "2024-05-01", "today"]
+    saved = responses(*(("daily", day, {"data": {challenge: {"date": day}}}) for day in days))
+    found = {row.url: row.document for row in route_documents(frame(spark, "api_responses", saved)).collect()}
+    assert json.loads(found["/daily"])["date"] == "2024-05-02"
+    assert found["/dailyQuestion"] == found["/dailyQuestion?date=2024-05-02"]
+
+
+def test_nothing_may_trail_a_body(spark):
+    bodies = ['{"data":{}},"end of text"', '{"data":{}},"end of text"]', '{"data":{}}]', '{"data":{}} {}']
+    saved = frame(spark, "api_responses", responses(*(("topic", "7", body) for body in bodies)))
+    assert {row.status for row in decode(saved).select("status").collect()} == {"malformed"}
+
+
+def test_a_body_with_a_huge_string_is_read_like_any_other(spark):
+    size, endings = 20_000_001, {'"}}}': "ok", '"}}': "malformed", "\"}}, 'a': 1}": "malformed"}
+    body = F.concat(F.lit('{"data": {"question": {"content": "'), F.repeat("letter", size), "ending").alias("body")
+    saved = frame(spark, "ending string, letter string", [(ending, "x") for ending in endings]).repartition(1)
+    length = F.length(payload("problem", "question.content"))
+    rows = decode(saved.select("ending", body)).select("ending", "status", length)
+    assert_same_rows(rows, [(ending, state, size if state == "ok" else None) for ending, state in endings.items()])
