@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solvelake.jobs import history, merge
+from solvelake.jobs.catalogue import SavedCatalogue
 from solvelake.runtime import new_folder
 from solvelake.sources.tables import arrival_batches, read_for_parsing, read_table
 
@@ -40,8 +41,16 @@ def profile_change_history(spark: SparkSession, data_dir: str, batches: int = 2)
     return _merge_in_batches(spark, data_dir, history.ProfileHistory(spark, new_folder(spark, "history")), batches)
 
 
+def catalogue_from_responses(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Build one problem catalogue from the saved list pages, problem details and daily challenges."""
+    return _merge_in_batches(spark, data_dir, SavedCatalogue(spark, new_folder(spark, "catalogue")), batches)
+
+
 def _merge_in_batches(
-    spark: SparkSession, data_dir: str, table: history.SubmissionHistory | history.ProfileHistory, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: history.SubmissionHistory | history.ProfileHistory | SavedCatalogue,
+    batches: int,
 ) -> DataFrame:
     for responses in arrival_batches(read_table(spark, data_dir, "api_responses"), "api_responses", batches):
         table.merge(responses)

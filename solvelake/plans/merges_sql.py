@@ -62,3 +62,38 @@ PROFILE_CHANGE_HISTORY = f"""
            fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
     FROM starts WINDOW w AS (PARTITION BY username ORDER BY fetched_at, response_id)
 """
+
+
+def _newest(path: str, shape: object = "VARCHAR", shown: str = "true") -> str:
+    value = at(path, shape, "entry")
+    order = "ORDER BY fetched_at DESC, response_id DESC, entry_no"
+    return f"first({value} {order}) FILTER ({value} IS NOT NULL AND {shown})"
+
+
+_CHALLENGE = "activeDailyCodingChallengeQuestion"
+
+CATALOGUE_FROM_RESPONSES = f"""
+    WITH sightings AS (
+        SELECT fetched_at, response_id, {entries("problemsetQuestionList.questions")}, NULL AS day, true AS listed
+        FROM {ok("problems")}
+        UNION ALL
+        SELECT fetched_at, response_id, json_extract(data, '$.question'), 1, NULL, false FROM {ok("problem")}
+        UNION ALL
+        SELECT fetched_at, response_id, json_extract(data, '$.{_CHALLENGE}.question'), 1,
+            {at(f"{_CHALLENGE}.date")}, false
+        FROM {ok("daily")})
+    SELECT {at("titleSlug", source="entry")} AS title_slug,
+        {_newest("questionId", shown="NOT listed")} AS question_id,
+        {_newest("questionFrontendId")} AS frontend_id,
+        {_newest("title")} AS title,
+        {_newest("difficulty")} AS difficulty,
+        {_newest("isPaidOnly", "BOOLEAN")} AS is_paid_only,
+        {_newest("likes", "INTEGER", "NOT listed")} AS likes,
+        {_newest("dislikes", "INTEGER", "NOT listed")} AS dislikes,
+        {_newest("content", shown="NOT listed")} AS content,
+        {_newest("acRate", "DOUBLE", "listed")} AS ac_rate,
+        list_transform({_newest("topicTags", [{"slug": "VARCHAR"}])}, lambda tag: tag.slug) AS tag_slugs,
+        list_sort(list_distinct(list(day))) AS daily_dates,
+        max(fetched_at) AS last_seen
+    FROM sightings WHERE title_slug IS NOT NULL GROUP BY 1
+"""

@@ -2,13 +2,14 @@
 
 import pytest
 
+from solvelake.jobs.catalogue import SavedCatalogue
 from solvelake.jobs.history import ProfileHistory, SubmissionHistory
 from solvelake.jobs.merge import CurrentLanguageStats, CurrentSolvedStats
 from solvelake.plans import merges_sql
 from solvelake.sources.batches import BatchLog
 from solvelake.sources.tables import arrival_batches, read_table
 from tests.brute_force import COUNTS, whole
-from tests.support import assert_same_rows, read_rows, run_duckdb
+from tests.support import assert_same_rows, at, frame, read_rows, responses, run_duckdb
 
 
 def merged_twice(job, spark, data_dir: str, folder, appended: str):
@@ -59,6 +60,23 @@ def test_histories_survive_reordering_overlap_and_a_stop(spark, awkward, tmp_pat
         history.merge(first)
     assert_same_rows(history.read(), before_stop)
 
-    for responses in (everything, last):
-        job(spark, str(tmp_path)).merge(responses)
+    for batch in (everything, last):
+        job(spark, str(tmp_path)).merge(batch)
     assert_same_rows(history.read(), run_duckdb(awkward, sql)[1])
+
+
+def test_the_catalogue_keeps_each_fields_newest_value_in_any_order(spark, tmp_path):
+    detailed = {"titleSlug": "p", "questionId": "007", "title": "Old", "likes": 5, "topicTags": [{"slug": "old"}]}
+    entries = [{"title": "", "likes": 9, "topicTags": []}, {"title": "Second", "acRate": 2}]
+    listed = [{"titleSlug": "p", **entry} for entry in entries]
+    saved = responses(
+        ("daily", "d", {"data": {"activeDailyCodingChallengeQuestion": {"date": "2024-01-02", "question": detailed}}}),
+        ("problems", "l", {"data": {"problemsetQuestionList": {"questions": [*listed, {"title": "No slug"}]}}}),
+        ("problem", "p", {"data": {"question": {"titleSlug": "p", "title": None}}}),
+        ("problem", "p", "Too many requests"),
+    )
+    catalogue = SavedCatalogue(spark, str(tmp_path))
+    for batch in (saved[1:], saved[:1], saved[:2]):
+        catalogue.merge(frame(spark, "api_responses", batch))
+    rows = catalogue.read().select("question_id", "title", "likes", "ac_rate", "tag_slugs", "daily_dates", "last_seen")
+    assert_same_rows(rows, [("007", "", 5, 2.0, [], ["2024-01-02"], at(2))])
