@@ -15,6 +15,7 @@ from solvelake.analytics.roster import roster_slice
 from solvelake.analytics.routes import route_documents
 from solvelake.analytics.views import DEFAULT_ORIGIN
 from solvelake.jobs import audit, chain, enrich, history, load, merge, publish, report, scrape, serve
+from solvelake.jobs.catalogue import SavedCatalogue
 from solvelake.plans import all_queries
 from solvelake.session import build_session
 from solvelake.sources import files
@@ -78,7 +79,7 @@ def _option(query: Callable, text: str) -> tuple[str, object]:
         raise ValueError(f"{query.__name__} has no option {name!r}; it has {', '.join(parameters) or 'none'}.")
     annotation = parameters[name].annotation
     if annotation.startswith("Sequence"):
-        return name, value.split(",") if value else []
+        return name, [int(part) if "[int]" in annotation else part for part in value.split(",") if part]
     return name, int(value) if annotation.startswith("int") else value
 
 
@@ -94,7 +95,7 @@ def _enrich(spark: SparkSession, args: Arguments) -> None:
         roster = roster_slice(roster, args.start, args.count)
     responses = read_for_parsing(spark, args.data, "api_responses")
     if args.slice_size:
-        enrich.ResumableEnrichment(spark, args.out).run(roster, responses, args.slice_size)
+        enrich.ResumableEnrichment(Warehouse(spark, args.out)).run(roster, responses, args.slice_size)
     else:
         enrich.enrich(roster, responses, Warehouse(spark, args.out, args.database))
 
@@ -109,9 +110,9 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Publish the three CSV reports from loaded tables."""
-    warehouse = Warehouse(spark, args.tables)
-    report.publish_reports({name: warehouse.table(name) for name in report.REPORT_TABLES}, args.out)
+    """Publish the three CSV reports from loaded or enriched tables."""
+    users = spark.read.parquet(args.roster) if args.roster else None
+    report.publish_reports(report.report_tables(Warehouse(spark, args.tables), users), args.out)
 
 
 def _chain(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -121,24 +122,25 @@ def _chain(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge the saved pages and responses into the current tables and the histories."""
+    """Merge the saved pages and responses into the current tables, the histories and the catalogue."""
     pages, responses = (read_for_parsing(spark, args.data, name) for name in ("leaderboard_pages", "api_responses"))
+    stored = audit.read_audited(spark, args.data, args.stats)
     for job, name, appended, incoming in (
         (merge.CurrentUsers, "users", "ranked_users", pages),
         (merge.CurrentSolvedStats, "solved_stats", "solved_stats", responses),
         (merge.CurrentLanguageStats, "language_stats", "language_stats", responses),
     ):
         current = job(spark, f"{args.out}/{name}")
-        current.seed(read_table(spark, args.data, appended))
+        current.seed(stored[appended])
         current.merge(incoming)
     history.SubmissionHistory(spark, f"{args.out}/submission_history").merge(responses)
     history.ProfileHistory(spark, f"{args.out}/profile_history").merge(responses)
+    SavedCatalogue(spark, f"{args.out}/problems").merge(responses)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check the roster and statistics tables, and write the failing rows."""
-    tables = {name: read_table(spark, args.data, name) for name in audit.AUDITED_TABLES}
-    return audit.audit(tables, Warehouse(spark, args.out, args.database))
+    return audit.audit(audit.read_audited(spark, args.data, args.stats), Warehouse(spark, args.out, args.database))
 
 
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -150,10 +152,17 @@ def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Replace tables in a relational database."""
-    login = {"user": args.login, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, args.url, {name: value for name, value in login.items() if value})
     warehouse = Warehouse(spark, args.tables)
-    publish.publish({name: warehouse.table(name) for name in args.names}, database)
+    known = (*publish.PUBLISHED_TABLES, *load.DECLARED_TYPES)
+    names = args.names or [name for name in warehouse.names() if name in known]
+    if not names:
+        raise FileNotFoundError(f"There is nothing to publish in {args.tables}.")
+    publish.publish({name: warehouse.table(name) for name in names}, _database(spark, args.url, args.login))
+
+
+def _database(spark: SparkSession, url: str, user: str | None) -> Database:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, url, {name: value for name, value in login.items() if value})
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -171,8 +180,10 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Look up one user's rows in a table."""
-    return Warehouse(spark, args.tables).fetch_rows(args.table, args.user, args.columns)
+    """Look up one user's rows in a table of a folder or of a database."""
+    is_database = args.store.startswith("jdbc:")
+    store = _database(spark, args.store, args.login) if is_database else Warehouse(spark, args.store)
+    return store.fetch_rows(args.table, args.user, args.columns)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -187,6 +198,7 @@ _POSITIONALS = {
     "csv": "folder of CSV files",
     "landing": "folder in which Parquet files land",
     "url": f"JDBC URL; the password is read from {PASSWORD_VARIABLE}",
+    "store": "folder of named tables, or a JDBC URL",
     "table": "name of a table",
     "text": "the SQL query",
 }
@@ -227,14 +239,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--slice-size", type=int, help="work in resumable slices of this many lines")
 
     command(_load, "csv", "out")("--infer", action="store_true", help="infer the types of known datasets too")
-    command(_report, "tables", "out")
+    command(_report, "tables", "out")("--roster", help="a Parquet table of users, if the folder has none")
     command(_chain, "data", "out")
-    command(_merge, "data", "out")
-    command(_audit, "data", "out")
+    for job in (_merge, _audit):
+        command(job, "data", "out")("--stats", help="folder of the solved and language tables, if it isn't data")
     command(_serve, "data", "out")("--origin", default=DEFAULT_ORIGIN, help="the site that links point to")
 
     option = command(_publish, "tables", "url")
-    option("--names", nargs="+", default=publish.PUBLISHED_TABLES, help="the tables to publish")
+    option("--names", nargs="+", help="the tables to publish; by default those of users and their work")
     option("--login", help="database user")
 
     option = command(_stream, "job", "landing", "out")
@@ -242,7 +254,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", help="trigger interval, such as '1 minute'")
     option("--max-files", type=int, help="most files in one batch")
 
-    option = command(_fetch, "tables", "table")
+    option = command(_fetch, "store", "table")
+    option("--login", help="database user")
     option("--user")
     option("--columns", nargs="+")
 

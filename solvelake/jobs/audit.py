@@ -11,13 +11,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvelake.functions.text import all_of, is_header_line, strip_space, whole_number
 from solvelake.operators.joins import lookup
 from solvelake.runtime import stage
-from solvelake.sources.tables import SOLVED_COUNTS
+from solvelake.sources.tables import SOLVED_COUNTS, read_table
 from solvelake.sources.warehouse import Warehouse
 
 RULES = ("header_line", "no_username", "repeated_key", "bad_number", "orphan")
@@ -37,6 +37,12 @@ AUDITED_TABLES = {
 }
 
 
+def read_audited(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> dict[str, DataFrame]:
+    """Open the roster in `data_dir`, and the two statistics tables there or in `stats_dir`."""
+    folders = dict.fromkeys(AUDITED_TABLES, stats_dir or data_dir) | {"ranked_users": data_dir}
+    return {name: read_table(spark, folder, name) for name, folder in folders.items()}
+
+
 def audit(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Replace the table `audit_failures`, and give the rows `checked` and `failed` per table and rule.
 

@@ -1,4 +1,4 @@
-"""The jobs end to end, from saved pages or from CSV files to the three reports."""
+"""The jobs end to end, from saved pages, a roster or CSV files to the three reports."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from solvelake.analytics.enrichment import enrich_roster, language_rows, solved_rows, user_figures
 from solvelake.analytics.leaderboard import crawl_users, newest_crawls
 from solvelake.analytics.reports import stacked
-from solvelake.jobs.enrich import LANGUAGE_OUTPUT
+from solvelake.analytics.roster import roster_slice
+from solvelake.jobs.enrich import LANGUAGE_OUTPUT, ResumableEnrichment
 from solvelake.jobs.load import load_tables
-from solvelake.jobs.report import REPORT_TABLES, publish_reports, read_reports
+from solvelake.jobs.report import REPORT_TABLES, publish_reports, read_reports, report_tables
 from solvelake.runtime import run_together, stage
 from solvelake.sources import files
 from solvelake.sources.csv_files import read_folder, write_csv
@@ -30,6 +31,18 @@ def csv_to_reports(folders: Mapping[str, str], warehouse: Warehouse, report_fold
     return stacked(publish_reports(tables, report_folder))
 
 
+def range_to_reports(
+    roster: DataFrame, responses: DataFrame, folder: str, start: int, count: int, slice_size: int = 10_000_000
+) -> DataFrame:
+    """Enrich a range of the roster into `folder`/tables, publish the reports of all rows so far and give them stacked.
+
+    Lines that an earlier call covered add nothing, and a call after a stop first finishes that one's work.
+    """
+    warehouse = Warehouse(roster.sparkSession, f"{folder}/tables")
+    ResumableEnrichment(warehouse).run(roster_slice(roster, start, count), responses, slice_size)
+    return stacked(publish_reports(report_tables(warehouse, roster), f"{folder}/reports"))
+
+
 def pages_to_reports(pages: DataFrame, responses: DataFrame, folder: str, database: str | None = None) -> DataFrame:
     """Scrape the newest crawl, enrich its users, load the tables, publish the reports and give them stacked.
 
@@ -44,7 +57,7 @@ def pages_to_reports(pages: DataFrame, responses: DataFrame, folder: str, databa
         "scrape": lambda: _scrape_newest_crawl(pages, csv_folders["users"]),
         "enrich": lambda: _enrich_to_csv(responses, csv_folders),
         "load": lambda: load_tables(csv_folders, warehouse),
-        "report": lambda: publish_reports({name: warehouse.table(name) for name in REPORT_TABLES}, f"{folder}/reports"),
+        "report": lambda: publish_reports(report_tables(warehouse), f"{folder}/reports"),
     }
 
     run = max(map(int, files.children(spark, f"{folder}/runs")), default=1)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from solvelake.runtime import run_together, stage
 from solvelake.sources import files
 from solvelake.sources.batches import BatchLog
 from solvelake.sources.csv_files import read_folder
-from solvelake.sources.tables import SOLVED_COLUMNS, SOLVED_COUNTS, USER_COLUMNS
+from solvelake.sources.tables import SOLVED_COLUMNS, SOLVED_COUNTS, USER_COLUMNS, table_path
 from solvelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,49 +71,70 @@ def enrich(roster: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Enr
 
 
 class ResumableEnrichment:
-    """Enrichment in roster slices that may stop at any point and go on later.
+    """Enrichment of roster after roster, or range after range, that may stop at any point and go on later.
 
-    Each slice is one batch in each output table, and a finished batch is the record of progress:
-    there is no separate counter that a stop could leave out of step with the data.
+    A run first plans the lines that no earlier run has: it joins them with their figures, once, and
+    stores them in slices. Each slice's rows are then written aside and moved into the warehouse's
+    `solved_stats` and `language_stats`, where they also carry their `line_no`. These files are the
+    only record of progress, so no counter can fall out of step with the data.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        counts = ", ".join(f"{name} int" for name in SOLVED_COUNTS)
-        self.solved = BatchLog(spark, f"{folder}/solved_stats", f"username string, {counts}, line_no bigint")
-        self.languages = BatchLog(
-            spark,
-            f"{folder}/language_stats",
-            "username string, languageName string, problemsSolved int, line_no bigint",
-        )
-        self._slices = BatchLog(spark, f"{folder}/slices", "slice bigint, line_no bigint, username string")
+    _TABLES = {"language_stats": (language_rows, LANGUAGE_OUTPUT), "solved_stats": (solved_rows, SOLVED_COLUMNS)}
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse, self._folder = warehouse, f"{warehouse.folder}/enrichment"
+        counts = ", ".join(f"{name}: int" for name in SOLVED_COUNTS)
+        schema = f"""line_no bigint, username string, counts struct<{counts}>, skipped boolean,
+                     languages array<struct<languageName: string, problemsSolved: int>>, slice bigint"""
+        self._plans = BatchLog(warehouse.spark, f"{self._folder}/plans", schema, partition_by=["slice"])
 
     def run(self, roster: DataFrame, responses: DataFrame, slice_size: int, max_writes: int | None = None) -> int:
-        """Do the outstanding writes in roster order, at most `max_writes` of them, and say how many were done.
+        """Plan the new lines, do the outstanding writes in order, at most `max_writes`, and say how many were done.
 
-        The first run fixes the slices, so a later one cannot shift their borders.
+        A line is new unless an earlier run had the same `line_no` with the same name. Planned lines
+        keep their slices and figures, whatever a later run is given.
         """
         if slice_size < 1:
             raise ValueError("A slice holds one line at least.")
-        if not self._slices.has(0):
-            self._slices.write(roster_slice(roster).withColumn("slice", F.expr(f"position div {slice_size}")), 0)
-        lines = self._slices.read()
-        slice_count = lines.agg(F.max("slice") + 1).first()[0] or 0
-        outstanding = [
-            (number, table, rows_of)
-            for number in range(slice_count)
-            for table, rows_of in ((self.languages, language_rows), (self.solved, solved_rows))
-            if not table.has(number)
-        ][:max_writes]
-        if outstanding:
-            figures = stage(user_figures(responses), "user-figures")
-            for number, table, rows_of in outstanding:
-                table.write(rows_of(enrich_roster(lines.filter(F.col("slice") == number), figures)), number)
-                log.info("Wrote slice %d of %d to %s", number + 1, slice_count, table.folder)
+        self._plan(roster, responses, slice_size)
+        outstanding = list(islice(self._outstanding(), max_writes))
+        for plan, number, table in outstanding:
+            self._write(plan, number, table)
+            log.info("Added slice %d of run %d to %s", number + 1, plan + 1, table)
         return len(outstanding)
 
     def rows_per_line(self) -> DataFrame:
-        """For every roster line, how many rows the two tables hold."""
-        solved = self.solved.read().groupBy("line_no").agg(F.count("*").alias("solved_rows"))
-        languages = self.languages.read().groupBy("line_no").agg(F.count("*").alias("language_rows"))
-        lines = self._slices.read().select("line_no", "username")
-        return lines.join(solved, "line_no", "left").join(languages, "line_no", "left").fillna(0)
+        """For every planned line, how many rows the two tables hold."""
+        line = ["line_no", "username"]
+        rows = self._plans.read().select(line)
+        for table, count in (("solved_stats", "solved_rows"), ("language_stats", "language_rows")):
+            rows = rows.join(self.warehouse.table(table).groupBy(line).agg(F.count("*").alias(count)), line, "left")
+        return rows.fillna(0)
+
+    def _plan(self, roster: DataFrame, responses: DataFrame, slice_size: int) -> None:
+        line, plan = ["line_no", "username"], self._plans.next_batch()
+        lines = roster_slice(roster).join(self._plans.read(), line, "left_anti")
+        # Even an empty first plan is kept, so that both tables come to exist.
+        if plan == 0 or not lines.isEmpty():
+            sliced = lines.withColumn("slice", F.expr(f"position div {slice_size}"))
+            self._plans.write(enrich_roster(sliced, user_figures(responses)).hint("rebalance", "slice"), plan)
+
+    def _outstanding(self) -> Iterator[tuple[int, int, str]]:
+        for plan in self._plans.batches():
+            done = set(files.children(self.warehouse.spark, f"{self._folder}/done/{plan}"))
+            for number, table in product(sorted(map(int, self._plans.partitions(plan))) or [0], self._TABLES):
+                if f"{number}-{table}" not in done:
+                    yield plan, number, table
+
+    def _write(self, plan: int, number: int, table: str) -> None:
+        """Add one slice to one table. After a stop, only the files that are still aside are moved."""
+        spark, (rows_of, columns) = self.warehouse.spark, self._TABLES[table]
+        aside = f"{self._folder}/aside/{plan}/{number}-{table}"
+        if not files.exists(spark, f"{aside}/_SUCCESS"):
+            rows = rows_of(self._plans.read_batches([plan]).filter(F.col("slice") == number))
+            self.warehouse.conformed(table, rows.select(*columns, "line_no")).write.parquet(aside, mode="overwrite")
+            files.touch(spark, f"{aside}/_SUCCESS")
+        for name in files.children(spark, aside):
+            if name.endswith(".parquet"):
+                files.move(spark, f"{aside}/{name}", table_path(self.warehouse.folder, table))
+        files.touch(spark, f"{self._folder}/done/{plan}/{number}-{table}")

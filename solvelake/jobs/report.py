@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from solvelake.analytics.reports import REPORTS, Report
 from solvelake.runtime import run_together
 from solvelake.sources.csv_files import read_written_csv, write_csv
+from solvelake.sources.warehouse import Warehouse
 
 REPORT_TABLES = ("users", "language_stats", "solved_stats")
 
 
+def report_tables(warehouse: Warehouse, users: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Open the tables that the reports read. `users` stands in for the warehouse's own."""
+    return {name: users if name == "users" and users is not None else warehouse.table(name) for name in REPORT_TABLES}
+
+
 def publish_report(report: Report, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Overwrite the report's CSV under `folder`, in order, and give its rows with their `position`."""
     rows = report.ordered(tables)

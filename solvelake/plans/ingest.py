@@ -8,7 +8,7 @@ from solvelake.analytics import fetching, leaderboard, roster
 from solvelake.jobs import enrich, load, scrape
 from solvelake.runtime import new_folder
 from solvelake.sources.csv_files import inbox_file_id, unpack_inbox
-from solvelake.sources.tables import USER_COLUMNS, read_for_parsing, read_table, read_tables, table_path
+from solvelake.sources.tables import USER_COLUMNS, read_for_parsing, read_table, table_path
 from solvelake.sources.warehouse import Warehouse
 
 ROSTER_BATCH_SIZE = 84_540
@@ -43,9 +43,13 @@ def roster_slice(
     return roster.roster_slice(lines, lines.count() // 3 if start is None else start, count)
 
 
-def pending_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster users that a resumed enrichment still has to fetch."""
-    return roster.pending_users(*read_tables(spark, data_dir, "ranked_users", "solved_stats"))
+def pending_users(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:
+    """The roster users that a resumed enrichment still has to fetch.
+
+    `stats_dir` is the folder that the enrichment writes to, if that isn't `data_dir`.
+    """
+    solved = read_table(spark, stats_dir or data_dir, "solved_stats")
+    return roster.pending_users(read_table(spark, data_dir, "ranked_users"), solved)
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def enrich_resume(spark: SparkSession, data_dir: str, slices: int = 3, writes_pe
     lines, responses = _enrichment_inputs(spark, data_dir)
     folder, slice_size = new_folder(spark, "enrich"), lines.count() // slices + 1
     while True:
-        job = enrich.ResumableEnrichment(spark, folder)
+        job = enrich.ResumableEnrichment(Warehouse(spark, folder))
         if not job.run(lines, responses, slice_size, writes_per_run):
             return job.rows_per_line()
 

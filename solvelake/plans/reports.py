@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solvelake.analytics import leaderboard, reports
 from solvelake.jobs import audit, chain, publish, report
+from solvelake.jobs.load import DECLARED_TYPES
 from solvelake.runtime import is_single_machine, new_folder, stage
 from solvelake.sources.csv_files import unpack_inbox
 from solvelake.sources.database import Database
@@ -18,6 +22,12 @@ JDBC_URL_SETTING = "spark.solvelake.jdbc.url"
 # Lives inside the session's own JVM, so it serves single-machine sessions only.
 EMBEDDED_DATABASE = "jdbc:derby:memory:solvelake;create=true"
 
+SUMMARY_COLUMNS = {
+    "users": ("display_name", "country"),
+    "language_stats": ("languagename",),
+    "solved_stats": ("hard", "ac_hard"),
+}
+
 
 def report_popular_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the distinct users of each language as an ordered CSV."""
@@ -47,6 +57,18 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.csv_to_reports(folders, Warehouse(spark, f"{folder}/tables"), f"{folder}/reports")
 
 
+def roster_ranges_to_reports(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Enrich the roster range after range into lasting tables, and publish the three reports after each run."""
+    roster, responses = read_table(spark, data_dir, "ranked_users"), read_for_parsing(spark, data_dir, "api_responses")
+    folder, lines = new_folder(spark, "ranges"), roster.count()
+    borders = [run * lines // runs for run in range(runs + 1)]
+    published = (
+        chain.range_to_reports(roster, responses, folder, start, stop - start).select(F.lit(run).alias("run_no"), "*")
+        for run, (start, stop) in enumerate(pairwise(borders), start=1)
+    )
+    return reduce(DataFrame.union, published)
+
+
 def database_publish(
     spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -54,13 +76,39 @@ def database_publish(
 
     The database is `url`, else the session's `spark.solvelake.jdbc.url`, else an embedded one.
     """
-    database = Database(spark, url or spark.conf.get(JDBC_URL_SETTING, EMBEDDED_DATABASE), properties or {})
-    if database.url == EMBEDDED_DATABASE and not is_single_machine(spark):
-        raise ValueError(f"Executors cannot see an embedded database. Set {JDBC_URL_SETTING} to one that they can.")
+    database = _database(spark, url, properties)
     publish.publish({name: read_table(spark, data_dir, name) for name in publish.PUBLISHED_TABLES}, database)
     return stage(publish.hard_problems_by_roster_line(database), "database-answer")
 
 
+def csv_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    username: str = "drill_bot",
+) -> DataFrame:
+    """Load the four CSV datasets into a database, and look up all rows, one user's rows and some of their columns.
+
+    The database is chosen as for `database_publish`. Each row found gives its values as `cells` of text.
+    """
+    database, folder = _database(spark, url, properties), new_folder(spark, "load")
+    folders = unpack_inbox(read_for_parsing(spark, data_dir, "csv_files"), f"{folder}/csv", list(DECLARED_TYPES))
+    publish.csv_to_database(folders, Warehouse(spark, f"{folder}/tables"), database)
+
+    def found(lookup: str, table: str, *restrictions) -> DataFrame:
+        rows = database.fetch_rows(table, *restrictions)
+        cells = F.array(*(rows[name].cast("string") for name in rows.columns))
+        return rows.select(F.lit(lookup).alias("lookup"), F.lit(table).alias("table_name"), cells.alias("cells"))
+
+    lookups = [
+        *(found("all", table) for table in DECLARED_TYPES),
+        *(found("user", table, username) for table in DECLARED_TYPES),
+        *(found("user_columns", table, username, columns) for table, columns in SUMMARY_COLUMNS.items()),
+    ]
+    return stage(reduce(DataFrame.union, lookups), "database-answer")
+
+
 def fetch_rows(
     spark: SparkSession,
     data_dir: str,
@@ -72,9 +120,12 @@ def fetch_rows(
     return Warehouse(spark, data_dir).fetch_rows(table, username, columns)
 
 
-def stats_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows checked and failed per table and quality rule. The failing rows are written too."""
-    tables = {name: read_table(spark, data_dir, name) for name in audit.AUDITED_TABLES}
+def stats_quality_audit(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:
+    """Rows checked and failed per table and quality rule. The failing rows are written too.
+
+    `stats_dir` is the folder that the enrichment writes to, if that isn't `data_dir`.
+    """
+    tables = audit.read_audited(spark, data_dir, stats_dir)
     return audit.audit(tables, Warehouse(spark, new_folder(spark, "audit")))
 
 
@@ -89,6 +140,13 @@ def country_leaders(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
     return leaderboard.country_leaders(*tables, limit)
 
 
+def _database(spark: SparkSession, url: str | None, properties: Mapping[str, str] | None) -> Database:
+    database = Database(spark, url or spark.conf.get(JDBC_URL_SETTING, EMBEDDED_DATABASE), properties or {})
+    if database.url == EMBEDDED_DATABASE and not is_single_machine(spark):
+        raise ValueError(f"Executors cannot see an embedded database. Set {JDBC_URL_SETTING} to one that they can.")
+    return database
+
+
 def _publish(spark: SparkSession, data_dir: str, wanted: reports.Report) -> DataFrame:
     tables = {name: read_table(spark, data_dir, "ranked_users" if name == "users" else name) for name in wanted.reads}
     return report.publish_report(wanted, tables, new_folder(spark, "reports"))

@@ -1,5 +1,6 @@
 """The reports and table checks in DuckDB SQL."""
 
+from solvelake.plans.ingest_sql import ENRICH_LANGUAGE_STATS, ENRICH_SOLVED_STATS
 from solvelake.plans.sql_terms import (
     COUNTS,
     LANGUAGE_HEADER,
@@ -30,6 +31,25 @@ REPORT_AVG_SOLVED_BY_COUNTRY = f"""
           FROM {SOLVED_ROWS} JOIN ranked_users USING (username) GROUP BY ALL)
 """
 
+ROSTER_RANGES_TO_REPORTS = f"""
+    WITH covered AS (
+        SELECT run_no, line_no FROM ranked_users, (VALUES (1), (2), (3)) runs(run_no)
+        QUALIFY row_number() OVER (PARTITION BY run_no ORDER BY line_no)
+            <= run_no * count(*) OVER (PARTITION BY run_no) // 3),
+    languages AS (SELECT * FROM covered JOIN ({ENRICH_LANGUAGE_STATS}) USING (line_no)),
+    solved AS (SELECT * FROM covered JOIN ({ENRICH_SOLVED_STATS}) USING (line_no))
+    SELECT run_no, 'popular_languages' AS report, NULL AS country, languageName AS languagename,
+        count(DISTINCT username) AS user_count, NULL AS avg_solved, NULL AS avg_ac
+    FROM languages GROUP BY ALL
+    UNION ALL
+    SELECT run_no, 'languages_by_country', country, languageName, count(DISTINCT username), NULL, NULL
+    FROM languages JOIN ranked_users USING (username) GROUP BY ALL
+    UNION ALL
+    SELECT run_no, 'avg_solved_by_country', country, NULL, NULL,
+        avg(easy::BIGINT + medium + hard), avg(ac_easy::BIGINT + ac_medium + ac_hard)
+    FROM solved JOIN ranked_users USING (username) GROUP BY ALL
+"""
+
 DATABASE_PUBLISH = """
     SELECT line_no, username, display_name, country, hard, ac_hard FROM ranked_users JOIN solved_stats USING (username)
 """

@@ -58,6 +58,8 @@ SCHEMAS = {
         created_at timestamp_ntz, vote_count int, pinned boolean""",
 }
 
+_TEXT_OR_TYPED = {"language_stats": LANGUAGE_COLUMNS, "solved_stats": SOLVED_COLUMNS}
+
 # The column by which the rows of a growing table came in.
 ARRIVAL_ORDER = {"leaderboard_pages": "capture_id", "api_responses": "response_id", "submissions": "received_at"}
 
@@ -74,8 +76,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Open an input table with its declared schema. Counts that a job stored as numbers are read as text too."""
+    if name not in _TEXT_OR_TYPED:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return stored.select(*(F.col(column).cast("string").alias(column) for column in _TEXT_OR_TYPED[name]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

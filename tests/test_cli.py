@@ -3,8 +3,8 @@
 import pytest
 
 from solvelake.cli import main
-from solvelake.plans import all_queries
-from tests.support import assert_same_rows, csv_lines
+from solvelake.plans import all_queries, ingest_sql
+from tests.support import assert_same_rows, csv_lines, run_duckdb
 
 
 def run(*arguments) -> None:
@@ -29,6 +29,26 @@ def test_load_report_fetch_and_sql(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), [(1, 3)])
     run("sql", tables, "SELECT 100 * sum(problemssolved) FROM language_stats;")
     assert "900" in capsys.readouterr().out
+    run("publish", tables, url := "jdbc:derby:memory:commands;create=true")
+    run("fetch", url, "users", "--user", "ada", "--columns", "country")
+    assert "Vale" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("resumable", [[], ["--slice-size", 1000]], ids=["appending", "resumable"])
+def test_later_jobs_read_what_the_enrichment_wrote(spark, awkward, tmp_path, resumable):
+    stats, solved = tmp_path / "stats", run_duckdb(awkward, ingest_sql.ENRICH_SOLVED_STATS)[1]
+    run("enrich", awkward, stats, "--count", 10, *resumable)
+    run("enrich", awkward, stats, "--start", 10, *resumable)
+
+    run("report", stats, tmp_path / "reports", "--roster", f"{awkward}/ranked_users.parquet")
+    languages = run_duckdb(awkward, f"SELECT DISTINCT languageName FROM ({ingest_sql.ENRICH_LANGUAGE_STATS})")[1]
+    assert len(csv_lines(tmp_path / "reports" / "popular_languages")) == 1 + len(languages)
+    run("audit", awkward, tmp_path / "audit", "--stats", stats, "--save", tmp_path / "checks")
+    checks = spark.read.parquet(str(tmp_path / "checks"))
+    assert checks.filter("table_name = 'solved_stats'").first().checked == len(solved)
+    run("query", "pending_users", awkward, "--set", f"stats_dir={stats}", "--save", tmp_path / "pending")
+    skipped = {row[1] for row in run_duckdb(awkward, ingest_sql.ENRICH_RESUME)[1]} - {row[1] for row in solved}
+    assert {row.username for row in spark.read.parquet(str(tmp_path / "pending")).collect()} == skipped
 
 
 def test_a_query_with_options_for_one_user(spark, awkward, tmp_path):

@@ -6,6 +6,7 @@ from solvelake.analytics.roster import roster_slice
 from solvelake.jobs import chain
 from solvelake.jobs.enrich import ResumableEnrichment, enrich, read_roster
 from solvelake.plans import reports
+from solvelake.sources import files
 from solvelake.sources.tables import read_tables
 from solvelake.sources.warehouse import Warehouse
 from tests.brute_force import COUNTS, first_entries, latest_payloads, loaded, stacked_reports
@@ -54,17 +55,37 @@ def test_enrichment_appends_and_handles_each_kind_of_failure(spark, tmp_path, in
 
 
 def test_resumed_enrichment_neither_redoes_nor_doubles(spark, tmp_path, inputs):
+    warehouse = Warehouse(spark, str(tmp_path))
+
     def run(slice_size: int, max_writes: int | None = None) -> int:
-        return ResumableEnrichment(spark, str(tmp_path)).run(*inputs, slice_size, max_writes)
+        return ResumableEnrichment(warehouse).run(*inputs, slice_size, max_writes)
 
     assert run(2, max_writes=3) == 3
     written = set(tmp_path.rglob("part-*"))
     assert run(5) == 3
     assert run(2) == 0
     assert written < set(tmp_path.rglob("part-*"))
-    job = ResumableEnrichment(spark, str(tmp_path))
-    assert_same_rows(job.solved.read().drop("line_no"), SOLVED)
-    assert_same_rows(job.languages.read().drop("line_no"), LANGUAGES)
+    assert_whole_roster_once(warehouse)
+
+
+def assert_whole_roster_once(warehouse: Warehouse) -> None:
+    assert_same_rows(warehouse.table("solved_stats").drop("line_no"), SOLVED)
+    assert_same_rows(warehouse.table("language_stats").drop("line_no"), LANGUAGES)
+
+
+def test_ranges_add_up_even_if_they_overlap_or_stop_while_moving_files(spark, tmp_path, inputs, monkeypatch):
+    (roster, saved), warehouse, move = inputs, Warehouse(spark, str(tmp_path)), files.move
+
+    def stop_after_moving(*arguments):
+        move(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "move", stop_after_moving)
+        ResumableEnrichment(warehouse).run(roster_slice(roster, 0, 2), saved, 9)
+    ranges = [(1, 5), (0, 2)]
+    assert [ResumableEnrichment(warehouse).run(roster_slice(roster, *cut), saved, 9) for cut in ranges] == [4, 0]
+    assert_whole_roster_once(warehouse)
 
 
 def test_blank_names_use_up_roster_positions(spark):

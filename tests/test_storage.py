@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from solvelake import runtime
 from solvelake.jobs import publish
+from solvelake.sources import files
 from solvelake.sources.batches import BatchLog, KeyedTable
 from solvelake.sources.database import Database
 from solvelake.sources.tables import arrival_batches, read_table
@@ -94,6 +95,33 @@ def test_publishing_replaces_database_tables_with_every_row_unchanged(spark, awk
     assert_same_rows(database.query("SELECT * FROM ranked_users", ("line_no", 0, 100)), users.collect())
 
 
+def test_a_failed_publish_leaves_the_old_table_and_lookups_are_exact(spark):
+    database = Database(spark, "jdbc:derby:memory:lookups;create=true", connections=2)
+    people = frame(spark, "username string, n int", [*PEOPLE, ("ada ", None)])
+    publish.publish({"people": people, "numbers": spark.range(2)}, database)
+    with pytest.raises(Exception, match="disk full"):
+        database.replace("people", spark.range(9).selectExpr("if(id > 7, raise_error('disk full'), id) AS id"))
+    assert_same_rows(database.fetch_rows("people", "", []), people.collect())
+    assert_same_rows(database.fetch_rows("people", "ada"), [("ada", 1), ("ada", 1)])
+    assert_same_rows(database.fetch_rows("people", "x' OR '1'='1", ["n"]), [(3,)])
+    for request in [("nobody",), ("people; DROP TABLE people",), ("people", None, ["*"]), ("numbers", "ada")]:
+        with pytest.raises(ValueError):
+            database.fetch_rows(*request)
+
+
+def test_appended_rows_take_the_types_of_the_table(spark, warehouse):
+    warehouse.append("people", frame(spark, "username int, N string", [(7, "8")]))
+    assert_same_rows(warehouse.table("people"), [*PEOPLE, ("7", 8)])
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with runtime.Scratch(spark, "numbers") as scratch:
+        passing = scratch.stage(spark.range(3), "passing")
+        lasting = runtime.stage(passing, "lasting")
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in runtime.stage(spark.range(3), "numbers").inputFiles())
