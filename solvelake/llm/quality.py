@@ -84,7 +84,9 @@ class QualityModel:
         good, _ = marginals(line_inputs @ self.line_weights, bond_inputs @ self.bond_weights)
         total, weighted = (np.bincount(lines.text, lines.length * share, len(texts)) for share in (1, good))
         per_line = list_array(good.astype(np.float32), offsets_of(np.bincount(lines.text, minlength=len(texts))))
-        return pa.StructArray.from_arrays([weighted / np.maximum(total, 1), per_line], ["score", "line_scores"])
+        # Rounding removes the trace that a text's neighbours in the batch leave in the last digits.
+        scores = (weighted / np.maximum(total, 1)).round(12)
+        return pa.StructArray.from_arrays([scores, per_line], ["score", "line_scores"])
 
 
 def fit_quality_model(

@@ -15,7 +15,7 @@ from solvelake.llm.near_dedup import near_duplicate_groups
 from solvelake.llm.odd_sketch import Similarity
 from solvelake.llm.pieces import encode_pieces
 from solvelake.llm.pseudonyms import pseudonymise
-from solvelake.llm.quality import fit_quality_model, score_quality
+from solvelake.llm.quality import QualityModel, fit_quality_model, score_quality
 from solvelake.llm.repeated_bytes import remove_repeated_bytes
 from solvelake.llm.repeated_sentences import remove_repeated_sentences
 from solvelake.llm.token_files import read_token_files, write_token_files
@@ -64,13 +64,13 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels outside the held-out fold."""
-    model = fit_quality_model(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
-    return _with_verdict(score_quality(read_documents(spark, data_dir), model), QUALITY_THRESHOLD)
+    scored = score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir))
+    return _with_verdict(scored, QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels outside the held-out fold."""
-    model = fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    model = fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
     return _with_verdict(score_toxicity(read_documents(spark, data_dir), model), TOXICITY_THRESHOLD)
 
 
@@ -98,7 +98,12 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The line model, fitted on the corpus's labels outside the held-out fold."""
+    return fit_quality_model(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that models may learn from."""
     return read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
 
