@@ -14,15 +14,15 @@ from solvelake.llm.decontamination import drop_contaminated
 from solvelake.llm.exact_dedup import drop_duplicates
 from solvelake.llm.near_dedup import drop_near_duplicates
 from solvelake.llm.pieces import encode_pieces
-from solvelake.llm.quality import fit_quality_model, keep_good_documents
-from solvelake.llm.queries import PIECE_MODEL, QUALITY_THRESHOLD, training_labels
+from solvelake.llm.quality import keep_good_documents
+from solvelake.llm.queries import PIECE_MODEL, QUALITY_THRESHOLD, quality_model
 from solvelake.llm.word_cache import tokenizer_file
 from solvelake.runtime import Scratch, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a line model, fitted on the labelled ones among them, finds good."""
-    return keep_good_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)), QUALITY_THRESHOLD)
+    """Keep the documents that a line model, fitted on the corpus's labelled documents, finds good."""
+    return keep_good_documents(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
