@@ -98,6 +98,20 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+QUERIES = (
+    near_duplicates,
+    exact_duplicates,
+    repeated_bytes,
+    repeated_sentences,
+    sentence_pieces,
+    quality_scores,
+    toxicity_scores,
+    contamination,
+    pseudonymised_texts,
+    token_file_digests,
+)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The line model, fitted on the corpus's labels outside the held-out fold."""
     return fit_quality_model(read_corpus_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))

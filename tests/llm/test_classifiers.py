@@ -11,19 +11,12 @@ from solvelake.llm.quality import fit_quality_model, keep_good_documents, margin
 from solvelake.llm.toxicity import fit_toxicity_model, score_toxicity
 from solvelake.llm.training import is_held_out, labelled_sample
 from solvelake.runtime import Scratch
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter, words
+from tests.llm.support import ODD_TEXTS, by_id, documents, junk, prose, with_clutter
 
 # Insults made up for the test, and misspellings of them that no training text holds.
 INSULTS = {"blockheadish": "blockheadsh", "wretchling": "wrettchling", "scoundrelous": "skoundrelous"}
 
 
-def junk(seed: int) -> str:
-    """Deliberately corrupted text, made up for the test."""
-    made = words(seed, 30)
-    kinds = (" | ".join(made), "!! ".join(made).upper(), "%%% ".join(made), " ".join(made[:1] * 30))
-    return "\n".join([kinds[seed % 4]] * (1 + seed % 2))
-
-
 def insulting(seed: int, insults) -> str:
     made, draw = prose(seed, 12).split(" "), random.Random(seed)
     for _ in range(3):

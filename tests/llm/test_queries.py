@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from solvelake.llm import queries, queries_sql
+from solvelake.llm.__main__ import main
 from solvelake.llm.corpus import SCHEMAS, read_corpus_table
-from tests.llm.support import documents, prose, with_clutter
-from tests.llm.test_classifiers import junk
+from tests.llm.support import documents, junk, prose, with_clutter
 
 VERDICT = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 COLUMNS = {
@@ -85,3 +85,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 def test_the_encoding_stage_takes_any_documents(spark):
     docs = with_clutter(documents(spark, [(None, None), (1, "a"), (1, "a")]))
     assert sorted(row.n_pieces for row in corpus_pipeline.encode(spark, docs, "unused").collect()) == [0, 1, 1]
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, documents=[(doc_id, "same", None, None, None) for doc_id in (4, 2)])
+    main(["exact_duplicates", folder, f"{folder}/out"])
+    assert dict(spark.read.parquet(f"{folder}/out").select("doc_id", "kept").collect()) == {2: True, 4: False}
