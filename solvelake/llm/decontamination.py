@@ -42,6 +42,7 @@ SENTENCE_OPENERS = """
 """.split()
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
+_AFTER_DIGITS = chr(ord("9") + 1)
 _BROADCAST_BYTES = 64 << 20
 
 
@@ -79,8 +80,6 @@ def find_benchmark_items(
             wanted = F.broadcast(wanted)
         templates = _with_template(docs.select(corpus.row_key(), corpus.text().alias("text")))
         matches = _windows(templates, sorted(sizes) or [rule.window]).join(wanted, "hash")
-        # Rules out hash collisions. Written as an equality, it would become a second and costly join key.
-        matches = matches.filter(F.col("template").between(F.col("item_template"), F.col("item_template")))
         return stage(_covered_items(_consistent_alignments(matches, rule), rule), "benchmark-items")
 
 
@@ -115,12 +114,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 def _with_template(texts: DataFrame) -> DataFrame:
     """Replace `text` by its `tokens` and their `template`."""
+    units = [*UNIT_NAMES, *(f"{unit}s" for unit in UNIT_NAMES), *UNIT_FORMS]
 
     def canonical(token: Column, word: Column) -> Column:
         is_name = (token != word) & token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(SENTENCE_OPENERS)
         return (
-            F.when(word.isin(NUMBER_WORDS) | word.between("0", ":"), NUMBER)
-            .when(word.isin(*UNIT_NAMES, *(f"{unit}s" for unit in UNIT_NAMES), *UNIT_FORMS), UNIT)
+            F.when(word.isin(*NUMBER_WORDS, *units), F.when(word.isin(units), UNIT).otherwise(NUMBER))
+            .when(word < _AFTER_DIGITS, NUMBER)
             .when(is_name, NAME)
             .otherwise(word)
         )
@@ -163,15 +163,16 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
 
 def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     """Group the matching windows by their shift between item and document, and check each group's slots."""
-    # A window that is mostly placeholders says too little, unless the very same values fill it.
-    matches = matches.withColumn("words", _words()).filter("is_telling OR words = item_words")
-    tokens = matches.select(
+    # Equal hashes prove nothing yet. And a window that is mostly placeholders needs the very same values.
+    # As a filter this would move into the join, which would then cut out every window, matching or not.
+    is_equal = F.expr("template = item_template AND (is_telling OR words = item_words)")
+    tokens = matches.withColumn("words", _words()).select(
         "row_key",
         "item",
         "item_size",
         (F.col("at") - F.col("item_at")).alias("shift"),
         "item_at",
-        F.posexplode(F.arrays_zip("template", "item_words", "words")).alias("step", "token"),
+        F.posexplode(F.when(is_equal, F.arrays_zip("template", "item_words", "words"))).alias("step", "token"),
     )
     alignments = tokens.groupBy("row_key", "item", "item_size", "shift").agg(
         F.collect_set(F.col("item_at") + F.col("step")).alias("places"),
