@@ -34,7 +34,8 @@ from solvelake.llm.word_cache import WordCache
 
 _SPACE_MARK, _SPACE = "\u2581", ord(" ")
 _NEVER = np.iinfo(np.int32).max
-_LATTICE_BYTES = 1 << 19
+_LATTICE_SIZE = 1 << 18
+_LONGEST_PIECE = 62
 _MEMO_BITS = 21
 _PROBE = "  Unbelievably, the \uff21 \ufb01rst  caf\u00e9\tcosts 12.50\u20ac\n\U0001f9ee thinstationers "
 
@@ -71,7 +72,7 @@ class PieceModel:
         crosses_words = any(" " in piece.lstrip(" ") for piece in pieces)
         has_all_letters = set("".join(pieces)) <= id_of.keys()
         agrees = PieceEncoder(self).encode(pa.array([_PROBE])).to_pylist() == [library.encode(_PROBE)]
-        if crosses_words or not has_all_letters or not agrees:
+        if crosses_words or self.longest > _LONGEST_PIECE or not has_all_letters or not agrees:
             raise ValueError(f"{path} is not a byte-pair model with byte fallback that leaves text unnormalised.")
 
     def fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -127,7 +128,7 @@ class PieceEncoder:
     """Encodes texts within one task, and remembers words and fitting pairs from batch to batch."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model, self._words = model, WordCache()
+        self._model, self._lengths, self._words = model, model.lengths.tolist(), WordCache()
         self._memo = np.full(1 << _MEMO_BITS, -1, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -137,7 +138,7 @@ class PieceEncoder:
         return self._words.encode(data, offsets, (data[:-1] != _SPACE) & (data[1:] == _SPACE), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        return pa.concat_arrays([self._encode_portion(portion) for portion in text_portions(words, _LATTICE_BYTES)])
+        return pa.concat_arrays([self._encode_portion(portion) for portion in text_portions(words, _LATTICE_SIZE)])
 
     def _encode_portion(self, words: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(words)
@@ -145,11 +146,14 @@ class PieceEncoder:
         is_lead = data & 0xC0 != 0x80
         letter_of_byte = np.cumsum(is_lead) - 1
         word_of_letter = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))[is_lead]
-        winners, on_path = self._relax(len(letters), *self._edges(letters, word_of_letter))
+        winners = np.full(len(letters), self._model.unknown, np.int32)
+        for start in range(0, len(letters), _LATTICE_SIZE):
+            part = slice(max(0, start - 2 * self._model.longest), start + _LATTICE_SIZE)
+            self._relax(winners[part], start - part.start, letters[part], word_of_letter[part])
         # A letter that is no piece is spelled in byte pieces.
         is_unknown = (winners == self._model.unknown)[letter_of_byte]
         ids = np.where(is_unknown, self._model.byte_ids[data], winners[letter_of_byte])
-        emitted = is_unknown | (is_lead & on_path[letter_of_byte])
+        emitted = is_unknown | (is_lead & self._path(winners)[letter_of_byte])
         return list_array(ids[emitted], offsets_of(emitted)[offsets])
 
     def _edges(self, letters: np.ndarray, word_of_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,28 +169,37 @@ class PieceEncoder:
         inside = word_of_letter[first] == word_of_letter[last]
         return first[inside], last[inside], piece[inside]
 
-    def _relax(self, count: int, first: np.ndarray, last: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The piece that wins at each letter, and whether it lies on the path to the end."""
-        winners, is_single = np.full(count, self._model.unknown, np.int32), first == last
-        winners[last[is_single]] = piece[is_single]
-        first, last, piece = first[~is_single], last[~is_single], piece[~is_single]
-        # The lattice falls apart wherever no edge crosses. All its sections are relaxed side by side.
-        ends = np.flatnonzero(np.cumsum(np.bincount(first, minlength=count) - np.bincount(last, minlength=count)) == 0)
-        position = narrowed(ranges(np.zeros(len(ends), np.int64), np.diff(ends, prepend=-1)))
-        order = np.argsort(position[last], kind="stable")
+    def _relax(self, winners: np.ndarray, settled: int, letters: np.ndarray, word_of_letter: np.ndarray) -> None:
+        """Fill in the piece that wins at each letter, after the `settled` ones that only give context."""
+        first, last, piece = self._edges(letters, word_of_letter)
+        order = np.argsort(narrowed(last), kind="stable")
         first, last, piece = first[order], last[order], piece[order]
-        bounds = [*np.flatnonzero(run_starts(position[last])).tolist(), len(last)]
-        for edges in map(slice, bounds, bounds[1:]):
-            before = np.where(position[first[edges]] == 0, self._model.unknown, winners[first[edges] - 1])
-            wins = self._fits(before, piece[edges])
-            winners[last[edges][wins]] = piece[edges][wins]
-
-        on_path = np.zeros(count, bool)
-        while len(ends):
-            on_path[ends] = True
-            lengths = self._model.lengths[winners[ends]]
-            ends = (ends - lengths)[position[ends] >= lengths]
-        return winners, on_path
+        # Exactly one edge wins, so a single letter does unless a longer piece fits.
+        is_single, is_open = first == last, last >= settled
+        winners[last[is_single & is_open]] = piece[is_single & is_open]
+        edges = np.flatnonzero(~is_single & is_open)
+
+        # For each edge, the lengths of those edges before it that it doesn't fit, as a set of bits.
+        ending_at, previous = offsets_of(np.bincount(last, minlength=len(letters))), first[edges] - 1
+        counts = np.diff(ending_at)[previous] * ~run_starts(word_of_letter)[previous + 1]
+        before = piece[ranges(ending_at[previous], counts)]
+        clashes = ~self._fits(before, np.repeat(piece[edges], counts)) << self._model.lengths[before].astype(np.int64)
+        barred = np.diff(offsets_of(clashes)[offsets_of(counts)])
+
+        won, lengths = winners.tolist(), self._lengths
+        for after, at, candidate, bits in zip(*map(memoryview, (previous, last[edges], piece[edges], barred))):
+            if not bits >> lengths[won[after]] & 1:
+                won[at] = candidate
+        winners[:] = won
+
+    def _path(self, winners: np.ndarray) -> np.ndarray:
+        """A mask of the winners that lead back from the last letter to the first."""
+        on_path, lengths = bytearray(len(winners)), self._model.lengths[winners].astype(np.uint8).tobytes()
+        at = len(winners) - 1
+        while at >= 0:
+            on_path[at] = True
+            at -= lengths[at]
+        return np.frombuffer(on_path, bool)
 
     def _fits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """`PieceModel.fits` behind a direct-mapped cache, whose entries hold a pair and its verdict."""

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from solvelake.llm import piece_model
 from solvelake.llm.piece_model import PieceEncoder, PieceModel
 from solvelake.llm.pieces import decode_pieces, encode_pieces
 from solvelake.llm.queries import PIECE_MODEL
@@ -44,7 +45,7 @@ def test_glued_pieces_give_the_library_ids(encoder, library):
 
 
 def test_a_corpus_is_encoded_and_decoded(spark, path, library):
-    texts = [*ODD_TEXTS, "a▁b", "<s> </s> <0x41>", prose("long", 20_000), "a" * 5000, "end  ", "  start"]
+    texts = [*ODD_TEXTS, "a▁b", "<s> </s> <0x41>", prose("long", 20_000), "a" * 300_000, "end  ", "  start"]
     rows = [*enumerate(texts), (99, "twice"), (99, "twice"), (None, "no id")]
     encoded = encode_pieces(with_clutter(documents(spark, rows), "piece_ids"), path)
     decoded = decode_pieces(with_clutter(encoded, "text"), path).collect()
@@ -61,3 +62,9 @@ def test_decoding_odd_ids(spark, path, library):
     cases += [([*word, odd], f"word{unknown}") for odd in (None, -1, 10**6)]
     rows = spark.createDataFrame(cases, "piece_ids array<int>, wanted string")
     assert all(row.text == row.wanted for row in decode_pieces(rows, path).collect())
+
+
+def test_a_word_may_be_longer_than_a_lattice(path, library, monkeypatch):
+    monkeypatch.setattr(piece_model, "_LATTICE_SIZE", 97)
+    texts = ["a" * 1001, " " * 1001, "=" * 500 + "x", prose("glued", 20).replace(" ", "")]
+    assert PieceEncoder(PieceModel(path)).encode(pa.array(texts)).to_pylist() == library.encode(texts)
