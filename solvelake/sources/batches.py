@@ -121,10 +121,11 @@ class Ledger:
 def among(name: str, rows: DataFrame, value: Column) -> Column:
     """Whether the int column `name` is a `value` of `rows`, as literals that reach the Parquet scan.
 
-    The distinct values are fetched, so they must be few by nature, like days or hash buckets.
+    The distinct values are fetched, so they must be few by nature, like days or hash buckets. Rows
+    that were stored without the column always pass.
     """
     values = rows.agg(F.array_join(F.collect_set(value).cast("array<string>"), ",")).first()[0]
-    return F.expr(f"{name} IN ({values})") if values else F.lit(False)
+    return F.expr(f"{name} IN ({values}) OR {name} IS NULL") if values else F.lit(False)
 
 
 class KeyedTable:

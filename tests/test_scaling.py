@@ -3,7 +3,6 @@
 from statistics import median
 
 import pytest
-from pyspark.sql import functions as F
 
 from solvelake.analytics import activity
 from solvelake.jobs.history import SubmissionHistory
