@@ -62,7 +62,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flat_bytes`, without a copy."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
@@ -78,7 +78,11 @@ def text_portions(texts: pa.Array, size: int) -> Iterator[pa.Array]:
 
 def row_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in slices whose column `text` holds at most `size` bytes."""
-    return (batch[part] for batch in batches for part in portions(flat_bytes(batch["text"])[1], size))
+    for batch in batches:
+        for part in portions(flat_bytes(batch["text"])[1], size):
+            yield batch[part]
+    # Arrow would keep the freed memory after the task, in a worker that Spark reuses.
+    pa.default_memory_pool().release_unused()
 
 
 def merge_spans(spans) -> list[tuple[int, int]]:

@@ -22,6 +22,7 @@ SCHEMAS = {
 }
 
 _PORTION_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,8 +62,18 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash")).alias("row_key")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless its owner chose a size.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _PORTION_BYTES)
+
+
 def per_text(function: Callable, returns: str) -> Callable[..., Column]:
     """An Arrow UDF that calls `function` with each row's values, the first of which is a whole text."""
+    bound_batches(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

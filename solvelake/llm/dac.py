@@ -50,7 +50,7 @@ def best_widths(ids: np.ndarray) -> list[int]:
 
 
 def write(stream: pa.NativeFile, doc_ids: pa.Array, offsets: np.ndarray, ids: np.ndarray) -> None:
-    """Write documents whose unsigned 32-bit `ids` lie between consecutive `offsets`."""
+    """Write documents whose unsigned `ids`, of up to 32 bits, lie between consecutive `offsets`."""
     widths, shape, parts = best_widths(ids), [], []
     for level, width in enumerate(widths, 1):
         shape += [width, len(ids)]

@@ -30,6 +30,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     The ids are those of the SentencePiece library, without begin or end marks. A null or empty text
     has none. Only a text that holds U+2581, the library's own mark for a space, fails the round trip.
     """
+    corpus.bound_batches(docs.sparkSession)
     model = _load(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +51,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     Null and empty lists give an empty text, and control ids give nothing. A null id, or one outside
     the vocabulary, gives the model's sign for the unknown. Bytes that form no character give U+FFFD.
     """
+    corpus.bound_batches(rows.sparkSession)
     model = _load(model_path)
 
     def decode(ids: pa.Array) -> pa.Array:

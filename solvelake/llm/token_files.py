@@ -23,7 +23,16 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from solvelake.llm import corpus, dac
-from solvelake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, portions, row_portions, run_starts
+from solvelake.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    narrowed,
+    offsets_of,
+    portions,
+    row_portions,
+    run_starts,
+)
 from solvelake.llm.word_cache import PORTION_BYTES, WordCache
 from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch
@@ -55,6 +64,7 @@ def write_token_files(
     spark = docs.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
+    corpus.bound_batches(spark)
     vocabulary = _Vocabulary(tokenizer_path)
     texts = docs.select(corpus.doc_id(), corpus.text().alias("text"))
     cores, total = spark.sparkContext.defaultParallelism, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -161,7 +171,7 @@ def _filled_files(batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary, en
         encoded = cache.encode(data, offsets, vocabulary.cuts(data, offsets), vocabulary.encode_words)
         doc_ids.append(rows["doc_id"].take(np.arange(len(rows))))
         lengths.append(encoded.value_lengths().to_numpy() + 1)
-        ids.append(np.insert(encoded.values.to_numpy().view(np.uint32), encoded.offsets.to_numpy()[1:], end_id))
+        ids.append(narrowed(np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)))
         if sum(map(len, ids)) >= size:
             yield pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
             doc_ids, lengths, ids = [], [], []

@@ -80,6 +80,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text, or one without words, has a zero mean and gets the score of the bias alone. Only
     the text is read, so equal texts tie.
     """
+    corpus.bound_batches(docs.sparkSession)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bagger = _Bagger(model.buckets)

@@ -7,11 +7,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from solvelake.llm.arrays import binary_array, list_array
+from solvelake.llm.arrays import binary_array, flat_bytes, list_array
 
-PORTION_BYTES = 6 << 20
-_CACHE_BYTES = 12 << 20
+PORTION_BYTES = 3 << 19
+_CACHE_BYTES = 16 << 20
+_SLOTS = 1 << 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,8 +29,10 @@ class WordCache:
     """Remembers the ids of the words that came first, which include all frequent ones, in bounded memory."""
 
     def __init__(self, max_bytes: int = _CACHE_BYTES) -> None:
-        self._max_bytes = max_bytes
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        # No word has more ids than bytes. Memory is taken only as the arrays fill.
+        self._bytes, self._ids = np.empty(max_bytes, np.uint8), np.empty(max_bytes, np.int32)
+        self._byte_offsets, self._id_offsets = np.zeros(max_bytes + 2, np.int64), np.zeros(max_bytes + 2, np.int32)
+        self._places, self._count = np.zeros(_SLOTS, np.int32), 1
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode_words: Callable[[pa.Array], pa.ListArray]
@@ -39,12 +44,33 @@ class WordCache:
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = cuts
         is_bound[offsets] = True
-        bounds, known = np.flatnonzero(is_bound), len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, bounds)]).dictionary_encode()
-        words, ids = coded.dictionary, self._ids
-        if len(words) > known:
-            ids = pa.concat_arrays([ids, encode_words(words[known:])])
-        if words.total_values_length <= self._max_bytes:
-            self._words, self._ids = words, ids
-        per_word = ids.take(coded.indices[known:])
+        bounds = np.flatnonzero(is_bound)
+        coded = binary_array(data, bounds).dictionary_encode()
+        per_word = self._ids_of(coded.dictionary, encode_words).take(coded.indices)
         return list_array(per_word.values, per_word.offsets.to_numpy()[np.searchsorted(bounds, offsets)])
+
+    def _ids_of(self, words: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words. A hash slot points to the first word that took it, or to the empty word."""
+        slots = np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64) % _SLOTS
+        places, held = self._places[slots], slice(self._count + 1)
+        found = binary_array(self._bytes, self._byte_offsets[held]).take(places)
+        known = list_array(self._ids, self._id_offsets[held]).take(places)
+        is_new = np.asarray(pc.not_equal(found, words))
+        if not is_new.any():
+            return known
+        fresh = words.filter(is_new)
+        ids = encode_words(fresh)
+        self._remember(fresh, ids, slots[is_new])
+        source = np.where(is_new, len(words) - 1 + np.cumsum(is_new), np.arange(len(words)))
+        return pa.concat_arrays([known, ids]).take(source)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, slots: np.ndarray) -> None:
+        (data, offsets), added = flat_bytes(words), slice(self._count, self._count + len(words) + 1)
+        used_bytes, used_ids = self._byte_offsets[self._count], self._id_offsets[self._count]
+        if used_bytes + len(data) > len(self._bytes):
+            return
+        self._bytes[used_bytes:][: len(data)], self._ids[used_ids:][: len(ids.values)] = data, ids.values
+        self._byte_offsets[added], self._id_offsets[added] = used_bytes + offsets, used_ids + ids.offsets.to_numpy()
+        free = np.flatnonzero(self._places[slots] == 0)
+        self._places[slots[free]] = self._count + free
+        self._count += len(words)
