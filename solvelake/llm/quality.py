@@ -9,12 +9,13 @@ mean of these chances, weighted by the lines' lengths.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvelake.llm import corpus
@@ -27,6 +28,7 @@ _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _PROSE_MAR
 _BYTE_CLASSES = tuple(kind.encode() for kind in (string.ascii_uppercase, string.digits, _PROSE_MARKS, _SYMBOLS))
 _LINE_FEATURES = 2 * len(_BYTE_CLASSES) + 9
 _PORTION_BYTES = 1 << 20
+_LINES_PER_STEP = 1 << 15
 _MAX_LOG_ODDS = 30
 _DOCS_PER_CHAIN = 3
 
@@ -42,33 +44,14 @@ class Lines:
     @staticmethod
     def of(texts: list[bytes]) -> Lines:
         """Measure shape, not vocabulary: classes of characters, lengths, and repetition."""
-        rows = []
-        for number, text in enumerate(texts):
-            seen = set()
-            for line in filter(None, map(bytes.strip, text.splitlines())):
-                words = line.split()
-                repeats = (len(words) - len(set(words)), sum(map(eq, words, words[1:])), line in seen)
-                outside = [len(line.translate(None, kind)) for kind in _BYTE_CLASSES]
-                rows.append((number, len(line), len(words), line[-1] in b".?", line[:1].islower(), *repeats, *outside))
-                seen.add(line)
-        table = np.array(rows, float).reshape(-1, 8 + len(_BYTE_CLASSES)).T
+        table = np.fromiter(_line_counts(texts), (np.float32, 8 + len(_BYTE_CLASSES))).T
         text, length, words, is_closed, opens_low, reused, doubled, is_seen = table[:8]
-        shares = 1 - table[8:] / length
+        shares = table[8:] / length
         sizes = (np.log(length) / 8, np.minimum(length / words, 24) / 12)
         repetition = (reused / words, doubled / words, np.sqrt(doubled / words), is_seen)
         features = np.stack([*shares, *np.sqrt(shares), *sizes, *repetition, is_closed, opens_low, words == 1], axis=1)
         return Lines(text.astype(np.int64), length, features)
 
-    def inputs(self, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the score of each line weighs, and what its bond to the line above weighs, within each chain."""
-        has_above = ~run_starts(chain)[:, None]
-        has_below = np.roll(has_above, -1)
-        above = np.where(has_above, np.roll(self.features, 1, axis=0), self.features)
-        below = np.where(has_below, np.roll(self.features, -1, axis=0), self.features)
-        ones = np.ones((len(chain), 1))
-        contrast = np.abs(self.features - above)
-        return np.hstack([ones, self.features, above, below]), np.hstack([ones, contrast]) * has_above
-
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -80,14 +63,23 @@ class QualityModel:
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The `score` and `line_scores` of each text."""
         lines = Lines.of(texts.to_pylist())
-        line_inputs, bond_inputs = lines.inputs(lines.text)
-        good, _ = marginals(line_inputs @ self.line_weights, bond_inputs @ self.bond_weights)
+        good, _ = marginals(*self._potentials(lines))
         total, weighted = (np.bincount(lines.text, lines.length * share, len(texts)) for share in (1, good))
         per_line = list_array(good.astype(np.float32), offsets_of(np.bincount(lines.text, minlength=len(texts))))
         # Rounding removes the trace that a text's neighbours in the batch leave in the last digits.
         scores = (weighted / np.maximum(total, 1)).round(12)
         return pa.StructArray.from_arrays([scores, per_line], ["score", "line_scores"])
 
+    def _potentials(self, lines: Lines) -> np.ndarray:
+        """The scores and bonds of all lines, a bounded number at a time."""
+        potentials = np.empty((2, len(lines.text)))
+        for start in range(0, len(lines.text), _LINES_PER_STEP):
+            near = slice(max(0, start - 1), start + _LINES_PER_STEP + 1)
+            line_inputs, bond_inputs = _inputs(lines.features[near], lines.text[near])
+            found = np.array([line_inputs @ self.line_weights, bond_inputs @ self.bond_weights])
+            potentials[:, start : start + _LINES_PER_STEP] = found[:, start - near.start :][:, :_LINES_PER_STEP]
+        return potentials
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -109,7 +101,7 @@ def fit_quality_model(
     texts = sample["text"].cast(pa.large_binary()).to_pylist()
     line_counts = np.cumsum([len(text.splitlines()) for text in texts])
     lines = Lines.of(texts[: np.searchsorted(line_counts, max_lines, "right")])
-    line_inputs, bond_inputs = lines.inputs(lines.text // _DOCS_PER_CHAIN)
+    line_inputs, bond_inputs = _inputs(lines.features, lines.text // _DOCS_PER_CHAIN)
     is_good = sample["label"].to_numpy()[lines.text]
     agrees = is_good == np.roll(is_good, 1)
     model = QualityModel(np.zeros(1 + 3 * _LINE_FEATURES), np.zeros(1 + _LINE_FEATURES))
@@ -131,12 +123,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null, empty or blank text has no lines and scores 0. Only the text is read, so equal texts tie.
     """
-    return corpus.with_fields(docs, _judged(model))
+    return corpus.with_fields(docs, _judged(model, docs.sparkSession))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """The documents that score at least `threshold`, with their columns unchanged."""
-    return docs.filter(_judged(model)["score"] >= threshold)
+    return docs.filter(_judged(model, docs.sparkSession)["score"] >= threshold)
 
 
 def marginals(scores: np.ndarray, bonds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +147,26 @@ def marginals(scores: np.ndarray, bonds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.minimum(joint[0, 1] + joint[1, 1], 1), joint[0, 0] + joint[1, 1]
 
 
+def _line_counts(texts: list[bytes]) -> Iterator[tuple]:
+    for number, text in enumerate(texts):
+        seen = set()
+        for line in filter(None, map(bytes.strip, text.splitlines())):
+            words = line.split()
+            repeats = (len(words) - len(set(words)), sum(map(eq, words, words[1:])), line in seen)
+            classes = [len(line) - len(line.translate(None, kind)) for kind in _BYTE_CLASSES]
+            yield number, len(line), len(words), line[-1] in b".?", line[:1].islower(), *repeats, *classes
+            seen.add(line)
+
+
+def _inputs(features: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the score of each line weighs, and what its bond to the line above weighs, within each chain."""
+    has_above = ~run_starts(chain)[:, None]
+    above = np.where(has_above, np.roll(features, 1, axis=0), features)
+    below = np.where(np.roll(has_above, -1), np.roll(features, -1, axis=0), features)
+    ones = np.ones((len(chain), 1))
+    return np.hstack([ones, features, above, below]), np.hstack([ones, np.abs(features - above)]) * has_above
+
+
 def _running_products(matrices: np.ndarray) -> np.ndarray:
     """All prefix products of 2 x 2 matrices along the last axis, up to scale, in a logarithmic number of steps."""
     count = matrices.shape[-1]
@@ -171,7 +183,9 @@ def _times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return product / product.sum(axis=(0, 1))
 
 
-def _judged(model: QualityModel) -> Column:
+def _judged(model: QualityModel, spark: SparkSession) -> Column:
+    corpus.bound_batches(spark)
+
     def judge(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.judge(portion) for portion in text_portions(texts, _PORTION_BYTES)])
 
