@@ -159,10 +159,15 @@ def _best(left: np.ndarray, right: np.ndarray, estimate: np.ndarray) -> tuple[np
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs whose full sets reach the threshold."""
-    ends = (F.least("node", "partner").alias("node"), F.greatest("node", "partner").alias("partner"))
+    """The distinct pairs whose full sets reach the threshold.
+
+    One text may be the partner of very many. It is joined last, when the pairs carry a text and
+    adaptive execution sees their true weight.
+    """
+    either_way = pairs.groupBy(F.least("node", "partner"), F.greatest("node", "partner"))
+    pairs = either_way.agg(F.max("node").alias("node"), F.min("partner").alias("partner"))
     texts = candidates.select("node", "text")
-    pairs = lookup(pairs.select(*ends).distinct(), texts, ["node"], "inner")
+    pairs = lookup(pairs, texts, ["node"], "inner")
     pairs = lookup(pairs, texts.toDF("partner", "partner_text"), ["partner"], "inner")
     confirms = corpus.per_text(similarity.confirms, "boolean")
     return pairs.filter(confirms("text", "partner_text")).select("node", "partner")
