@@ -69,8 +69,9 @@ def find_benchmark_items(
     """One row per document and item of `benchmark` (`item_id`, `text`) that it holds.
 
     Gives `doc_id`, `item_id`, `coverage` (the share of the item's tokens), `reparameterised`
-    (whether any slot value differs) and `row_key`. Case and punctuation are ignored. The benchmark's
-    windows are broadcast if they measure at most `broadcast_bytes`, and shuffled otherwise.
+    (whether any slot value differs) and `row_key`. Punctuation is ignored, and so is a change to
+    lower, upper or title case. The benchmark's windows are broadcast if they measure at most
+    `broadcast_bytes`, and shuffled otherwise.
     """
     with Scratch(docs.sparkSession, "templates") as scratch:
         wanted = scratch.stage(_item_windows(benchmark, rule), "item-windows")
@@ -130,42 +131,55 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """Every window of the given widths: where it is `at`, from 1, its `hash`, and its `tokens` and `template`."""
+    """Every window of the given widths: where it is `at`, from 1, its `tokens`, `template` and two hashes.
+
+    A window `is_telling` if at most half of it is placeholders. Its `hash` is then that of its
+    template. Any other would match every table of numbers, so it goes by its `word_hash`.
+    """
     width, at, count = F.col("width"), F.col("at"), F.size("template")
     sized = templates.withColumn("width", F.explode(F.lit(widths)))
     placed = sized.withColumn("at", F.explode(F.when(count >= width, F.sequence(F.lit(1), count - width + 1))))
-    parts = (F.when(width > step, F.get("template", at + step - 1)) for step in range(max(widths)))
+
+    def parts(name: str) -> list[Column]:
+        found = [F.get(name, at + (step - 1)) for step in range(max(widths))]
+        return [part if step < min(widths) else F.when(width > step, part) for step, part in enumerate(found)]
+
+    is_telling = 2 * sum(F.when(_is_slot(part), 1).otherwise(0) for part in parts("template")) <= width
+    word_hash = F.xxhash64(F.lower(F.array_join(F.slice("tokens", at, width), " ")))
     return placed.withColumns(
-        {"hash": F.xxhash64(*parts), "tokens": F.slice("tokens", at, width), "template": F.slice("template", at, width)}
+        {
+            "is_telling": is_telling,
+            "word_hash": word_hash,
+            "hash": F.when(is_telling, F.xxhash64(*parts("template"))).otherwise(word_hash),
+            "tokens": F.slice("tokens", at, width),
+            "template": F.slice("template", at, width),
+        }
     )
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The windows to look for. Each item is also read in lower and upper case, where it shows no names."""
+    """The windows to look for. Each item is also read in lower, upper and title case, which change its names."""
     text = corpus.text()
     item = F.struct(F.col("item_id").cast("bigint").alias("item_id"), F.xxhash64(text).alias("text_hash"))
-    readings = F.explode(F.array(text, F.lower(text), F.upper(text)))
+    readings = F.explode(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
     templates = _with_template(benchmark.select(item.alias("item"), readings.alias("text")))
     templates = templates.withColumn("item_size", F.size("template"))
     windows = _windows(templates, list(range(min(rule.min_tokens, rule.window), rule.window + 1)))
-    is_telling = 2 * F.size(F.filter("template", _is_slot)) <= F.col("width")
     windows = windows.filter(F.col("width") == F.least("item_size", F.lit(rule.window)))
     return windows.select(
-        "hash",
+        F.explode(F.array("hash", "word_hash")).alias("hash"),
         "item",
         "item_size",
         F.col("at").alias("item_at"),
         _words().alias("item_words"),
         F.col("template").alias("item_template"),
-        is_telling.alias("is_telling"),
     ).distinct()
 
 
 def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     """Group the matching windows by their shift between item and document, and check each group's slots."""
-    # Equal hashes prove nothing yet. And a window that is mostly placeholders needs the very same values.
-    # As a filter this would move into the join, which would then cut out every window, matching or not.
-    is_equal = F.expr("template = item_template AND (is_telling OR words = item_words)")
+    # Rules out hash collisions. As a filter it would move into the join, which would then cut out every window.
+    is_equal = F.expr("if(is_telling, template = item_template, words = item_words)")
     tokens = matches.withColumn("words", _words()).select(
         "row_key",
         "item",
@@ -199,4 +213,4 @@ def _words() -> Column:
 
 
 def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
+    return token.startswith("<")

@@ -21,6 +21,7 @@ LEAKS = {
     26: (f"{prose('long', 20_000)} {QUESTION}", [1], False),
     27: (ITEMS[6][1], [6], False),
     28: (prose("unnamed", 3), [], False),
+    29: (f"{QUESTION} {prose('item', 5)}".title(), [1, 7], False),
 }
 CLEAN = {
     **dict(enumerate(ODD_TEXTS)),
