@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch, stage
-from solvelake.sources import files
+from solvelake.sources.files import literal_path, qualified, touch, write_from_task
 from solvelake.sources.warehouse import table_name
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -102,13 +102,13 @@ def unpack_inbox(csv_files: DataFrame, folder: str, datasets: Sequence[str] = ()
     """
     spark = csv_files.sparkSession
     datasets = datasets or [row.dataset for row in csv_files.select("dataset").dropna().distinct().collect()]
-    folders = {dataset: f"{files.qualified(spark, folder)}/{table_name(dataset)}" for dataset in sorted(datasets)}
+    folders = {dataset: f"{qualified(spark, folder)}/{table_name(dataset)}" for dataset in sorted(datasets)}
     for path in folders.values():
-        files.touch(spark, f"{path}/_FOLDER")
+        touch(spark, f"{path}/_FOLDER")
 
     def write(rows: Iterator[Row]) -> None:
         for dataset, file_id, content in rows:
-            files.write_from_task(f"{folders[dataset]}/{file_id}.csv", content)
+            write_from_task(f"{folders[dataset]}/{file_id}.csv", content)
 
     contents = csv_files.filter(F.col("dataset").isin(*folders) & (F.col("content") != ""))
     contents.select("dataset", "file_id", F.col("content").cast("binary")).foreachPartition(write)
@@ -124,7 +124,7 @@ def _records(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """The `source_file`, `offset` and text of every non-empty `record`, without its line end."""
     line = F.col("value")
     has_quote, quoting = line.contains('"'), Observation()
-    lines = spark.read.text(files.literal_path(folder), lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_id"),

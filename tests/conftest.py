@@ -50,7 +50,10 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, so that tasks cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(scratch)
+        session = build_session("local[*]", settings)
     yield session
     session.stop()
 
