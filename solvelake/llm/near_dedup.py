@@ -3,10 +3,10 @@
 Exact copies are first folded into one node. Every band bucket is then cut into blocks of bounded
 size, and a task compares the sketches of two blocks at a time, in two sweeps:
 
-1. Each block meets the bucket's first block, and each node keeps only its two best partners. This
-   takes linear work, and joins up even a huge group of near copies.
-2. In the buckets that still span several components, the nodes outside the largest one meet all
-   others. So no candidate that could join two components is left out.
+1. In a few bands, each block meets the bucket's first block, and each node keeps only its two best
+   partners. This takes linear work, and joins up even a huge group of near copies.
+2. In all buckets that still span several components, the nodes outside the largest one meet all
+   others, unless they provably have no link there. So no candidate that matters is left out.
 
 Only pairs that pass the sketches ever become rows or have their texts fetched.
 """
@@ -28,6 +28,7 @@ from solvelake.operators.graphs import connected_components
 from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch, stage
 
+_FIRST_SWEEP_BANDS = 8
 _PAIRS_PER_STEP = 1 << 15
 _PAIR = "node long, partner long, estimate double"
 
@@ -68,17 +69,19 @@ def _components(
     docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_size: int, scratch: Scratch
 ) -> DataFrame:
     """The `component` of every `node` that has a near copy."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
     members = scratch.stage(lookup(entries, shared, ["bucket"], "inner"), "members")
     candidates = scratch.stage(_with_texts(nodes.join(members, "node", "left_semi"), docs, similarity), "candidates")
-    sketches = candidates.select("node", "n_shingles", "sketch")
+    sketches = candidates.drop("text")
 
-    proposed = _compare(_first_sweep(members, block_size).join(sketches, "node"), similarity, best_only=True)
+    blocks = _first_sweep(members.filter(F.col("band") < _FIRST_SWEEP_BANDS), block_size)
+    proposed = _compare(blocks.join(sketches, "node"), similarity, best_only=True)
     best = proposed.groupBy("node", F.col("partner") < F.col("node"))
     best = best.agg(F.max(F.struct("estimate", "partner"))["partner"].alias("partner"))
     components = connected_components(_confirmed(best, candidates, similarity))
 
+    members = _without_loners(members, candidates, similarity, block_size)
     blocks = _second_sweep(members, components, block_size, scratch)
     remaining = _compare(blocks.join(sketches, "node"), similarity, best_only=False)
     return connected_components(_confirmed(remaining, candidates, similarity).union(components))
@@ -88,7 +91,7 @@ def _with_texts(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     """The `text` and `sketch` of each node."""
     texts = docs.select(corpus.text_digest(), corpus.text_bytes().alias("text")).dropDuplicates(["digest"])
     sketch = corpus.per_text(similarity.sketch, "binary")("text")
-    return texts.join(nodes, "digest").select("node", "n_shingles", "text", sketch.alias("sketch"))
+    return texts.join(nodes, "digest").select("node", "n_shingles", "buckets", "text", sketch.alias("sketch"))
 
 
 def _first_sweep(members: DataFrame, block_size: int) -> DataFrame:
@@ -99,13 +102,30 @@ def _first_sweep(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Clear crowded buckets of the nodes that have too many shingles of their own to be linked in them.
+
+    Pages that fill one template with different words are of this kind.
+    """
+    crowded = members.filter(F.col("size") > block_size)
+    if crowded.isEmpty():
+        return members
+    hashes = corpus.per_text(lambda text: similarity.hashes(text).view(np.int64), "array<long>")("text")
+    shingles = candidates.join(crowded, "node", "left_semi").select("node", "n_shingles", F.explode_outer(hashes))
+    owner = (F.min(name).alias(name) for name in ("node", "n_shingles"))
+    owners = shingles.groupBy("col").agg(F.count("*").alias("owners"), *owner)
+    own = owners.filter(F.col("owners") == 1).groupBy("node", "n_shingles").count()
+    loners = own.filter(100 * F.col("count") > (100 - similarity.percent) * F.col("n_shingles"))
+    return members.filter(F.col("size") <= block_size).unionByName(crowded.join(loners, "node", "left_anti"))
+
+
 def _second_sweep(members: DataFrame, components: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
     """Deal the largest component of each divided bucket into closed blocks, and the rest into open ones."""
     members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = scratch.stage(members, "labelled-members")
-    counts = members.groupBy("bucket", "size", "component").count()
-    largest = counts.groupBy("bucket", "size").agg(F.max(F.struct("count", "component")).alias("largest"))
-    divided = largest.filter(F.col("largest.count") < F.col("size")).drop("size")
+    members = scratch.stage(members.select("bucket", "node", "component"), "labelled-members")
+    counts = members.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = counts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+    divided = buckets.filter(F.col("largest.count") < F.col("size"))
     closed_blocks = F.ceil(F.col("largest.count") / block_size)
     open_blocks = F.ceil((F.col("size") - F.col("largest.count")) / block_size)
     is_closed = F.col("component") == F.col("largest.component")
@@ -125,7 +145,8 @@ def _compare(members: DataFrame, similarity: Similarity, best_only: bool) -> Dat
     tiles = members.withColumn("met", F.explode(F.sequence(F.lit(0), met - 1))).groupBy(
         "bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high")
     )
-    tiles = tiles.agg(F.collect_list(F.struct("block", "node", "component", "n_shingles", "sketch")).alias("members"))
+    member = F.struct("block", "node", "component", "n_shingles", "sketch", "buckets")
+    tiles = tiles.agg(F.collect_list(member).alias("members"))
     return tiles.mapInArrow(partial(_compare_tiles, similarity=similarity, best_only=best_only), _PAIR)
 
 
@@ -136,6 +157,8 @@ def _compare_tiles(
         members, tile = tiles["members"].flatten(), tiles["members"].value_parent_indices().to_numpy()
         block, node, component, size = (members.field(index).to_numpy() for index in range(4))
         sketches = flat_bytes(members.field("sketch"))[0].view(np.uint64).reshape(len(members), -1)
+        buckets = members.field("buckets").flatten().to_numpy().reshape(len(members), -1)
+        band = (buckets == tiles["bucket"].to_numpy()[tile, None]).argmax(axis=1)
         lows = np.flatnonzero(block == tiles["low"].to_numpy()[tile])
         highs = np.flatnonzero(block == tiles["high"].to_numpy()[tile])
         high_counts = np.bincount(tile[highs], minlength=len(tiles))
@@ -146,6 +169,9 @@ def _compare_tiles(
             left, right = left[wanted], right[wanted]
             odd_bits = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1)
             estimate, passes = similarity.estimate(odd_bits, size[left], size[right])
+            if not best_only:
+                # A pair meets in every band that it shares, and is reported from the first.
+                passes[passes] = (buckets[left[passes]] == buckets[right[passes]]).argmax(axis=1) == band[left[passes]]
             pairs = node[left[passes]], node[right[passes]], estimate[passes]
             yield pa.record_batch(list(_best(*pairs) if best_only else pairs), names=["node", "partner", "estimate"])
 

@@ -46,7 +46,7 @@ class Similarity:
 
     def signature(self, text: bytes) -> tuple[int, np.ndarray]:
         """The size of the text's set, and its bucket in every band; none if the set is empty."""
-        hashes = self._hashes(text).astype(np.uint32)
+        hashes = self.hashes(text).astype(np.uint32)
         if not len(hashes):
             return 0, np.empty(0, np.int64)
         steps = range(0, len(hashes), _SHINGLES_PER_STEP)
@@ -55,7 +55,7 @@ class Similarity:
 
     def sketch(self, text: bytes) -> bytes:
         """The parity bitmap of the text's bottom-k MinHash sample."""
-        bits = (mix(self._hashes(text)[: self.sketch_bits]) % self.sketch_bits).astype(np.int64)
+        bits = (mix(self.hashes(text)[: self.sketch_bits]) % self.sketch_bits).astype(np.int64)
         return np.packbits(np.bincount(bits, minlength=self.sketch_bits) & 1).tobytes()
 
     def estimate(self, odd_bits: np.ndarray, sizes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +84,7 @@ class Similarity:
         shared = len(shingles & others)
         return shared > 0 and 100 * shared >= self.percent * (len(shingles) + len(others) - shared)
 
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
-    def _hashes(self, text: bytes) -> np.ndarray:
+    def hashes(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of the text's distinct shingles."""
         words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
         width = min(self.shingle_words, len(words))
@@ -97,3 +93,7 @@ class Similarity:
             hashes = hashes * GOLDEN + words[skip : skip + len(hashes)]
         hashes = np.sort(mix(hashes))
         return hashes[run_starts(hashes)]
+
+    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
+        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))

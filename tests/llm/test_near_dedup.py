@@ -11,6 +11,7 @@ import pytest
 from solvelake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from solvelake.llm.odd_sketch import Similarity
 from tests.llm.support import ODD_TEXTS, documents, with_clutter, words
+from tests.support import measured_work
 
 
 def shingles(text) -> set:
@@ -84,3 +85,15 @@ def test_dropping_keeps_one_whole_row_per_group(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4, 9]
+
+
+@pytest.mark.parametrize("own_words", [1, 22], ids=["near copies", "one template"])
+def test_a_crowd_of_similar_texts_costs_linear_work(spark, own_words):
+    shuffled = []
+    for size in (200, 800):
+        rows = [(number, " ".join(words("shared", 100) + words(number, own_words))) for number in range(size)]
+        with measured_work(spark) as work:
+            groups = near_duplicate_groups(documents(spark, rows), Similarity(85), block_size=4)
+        assert groups.filter("kept").count() == (1 if own_words == 1 else size)
+        shuffled.append(sum(map(sum, work.shuffled_per_task)))
+    assert shuffled[1] < 5 * shuffled[0]
