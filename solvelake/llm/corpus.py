@@ -21,6 +21,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+ROW_KEY_TYPE = "struct<doc_id:bigint, text_hash:bigint>"
+
 _PORTION_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -59,7 +61,8 @@ def text_digest() -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even where `doc_id` is null or repeated. Rows of equal id and text share it."""
-    return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash")).alias("row_key")
+    # The cast gives the type that the key has when read back from Parquet, so that joins need no further shuffle.
+    return F.struct(doc_id(), F.xxhash64(text_bytes())).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -107,8 +110,9 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame, result: Cal
 def one_row_per_key(docs: DataFrame, row_keys: DataFrame) -> DataFrame:
     """One document for each `row_key` that is listed, with its columns unchanged."""
     name = _unused_name()
-    distinct = docs.withColumn(name, row_key()).dropDuplicates([name])
-    return distinct.join(row_keys.select(F.col("row_key").alias(name)), name, "left_semi").drop(name)
+    listed = row_keys.select(F.col("row_key").alias(name)).distinct()
+    # A semi join would be moved ahead of the deduplication, and the texts shuffled for each of the two.
+    return docs.withColumn(name, row_key()).dropDuplicates([name]).join(listed, name).drop(name)
 
 
 def without_keys(docs: DataFrame, row_keys: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _SPACE_RUN = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _RECORD_OVERHEAD = 200
 _BUCKETS_PER_TASK = 8
 
-_IDENTITY = "record long, row_key struct<doc_id:long, text_hash:long>, text_sha256 string"
+_IDENTITY = f"record long, row_key {corpus.ROW_KEY_TYPE}, text_sha256 string"
 _SPILLED = f"{_IDENTITY}, hash long, n_bytes long, copies long, content binary, delegate long"
 _VERDICT = f"{_IDENTITY}, keep_id long, group_size long, kept boolean"
 
@@ -40,6 +40,8 @@ def duplicate_groups(docs: DataFrame, bucket_bytes: int = 32 << 20) -> DataFrame
     Gives per row `doc_id`, `keep_id` (the least id of its group), `group_size`, `kept`,
     `text_sha256` (of the normalised text) and `row_key`. Exactly one row of each group is kept,
     also among repeated rows. A null id comes after all others, and null texts join the empty ones.
+    Texts of any length are compared whole. Other columns are ignored, and no rows give no rows.
+
     `bucket_bytes` bounds the content that a task holds in one table; a few larger texts always fit.
     """
     content = F.regexp_replace(corpus.text(), _SPACE_RUN, " ").cast("binary")
