@@ -89,6 +89,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
 
     A clean document, like a null or empty one, gets false, no ids, 0 and false. Null, empty and
     repeated items change nothing; an item with a null id marks documents, but is not listed.
+    Long texts are searched whole, and rows that share an id or lack one are each judged by their own
+    text. All rows stay, and columns with those names are replaced.
     """
     found = find_benchmark_items(docs, benchmark, rule).groupBy("row_key")
     found = found.agg(

@@ -29,6 +29,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     The ids are those of the SentencePiece library, without begin or end marks. A null or empty text
     has none. Only a text that holds U+2581, the library's own mark for a space, fails the round trip.
+    Long texts are encoded whole. Null ids and repeated rows stay, other columns are ignored, and no
+    rows give no rows.
     """
     corpus.bound_batches(docs.sparkSession)
     model = _load(model_path)
@@ -46,7 +48,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add the `text` that the column `piece_ids` spells.
+    """Add to every row the `text` that its `piece_ids` spell, in place of any column of that name.
 
     Null and empty lists give an empty text, and control ids give nothing. A null id, or one outside
     the vocabulary, gives the model's sign for the unknown. Bytes that form no character give U+FFFD.

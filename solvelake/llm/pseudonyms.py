@@ -53,7 +53,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are those of `PATTERNS`. Card numbers keep their first digit and pass the Luhn check,
     IBANs keep their country and pass theirs, and phone numbers keep their country code. A date from
     1900 to 2099 becomes another, the same in every notation. E-mail addresses keep their top-level
-    domain. What fails validation stays as it is. A null text becomes empty.
+    domain. What fails validation stays as it is. A null text becomes empty, and a long one is read
+    whole. All rows stay, repeated ones too, and columns with those names are replaced.
 
     Whoever has `key` can undo the change. Names and postal addresses are not looked for.
     """

@@ -122,6 +122,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 to 1, and `line_scores`, each non-blank line's chance of being good.
 
     A null, empty or blank text has no lines and scores 0. Only the text is read, so equal texts tie.
+    Every line of a long text counts. All rows stay, and columns with those names are replaced.
     """
     return corpus.with_fields(docs, _judged(model, docs.sparkSession))
 

@@ -68,6 +68,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     Adds `clean_text`, `n_removed` (sentences) and `removed_spans`, the removed runs
     as half-open character ranges. A text too short for a span stays, and a null text becomes empty.
+    Long texts are read whole, columns with those names are replaced, and no rows give no rows.
     """
     hashed = corpus.per_text(lambda text: _hash_spans(text, rule), _SPANS)(corpus.text())
     with Scratch(docs.sparkSession, "sentence-spans") as scratch:

@@ -59,7 +59,8 @@ def write_token_files(
     Gives the manifest: `file`, `start`, `n_tokens` and `n_documents`. Documents are in ascending
     order of `doc_id`, nulls last; rows with one id all stay, in a fixed order. A null or empty text
     is just the end id. A file is closed once it holds `file_tokens`, and never splits a document.
-    A task takes about `task_bytes` of text at most. `folder` must not exist yet.
+    A task takes about `task_bytes` of text at most. `folder` must not exist yet. Other columns are
+    ignored, and no rows give an empty manifest and no file.
     """
     spark = docs.sparkSession
     if exists(spark, folder):

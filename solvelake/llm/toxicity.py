@@ -78,7 +78,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that the text is toxic.
 
     A null text, or one without words, has a zero mean and gets the score of the bias alone. Only
-    the text is read, so equal texts tie.
+    the text is read, so equal texts tie. Every word of a long text counts. All rows stay, and a
+    column named `score` is replaced.
     """
     corpus.bound_batches(docs.sparkSession)
 

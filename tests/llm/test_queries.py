@@ -82,9 +82,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert sorted(row.doc_id for row in encoded if row.round_trip) == list(range(40))
 
 
-def test_the_encoding_stage_takes_any_documents(spark):
-    docs = with_clutter(documents(spark, [(None, None), (1, "a"), (1, "a")]))
-    assert sorted(row.n_pieces for row in corpus_pipeline.encode(spark, docs, "unused").collect()) == [0, 1, 1]
+@pytest.mark.parametrize(
+    "name, kept_ids",
+    [
+        ("quality", [None, 3, 3, 4, 5]),
+        ("exact_dedup", [None, 1, 3, 5]),
+        ("near_dedup", [None, 1, 2, 3, 5]),
+        ("decontamination", [None, 1, 2, 3, 3, 4, 5]),
+        ("sentencepiece", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, samples, name, kept_ids):
+    same, function = prose("same", 9), dict(corpus_pipeline.STAGES)[name]
+    rows = [(None, prose("no id", 9)), (1, None), (2, ""), (3, same), (3, same), (4, same), (5, prose("long", 5000))]
+    docs = with_clutter(documents(spark, rows).withColumn("lang", F.lit(None).cast("string")), "kept", "score")
+    assert Counter(row.doc_id for row in function(spark, docs, f"{samples}/sf0.01").collect()) == Counter(kept_ids)
 
 
 def test_the_command_line_writes_a_querys_result(spark, tmp_path):
