@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables.
-All but the last give a subset of the rows that they got, with the columns unchanged. Null and blank
-texts go at the first stage, repeated rows at the second, and no rows give no rows.
+All but the last give a subset of the rows that they got, with all columns unchanged, whatever their
+names. Every stage reads whole texts and only `doc_id` and `text`, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -21,27 +21,39 @@ from solvelake.runtime import Scratch, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a line model, fitted on the corpus's labelled documents, finds good."""
+    """Keep the documents that a line model, fitted on the corpus's labelled documents, finds good.
+
+    Null and blank texts go. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the least id."""
+    """Of texts that differ in white space at most, keep the one with the least id.
+
+    Null texts count as empty, null ids come last, and of repeated rows one stays.
+    """
     return drop_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the least id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the least id.
+
+    Texts without words all stay, null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or with other values."""
+    """Drop the documents that hold a benchmark item, word for word or with other values.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's SentencePiece ids, and whether they decode to its text."""
+    """Give each document's SentencePiece ids, and whether they decode to its text. A null text has no ids."""
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
