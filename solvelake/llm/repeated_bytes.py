@@ -9,7 +9,7 @@ that equal windows always meet in one task, where shard transforms are merged in
    Each shard of them is transformed, and the transforms are merged. Intervals of long common
    prefixes hold the windows that agree in all their whole symbols; the 8 bytes left over decide.
 3. The stretches of a very frequent anchor are salted over many tasks. Each task then also reports
-   one 128-bit digest per distinct window, and windows that two tasks report are repeats as well.
+   its intervals, by a 128-bit digest. Where two tasks report one, the left-over bytes decide again.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from solvelake.llm import bwt, corpus
-from solvelake.llm.arrays import GOLDEN, merge_spans, offsets_of, ranges, run_starts, without_spans
+from solvelake.llm.arrays import GOLDEN, merge_spans, narrowed, offsets_of, ranges, run_starts, without_spans
 from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch, stage
 
@@ -39,7 +39,15 @@ _WINDOWS_PER_STEP = 1 << 20
 _PLACE_BITS = 24
 
 _STRETCH = "array<struct<anchor:long, salt:int, content:binary, anchor_offset:int, starts:array<int>>>"
-_FOUND = pa.schema({"node": pa.int64(), "start": pa.int32(), "end": pa.int32(), "window": pa.binary()})
+_FOUND = pa.schema(
+    {
+        "node": pa.int64(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "core": pa.binary(),
+        "windows": pa.list_(pa.struct({"before": pa.int8(), "rest": pa.int64()})),
+    }
+)
 _CLEANED = "kept_bytes binary, removed_spans array<struct<start:int, end:int>>"
 
 
@@ -61,7 +69,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, group_size: int =
         stretches = _shared_stretches(docs, nodes, window, group_size)
         grouped = stretches.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
         found = grouped.mapInArrow(partial(_find_repeats, window=window), from_arrow_schema(_FOUND))
-        spans = _all_spans(nodes, scratch.stage(found, "found"))
+        spans = _all_spans(nodes, scratch.stage(found, "found"), window, scratch)
         spans = spans.groupBy("node").agg(F.collect_list(F.array("start", "end")).alias("spans"))
         removals = stage(spans.join(nodes, "node").select("digest", "spans"), "repeated-spans")
     clean = corpus.per_text(_clean, _CLEANED)
@@ -90,13 +98,18 @@ def _shared_stretches(docs: DataFrame, nodes: DataFrame, window: int, group_size
     return texts.join(wanted, "digest").select("node", F.inline_outer(cut("text", "salts")))
 
 
-def _all_spans(nodes: DataFrame, found: DataFrame) -> DataFrame:
+def _all_spans(nodes: DataFrame, found: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """The repeats within one merge, those between the merges of a salted anchor, and whole copied texts."""
-    reported = found.filter(F.col("window").isNotNull())
-    twice = reported.groupBy("window").count().filter(F.col("count") > 1)
-    between = lookup(reported.filter(F.col("node").isNotNull()), twice, ["window"], "left_semi")
+    cores = _recurring(found.filter(F.col("core").isNotNull()), ["core"])
+    windows = scratch.stage(cores.select("node", "start", "core", F.inline("windows")), "windows")
+    start = F.col("start") - F.col("before")
+    between = _recurring(windows, ["core", "before", "rest"]).select("node", start, start + window)
     copied = nodes.filter(F.col("copies") > 1).select("node", F.lit(0), "n_bytes")
-    return found.filter(F.col("window").isNull()).union(between).drop("window").union(copied)
+    return found.filter(F.col("core").isNull()).select("node", "start", "end").union(between).union(copied)
+
+
+def _recurring(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup(rows, rows.groupBy(keys).count().filter(F.col("count") > 1), keys, "left_semi")
 
 
 def _stretches(text: bytes, window: int) -> Iterator[tuple[int, bytes, int, list[int]]]:
@@ -153,8 +166,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _repeats_among(stretches: list[dict], window: int) -> pa.RecordBatch:
-    """The repeated spans of `stretches`, and a digest for each distinct window of the salted ones."""
-    owner, place, is_first = _equal_windows(stretches, window)
+    """The repeated spans of `stretches`, and the distinct windows of the salted ones, listed by their core."""
+    owner, place, before, rest, is_first = _equal_windows(stretches, window)
     kind = np.cumsum(is_first) - 1
     is_repeated = np.bincount(kind, np.array([len(stretch["starts"]) for stretch in stretches])[owner])[kind] > 1
     # The windows of a stretch all hold its anchor, so the repeated ones cover a single span.
@@ -162,21 +175,29 @@ def _repeats_among(stretches: list[dict], window: int) -> pa.RecordBatch:
     np.minimum.at(first, owner[is_repeated], place[is_repeated])
     np.maximum.at(last, owner[is_repeated], place[is_repeated])
     rows = [
-        (stretch["node"], *span, None)
+        (stretch["node"], *span, None, None)
         for stretch, low, high in zip(stretches, first.tolist(), last.tolist())
         if high >= 0
         for span in merge_spans((start + low, start + high + window) for start in stretch["starts"])
     ]
-    reported = is_first & np.array([stretch["salt"] is not None for stretch in stretches])[owner]
-    for index, at, settled in zip(*(column[reported].tolist() for column in (owner, place, is_repeated))):
+
+    reported, cores = is_first & np.array([part["salt"] is not None for part in stretches])[owner], defaultdict(list)
+    for index, at, *ends in zip(*(column[reported].tolist() for column in (owner, place + before, before, rest))):
+        cores[index, at].append(tuple(ends))
+    for (index, at), windows in cores.items():
         stretch = stretches[index]
-        digest, start = xxh3_128_digest(stretch["content"][at : at + window]), stretch["starts"][0] + at
-        rows.append((None, None, None, digest) if settled else (stretch["node"], start, start + window, digest))
+        digest = xxh3_128_digest(stretch["content"][at : at + window - _SYMBOL])
+        rows.append((stretch["node"], stretch["starts"][0] + at, None, digest, windows))
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FOUND)))
 
 
-def _equal_windows(stretches: list[dict], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows, equal ones side by side: their stretch, their place in it, and where the content changes."""
+def _equal_windows(stretches: list[dict], window: int) -> tuple[np.ndarray, ...]:
+    """All windows, equal ones side by side.
+
+    A window is a core of whole symbols and 8 more bytes, some `before` the core and the others after
+    it. Gives each window's stretch, its place there, `before`, those 8 bytes, and whether it differs
+    from the window listed ahead of it.
+    """
     core = window // _SYMBOL - 1
     leads = np.array([_SYMBOL + -stretch["anchor_offset"] % _SYMBOL for stretch in stretches])
     sizes = np.array([len(stretch["content"]) for stretch in stretches])
@@ -190,16 +211,15 @@ def _equal_windows(stretches: list[dict], window: int) -> tuple[np.ndarray, np.n
 
     found = []
     for before in range(_SYMBOL):
-        # These windows begin `before` bytes ahead of a symbol, and end with the rest of 8 bytes after their core.
         firsts = (leads + before - 1) // _SYMBOL + 1
         counts = (leads + before + sizes - window) // _SYMBOL + 1 - firsts
         owner, at = np.repeat(np.arange(len(stretches)), counts), ranges(offsets[:-1] + firsts, counts)
         after = np.uint64((1 << 8 * (_SYMBOL - before)) - 1)
-        rest = (words[at - 1] & ~after) | (words[at + core] & after)
-        order = np.lexsort((rest, interval[at]))
-        owner, at = owner[order], at[order]
+        rest = ((words[at - 1] & ~after) | (words[at + core] & after)).view(np.int64)
+        order = np.lexsort((rest, narrowed(interval[at])))
+        owner, at, rest = owner[order], at[order], rest[order]
         place = (at - offsets[owner]) * _SYMBOL - before - leads[owner]
-        found.append((owner, place, run_starts(interval[at], rest[order])))
+        found.append((owner, place, np.full(len(at), before), rest, run_starts(interval[at], rest)))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
