@@ -4,16 +4,21 @@ Both sides are written as templates, with a typed placeholder for every number,
 Hashed windows of the templates are joined. Windows that line up form an alignment, which counts
 only if its slots are consistent: one value of the item stands for one value of the document, and
 the other way round. Everything here is Spark SQL; no Python runs on the executors.
+
+Many items may share a stock phrase, such as an instruction, that many documents hold too. Where it
+is too short to prove an item, it is matched once per document instead of once per item, and then
+handed to the items that the document holds another window of. This loses no finding.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvelake.llm import corpus
+from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch, stage
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -44,6 +49,7 @@ SENTENCE_OPENERS = """
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 _AFTER_DIGITS = chr(ord("9") + 1)
 _BROADCAST_BYTES = 64 << 20
+_ITEM = ("item", "item_size")
 
 
 @dataclass(frozen=True)
@@ -62,6 +68,10 @@ class MatchRule:
     enough_tokens: int = 13
     enough_share: float = 0.75
 
+    def is_enough(self, covered: Column, item_size: Column) -> Column:
+        """Whether that many covered tokens prove an item of that size."""
+        return (covered >= self.enough_tokens) | (covered / item_size >= self.enough_share)
+
 
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), broadcast_bytes: int = _BROADCAST_BYTES
@@ -74,13 +84,18 @@ def find_benchmark_items(
     `broadcast_bytes`, and shuffled otherwise.
     """
     with Scratch(docs.sparkSession, "templates") as scratch:
-        wanted = scratch.stage(_item_windows(benchmark, rule), "item-windows")
+        windows = scratch.stage(_item_windows(benchmark, rule), "item-windows")
+        windows = scratch.stage(_mark_stock_phrases(windows, rule), "marked-windows")
+        stock = windows.filter("is_stock")
+        phrases = stock.select("hash", "is_stock").distinct()
+        wanted = windows.filter(~F.col("is_stock")).unionByName(phrases, allowMissingColumns=True)
         row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        sizes = dict(wanted.groupBy(F.size("item_template")).agg(F.sum(row_bytes)).collect())
+        sizes = dict(windows.groupBy(F.size("item_template")).agg(F.sum(row_bytes)).collect())
         if sum(sizes.values()) <= broadcast_bytes:
             wanted = F.broadcast(wanted)
         templates = _with_template(docs.select(corpus.row_key(), corpus.text().alias("text")))
         matches = _windows(templates, sorted(sizes) or [rule.window]).join(wanted, "hash")
+        matches = _hand_out_stock_phrases(scratch.stage(matches.drop("width", "word_hash"), "matches"), stock)
         return stage(_covered_items(_consistent_alignments(matches, rule), rule), "benchmark-items")
 
 
@@ -178,6 +193,28 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     ).distinct()
 
 
+def _mark_stock_phrases(windows: DataFrame, rule: MatchRule) -> DataFrame:
+    """Add `is_stock`: true for an item's most widely shared windows, as many as together cannot prove it."""
+    sharers = windows.groupBy("hash").agg(F.count_distinct("item").alias("sharers")).filter(F.col("sharers") > 1)
+    shared = lookup(windows, sharers, ["hash"], "inner").groupBy(*_ITEM, "item_at")
+    shared = shared.agg(F.max("sharers").alias("sharers"))
+    commonest = Window.partitionBy(*_ITEM).orderBy(F.desc("sharers"), "item_at")
+    # Every window covers a token more, so no later one can be stock.
+    leading = shared.withColumn("rank", F.row_number().over(commonest)).filter(F.col("rank") < rule.enough_tokens)
+    places = F.sequence("item_at", F.col("item_at") + F.least("item_size", F.lit(rule.window)) - 1)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(commonest))))
+    marks = leading.select(*_ITEM, "item_at", (~rule.is_enough(covered, F.col("item_size"))).alias("is_stock"))
+    return windows.join(marks, [*_ITEM, "item_at"], "left").fillna({"is_stock": False})
+
+
+def _hand_out_stock_phrases(matches: DataFrame, stock: DataFrame) -> DataFrame:
+    """Give each document's matches of `stock` windows to the items that it matches another window of."""
+    direct = matches.filter(~F.col("is_stock"))
+    suspects = lookup(direct.select("row_key", *_ITEM).distinct(), stock, _ITEM, "inner")
+    phrases = matches.filter("is_stock").select("row_key", "hash", "at", "tokens", "template", "is_telling")
+    return direct.unionByName(phrases.join(suspects, ["row_key", "hash"]))
+
+
 def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     """Group the matching windows by their shift between item and document, and check each group's slots."""
     # Rules out hash collisions. As a filter it would move into the join, which would then cut out every window.
@@ -206,7 +243,7 @@ def _covered_items(alignments: DataFrame, rule: MatchRule) -> DataFrame:
         F.size(F.collect_set("place")).alias("covered"), F.bool_or("differs").alias("reparameterised")
     )
     coverage = F.col("covered") / F.col("item_size")
-    found = items.filter((F.col("covered") >= rule.enough_tokens) | (coverage >= rule.enough_share))
+    found = items.filter(rule.is_enough(F.col("covered"), F.col("item_size")))
     return found.select("row_key.doc_id", "item.item_id", coverage.alias("coverage"), "reparameterised", "row_key")
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from solvelake.llm.decontamination import drop_contaminated, find_benchmark_items, mark_contamination
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter, words
+from tests.support import measured_work
 
 TRIP = "{0} walks {1} {2} to the old mill and {3} rides {4} {5} to the bridge. How much further does {6} go than {7}?"
 QUESTION = TRIP.format("Mara", 3, "km", "Tobias", "12.5", "km", "Tobias", "Mara")
@@ -63,3 +64,18 @@ def test_rows_that_share_an_id_are_judged_apart(spark, benchmark):
     assert kept.columns == docs.columns
     assert sorted(str(row.text) for row in kept.collect()) == ["None", "fine", "fine"]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5
+
+
+def test_a_stock_phrase_costs_linear_work_and_still_counts_towards_its_items(spark):
+    phrase, shuffled = "which of the following statements best describes the word".split(), []
+    for size in (50, 200):
+        items = {number: [*phrase, *words(number, 11)] for number in range(size)}
+        texts = {number: [*phrase, *words(("page", number), 11)] for number in range(size)}
+        texts |= {-1: items[1], -2: items[2][:13], -3: items[3][:12], -4: [*phrase, "gap", *items[4][-8:]]}
+        benchmark = spark.createDataFrame([(key, " ".join(text)) for key, text in items.items()], ["item_id", "text"])
+        docs = documents(spark, [(key, " ".join(text)) for key, text in texts.items()])
+        with measured_work(spark) as work:
+            found = find_benchmark_items(docs, benchmark)
+        assert sorted(row[:3] for row in found.collect()) == [(-4, 4, 17 / 20), (-2, 2, 13 / 20), (-1, 1, 1)]
+        shuffled.append(sum(map(sum, work.shuffled_per_task)))
+    assert shuffled[1] < 5 * shuffled[0]
