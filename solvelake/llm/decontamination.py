@@ -151,7 +151,8 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     """Every window of the given widths: where it is `at`, from 1, its `tokens`, `template` and two hashes.
 
     A window `is_telling` if at most half of it is placeholders. Its `hash` is then that of its
-    template. Any other would match every table of numbers, so it goes by its `word_hash`.
+    template. Any other would match every table of numbers, so it goes by its `word_hash`. Its `cuts`
+    are its first and last step, from 0, where that is only part of a value of several words, else -1.
     """
     width, at, count = F.col("width"), F.col("at"), F.size("template")
     sized = templates.withColumn("width", F.explode(F.lit(widths)))
@@ -161,6 +162,10 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
         found = [F.get(name, at + (step - 1)) for step in range(max(widths))]
         return [part if step < min(widths) else F.when(width > step, part) for step, part in enumerate(found)]
 
+    def cut(step: Column, outwards: int) -> Column:
+        goes_on = F.get("template", at + step - 1) == F.get("template", at + step - 1 + outwards)
+        return F.when(goes_on, step).otherwise(-1)
+
     is_telling = 2 * sum(F.when(_is_slot(part), 1).otherwise(0) for part in parts("template")) <= width
     word_hash = F.xxhash64(F.lower(F.array_join(F.slice("tokens", at, width), " ")))
     return placed.withColumns(
@@ -168,6 +173,7 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
             "is_telling": is_telling,
             "word_hash": word_hash,
             "hash": F.when(is_telling, F.xxhash64(*parts("template"))).otherwise(word_hash),
+            "cuts": F.array(cut(F.lit(0), -1), cut(width - 1, 1)),
             "tokens": F.slice("tokens", at, width),
             "template": F.slice("template", at, width),
         }
@@ -188,6 +194,7 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
         "item",
         "item_size",
         F.col("at").alias("item_at"),
+        F.col("cuts").alias("item_cuts"),
         _words().alias("item_words"),
         F.col("template").alias("item_template"),
     ).distinct()
@@ -211,12 +218,15 @@ def _hand_out_stock_phrases(matches: DataFrame, stock: DataFrame) -> DataFrame:
     """Give each document's matches of `stock` windows to the items that it matches another window of."""
     direct = matches.filter(~F.col("is_stock"))
     suspects = lookup(direct.select("row_key", *_ITEM).distinct(), stock, _ITEM, "inner")
-    phrases = matches.filter("is_stock").select("row_key", "hash", "at", "tokens", "template", "is_telling")
+    phrases = matches.filter("is_stock").select("row_key", "hash", "at", "cuts", "tokens", "template", "is_telling")
     return direct.unionByName(phrases.join(suspects, ["row_key", "hash"]))
 
 
 def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
-    """Group the matching windows by their shift between item and document, and check each group's slots."""
+    """Group the matching windows by their shift between item and document, and check each group's slots.
+
+    A full name in place of a first name ends one alignment and starts the next. Its halves are not checked.
+    """
     # Rules out hash collisions. As a filter it would move into the join, which would then cut out every window.
     is_equal = F.expr("if(is_telling, template = item_template, words = item_words)")
     tokens = matches.withColumn("words", _words()).select(
@@ -225,11 +235,15 @@ def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
         "item_size",
         (F.col("at") - F.col("item_at")).alias("shift"),
         "item_at",
+        F.concat("cuts", "item_cuts").alias("cuts"),
         F.posexplode(F.when(is_equal, F.arrays_zip("template", "item_words", "words"))).alias("step", "token"),
     )
+    token = F.col("token")
+    is_slot, is_whole = _is_slot(token.template), ~F.array_contains("cuts", F.col("step"))
     alignments = tokens.groupBy("row_key", "item", "item_size", "shift").agg(
         F.collect_set(F.col("item_at") + F.col("step")).alias("places"),
-        F.collect_set(F.when(_is_slot(F.col("token.template")), F.col("token"))).alias("slots"),
+        F.collect_set(F.when(is_slot & is_whole, token)).alias("slots"),
+        F.bool_or(is_slot & (token.item_words != token.words)).alias("differs"),
     )
     values = (F.size(F.array_distinct(F.col("slots")[side])) for side in ("item_words", "words"))
     return alignments.filter(F.least(*values) >= rule.consistency * F.size("slots"))
@@ -237,8 +251,7 @@ def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
 
 def _covered_items(alignments: DataFrame, rule: MatchRule) -> DataFrame:
     """The items that a document's alignments cover enough of."""
-    differs = F.exists("slots", lambda slot: slot.item_words != slot.words).alias("differs")
-    places = alignments.select("row_key", "item", "item_size", differs, F.explode("places").alias("place"))
+    places = alignments.select("row_key", "item", "item_size", "differs", F.explode("places").alias("place"))
     items = places.groupBy("row_key", "item", "item_size").agg(
         F.size(F.collect_set("place")).alias("covered"), F.bool_or("differs").alias("reparameterised")
     )

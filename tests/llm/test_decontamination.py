@@ -23,6 +23,7 @@ LEAKS = {
     27: (ITEMS[6][1], [6], False),
     28: (prose("unnamed", 3), [], False),
     29: (f"{QUESTION} {prose('item', 5)}".title(), [1, 7], False),
+    30: (TRIP.format("Ann Lee", "twenty five", "feet", "Jo Park", 9, "feet", "Jo Park", "Ann Lee"), [1], True),
 }
 CLEAN = {
     **dict(enumerate(ODD_TEXTS)),
@@ -66,6 +67,12 @@ def test_rows_that_share_an_id_are_judged_apart(spark, benchmark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5
 
 
+def test_an_item_with_full_names_is_found_with_first_names(spark):
+    benchmark = spark.createDataFrame([(1, LEAKS[30][0])], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, [(1, QUESTION), (2, LEAKS[30][0])]), benchmark)
+    assert dict(found.select("doc_id", "reparameterised").collect()) == {1: True, 2: False}
+
+
 def test_a_stock_phrase_costs_linear_work_and_still_counts_towards_its_items(spark):
     phrase, shuffled = "which of the following statements best describes the word".split(), []
     for size in (50, 200):
