@@ -45,6 +45,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         # Makes any join without a condition an error.
         "spark.sql.crossJoin.enabled": "false",
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log",
         "spark.ui.showConsoleProgress": "false",

@@ -6,12 +6,14 @@ import csv
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -90,9 +92,10 @@ def executed_plan(rows: DataFrame) -> str:
 
 @dataclass
 class Work:
-    """The rows that jobs read from their sources, and per stage the rows that each task read from a shuffle."""
+    """The rows that jobs read from sources, their retried stages, and per stage each task's rows from a shuffle."""
 
     rows_read: int = 0
+    stages_retried: int = 0
     shuffled_per_task: list[list[int]] = field(default_factory=list)
 
 
@@ -113,12 +116,48 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         for event in map(json.loads, lines):
             if event["Event"] == "SparkListenerJobStart" and event["Properties"].get("measured") == group:
                 stages = {stage: [] for stage in event["Stage IDs"]} | stages
-            elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages:
+            elif event["Event"] == "SparkListenerStageSubmitted" and event["Stage Info"]["Stage ID"] in stages:
+                work.stages_retried += event["Stage Info"]["Stage Attempt ID"] > 0
+            elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in stages and "Task Metrics" in event:
                 work.rows_read += event["Task Metrics"]["Input Metrics"]["Records Read"]
                 stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
     work.shuffled_per_task = [tasks for tasks in stages.values() if tasks]
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output soon after each job starts, as when every executor is replaced."""
+    context, finished = spark.sparkContext._jsc.sc(), Event()
+    outputs, scheduler = context.env().mapOutputTracker(), context.dagScheduler()
+
+    def lose() -> None:
+        seen = scheduler.numTotalJobs()
+        while not finished.wait(0.03):
+            if (jobs := scheduler.numTotalJobs()) > seen:
+                seen = jobs
+                outputs.removeOutputsOnExecutor(context.env().executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+        losing.result()
+
+
+def assert_survives_lost_shuffles(spark: SparkSession, query: Callable[[], DataFrame]) -> None:
+    """The query gives its usual rows while shuffles are lost. It runs again until a loss has struck a stage."""
+    expected = query().collect()
+    assert expected
+    for _ in range(10):
+        with measured_work(spark) as work, losing_shuffles(spark):
+            assert_same_rows(query(), expected)
+        if work.stages_retried:
+            return
+    raise AssertionError("No stage ever had to run again.")
+
+
 def plain(value):
     """Rows, structs and lists as nested tuples."""
     if isinstance(value, Mapping):
