@@ -3,8 +3,8 @@
 Exact copies are first folded into one node. Every band bucket is then cut into blocks of bounded
 size, and a task compares the sketches of two blocks at a time, in two sweeps:
 
-1. In a few bands, each block meets the bucket's first block, and each node keeps only its two best
-   partners. This takes linear work, and joins up even a huge group of near copies.
+1. In a few bands, each small block meets the bucket's first block, and each node keeps only its two
+   best partners. This takes linear work, and joins up even a huge group of near copies.
 2. In all buckets that still span several components, the nodes outside the largest one meet all
    others, unless they provably have no link there. So no candidate that matters is left out.
 
@@ -29,6 +29,8 @@ from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch, stage
 
 _FIRST_SWEEP_BANDS = 8
+# The first sweep shuffles two rows per node whatever its blocks hold, so large ones would only add comparisons.
+_FIRST_SWEEP_BLOCK = 32
 _PAIRS_PER_STEP = 1 << 15
 _PAIR = "node long, partner long, estimate double"
 
@@ -39,7 +41,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None,
     Gives per row `doc_id`, `n_shingles`, `component_id` (the least id that it reaches, its own
     included), `kept` (whether that is its own) and `row_key`. A text without words is linked with
     nothing, not even its copies. Repeated rows get equal results. A null id is kept only if its
-    group has no other. `block_size` is the mean number of nodes in a block, and changes no result.
+    group has no other. `block_size` bounds the mean number of nodes in a block, and changes no result.
     """
     similarity = similarity or Similarity()
     signature = corpus.per_text(similarity.signature, "n_shingles long, buckets array<long>")(corpus.text_bytes())
@@ -75,7 +77,7 @@ def _components(
     candidates = scratch.stage(_with_texts(nodes.join(members, "node", "left_semi"), docs, similarity), "candidates")
     sketches = candidates.drop("text")
 
-    blocks = _first_sweep(members.filter(F.col("band") < _FIRST_SWEEP_BANDS), block_size)
+    blocks = _first_sweep(members.filter(F.col("band") < _FIRST_SWEEP_BANDS), min(block_size, _FIRST_SWEEP_BLOCK))
     proposed = _compare(blocks.join(sketches, "node"), similarity, best_only=True)
     best = proposed.groupBy("node", F.col("partner") < F.col("node"))
     best = best.agg(F.max(F.struct("estimate", "partner"))["partner"].alias("partner"))
