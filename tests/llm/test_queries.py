@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on tables of their own."""
 
+import re
 from collections import Counter
 
 import duckdb
@@ -62,6 +63,17 @@ def test_held_out_accuracy_in_both_classes(spark, samples, query, label):
     assert recall[1] > 0.95 and recall[0] < 0.02
 
 
+def test_contamination_matches_a_search_for_each_items_words(spark, samples):
+    def spelled(table: str) -> dict:
+        rows = read_corpus_table(spark, f"{samples}/sf0.01", table).collect()
+        return {row[0]: " ".join(re.findall(r"[^\W_]+", (row.text or "").lower())) for row in rows}
+
+    texts, items = spelled("documents"), spelled("benchmark")
+    wanted = {doc_id: sorted(key for key, item in items.items() if item in text) for doc_id, text in texts.items()}
+    assert any(wanted.values())
+    assert dict(queries.contamination(spark, f"{samples}/sf0.01").select("doc_id", "item_ids").collect()) == wanted
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {number: prose(number, 30) for number in range(40)} | {number: junk(number) for number in range(40, 60)}
     texts |= {60: None, 61: texts[1].replace(" ", "  "), 62: f"{texts[2]} More."}
