@@ -1,6 +1,6 @@
 """Remove runs of sentences that stand earlier in the corpus, after Raffel et al. (2020).
 
-From every sentence a span of several sentences is hashed. Only the hashes are shuffled: each task
+From every sentence a span is hashed in each direction. Only the hashes are shuffled: each task
 first reduces them to their least document, and the spans of all later documents are joined to
 that. The texts move once, to meet the list of their own repeated spans.
 """
@@ -26,37 +26,47 @@ from solvelake.runtime import Scratch, stage
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
 _LAST_ID = (1 << 63) - 1
 
-_SPANS = "array<struct<hash:long, check:int, sentence:int, repeats_own:boolean>>"
+_SPANS = "array<struct<hash:long, check:int, span:int, repeats_own:boolean>>"
 _CLEANED = "clean_text string, n_removed long, removed_spans array<struct<start:int, end:int>>"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span from a sentence reaches.
+    """How far the two spans of a sentence reach: forwards from its start, and backwards from its end.
 
-    It takes `sentences` sentences. It takes more until it holds `min_chars` characters, because a
-    few very short sentences recur by chance. It stops early at `enough_chars`, so that a passage
-    of one or two long sentences is found too. Case and the amount of white space are ignored.
+    A span takes `sentences` sentences, but stops at `enough_chars` characters. It always holds its
+    own sentence and `min_chars` characters, because a few very short sentences recur by chance. It may
+    stop inside a sentence, which must match that far but is not covered. So every whole sentence of a
+    repeated passage of twice the larger limit is covered, wherever the passage starts and ends.
+    Case and the amount of white space are ignored.
     """
 
     sentences: int = 3
     min_chars: int = 100
-    enough_chars: int = 150
+    enough_chars: int = 100
 
-    def spans(self, text: str) -> tuple[list[int], list[int], list[str]]:
-        """The offsets of the sentences, and for each span the sentence after it and its normalised text."""
+    def spans(self, text: str) -> tuple[list[int], np.ndarray, list[str]]:
+        """The offsets of the sentences, and for each span the range of sentences it covers and its normalised text."""
         bounds = [0, *(end.end() for end in _SENTENCE_END.finditer(text, len(text) - len(text.lstrip())))]
         if text[bounds[-1] :].strip():
             bounds.append(len(text))
         sentences = [" ".join(text[start:end].lower().split()) for start, end in zip(bounds, bounds[1:])]
-        offsets = offsets_of([len(sentence) + 1 for sentence in sentences])
-        counted = np.arange(len(sentences)) + self.sentences
-        stops = np.minimum(counted, np.searchsorted(offsets, offsets[:-1] + self.enough_chars, "right"))
-        stops = np.maximum(stops, np.searchsorted(offsets, offsets[:-1] + self.min_chars, "right"))
-        stops = stops[stops <= len(sentences)]
-        joined = " ".join(sentences)
-        contents = [joined[start : end - 1] for start, end in zip(offsets.tolist(), offsets[stops].tolist())]
-        return bounds, stops.tolist(), contents
+        joined, sizes = " ".join(sentences), np.fromiter(map(len, sentences), np.int64)
+        offsets = offsets_of(sizes + 1)
+        heads, tails = offsets[:-1], offsets[1:] - 1
+        starts = np.concatenate([heads, tails - self._lengths(sizes[::-1])[::-1]])
+        ends = np.concatenate([heads + self._lengths(sizes), tails])
+        fits = (starts >= 0) & (ends <= len(joined))
+        starts, ends = np.divmod(np.unique(starts[fits] << 32 | ends[fits]), 1 << 32)
+        covered = np.column_stack([heads.searchsorted(starts), tails.searchsorted(ends, "right")])
+        return bounds, covered, [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+    def _lengths(self, sizes: np.ndarray) -> np.ndarray:
+        """The characters that the span from each sentence needs, given the sentences' sizes in its direction."""
+        offsets, lengths = offsets_of(sizes + 1), np.full(len(sizes), self.enough_chars)
+        counted = offsets[self.sentences :] - offsets[: -self.sentences] - 1
+        lengths[: len(counted)] = np.minimum(counted, self.enough_chars)
+        return np.maximum(lengths, np.maximum(sizes, self.min_chars))
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -79,9 +89,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
         shared = turns.filter(F.col("first") < F.col("last"))
         later = lookup(fresh, shared, ["hash", "check"], "left_semi", where=turn > F.col("first"))
         repeated = later.union(spans.filter("repeats_own")).groupBy(F.struct("doc_id", "text_hash").alias("row_key"))
-        removals = stage(repeated.agg(F.collect_set("sentence").alias("starts")), "repeated-sentences")
-    clean = corpus.per_text(lambda text, starts: _clean(text, starts or [], rule), _CLEANED)
-    return corpus.with_findings(docs, corpus.row_key(), removals, lambda own: clean(corpus.text(), own.starts))
+        removals = stage(repeated.agg(F.collect_set("span").alias("spans")), "repeated-sentences")
+    clean = corpus.per_text(lambda text, found: _clean(text, found or [], rule), _CLEANED)
+    return corpus.with_findings(docs, corpus.row_key(), removals, lambda own: clean(corpus.text(), own.spans))
 
 
 def _hash_spans(text: str, rule: SpanRule) -> list[tuple]:
@@ -90,10 +100,10 @@ def _hash_spans(text: str, rule: SpanRule) -> list[tuple]:
     return [(*parts, at, first_at.setdefault(parts, at) < at) for at, parts in enumerate(hashes)]
 
 
-def _clean(text: str, starts: list[int], rule: SpanRule) -> tuple:
-    if not starts:
+def _clean(text: str, repeated: list[int], rule: SpanRule) -> tuple:
+    if not repeated:
         return text, 0, []
-    bounds, stops, _ = rule.spans(text)
-    runs = merge_spans((start, stops[start]) for start in starts)
+    bounds, covered, _ = rule.spans(text)
+    runs = merge_spans(covered[repeated].tolist())
     removed = [(bounds[start], bounds[stop]) for start, stop in runs]
     return without_spans(text, removed), sum(stop - start for start, stop in runs), removed

@@ -3,7 +3,7 @@
 import random
 
 from solvelake.llm.repeated_sentences import SpanRule, remove_repeated_sentences
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter, words
 
 
 def test_removal_matches_a_walk_in_order(spark):
@@ -42,3 +42,26 @@ def test_odd_rows_and_spans_of_every_length(spark):
     for row in cleaned:
         assert row.clean_text == changed.get(row.doc_id, row.text or "")
         assert sum(end - start for start, end in row.removed_spans) == len(row.text or "") - len(row.clean_text)
+
+
+def test_a_passage_planted_inside_sentences_loses_every_whole_sentence(spark):
+    draw, rows, wanted = random.Random(4), [], {}
+    for number in range(200):
+        made = words(("planted", number), draw.randint(51, 80))
+        cuts = [0, *sorted(draw.sample(range(1, len(made)), draw.randint(2, 6))), len(made)]
+        head, *whole, tail = (" ".join(made[start:end]) for start, end in zip(cuts, cuts[1:]))
+        passage = ". ".join([head, *whole, tail])
+        rows += [(number, f"First {passage} here."), (1000 + number, f"Later {passage} again.")]
+        wanted[number] = (f"First {passage} here.", 0)
+        wanted[1000 + number] = (f"Later {head}. {tail} again.", len(whole))
+    cleaned = by_id(remove_repeated_sentences(documents(spark, rows)))
+    assert {doc_id: (row.clean_text, row.n_removed) for doc_id, row in cleaned.items()} == wanted
+
+
+def test_short_sentences_go_only_where_the_text_beside_them_matches_too(spark):
+    before, after, other, another = (" ".join(words(seed, 20)) for seed in range(4))
+    sides = [(before, after), (before, other), (other, after), (another, another)]
+    rows = [(at, f"{at} {left}. No. Yes. Well. {right} {at}.") for at, (left, right) in enumerate(sides)]
+    cleaned = by_id(remove_repeated_sentences(documents(spark, rows)))
+    for doc_id, text in rows:
+        assert cleaned[doc_id].clean_text == (text.replace("No. Yes. Well. ", "") if doc_id in (1, 2) else text)
