@@ -5,6 +5,9 @@ Hashed windows of the templates are joined. Windows that line up form an alignme
 only if its slots are consistent: one value of the item stands for one value of the document, and
 the other way round. Everything here is Spark SQL; no Python runs on the executors.
 
+A window that is dense in values would match every table of numbers. It counts word for word, or by
+its template where it extends an alignment that the nearest telling window of the item anchors.
+
 Many items may share a stock phrase, such as an instruction, that many documents hold too. Where it
 is too short to prove an item, it is matched once per document instead of once per item, and then
 handed to the items that the document holds another window of. This loses no finding.
@@ -50,6 +53,7 @@ _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 _AFTER_DIGITS = chr(ord("9") + 1)
 _BROADCAST_BYTES = 64 << 20
 _ITEM = ("item", "item_size")
+_ITEM_WINDOW = (*_ITEM, "item_at", "item_cuts", "item_words", "item_template")
 
 
 @dataclass(frozen=True)
@@ -84,18 +88,21 @@ def find_benchmark_items(
     `broadcast_bytes`, and shuffled otherwise.
     """
     with Scratch(docs.sparkSession, "templates") as scratch:
-        windows = scratch.stage(_item_windows(benchmark, rule), "item-windows")
-        windows = scratch.stage(_mark_stock_phrases(windows, rule), "marked-windows")
+        readings = scratch.stage(_reading_windows(benchmark, rule), "reading-windows")
+        extensions = scratch.stage(_extensions(readings), "extensions")
+        windows = scratch.stage(_mark_stock_phrases(_item_windows(readings), extensions, rule), "marked-windows")
         stock = windows.filter("is_stock")
-        phrases = stock.select("hash", "is_stock").distinct()
+        phrases = stock.select("hash", "is_stock").union(extensions.select("hash", F.lit(True))).distinct()
         wanted = windows.filter(~F.col("is_stock")).unionByName(phrases, allowMissingColumns=True)
         row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        sizes = dict(windows.groupBy(F.size("item_template")).agg(F.sum(row_bytes)).collect())
+        measured = windows.unionByName(extensions.select("hash", "item_template"), allowMissingColumns=True)
+        sizes = dict(measured.groupBy(F.size("item_template")).agg(F.sum(row_bytes)).collect())
         if sum(sizes.values()) <= broadcast_bytes:
             wanted = F.broadcast(wanted)
         templates = _with_template(docs.select(corpus.row_key(), corpus.text().alias("text")))
         matches = _windows(templates, sorted(sizes) or [rule.window]).join(wanted, "hash")
-        matches = _hand_out_stock_phrases(scratch.stage(matches.drop("width", "word_hash"), "matches"), stock)
+        matches = scratch.stage(matches.drop("width", "word_hash"), "matches")
+        matches = _extend(_hand_out_stock_phrases(matches, stock), extensions, _stock_matches(matches))
         return stage(_covered_items(_consistent_alignments(matches, rule), rule), "benchmark-items")
 
 
@@ -151,8 +158,8 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     """Every window of the given widths: where it is `at`, from 1, its `tokens`, `template` and two hashes.
 
     A window `is_telling` if at most half of it is placeholders. Its `hash` is then that of its
-    template. Any other would match every table of numbers, so it goes by its `word_hash`. Its `cuts`
-    are its first and last step, from 0, where that is only part of a value of several words, else -1.
+    template. Any other has a second row, whose `hash` is its `word_hash`. Its `cuts` are its first
+    and last step, from 0, where that is only part of a value of several words, else -1.
     """
     width, at, count = F.col("width"), F.col("at"), F.size("template")
     sized = templates.withColumn("width", F.explode(F.lit(widths)))
@@ -168,11 +175,12 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
 
     is_telling = 2 * sum(F.when(_is_slot(part), 1).otherwise(0) for part in parts("template")) <= width
     word_hash = F.xxhash64(F.lower(F.array_join(F.slice("tokens", at, width), " ")))
-    return placed.withColumns(
+    template_hash = F.xxhash64(*parts("template"))
+    hashes = F.when(is_telling, F.array(template_hash)).otherwise(F.array(template_hash, word_hash))
+    return placed.withColumn("hash", F.explode(hashes)).withColumns(
         {
             "is_telling": is_telling,
             "word_hash": word_hash,
-            "hash": F.when(is_telling, F.xxhash64(*parts("template"))).otherwise(word_hash),
             "cuts": F.array(cut(F.lit(0), -1), cut(width - 1, 1)),
             "tokens": F.slice("tokens", at, width),
             "template": F.slice("template", at, width),
@@ -180,35 +188,55 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The windows to look for. Each item is also read in lower, upper and title case, which change its names."""
+def _reading_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """The windows of each item, which is also read in lower, upper and title case, as these change its names."""
     text = corpus.text()
     item = F.struct(F.col("item_id").cast("bigint").alias("item_id"), F.xxhash64(text).alias("text_hash"))
-    readings = F.explode(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
-    templates = _with_template(benchmark.select(item.alias("item"), readings.alias("text")))
+    cases = {"given": text, "lower": F.lower(text), "upper": F.upper(text), "title": F.initcap(text)}
+    readings = F.explode(F.map_from_arrays(F.lit(list(cases)), F.array(*cases.values())))
+    templates = _with_template(benchmark.select(item.alias("item"), readings.alias("reading", "text")))
     templates = templates.withColumn("item_size", F.size("template"))
     windows = _windows(templates, list(range(min(rule.min_tokens, rule.window), rule.window + 1)))
     windows = windows.filter(F.col("width") == F.least("item_size", F.lit(rule.window)))
     return windows.select(
-        F.explode(F.array("hash", "word_hash")).alias("hash"),
-        "item",
-        "item_size",
+        *("reading", "is_telling", "hash", "word_hash", *_ITEM),
         F.col("at").alias("item_at"),
         F.col("cuts").alias("item_cuts"),
         _words().alias("item_words"),
         F.col("template").alias("item_template"),
-    ).distinct()
+    )
+
 
+def _item_windows(readings: DataFrame) -> DataFrame:
+    """The windows that count wherever they stand: all by their words, and the telling ones by their template."""
+    hashes = F.array(F.when(F.col("is_telling"), F.col("hash")), "word_hash")
+    return readings.select(F.explode(F.array_compact(hashes)).alias("hash"), *_ITEM_WINDOW).distinct()
 
-def _mark_stock_phrases(windows: DataFrame, rule: MatchRule) -> DataFrame:
-    """Add `is_stock`: true for an item's most widely shared windows, as many as together cannot prove it."""
+
+def _extensions(readings: DataFrame) -> DataFrame:
+    """The templates of the dense windows, with `anchor_at` for the nearest telling window on either side."""
+    # Title case makes names of most words, and those would match any heading.
+    windows = readings.filter(F.col("reading") != "title")
+    reading, telling_at = Window.partitionBy("item", "reading"), F.when(F.col("is_telling"), F.col("item_at"))
+    anchors = (F.last(telling_at, ignorenulls=True).over(reading.orderBy(way("item_at"))) for way in (F.asc, F.desc))
+    windows = windows.withColumn("anchors", F.array(*anchors))
+    dense = windows.filter(~F.col("is_telling") & (F.col("hash") != F.col("word_hash")))
+    return dense.select(F.explode(F.array_compact("anchors")).alias("anchor_at"), "hash", *_ITEM_WINDOW).distinct()
+
+
+def _mark_stock_phrases(windows: DataFrame, extensions: DataFrame, rule: MatchRule) -> DataFrame:
+    """Add `is_stock`: true for an item's most shared windows, as many as with their extensions cannot prove it."""
     sharers = windows.groupBy("hash").agg(F.count_distinct("item").alias("sharers")).filter(F.col("sharers") > 1)
     shared = lookup(windows, sharers, ["hash"], "inner").groupBy(*_ITEM, "item_at")
     shared = shared.agg(F.max("sharers").alias("sharers"))
     commonest = Window.partitionBy(*_ITEM).orderBy(F.desc("sharers"), "item_at")
     # Every window covers a token more, so no later one can be stock.
     leading = shared.withColumn("rank", F.row_number().over(commonest)).filter(F.col("rank") < rule.enough_tokens)
-    places = F.sequence("item_at", F.col("item_at") + F.least("item_size", F.lit(rule.window)) - 1)
+    reached = extensions.groupBy(*_ITEM, "anchor_at").agg(F.collect_set("item_at").alias("reached"))
+    leading = leading.join(reached.withColumnRenamed("anchor_at", "item_at"), [*_ITEM, "item_at"], "left")
+    starts = F.concat(F.array("item_at"), F.coalesce("reached", F.array()))
+    width = F.least("item_size", F.lit(rule.window))
+    places = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + width - 1)))
     covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(commonest))))
     marks = leading.select(*_ITEM, "item_at", (~rule.is_enough(covered, F.col("item_size"))).alias("is_stock"))
     return windows.join(marks, [*_ITEM, "item_at"], "left").fillna({"is_stock": False})
@@ -218,33 +246,53 @@ def _hand_out_stock_phrases(matches: DataFrame, stock: DataFrame) -> DataFrame:
     """Give each document's matches of `stock` windows to the items that it matches another window of."""
     direct = matches.filter(~F.col("is_stock"))
     suspects = lookup(direct.select("row_key", *_ITEM).distinct(), stock, _ITEM, "inner")
-    phrases = matches.filter("is_stock").select("row_key", "hash", "at", "cuts", "tokens", "template", "is_telling")
-    return direct.unionByName(phrases.join(suspects, ["row_key", "hash"]))
+    return direct.unionByName(_stock_matches(matches).join(suspects, ["row_key", "hash"]))
+
+
+def _stock_matches(matches: DataFrame) -> DataFrame:
+    """The documents' windows that were matched for no item in particular: stock phrases and dense templates."""
+    return matches.filter("is_stock").select("row_key", "hash", "at", "cuts", "tokens", "template", "is_telling")
+
+
+def _extend(matches: DataFrame, extensions: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add, with `is_extension`, the `candidates` that stand where a matching anchor expects their template."""
+    anchor_at, shift = F.col("item_at").alias("anchor_at"), (F.col("at") - F.col("item_at")).alias("shift")
+    expected = lookup(matches.select("row_key", *_ITEM, anchor_at, shift), extensions, [*_ITEM, "anchor_at"], "inner")
+    expected = expected.withColumn("at", F.col("item_at") + F.col("shift")).drop("anchor_at", "shift")
+    added = candidates.join(expected, ["row_key", "hash", "at"]).withColumn("is_extension", F.lit(True))
+    return matches.drop("is_stock").withColumn("is_extension", F.lit(False)).unionByName(added)
 
 
 def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     """Group the matching windows by their shift between item and document, and check each group's slots.
 
     A full name in place of a first name ends one alignment and starts the next. Its halves are not checked.
+    Each group is judged with and without its extensions, so that stray values beside a copy do not hide it.
     """
     # Rules out hash collisions. As a filter it would move into the join, which would then cut out every window.
-    is_equal = F.expr("if(is_telling, template = item_template, words = item_words)")
+    is_equal = F.expr("if(is_telling or is_extension, template = item_template, words = item_words)")
     tokens = matches.withColumn("words", _words()).select(
         "row_key",
         "item",
         "item_size",
         (F.col("at") - F.col("item_at")).alias("shift"),
         "item_at",
+        "is_extension",
         F.concat("cuts", "item_cuts").alias("cuts"),
         F.posexplode(F.when(is_equal, F.arrays_zip("template", "item_words", "words"))).alias("step", "token"),
     )
     token = F.col("token")
     is_slot, is_whole = _is_slot(token.template), ~F.array_contains("cuts", F.col("step"))
-    alignments = tokens.groupBy("row_key", "item", "item_size", "shift").agg(
-        F.collect_set(F.col("item_at") + F.col("step")).alias("places"),
-        F.collect_set(F.when(is_slot & is_whole, token)).alias("slots"),
-        F.bool_or(is_slot & (token.item_words != token.words)).alias("differs"),
-    )
+
+    def alignment(counts: Column) -> Column:
+        return F.struct(
+            F.collect_set(F.when(counts, F.col("item_at") + F.col("step"))).alias("places"),
+            F.collect_set(F.when(counts & is_slot & is_whole, token)).alias("slots"),
+            F.bool_or(counts & is_slot & (token.item_words != token.words)).alias("differs"),
+        )
+
+    both = F.array(alignment(F.lit(True)), alignment(~F.col("is_extension"))).alias("both")
+    alignments = tokens.groupBy("row_key", *_ITEM, "shift").agg(both).select("row_key", *_ITEM, F.inline("both"))
     values = (F.size(F.array_distinct(F.col("slots")[side])) for side in ("item_words", "words"))
     return alignments.filter(F.least(*values) >= rule.consistency * F.size("slots"))
 

@@ -86,3 +86,23 @@ def test_a_stock_phrase_costs_linear_work_and_still_counts_towards_its_items(spa
         assert sorted(row[:3] for row in found.collect()) == [(-4, 4, 17 / 20), (-2, 2, 13 / 20), (-1, 1, 1)]
         shuffled.append(sum(map(sum, work.shuffled_per_task)))
     assert shuffled[1] < 5 * shuffled[0]
+
+
+def test_a_question_dense_in_values_is_found_with_other_values(spark):
+    buys = "{} buys {} kg at ${} and {} kg at ${}. How much does {} pay?".format
+    mean = "What is the mean of the values {}?".format
+    lead = " ".join(words("lead", 13))
+    # The first two share all their telling windows, which alone are too few to prove either.
+    items = [buys("Tom", 3, 4, 5, 6, "Tom"), buys("Eva", 10, 20, 30, 40, "Eva")]
+    items += [mean("1 2 3 4 5 6 7 8 9 10"), f"{lead} 1 2 3 4 5 6 7 8 9"]
+    texts = [
+        f"{prose(1, 2)} {buys('Ann', 7, 2, 9, 8, 'Ann')} {prose(2, 2)}",
+        mean("11 12 13 14 15 16 17 18 19 20"),
+        f"{lead} 1 2 3 4 0 0 0 0 0",
+        buys("Ann", 7, 7, 7, 7, "Bob"),
+        f"{mean('11 12 13 14')} See also 21 22 23 24 25 26 27 28 29 30",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_items(documents(spark, list(enumerate(texts))), benchmark).collect()
+    wanted = [(0, 0, 1, True), (0, 1, 1, True), (1, 2, 1, True), (2, 3, 17 / 22, False)]
+    assert sorted(row[:4] for row in found) == wanted
