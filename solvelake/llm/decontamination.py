@@ -49,7 +49,14 @@ SENTENCE_OPENERS = """
     what when where which while who why will with you
 """.split()
 
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u312F\u31A0-\u31FF"
+    r"\u3400-\uA48F\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
+# Naming a-z first spares the commonest letters the test of all those ranges.
+_WORD = rf"[a-zA-Z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*+"
+_TOKEN = _WORD + r"|\p{L}\p{M}*+|[0-9]++(?:[.,][0-9]++)*+|[%$€£¥]"
 _AFTER_DIGITS = chr(ord("9") + 1)
 _BROADCAST_BYTES = 64 << 20
 _ITEM = ("item", "item_size")
@@ -60,10 +67,12 @@ _ITEM_WINDOW = (*_ITEM, "item_at", "item_cuts", "item_words", "item_template")
 class MatchRule:
     """When a document holds a benchmark item.
 
-    Templates are compared in windows of `window` tokens. A shorter item is one window, and one
-    under `min_tokens` is too common to look for. An alignment counts if its share of consistent
-    slot values is at least `consistency`. The item is found if such alignments cover
-    `enough_tokens` of its tokens, or `enough_share` of them.
+    Templates are compared in windows of `window` tokens. A shorter item is one window. One under
+    `min_tokens` must match word for word, and is too common to look for only if its tokens, with a
+    space between them, also make under `min_chars` characters. An alignment counts if its share of
+    consistent slot values is at least `consistency`. The item is found if such alignments cover
+    `enough_tokens` of its tokens, or `enough_share` of them. In a script without spaces each
+    character is a token, and counts half towards `enough_tokens`, because it says less than a word.
     """
 
     window: int = 8
@@ -71,10 +80,19 @@ class MatchRule:
     consistency: float = 0.8
     enough_tokens: int = 13
     enough_share: float = 0.75
+    min_chars: int = 16
 
-    def is_enough(self, covered: Column, item_size: Column) -> Column:
-        """Whether that many covered tokens prove an item of that size."""
-        return (covered >= self.enough_tokens) | (covered / item_size >= self.enough_share)
+    def is_searched(self, tokens: Column) -> Column:
+        """Whether an item with these tokens is rare enough to look for."""
+        return self.has_template(F.size(tokens)) | (F.length(F.array_join(tokens, " ")) >= self.min_chars)
+
+    def has_template(self, size: Column) -> Column:
+        """Whether that many tokens are enough to be matched with other values."""
+        return size >= min(self.min_tokens, self.window)
+
+    def is_enough(self, covered: Column, item_size: Column, unspaced: Column | int = 0) -> Column:
+        """Whether that many covered tokens, of which `unspaced` count half, prove an item of that size."""
+        return (covered - unspaced / 2 >= self.enough_tokens) | (covered / item_size >= self.enough_share)
 
 
 def find_benchmark_items(
@@ -100,7 +118,7 @@ def find_benchmark_items(
         if sum(sizes.values()) <= broadcast_bytes:
             wanted = F.broadcast(wanted)
         templates = _with_template(docs.select(corpus.row_key(), corpus.text().alias("text")))
-        matches = _windows(templates, sorted(sizes) or [rule.window]).join(wanted, "hash")
+        matches = _windows(templates, sorted(sizes) or [rule.window], rule).join(wanted, "hash")
         matches = scratch.stage(matches.drop("width", "word_hash"), "matches")
         matches = _extend(_hand_out_stock_phrases(matches, stock), extensions, _stock_matches(matches))
         return stage(_covered_items(_consistent_alignments(matches, rule), rule), "benchmark-items")
@@ -154,12 +172,12 @@ def _with_template(texts: DataFrame) -> DataFrame:
     return tokens.withColumn("template", F.zip_with("tokens", _words(), canonical))
 
 
-def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
+def _windows(templates: DataFrame, widths: list[int], rule: MatchRule) -> DataFrame:
     """Every window of the given widths: where it is `at`, from 1, its `tokens`, `template` and two hashes.
 
-    A window `is_telling` if at most half of it is placeholders. Its `hash` is then that of its
-    template. Any other has a second row, whose `hash` is its `word_hash`. Its `cuts` are its first
-    and last step, from 0, where that is only part of a value of several words, else -1.
+    A window `is_telling` if it is wide enough and at most half of it is placeholders. Its `hash` is then
+    that of its template. Any other has a second row, whose `hash` is its `word_hash`. Its `cuts` are
+    its first and last step, from 0, where that is only part of a value of several words, else -1.
     """
     width, at, count = F.col("width"), F.col("at"), F.size("template")
     sized = templates.withColumn("width", F.explode(F.lit(widths)))
@@ -173,7 +191,8 @@ def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
         goes_on = F.get("template", at + step - 1) == F.get("template", at + step - 1 + outwards)
         return F.when(goes_on, step).otherwise(-1)
 
-    is_telling = 2 * sum(F.when(_is_slot(part), 1).otherwise(0) for part in parts("template")) <= width
+    slots = sum(F.when(_is_slot(part), 1).otherwise(0) for part in parts("template"))
+    is_telling = rule.has_template(width) & (2 * slots <= width)
     word_hash = F.xxhash64(F.lower(F.array_join(F.slice("tokens", at, width), " ")))
     template_hash = F.xxhash64(*parts("template"))
     hashes = F.when(is_telling, F.array(template_hash)).otherwise(F.array(template_hash, word_hash))
@@ -195,8 +214,8 @@ def _reading_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     cases = {"given": text, "lower": F.lower(text), "upper": F.upper(text), "title": F.initcap(text)}
     readings = F.explode(F.map_from_arrays(F.lit(list(cases)), F.array(*cases.values())))
     templates = _with_template(benchmark.select(item.alias("item"), readings.alias("reading", "text")))
-    templates = templates.withColumn("item_size", F.size("template"))
-    windows = _windows(templates, list(range(min(rule.min_tokens, rule.window), rule.window + 1)))
+    templates = templates.filter(rule.is_searched(F.col("tokens"))).withColumn("item_size", F.size("template"))
+    windows = _windows(templates, list(range(1, rule.window + 1)), rule)
     windows = windows.filter(F.col("width") == F.least("item_size", F.lit(rule.window)))
     return windows.select(
         *("reading", "is_telling", "hash", "word_hash", *_ITEM),
@@ -283,10 +302,12 @@ def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     )
     token = F.col("token")
     is_slot, is_whole = _is_slot(token.template), ~F.array_contains("cuts", F.col("step"))
+    is_unspaced = token.item_words.rlike(f"^[{_UNSPACED}]")
+    place = F.struct((F.col("item_at") + F.col("step")).alias("at"), is_unspaced.alias("is_unspaced"))
 
     def alignment(counts: Column) -> Column:
         return F.struct(
-            F.collect_set(F.when(counts, F.col("item_at") + F.col("step"))).alias("places"),
+            F.collect_set(F.when(counts, place)).alias("places"),
             F.collect_set(F.when(counts & is_slot & is_whole, token)).alias("slots"),
             F.bool_or(counts & is_slot & (token.item_words != token.words)).alias("differs"),
         )
@@ -299,12 +320,14 @@ def _consistent_alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
 
 def _covered_items(alignments: DataFrame, rule: MatchRule) -> DataFrame:
     """The items that a document's alignments cover enough of."""
-    places = alignments.select("row_key", "item", "item_size", "differs", F.explode("places").alias("place"))
+    places = alignments.select("row_key", "item", "item_size", "differs", F.inline("places"))
     items = places.groupBy("row_key", "item", "item_size").agg(
-        F.size(F.collect_set("place")).alias("covered"), F.bool_or("differs").alias("reparameterised")
+        F.size(F.collect_set("at")).alias("covered"),
+        F.size(F.collect_set(F.when(F.col("is_unspaced"), F.col("at")))).alias("unspaced"),
+        F.bool_or("differs").alias("reparameterised"),
     )
     coverage = F.col("covered") / F.col("item_size")
-    found = items.filter(rule.is_enough(F.col("covered"), F.col("item_size")))
+    found = items.filter(rule.is_enough(F.col("covered"), F.col("item_size"), F.col("unspaced")))
     return found.select("row_key.doc_id", "item.item_id", coverage.alias("coverage"), "reparameterised", "row_key")
 
 

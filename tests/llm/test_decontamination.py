@@ -106,3 +106,22 @@ def test_a_question_dense_in_values_is_found_with_other_values(spark):
     found = find_benchmark_items(documents(spark, list(enumerate(texts))), benchmark).collect()
     wanted = [(0, 0, 1, True), (0, 1, 1, True), (1, 2, 1, True), (2, 3, 17 / 22, False)]
     assert sorted(row[:4] for row in found) == wanted
+
+
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    apples = "小明有{}个苹果，又买了{}个，现在一共有多少个？".format
+    stock, thai = "次のうち正しいものはどれですか", "แม่น้ำสายใดยาวที่สุดในโลก"
+    items = ["Compute 48213 * 77191 - 90412", apples(3, 5), f"水の沸点と気圧の関係について、{stock}", thai, "too short"]
+    texts = [
+        f"{prose(1, 2)} COMPUTE 48213*77191-90412 {prose(2, 2)}",
+        f"请回答{apples(3, 5)}谢谢",
+        apples(12, 7),
+        f"Quiz{items[2]}と聞かれた",
+        f"ถามว่า{thai}ครับ",
+        "Compute 11111 * 22222 - 33333 is too short",
+        f"猫の名前で{stock}",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_items(documents(spark, list(enumerate(texts))), benchmark).collect()
+    wanted = [(0, 0, 1, False), (1, 1, 1, False), (2, 1, 1, True), (3, 2, 1, False), (4, 3, 1, False)]
+    assert sorted(row[:4] for row in found) == wanted
