@@ -7,6 +7,8 @@ function therefore reduces a user's rows per problem or per day before it gather
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +16,18 @@ from pyspark.sql import functions as F
 from solvelake.analytics.catalogue import has_level, level_sizes
 from solvelake.functions.lists import distinct_structs
 from solvelake.functions.times import midnight_epoch, utc_day
-from solvelake.operators.joins import lookup
+from solvelake.operators.joins import lookup, never_broadcast
 from solvelake.operators.ranking import top_per_group
 from solvelake.operators.timelines import newest_runs
-from solvelake.runtime import stage
+from solvelake.runtime import Scratch, stage, stage_bucketed
 from solvelake.sources.tables import ACCEPTED, ALL_LEVELS, LEVELS, TIERS
 
 RECENT_LIMIT = 20
 ACCOUNT_FIELDS = ("username", "real_name", "country", "ranking", "reputation", "points", "badges")
 RECENT_FIELDS = ("title_slug", "submitted_at", "status", "lang")
+# What one task holds of a bucketed log, and the number of submissions beyond which an account stays out of it.
+BUCKET_SUBMISSIONS, BUCKET_ACCOUNTS, BUSY_SUBMISSIONS = 500_000, 10_000, 100_000
+_LOG_FIELDS = ("username", "question_id", "submitted_at", "status", "lang")
 _FIGURES = ("tried", "submissions", "solved", "ac_submissions")
 _WITHOUT_COPIES = {"unique": True}
 
@@ -45,10 +50,54 @@ def shared_log(submissions: DataFrame) -> DataFrame:
     """
     if submissions.schema["submission_id"].metadata == _WITHOUT_COPIES:
         return submissions
-    unique = unique_submissions(submissions, "username", "question_id", "submitted_at", "status", "lang")
+    unique = unique_submissions(submissions, *_LOG_FIELDS)
     return stage(unique, "submissions").withMetadata("submission_id", _WITHOUT_COPIES)
 
 
+class Cohort(NamedTuple):
+    """Some of the accounts, and all of their submissions as a `shared_log`."""
+
+    profiles: DataFrame
+    submissions: DataFrame
+
+
+class BucketedAccounts(NamedTuple):
+    """All `profiles` in so many `buckets` by username, and their cohorts. `busy` is None if no account is."""
+
+    profiles: DataFrame
+    buckets: int
+    ordinary: Cohort
+    busy: Cohort | None
+
+
+def bucketed_accounts(profiles: DataFrame, submissions: DataFrame) -> BucketedAccounts:
+    """Read the log once and shuffle it once, for a job that asks many questions about every account.
+
+    Ordinary accounts lie in buckets by username, where no such question shuffles their rows again.
+    The few busy ones would overfill a bucket, so each question spreads their rows as usual.
+    """
+    spark = profiles.sparkSession
+    with Scratch(spark, "accounts") as scratch:
+        log = scratch.stage(submissions.select("submission_id", *_LOG_FIELDS), "log", compression="zstd")
+        log = log.withMetadata("submission_id", {})
+        sizes = log.groupBy("username").count()
+        names = stage(sizes.filter(F.col("count") > BUSY_SUBMISSIONS).select("username"), "busy-accounts")
+        needed = max(log.count() / BUCKET_SUBMISSIONS, profiles.count() / BUCKET_ACCOUNTS)
+        buckets = max(ceil(needed), spark.sparkContext.defaultParallelism)
+        profiles = stage_bucketed(profiles, "profiles", "username", buckets)
+
+        def split(rows: DataFrame) -> list[DataFrame]:
+            return [lookup(rows, names, ["username"], how, match_nulls=True) for how in ("left_anti", "left_semi")]
+
+        ordinary, busy = profiles, None
+        if not names.isEmpty():
+            (ordinary, busy_profiles), (log, busy_log) = split(profiles), split(log)
+            busy = Cohort(busy_profiles, shared_log(busy_log))
+        log = stage_bucketed(log, "submissions", "username", buckets, distinct=True)
+    log = log.withMetadata("submission_id", _WITHOUT_COPIES)
+    return BucketedAccounts(profiles, buckets, Cohort(ordinary, log), busy)
+
+
 def solves(submissions: DataFrame) -> DataFrame:
     """The distinct (username, question_id) that have an accepted submission."""
     accepted = submissions.filter(is_accepted() & F.col("question_id").isNotNull())
@@ -84,14 +133,24 @@ def question_progress(profiles: DataFrame, submissions: DataFrame, problems: Dat
 
 
 def beats_percentage(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
-    """Per profile and level: problems solved, and the percentage of all profiles that solved fewer.
+    """Per profile and level: problems solved, and the percentage of all profiles that solved fewer."""
+    return with_percentage_beaten(solved_per_level(profiles, submissions, problems))
+
+
+def solved_per_level(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
+    """Per profile and level: problems solved."""
+    pairs = solves(submissions).withColumn("solved", F.lit(1))
+    levels = _with_levels(profiles.select("username"), pairs, problems, ["solved"], LEVELS)
+    return levels.select("username", F.inline("levels"))
+
+
+def with_percentage_beaten(solved: DataFrame) -> DataFrame:
+    """Add to the `solved_per_level` of all profiles the `percentage` of them that solved fewer.
 
     Users are never sorted. The shares come from a histogram, which has at most one row per
     problem of the catalogue.
     """
-    pairs = solves(submissions).withColumn("solved", F.lit(1))
-    levels = _with_levels(profiles.select("username"), pairs, problems, ["solved"], LEVELS)
-    users = stage(levels.select("username", F.inline("levels")), "solved-levels")
+    users = stage(solved, "solved-levels")
     level = Window.partitionBy("difficulty")
     fewer = F.sum("count").over(level.orderBy("solved")) - F.col("count")
     histogram = users.groupBy("difficulty", "solved").count()
@@ -110,7 +169,9 @@ def skill_stats(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     usable = F.filter("topic_tags", lambda tag: tag["slug"].isNotNull() & tag["tier"].isin(*TIERS))
     tags = F.transform(usable, lambda tag: F.struct(tag["tier"].alias("tier"), tag["slug"].alias("tag_slug")))
     # A user has at most one row per problem, so users can be gathered before the tags multiply their rows.
-    tagged = with_problem(solves(submissions).repartition("username"), problems, distinct_structs(tags).alias("tags"))
+    gathered = solves(submissions).groupBy("username").agg(F.collect_list("question_id").alias("solved"))
+    solved = gathered.select("username", F.explode("solved").alias("question_id"))
+    tagged = with_problem(solved, problems, distinct_structs(tags).alias("tags"))
     return (
         tagged.select("username", F.inline("tags"))
         .groupBy("username", "tier", "tag_slug")
@@ -222,7 +283,7 @@ def assemble_profiles(
 
     return (
         _with_levels(accounts, _problem_tallies(submissions), problems, _FIGURES)
-        .join(calendars, "username", "left")
+        .join(never_broadcast(calendars), "username", "left")
         .join(recent, "username", "left")
         .select(
             *accounts.columns,

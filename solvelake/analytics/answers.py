@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from solvelake.analytics import activity, catalogue, contests, discussions, search
 from solvelake.functions.text import as_column
 from solvelake.functions.times import epoch_seconds, midnight_epoch
-from solvelake.operators.joins import lookup
-from solvelake.runtime import stage
+from solvelake.operators.joins import lookup, never_broadcast
+from solvelake.runtime import stage_bucketed
 from solvelake.sources.tables import ACCEPTED, LEVELS, TIERS
 
 BASE_TABLES = ("user_profiles", "submissions", "problems", "contest_results", "discuss_topics", "discuss_comments")
 
 Shape = Column | str | dict
+Job = Callable[[], DataFrame]
+
+# So many consecutive comment pages of a topic are put together in one task.
+PAGES_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -35,23 +39,34 @@ class Variants:
     comments_per_page: Sequence[int] = (discussions.DEFAULT_PAGE_SIZE,)
 
 
-def all_answers(tables: Mapping[str, DataFrame], variants: Variants = Variants()) -> list[Callable[[], DataFrame]]:
-    """Independent jobs that between them answer every request of all 15 kinds. They share one read of the log."""
+def all_answers(tables: Mapping[str, DataFrame], variants: Variants = Variants()) -> tuple[list[Job], list[Job]]:
+    """Independent jobs that between them answer every request of all 15 kinds. They share one read of the log.
+
+    The first list works bucket by bucket of accounts and gives most of the data. The second one shuffles.
+    """
     profiles, submissions, problems, results, topics, comments = (tables[name] for name in BASE_TABLES)
-    submissions = activity.shared_log(submissions)
+    accounts = activity.bucketed_accounts(profiles, submissions)
+    cohorts = [cohort for cohort in (accounts.ordinary, accounts.busy) if cohort]
+    submissions = reduce(DataFrame.union, (cohort.submissions for cohort in cohorts))
     layouts = {(order, size) for order in variants.comment_orders for size in variants.comments_per_page}
     layouts.add((discussions.DEFAULT_ORDER, discussions.DEFAULT_PAGE_SIZE))
-    return [
-        partial(profile_answers, profiles, submissions, problems),
-        partial(contest_answers, profiles, results),
+
+    def account_jobs(cohort: activity.Cohort) -> list[Job]:
+        return [
+            partial(profile_answers, *cohort, problems),
+            partial(submission_answers, *cohort, problems, variants.limits),
+            partial(accepted_answers, *cohort, problems, variants.limits),
+            partial(language_answers, *cohort),
+            partial(skill_answers, *cohort, problems),
+            partial(year_calendar_answers, *cohort),
+        ]
+
+    bucketed = [partial(contest_answers, accounts, results), *account_jobs(accounts.ordinary)]
+    return bucketed, [
         partial(problem_list_answers, problems, submissions),
-        *(partial(comment_answers, topics, comments, profiles, *layout) for layout in sorted(layouts)),
-        partial(submission_answers, profiles, submissions, problems, variants.limits),
-        partial(accepted_answers, profiles, submissions, problems, variants.limits),
-        partial(language_answers, profiles, submissions),
-        partial(skill_answers, profiles, submissions, problems),
-        partial(progress_answers, profiles, submissions, problems),
-        partial(year_calendar_answers, profiles, submissions),
+        partial(progress_answers, cohorts, problems),
+        partial(comment_answers, topics, comments, profiles, sorted(layouts)),
+        *(account_jobs(accounts.busy) if accounts.busy else []),
         partial(problem_answers, problems),
         partial(daily_answers, problems),
         partial(solution_answers, problems, topics, comments, profiles),
@@ -124,11 +139,13 @@ def skill_answers(profiles: DataFrame, submissions: DataFrame, problems: DataFra
     return _answers(users, "username", skills={"matchedUser": {"tagProblemCounts": dict(zip(TIERS, TIERS))}})
 
 
-def progress_answers(profiles: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
-    """The kind 'progress' for every account."""
-    levels = activity.question_progress(profiles, submissions, problems).join(
-        activity.beats_percentage(profiles, submissions, problems), ["username", "difficulty"]
+def progress_answers(cohorts: Sequence[activity.Cohort], problems: DataFrame) -> DataFrame:
+    """The kind 'progress' for every account, which is compared with the accounts of all cohorts."""
+    progress, solved = (
+        reduce(DataFrame.union, (figures(*cohort, problems) for cohort in cohorts))
+        for figures in (activity.question_progress, activity.solved_per_level)
     )
+    levels = progress.join(never_broadcast(activity.with_percentage_beaten(solved)), ["username", "difficulty"])
 
     def by_level(**figure: str) -> Column:
         place = F.array_position(F.lit(list(LEVELS)), F.col("difficulty"))
@@ -147,9 +164,16 @@ def progress_answers(profiles: DataFrame, submissions: DataFrame, problems: Data
 def year_calendar_answers(profiles: DataFrame, submissions: DataFrame) -> DataFrame:
     """The kind 'year_calendar' for every account and year in which it submitted."""
     key = ["username", "year"]
-    days = stage(activity.submission_calendar(submissions), "calendar")
-    texts = activity.calendar_texts(days.withColumn("year", F.year("day")), key)
-    years = activity.yearly_figures(days, profiles).join(texts, key).join(profiles, "username")
+    days = activity.submission_calendar(submissions)
+    texts = activity.calendar_texts(days.withColumn("year", F.year("day")), key).dropna(subset="year")
+    # One row per account, because a join on the year as well would shuffle a bucketed log's calendars.
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "submissionCalendar")))
+    years = (
+        activity.yearly_figures(days, never_broadcast(profiles))
+        .join(never_broadcast(texts.groupBy("username").agg(by_year.alias("texts"))), "username")
+        .join(never_broadcast(profiles), "username")
+        .dropna(subset="year")
+    )
     earned = F.filter("badges", lambda b: (b["category"] == "daily") & (F.year(b["earned_on"]) == F.col("year")))
     badges = F.transform(
         earned,
@@ -160,22 +184,24 @@ def year_calendar_answers(profiles: DataFrame, submissions: DataFrame) -> DataFr
         "streak": "streak",
         "totalActiveDays": "total_active_days",
         "dccBadges": F.coalesce(badges, F.array()),
-        "submissionCalendar": "submissionCalendar",
+        "submissionCalendar": F.col("texts")[F.col("year")],
     }
     return _answers(years, F.concat_ws("/", *key), year_calendar={"matchedUser": {"userCalendar": calendar}})
 
 
-def contest_answers(profiles: DataFrame, results: DataFrame) -> DataFrame:
+def contest_answers(accounts: activity.BucketedAccounts, results: DataFrame) -> DataFrame:
     """The kind 'contest' for every account. One without a rating has a null standing."""
     details = results.groupBy("contest_id").agg(
         F.min("contest_title").alias("title"), F.max("total_problems").alias("total_problems")
     )
-    placings = contests.contest_placings(results).select("username", "contest_id", "ranking")
-    timeline = contests.contest_timeline(profiles, results).join(placings, ["username", "contest_id"], "left")
+    # Results are ranked first, so that the users-by-contests rows are made and gathered in one task.
+    profiles, placings = accounts.profiles, contests.contest_placings(results, "contest_start", "rating")
+    placings = stage_bucketed(placings.drop("entrants"), "placings", "username", accounts.buckets)
+    timeline = contests.contest_timeline(profiles, placings, "ranking")
     entry = {
         "attended": "attended",
         "rating": "rating",
-        "ranking": F.coalesce("ranking", F.lit(0)),
+        "ranking": "ranking",
         "trendDirection": "trend_direction",
         "problemsSolved": "problems_solved",
         "totalProblems": "total_problems",
@@ -185,7 +211,7 @@ def contest_answers(profiles: DataFrame, results: DataFrame) -> DataFrame:
     history = _list(F.struct("contest_start", "contest_id"), entry)
     standings = contests.contest_standing(profiles, results)
     histories = _per_account(profiles, lookup(timeline, details, ["contest_id"]), history=history)
-    users = standings.join(histories, "username")
+    users = never_broadcast(standings).join(histories, "username")
     standing = {
         "attendedContestsCount": "attended",
         "rating": "rating",
@@ -262,21 +288,43 @@ def topic_answers(topics: DataFrame, comments: DataFrame, profiles: DataFrame) -
     return _answers(details, "topic_id", topic={"topic": topic})
 
 
-def comment_answers(topics: DataFrame, comments: DataFrame, profiles: DataFrame, order: str, size: int) -> DataFrame:
-    """The kind 'comments' for every page of every topic in one layout. A topic without any has one empty page.
+def comment_answers(
+    topics: DataFrame, comments: DataFrame, profiles: DataFrame, layouts: Sequence[tuple[str, int]]
+) -> DataFrame:
+    """The kind 'comments' for every page of every topic in each layout. A topic without any has one empty page.
 
-    The options name only what differs from the default: `orderBy`, `pageNo`, `numPerPage`.
+    A layout is an order and a page size. The options name only what differs from the default:
+    `orderBy`, `pageNo`, `numPerPage`. A comment's text travels once to each block of pages that
+    shows it, which in all but the longest topics is one block for all layouts.
     """
-    laid_out = discussions.comment_pages(comments, order=order, page_size=size)
+    laid_out = [discussions.comment_pages(comments, order=order, page_size=size) for order, size in layouts]
+    places = reduce(DataFrame.union, (rows.withColumn("layout", F.lit(n)) for n, rows in enumerate(laid_out)))
+    place = F.struct(F.expr(f"(page_no - 1) div {PAGES_PER_BLOCK}").alias("in_block"), "layout", "page_no", "slot")
+    places = places.groupBy("comment_id").agg(F.collect_list(place).alias("places"))
+    posts = laid_out[0].drop("page_no", "slot").dropDuplicates(["comment_id"]).join(places, "comment_id")
+    shown = (
+        discussions.with_author(posts, profiles, "avatar", "reputation", "is_active")
+        .withColumn("block", F.explode(F.array_distinct("places.in_block")))
+        .repartition("topic_id", "block")
+        .select("*", F.inline("places"))
+        .filter("in_block = block")
+    )
     comment = {"id": "comment_id", "pinned": "pinned", "post": _post(), "numChildren": "num_children"}
-    signed = discussions.with_author(laid_out, profiles, "avatar", "reputation", "is_active")
-    pages = signed.groupBy("topic_id", "page_no").agg(_list("slot", comment).alias("page"))
-    pages = topics.select("topic_id", F.lit(1).alias("page_no")).join(pages, ["topic_id", "page_no"], "full")
+    pages = shown.groupBy("topic_id", "block", "layout", "page_no").agg(_list("slot", comment).alias("page"))
+
+    openings = topics.select(F.col("topic_id").alias("topic"), F.lit(0).cast("bigint").alias("first_block"))
+    every_layout = F.lit(list(range(len(layouts))))
+    pages = (
+        pages.join(openings, F.expr("topic_id = topic AND block = first_block AND page_no = 1"), "full")
+        .withColumn("layout", F.explode(F.when(F.col("page").isNull(), every_layout).otherwise(F.array("layout"))))
+        .withColumn("topic_id", F.coalesce("topic_id", "topic"))
+    )
+    order, size = (F.lit(list(values))[F.col("layout")] for values in zip(*layouts))
     options = F.concat_ws(
         "&",
-        F.lit(f"orderBy={order}" if order != discussions.DEFAULT_ORDER else None),
+        F.when(order != discussions.DEFAULT_ORDER, F.format_string("orderBy=%s", order)),
         F.when(F.col("page_no") > 1, F.format_string("pageNo=%d", "page_no")),
-        F.lit(f"numPerPage={size}" if size != discussions.DEFAULT_PAGE_SIZE else None),
+        F.when(size != discussions.DEFAULT_PAGE_SIZE, F.format_string("numPerPage=%d", size)),
     )
     return _answers(pages, "topic_id", options, comments={"topicComments": {"data": F.coalesce("page", F.array())}})
 
@@ -318,7 +366,7 @@ def _list(order: Column | str, entry: Shape, where: Column | bool = True) -> Col
 def _per_account(profiles: DataFrame, rows: DataFrame, **lists: Column) -> DataFrame:
     """Every account's `username` with those aggregated lists of its `rows`, empty if it has none."""
     gathered = rows.groupBy("username").agg(*(entries.alias(name) for name, entries in lists.items()))
-    accounts = profiles.select("username").join(gathered, "username", "left")
+    accounts = profiles.select("username").join(never_broadcast(gathered), "username", "left")
     return accounts.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 

@@ -58,16 +58,18 @@ def contest_standing(profiles: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def contest_timeline(profiles: DataFrame, results: DataFrame) -> DataFrame:
+def contest_timeline(profiles: DataFrame, results: DataFrame, *more: str) -> DataFrame:
     """Every profile's rating through every contest, attended or not, with its trend.
 
     Ratings are carried forward over the attended contests only. Each result then stretches over
-    the contests missed after it, so the users-by-contests rows are never sorted.
+    the contests missed after it, so the users-by-contests rows are never sorted. `more` names
+    further figures of a result, which like the others are 0 for a missed contest.
     """
+    figures = ["problems_solved", "finish_seconds", *more]
     starts = results.groupBy("contest_id").agg(F.min("contest_start").alias("contest_start"))
     contests = stage(with_position(starts, ["contest_start", "contest_id"]), "contests")
 
-    entries = results.select("username", "contest_id", "problems_solved", "finish_seconds", _finite_rating()).distinct()
+    entries = results.select("username", "contest_id", *figures, _finite_rating()).distinct()
     entries = lookup(entries, contests.drop("contest_start"), ["contest_id"]).drop("contest_id")
     # Position 0 stands before all contests and carries the rating that a user starts with.
     openings = profiles.select("username", F.lit(0).alias("position"), F.lit(INITIAL_RATING).alias("rating"))
@@ -101,14 +103,17 @@ def contest_timeline(profiles: DataFrame, results: DataFrame) -> DataFrame:
         attended.alias("attended"),
         "rating",
         trend.alias("trend_direction"),
-        *(F.when(attended, F.col(name)).otherwise(0).alias(name) for name in ("problems_solved", "finish_seconds")),
+        *(F.when(attended, F.col(name)).otherwise(0).alias(name) for name in figures),
     )
 
 
-def contest_placings(results: DataFrame) -> DataFrame:
-    """Each contest's entrants ranked by problems solved, then finish time. Equal entrants share a rank."""
+def contest_placings(results: DataFrame, *more: str) -> DataFrame:
+    """Each contest's entrants ranked by problems solved, then finish time. Equal entrants share a rank.
+
+    `more` names further columns of a result to keep.
+    """
     figures = ["problems_solved", "finish_seconds"]
-    entries = results.select("contest_id", "username", *figures).distinct()
+    entries = results.select("contest_id", "username", *figures, *more).distinct()
     best_first = [F.desc_nulls_last("problems_solved"), F.asc_nulls_last("finish_seconds")]
     ranked = with_rank(entries, best_first, figures, "username", ["contest_id"], size="entrants")
     return ranked.withColumnRenamed("rank", "ranking")

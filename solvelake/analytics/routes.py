@@ -85,16 +85,22 @@ def computed_documents(
 ) -> DataFrame:
     """The documents of all routes as computed from the base tables, with no saved response needed.
 
-    A `request_key` ends in the URL's options, if it has any. The kinds are staged side by side; as
-    one plan they would be re-optimised after every shuffle.
+    A `request_key` ends in the URL's options, if it has any. The kinds that shuffle are staged side
+    by side; as one plan they would be re-optimised after every shuffle. The bulk, the documents of
+    ordinary accounts, is made from staged buckets whenever the result is read.
     """
 
+    def direct(answers: Callable[[], DataFrame]) -> DataFrame:
+        return _computed(answers(), origin)
+
     def staged(answers: Callable[[], DataFrame]) -> DataFrame:
-        return stage(_computed(answers(), origin), "documents")
+        return stage(direct(answers), "documents", compression="zstd")
 
-    jobs = (partial(staged, answers) for answers in all_answers(tables, variants))
-    rows = reduce(DataFrame.union, run_together(tables["problems"].sparkSession, *jobs))
-    return _with_default_urls(rows, rows.filter(F.col("route") == "daily"))
+    bucketed, shuffling = all_answers(tables, variants)
+    jobs = [*(partial(direct, job) for job in bucketed), *(partial(staged, job) for job in shuffling)]
+    parts = run_together(tables["problems"].sparkSession, *jobs)
+    bulk, rest = parts[: len(bucketed)], reduce(DataFrame.union, parts[len(bucketed) :])
+    return reduce(DataFrame.union, [*bulk, _with_default_urls(rest, rest.filter(F.col("route") == "daily"))])
 
 
 def _computed(answers: DataFrame, origin: str) -> DataFrame:

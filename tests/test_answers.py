@@ -8,11 +8,12 @@ from urllib.parse import parse_qs
 import pytest
 from pyspark.sql.types import ArrayType, StructType
 
+from solvelake.analytics import activity, answers
 from solvelake.analytics.answers import BASE_TABLES
 from solvelake.analytics.routes import DATA, ENVELOPE, computed_documents, routes
 from solvelake.plans import activity_sql, contests_sql, discussions_sql, problems_sql, views
 from solvelake.sources.payloads import PAYLOADS
-from tests.support import assert_same_rows, at, frame, run_duckdb
+from tests.support import assert_same_rows, at, frame, measured_work, run_duckdb
 
 PYTHON_TYPES = {"string": str, "int": int, "bigint": int, "double": float, "boolean": bool}
 
@@ -138,6 +139,41 @@ def test_forum_routes(documents, check):
     check(enumerate(trending, start=1), "position, topic_id", discussions_sql.TRENDING_TOPICS, "")
 
 
+def test_busy_accounts_and_long_topics_get_the_same_documents(spark, awkward, documents, monkeypatch):
+    counted = "SELECT count(*) FROM submissions SEMI JOIN user_profiles USING (username) GROUP BY username ORDER BY 1"
+    sizes = [size for (size,) in run_duckdb(awkward, counted)[1]]
+    monkeypatch.setattr(activity, "BUSY_SUBMISSIONS", sizes[len(sizes) // 2])
+    monkeypatch.setattr(answers, "PAGES_PER_BLOCK", 1)
+    assert sizes[-1] > activity.BUSY_SUBMISSIONS and any("pageNo=2" in key for key in documents["comments"])
+    rows = views.route_documents_from_tables(spark, awkward).collect()
+    expected = {(route, key): document for route, by_key in documents.items() for key, document in by_key.items()}
+    assert len(rows) == len(expected)
+    assert {(row.route, row.request_key): json.loads(row.document) for row in rows} == expected
+
+
+def test_the_log_is_shuffled_once_and_contest_histories_never(spark):
+    accounts, contests, submitted = 500, 100, 50_000
+    moment = "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL '10' MINUTE"
+    tables = {name: frame(spark, name, []) for name in BASE_TABLES}
+    tables["user_profiles"] = frame(spark, "user_profiles", [{"username": str(n)} for n in range(accounts)])
+    tables["problems"] = frame(spark, "problems", [(n, str(n), "Pair Up", f"pair-up-{n}", "Easy") for n in range(97)])
+    tables["submissions"] = spark.range(submitted).selectExpr(
+        "id AS submission_id",
+        f"string(id % {accounts}) AS username",
+        "id % 97 AS question_id",
+        f"{moment} AS submitted_at",
+        "'Accepted' AS status",
+        "'zeb' AS lang",
+    )
+    results = [(str(n), n, "Weekly", at(days=n), 4, 1, 60, 1600.0) for n in range(contests)]
+    tables["contest_results"] = frame(spark, "contest_results", results)
+    catalogued = spark.catalog.listTables()
+    with measured_work(spark) as work:
+        computed_documents(tables).write.save(None, "noop", "append")
+    assert submitted <= sum(map(sum, work.shuffled_per_task)) < submitted + accounts * contests / 2
+    assert spark.catalog.listTables() == catalogued
+
+
 @pytest.fixture(scope="module")
 def small_site(spark) -> tuple[dict, int]:
     """The documents by URL of a made-up site with one busy topic, and how often its one submission was read."""
