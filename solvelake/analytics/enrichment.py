@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from solvelake.analytics.roster import clean_names
 from solvelake.functions import documents
 from solvelake.functions.lists import first_where
-from solvelake.operators.joins import lookup
+from solvelake.operators.joins import lookup, never_broadcast
 from solvelake.sources.responses import DOCUMENT, OK, RECENCY, ok_responses, payload
 from solvelake.sources.tables import ACCEPTED_COUNTS, LEVELS, SOLVED_COUNTS, TRIED_COUNTS
 
@@ -74,7 +74,7 @@ def user_figures(responses: DataFrame) -> DataFrame:
 
 def enrich_roster(roster: DataFrame, figures: DataFrame) -> DataFrame:
     """Every roster line that has a name, with that name's `user_figures`."""
-    return lookup(clean_names(roster), figures, ["username"]).fillna(False, ["skipped"])
+    return lookup(clean_names(roster), never_broadcast(figures), ["username"]).fillna(False, ["skipped"])
 
 
 def solved_rows(enriched: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The three published reports, as SQL over the tables `users`, `language_stats` and `solved_stats`.
 
 The tables may be typed or all text. Usernames repeat in all of them, so each side is reduced per
-username before any join: a name on a million rows joins as one.
+username before any join: a name on a million rows joins as one. Both sides still grow with the
+users, however small their files look, so they are merged and never broadcast.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ LANGUAGES_BY_COUNTRY = Report(
     """
     WITH usage AS (SELECT DISTINCT username, languagename FROM language_stats),
          homes AS (SELECT DISTINCT username, country FROM users)
-    SELECT country, languagename, count(*) AS user_count FROM usage JOIN homes USING (username) GROUP BY ALL
+    SELECT /*+ MERGE(homes) */ country, languagename, count(*) AS user_count
+    FROM usage JOIN homes USING (username) GROUP BY ALL
     """,
     lambda: [F.asc_nulls_last("country"), F.desc("user_count"), F.asc_nulls_last("languagename")],
 )
@@ -102,7 +104,7 @@ AVG_SOLVED_BY_COUNTRY = Report(
     ), homes AS (
         SELECT username, country, CAST(count(*) AS DECIMAL(18)) AS weight FROM users GROUP BY ALL
     )
-    SELECT country,
+    SELECT /*+ MERGE(homes) */ country,
            try_divide(double(sum(weight * tried)), double(sum(weight * tried_rows))) AS avg_solved,
            try_divide(double(sum(weight * accepted)), double(sum(weight * accepted_rows))) AS avg_ac
     FROM per_user JOIN homes USING (username) GROUP BY country

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from solvelake.analytics.enrichment import enrich_roster, language_rows, solved_rows, user_figures
 from solvelake.analytics.roster import roster_slice
+from solvelake.operators.joins import never_broadcast
 from solvelake.operators.ranking import with_position
 from solvelake.runtime import run_together, stage
 from solvelake.sources import files
@@ -113,7 +114,7 @@ class ResumableEnrichment:
 
     def _plan(self, roster: DataFrame, responses: DataFrame, slice_size: int) -> None:
         line, plan = ["line_no", "username"], self._plans.next_batch()
-        lines = roster_slice(roster).join(self._plans.read(), line, "left_anti")
+        lines = roster_slice(roster).join(never_broadcast(self._plans.read()), line, "left_anti")
         # Even an empty first plan is kept, so that both tables come to exist.
         if plan == 0 or not lines.isEmpty():
             sliced = lines.withColumn("slice", F.expr(f"position div {slice_size}"))

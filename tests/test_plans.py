@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from solvelake.analytics.reports import AVG_SOLVED_BY_COUNTRY, LANGUAGES_BY_COUNTRY
+from solvelake.analytics.roster import roster_slice
+from solvelake.jobs.enrich import ResumableEnrichment
 from solvelake.plans import activity, audience, contests, problems, views
+from solvelake.sources.batches import BatchLog
+from solvelake.sources.tables import read_table, read_tables
+from solvelake.sources.warehouse import Warehouse
 from tests.support import executed_plan
 
 
@@ -52,3 +58,25 @@ def test_the_log_is_read_once_and_only_in_the_needed_columns(spark, awkward, que
 )
 def test_nothing_is_broadcast_unless_spark_finds_it_small(spark, awkward, many_partitions, query):
     assert not re.search("Broadcast|Cartesian|Python", executed_plan(query(spark, awkward)))
+
+
+@pytest.mark.parametrize("report", [LANGUAGES_BY_COUNTRY, AVG_SOLVED_BY_COUNTRY], ids=lambda report: report.name)
+def test_reports_broadcast_no_table_of_users_however_small_its_files(spark, awkward, report):
+    tables = {name: read_table(spark, awkward, "ranked_users" if name == "users" else name) for name in report.reads}
+    plan = executed_plan(report.compute(tables))
+    assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_enrichment_broadcasts_neither_figures_nor_earlier_lines(spark, awkward, tmp_path, monkeypatch):
+    plans, write = [], BatchLog.write
+
+    def watched(log, rows, batch):
+        plans.append(executed_plan(rows))
+        return write(log, rows, batch)
+
+    monkeypatch.setattr(BatchLog, "write", watched)
+    roster, responses = read_tables(spark, awkward, "ranked_users", "api_responses")
+    for start in (0, 10):
+        ResumableEnrichment(Warehouse(spark, str(tmp_path))).run(roster_slice(roster, start, 10), responses, 10, 0)
+    assert len(plans) == 2 and "LeftAnti" in plans[1]
+    assert not any("Broadcast" in plan for plan in plans)
