@@ -118,13 +118,19 @@ class Ledger:
         return self._single.read_batches(single).union(self._merged.read_batches(merged)).drop("batch")
 
 
-def among(name: str, rows: DataFrame, value: Column) -> Column:
-    """Whether the int column `name` is a `value` of `rows`, as literals that reach the Parquet scan.
+def listed(value: Column | str) -> Column:
+    """An aggregate for `among`: the distinct values of an int column, as one text.
 
-    The distinct values are fetched, so they must be few by nature, like days or hash buckets. Rows
-    that were stored without the column always pass.
+    They are fetched, so they must be few by nature, like days or hash buckets.
+    """
+    return F.array_join(F.collect_set(value).cast("array<string>"), ",")
+
+
+def among(name: str, values: str) -> Column:
+    """Whether the int column `name` is one of the `listed` values, as literals that reach the Parquet scan.
+
+    Rows that were stored without the column always pass.
     """
-    values = rows.agg(F.array_join(F.collect_set(value).cast("array<string>"), ",")).first()[0]
     return F.expr(f"{name} IN ({values}) OR {name} IS NULL") if values else F.lit(False)
 
 
@@ -147,19 +153,35 @@ class KeyedTable:
         """The number after the last complete batch; 0 for a table that was never written."""
         return self._changes.next_batch()
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def listed_buckets(self) -> Column:
+        """An aggregate over rows with the first key column: the buckets in which their keys lie."""
+        return listed(self._bucket())
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        buckets: str | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table as it is, or as it was `before` that batch.
 
         `matching` holds the first key column and maybe others. Only its buckets are read, and other
-        keys are dropped ahead of the shuffle.
+        keys are dropped ahead of the shuffle. Giving its `listed_buckets` as `buckets` saves a pass over it.
+
+        `where` filters the scan, before each key's newest row is chosen. So if it holds for a row, it
+        must hold for all later rows of that key, deletes included.
         """
         snapshot = self._snapshots.batches(before=before)[-1:]
         changes = self._changes.batches(snapshot[0] + 1 if snapshot else 0, before)
         rows = self._changes.read_batches(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
+        if where is not None:
+            rows = rows.filter(where)
         if matching is not None and (snapshot or changes):
-            rows = rows.filter(among("_bucket", matching, self._bucket()))
+            buckets = matching.agg(self.listed_buckets()).first()[0] if buckets is None else buckets
+            rows = rows.filter(among("_bucket", buckets))
             rows = lookup(rows, matching, matching.columns, "left_semi", match_nulls=True)
         if len(snapshot) + len(changes) > 1:
             rows = greatest_per_key(rows, self.keys, ["batch"])

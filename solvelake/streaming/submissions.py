@@ -8,20 +8,31 @@ ledger that it touches, and it writes only the rows that it changes.
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from solvelake.analytics.activity import is_accepted, unique_submissions, with_problem
 from solvelake.functions.times import epoch_seconds, utc_day
 from solvelake.operators.joins import lookup
-from solvelake.sources.batches import KeyedTable, Ledger, among
+from solvelake.runtime import Scratch
+from solvelake.sources.batches import KeyedTable, Ledger, among, listed
 from solvelake.streaming.landing import LandingJob
 
 IDLE_SECONDS = 1800
 
 
+class _Touched(NamedTuple):
+    """A batch's distinct `users`, their `buckets` and its `days`. `first_day` is None if a row has no time."""
+
+    users: DataFrame
+    buckets: str
+    days: str
+    first_day: int | None
+
+
 class _LedgerJob(LandingJob):
     """A job that folds each batch's unseen submissions into `table`."""
 
@@ -40,17 +51,46 @@ class _LedgerJob(LandingJob):
     def process(self, landed: DataFrame, batch: int) -> None:
         """Fold in one batch. It builds on earlier batches only, so Spark may safely run it again."""
         rows = unique_submissions(landed, "username", "question_id", "submitted_at", is_accepted())
-        day = F.unix_date(utc_day("submitted_at"))
-        if batch > 0:
-            nearby = self._ledger.read(before=batch).filter(among("day", landed, day))
-            # The semi join lets a small batch probe the ledger where it lies; an anti join would shuffle it.
-            seen = lookup(nearby, landed.select("submission_id").distinct(), ["submission_id"], "left_semi")
-            rows = rows.join(seen, "submission_id", "left_anti")
-        self._fold(self._ledger.write(rows.withColumn("day", day), batch), batch)
+        with Scratch(self.spark, "batch") as scratch:
+            if batch == 0:
+                stored = self.table.read(before=batch)
+            else:
+                touched = self._touched(landed, scratch)
+                rows = self._without_seen(rows, touched.days, batch)
+                stored = self.table.read(batch, touched.users, touched.buckets, self._may_change(touched.first_day))
+            self._fold(self._ledger.write(rows.withColumn("day", _day("submitted_at")), batch), stored, batch)
+
+    def _touched(self, landed: DataFrame, scratch: Scratch) -> _Touched:
+        """Find, in one pass over a batch, all that narrows the reads of the ledger and of `table`."""
+        dated, found = landed.withColumn("day", _day("submitted_at")), Observation()
+        groups = dated.groupingSets([["username"], ["day"]], "username", "day")
+        keys = groups.agg((F.grouping("day") == 1).alias("is_user"))
+        has_times = F.bool_and(F.col("is_user") | F.col("day").isNotNull())
+        keys = keys.observe(
+            found,
+            self.table.listed_buckets().alias("buckets"),
+            listed("day").alias("days"),
+            F.when(has_times, F.min("day")).alias("first_day"),
+        )
+        # Spark decides on a broadcast by file size, so compressed names would look fewer than they are.
+        staged = scratch.stage(keys, "keys", compression="none")
+        return _Touched(staged.filter("is_user").select("username"), **found.get)
+
+    def _without_seen(self, rows: DataFrame, days: str, batch: int) -> DataFrame:
+        """The `rows` whose id no earlier batch holds on those `days`."""
+        nearby = self._ledger.read(before=batch).filter(among("day", days))
+        # The semi join lets a small batch probe the ledger where it lies; an anti join would shuffle it.
+        # Matching nulls leaves `rows` unfiltered, so that both joins share one scan of the batch.
+        seen = lookup(nearby, rows.select("submission_id"), ["submission_id"], "left_semi", match_nulls=True)
+        return rows.join(seen, "submission_id", "left_anti")
+
+    def _may_change(self, first_day: int | None) -> Column | None:
+        """Which rows of `table` submissions from that day on may change; None if any."""
+        return None
 
     @abstractmethod
-    def _fold(self, unseen: DataFrame, batch: int) -> None:
-        """Write that batch of `table`, given the submissions that no earlier batch held."""
+    def _fold(self, unseen: DataFrame, stored: DataFrame, batch: int) -> None:
+        """Write that batch of `table`, from the submissions that no earlier batch held and the rows they may change."""
 
 
 class SolvedProgress(_LedgerJob):
@@ -71,14 +111,13 @@ class SolvedProgress(_LedgerJob):
     def read(self) -> DataFrame:
         return self.table.read().drop("problems")
 
-    def _fold(self, unseen: DataFrame, batch: int) -> None:
+    def _fold(self, unseen: DataFrame, stored: DataFrame, batch: int) -> None:
         added = with_problem(unseen, self._problems, "difficulty").select(
             *self._KEYS,
             "question_id",
             F.when(F.col("accepted"), F.col("submitted_at")).alias("solved_at"),
             F.lit(1).alias("submissions"),
         )
-        stored = self.table.read(before=batch, matching=unseen.select("username").distinct())
         # A stored row's submissions ride on its first problem.
         earlier = stored.select("*", F.posexplode("problems")).select(
             *self._KEYS, "key", "value", F.when(F.col("pos") == 0, F.col("submissions"))
@@ -119,8 +158,13 @@ class PracticeSessions(_LedgerJob):
     def read(self) -> DataFrame:
         return self.table.read().withColumn("problems", F.array_size("problems").cast("bigint"))
 
-    def _fold(self, unseen: DataFrame, batch: int) -> None:
-        stored = self.table.read(before=batch, matching=unseen.select("username").distinct())
+    def _may_change(self, first_day: int | None) -> Column | None:
+        if first_day is None:
+            return None
+        # A key's end never moves back: sessions only grow, and a delete carries the end of the absorbing session.
+        return F.col("session_end") >= F.date_from_unix_date(F.lit(first_day)).cast("timestamp_ntz") - self._idle
+
+    def _fold(self, unseen: DataFrame, stored: DataFrame, batch: int) -> None:
         by_day = self._merge(self._new_pieces(unseen).unionByName(_cut_at_midnight(stored)), "day")
         is_early = F.col("session_start") <= _midnight() + self._idle
         is_edge = is_early | (F.col("session_end") >= _midnight(1) - self._idle)
@@ -160,7 +204,7 @@ class PracticeSessions(_LedgerJob):
 
 def _cut_at_midnight(stored: DataFrame) -> DataFrame:
     """One piece per stored session and `day` that it covers. Its figures ride on its first piece."""
-    days = F.sequence(*(F.unix_date(utc_day(end)) for end in ("session_start", "session_end")))
+    days = F.sequence(_day("session_start"), _day("session_end"))
     pieces = stored.select("*", F.posexplode(days).alias("part", "day"))
     return pieces.select(
         "username",
@@ -173,5 +217,9 @@ def _cut_at_midnight(stored: DataFrame) -> DataFrame:
     )
 
 
+def _day(moment: str) -> Column:
+    return F.unix_date(utc_day(moment))
+
+
 def _midnight(days_later: int = 0) -> Column:
     return F.date_from_unix_date(F.col("day") + days_later).cast("timestamp_ntz")

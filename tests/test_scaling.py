@@ -9,7 +9,7 @@ from solvelake.jobs.history import SubmissionHistory
 from solvelake.sources.batches import KeyedTable, Ledger
 from solvelake.sources.tables import read_table, read_tables
 from solvelake.streaming.submissions import PracticeSessions
-from tests.support import executed_plan, frame, measured_work
+from tests.support import at, executed_plan, frame, measured_work
 
 ROWS, DAY = 120_000, 86_400
 
@@ -48,6 +48,18 @@ def test_a_hot_account_is_spread_in_the_sessions(spark, many_partitions, tmp_pat
     assert_level(work)
 
 
+def test_a_later_batch_is_read_three_times_and_shuffles_no_old_session(spark, many_partitions, tmp_path):
+    job, landing = PracticeSessions(spark, str(tmp_path)), str(tmp_path / "landing")
+    log_with_a_bot(spark, 730 * DAY).write.parquet(landing)
+    job.process(frame(spark, "submissions", [(-1, "bot", 7, at())]), 0)
+    with measured_work(spark) as work:
+        job.process(spark.read.parquet(landing), 1)
+    assert work.rows_read < 3.2 * ROWS
+    with measured_work(spark) as work:
+        job.process(frame(spark, "submissions", [(-2, "bot", 7, at(days=730))]), 2)
+    assert sum(map(sum, work.shuffled_per_task)) < 20
+
+
 def test_profiles_read_the_raw_log_once(spark, awkward, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     profiles, submissions, problems = read_tables(spark, awkward, "user_profiles", "submissions", "problems")

@@ -73,3 +73,38 @@ def test_late_submissions_inside_and_between_sessions_that_span_days(spark, tmp_
     sessions = [(0, 84, 16, 2), (193, 193, 1, 1), (200, 200, 1, 1)]
     expected = [("ada", at(start * 3600), at(end * 3600), count, 0, tried) for start, end, count, tried in sessions]
     assert_same_rows(job.read(), expected)
+
+
+def test_a_batch_reaches_the_session_that_ended_just_before_its_first_day(spark, tmp_path):
+    job, midnight = PracticeSessions(spark, str(tmp_path)), 23 * 3600
+    for batch, part in enumerate([[0, midnight - 5400, midnight - 1800], [midnight - 3600], [midnight]]):
+        job.process(frame(spark, "submissions", [(second, "ada", 7, at(second)) for second in part]), batch)
+    assert_same_rows(job.read(), [("ada", at(0), at(0), 1, 0, 1), ("ada", at(midnight - 5400), at(midnight), 4, 0, 1)])
+
+
+def land_odd_batches(spark, job, landing: str) -> None:
+    """Rows made up for the tests: null ids, names, problems and times, repeated ids, and a batch without rows."""
+    first = [
+        (1, "ada", 7, at(-3000), "Accepted"),
+        (2, None, 7, at(days=9), "Accepted"),
+        (None, "bob", 8, at(days=9), None),
+        (3, "", None, at(days=9), "Accepted"),
+    ]
+    changed_copy = (2, "cy", 8, at(5, days=9), None)
+    later = [*first[1:], changed_copy, *[(4, None, 8, at(60, days=9), None)] * 2]
+    for rows in (first, [], later, [(5, "ada", 8, None, "Accepted"), (6, "bob", 8, at(days=20), "Accepted")]):
+        frame(spark, "submissions", rows).write.mode("append").parquet(landing)
+        job.catch_up(landing)
+
+
+def test_sessions_of_odd_rows(spark, tmp_path):
+    job = PracticeSessions(spark, str(tmp_path))
+    land_odd_batches(spark, job, str(tmp_path / "landing"))
+    expected = [
+        ("ada", at(-3000), at(-3000), 2, 2, 2),
+        (None, at(days=9), at(60, days=9), 2, 1, 2),
+        ("", at(days=9), at(days=9), 1, 1, 0),
+        ("bob", at(days=9), at(days=9), 2, 0, 1),
+        ("bob", at(days=20), at(days=20), 1, 1, 1),
+    ]
+    assert_same_rows(job.read(), expected)
