stream_solved_progress: stop regrouping stored problems

Symptom: Every batch worked out its users' stored progress again, and rewrote rows that had not changed.
Evidence: On 4,000,000 submissions, before this commit and the previous one, the job read 35,530,690 rows in 26 scans and 50 stages, shuffled 491 MB and took 65 CPU seconds; each stored problem was unpacked and shuffled with the new rows.
Fix: Only new submissions are grouped by problem. They are merged into the stored row, and a row without new submissions is not written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 774 s, shuffle 5.39 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4399 -> 3297 s, shuffle 33.52 -> 29.59 GB, spill 0.00 -> 0.00 GB, read 30.61 -> 23.91 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 943 -> 836 s, shuffle 4.84 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -112,28 +112,31 @@ class SolvedProgress(_LedgerJob):
         return self.table.read().drop("problems")
 
     def _fold(self, unseen: DataFrame, stored: DataFrame, batch: int) -> None:
-        added = with_problem(unseen, self._problems, "difficulty").select(
-            *self._KEYS,
-            "question_id",
-            F.when(F.col("accepted"), F.col("submitted_at")).alias("solved_at"),
-            F.lit(1).alias("submissions"),
-        )
-        # A stored row's submissions ride on its first problem.
-        earlier = stored.select("*", F.posexplode("problems")).select(
-            *self._KEYS, "key", "value", F.when(F.col("pos") == 0, F.col("submissions"))
-        )
-        progress = (
-            added.union(earlier)
+        solved_at = F.min(F.when(F.col("accepted"), F.col("submitted_at")))
+        added = (
+            with_problem(unseen, self._problems, "difficulty")
             .groupBy(*self._KEYS, "question_id")
-            .agg(F.sum("submissions").alias("submissions"), F.min("solved_at").alias("solved_at"))
+            .agg(F.count("*").alias("submissions"), F.struct("question_id", solved_at).alias("problem"))
+        )
+        # A stored row joins whole, so that its problems are not grouped again in every batch.
+        changed = (
+            added.unionByName(stored, allowMissingColumns=True)
             .groupBy(self._KEYS)
             .agg(
                 F.sum("submissions").alias("submissions"),
-                F.count("*").alias("tried"),
-                F.count("solved_at").alias("solved"),
-                F.max("solved_at").alias("last_new_solve"),
-                F.map_from_entries(F.collect_list(F.struct("question_id", "solved_at"))).alias("problems"),
+                F.map_from_entries(F.collect_list("problem")).alias("added"),
+                F.first("problems", ignorenulls=True).alias("earlier"),
             )
+            .filter(F.size("added") > 0)
+        )
+        merged = F.map_zip_with("added", "earlier", lambda _, new, old: F.least(new, old))
+        solves = F.array_compact(F.map_values("problems"))
+        progress = changed.withColumn("problems", F.coalesce(merged, "added")).withColumns(
+            {
+                "tried": F.size("problems").cast("bigint"),
+                "solved": F.size(solves).cast("bigint"),
+                "last_new_solve": F.array_max(solves),
+            }
         )
         self.table.upsert(progress, batch)
 

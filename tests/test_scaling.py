@@ -8,8 +8,8 @@ from solvelake.analytics import activity
 from solvelake.jobs.history import SubmissionHistory
 from solvelake.sources.batches import KeyedTable, Ledger
 from solvelake.sources.tables import read_table, read_tables
-from solvelake.streaming.submissions import PracticeSessions
-from tests.support import at, executed_plan, frame, measured_work
+from solvelake.streaming.submissions import PracticeSessions, SolvedProgress
+from tests.support import assert_same_rows, at, executed_plan, frame, measured_work
 
 ROWS, DAY = 120_000, 86_400
 
@@ -60,6 +60,18 @@ def test_a_later_batch_is_read_three_times_and_shuffles_no_old_session(spark, ma
     assert sum(map(sum, work.shuffled_per_task)) < 20
 
 
+def test_progress_regroups_no_stored_problem_and_writes_only_changed_rows(spark, tmp_path):
+    catalogue = [{"question_id": number, "difficulty": "Easy" if number % 2 else "Hard"} for number in range(500)]
+    job = SolvedProgress(spark, str(tmp_path), frame(spark, "problems", catalogue))
+    copy = (-1, "bob", 1, at())
+    job.process(frame(spark, "submissions", [copy, *((number, "ada", number, at()) for number in range(500))]), 0)
+    with measured_work(spark) as work:
+        job.process(frame(spark, "submissions", [copy, (500, "ada", 1, at(60), "Accepted")]), 1)
+    assert sum(map(sum, work.shuffled_per_task)) < 50
+    written = spark.read.parquet(str(tmp_path / "progress/changes/batch=1"))
+    assert_same_rows(written.select(job.read().columns), [("ada", "Easy", 251, 250, 1, at(60))])
+
+
 def test_profiles_read_the_raw_log_once(spark, awkward, configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     profiles, submissions, problems = read_tables(spark, awkward, "user_profiles", "submissions", "problems")

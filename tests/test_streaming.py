@@ -108,3 +108,27 @@ def test_sessions_of_odd_rows(spark, tmp_path):
         ("bob", at(days=20), at(days=20), 1, 1, 1),
     ]
     assert_same_rows(job.read(), expected)
+
+
+def test_progress_of_odd_rows(spark, tmp_path):
+    catalogue = frame(spark, "question_id bigint, difficulty string", [(7, "Easy"), (7, "Easy"), (8, None), (None, "")])
+    job = SolvedProgress(spark, str(tmp_path), catalogue)
+    land_odd_batches(spark, job, str(tmp_path / "landing"))
+    expected = [
+        ("ada", "Easy", 2, 1, 1, at(-3000)),
+        ("ada", None, 1, 1, 0, None),
+        (None, "Easy", 2, 1, 1, at(days=9)),
+        (None, None, 1, 1, 0, None),
+        ("bob", None, 3, 1, 1, at(days=20)),
+    ]
+    assert_same_rows(job.read(), expected)
+
+
+def test_a_late_solve_moves_the_last_new_solve_back(spark, tmp_path):
+    catalogue = frame(spark, "question_id bigint, difficulty string", [(7, "Easy"), (8, "Easy"), (9, "Easy")])
+    job = SolvedProgress(spark, str(tmp_path), catalogue)
+    first = [(1, "ada", 7, at(900), "Accepted"), (2, "ada", 8, at(500), "Accepted")]
+    late = [(3, "ada", 7, at(100), "Accepted"), (4, "ada", 8, at(50), None), (5, "ada", 9, at(950), None)]
+    for batch, rows in enumerate([first, late]):
+        job.process(frame(spark, "submissions", rows), batch)
+    assert_same_rows(job.read(), [("ada", "Easy", 5, 3, 2, at(500))])
