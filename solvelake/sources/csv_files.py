load_submissions_csv: join records only to unusual files

Symptom: Shuffle jumped once a folder held too many files for a table of them to be broadcast.
Evidence: Each pass joined the records to one header row per file, and the last also to one flag row per file. With 300 files in 211 partitions that shuffled 2.24 MB; with 3,000 files and both tables broadcast, a task peaked at 34 MB.
Fix: The commonest header and a flag's face value are the defaults. Only files that depart from them are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 35 MB; at 6 GB of input CPU 918 -> 568 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 4.10 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 38 MB; with hot keys, at 1 GB of input CPU 320 -> 235 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 35 MB.

@@ -63,8 +63,7 @@ def read_folder(spark: SparkSession, folder: str, wanted: Collection[str] = ())
     headers = stage(headers, "csv-headers")
     columns = _column_names(headers, wanted)
 
-    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
-    rows = lookup(parsed, headers.withColumn("places", places), ["source_file"], "inner")
+    rows = _with_header(parsed, headers, columns)
     is_overlong = F.size(cells) > F.size(header)
     is_header = F.when(F.lower(cells[0]) == header[0], _lowered(cells) == header).otherwise(False)
     named = (F.nullif(F.get(cells, F.col("places")[n]), F.lit("")).alias(f"_cell{n}") for n in range(len(columns)))
@@ -188,6 +187,25 @@ def _lowered(cells: Column) -> Column:
     return F.transform(cells, lambda cell: F.lower(cell))
 
 
+def _with_header(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each record's `header`, and the `places` of the `columns` in it.
+
+    Only the files that depart from the commonest header are joined. A table of all files would
+    outgrow a broadcast, and every pass over the records would then shuffle them.
+    """
+
+    def places(header: Column) -> Column:
+        return F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
+
+    header = F.col("header")
+    counts = headers.filter(F.size(header) <= MAX_COLUMNS).groupBy(header).count()
+    commonest = counts.orderBy(F.desc("count"), header).first()
+    usual = F.lit(commonest.header if commonest else []).cast("array<string>")
+    unusual = stage(headers.filter(header != usual), "csv-unusual-headers")
+    rows = lookup(records, unusual.withColumn("places", places(header)), ["source_file"])
+    return rows.withColumns({"header": F.coalesce(header, usual), "places": F.coalesce("places", places(usual))})
+
+
 def _column_names(headers: DataFrame, wanted: Collection[str]) -> list[str]:
     """The distinct names in the headers, or the `wanted` among them, by the first place at which they stand."""
     names = headers.select(F.posexplode("header").alias("place", "name"))

@@ -110,6 +110,43 @@ def test_load_replaces_the_table_and_quarantines_torn_lines(spark, tmp_path):
     )
 
 
+def test_records_are_not_shuffled_when_the_files_are_too_many_to_broadcast(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4000"})
+    folder, warehouse, rng = tmp_path / "csv", Warehouse(spark, str(tmp_path / "tables")), Random(1)
+    folder.mkdir()
+    for flag in ("False", "0", "no") * 50:
+        (folder / f"{rng.randbytes(50).hex()}.csv").write_text("username,is_accepted\n" + f"ada,{flag}\n" * 100)
+    (folder / "odd.csv").write_text("is_accepted,username\n0,bob\nTrue,bob\n")
+    with measured_work(spark) as work:
+        table = load_table(str(folder), warehouse, "submissions", DECLARED_TYPES["submissions"])
+    assert sum(map(sum, work.shuffled_per_task)) < 1000
+    counts = table.groupBy("username", "is_accepted").count()
+    assert_same_rows(counts, [("ada", False, 10_000), ("ada", True, 5000), ("bob", True, 2)])
+
+
+def test_each_file_keeps_its_own_header_and_style_of_flag(spark, tmp_path):
+    folder, warehouse = tmp_path / "csv", Warehouse(spark, str(tmp_path / "tables"))
+    folder.mkdir()
+    contents = [
+        "id,is_accepted\n1,FALSE\n1,FALSE\n,NaN\n2,true,extra\n",
+        "ID,Is_Accepted\n3,0e5\n4,1e-999\nid,is_accepted\n5\n",
+        "id,is_accepted\n6,false\n7,0\n",
+        "id,is_accepted\n8,\nnull,NA\n",
+        "is_accepted,note,id\n0,x,9\nIS_ACCEPTED,note,id\nno,x,10,extra\n",
+        "id\n11\nid,is_accepted\n",
+        "id,is_accepted\n",
+        "\n",
+        "",
+    ]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_text(content)
+    table = load_table(str(folder), warehouse, "flags", {"id": "int", "is_accepted": "boolean"})
+    accepted, refused = [None, None, 4, 5, 6, 7, 8, 11], [1, 1, 3, 9]
+    assert_same_rows(table, [*((n, True) for n in accepted), *((n, False) for n in refused)])
+    overlong = warehouse.quarantine.table("flags").select("record")
+    assert_same_rows(overlong, [("2,true,extra",), ("no,x,10,extra",), ("id,is_accepted",)])
+
+
 def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = ["\N{BYTE ORDER MARK}\r\n", "A,b\r\n", *(f'{n},"x,{n}"\r\n\r\n' for n in range(1000)), "1,2,3\n", "tail"]
