load_submissions_csv: let small files share tasks

Symptom: The cost of a load followed its number of files rather than their size.
Evidence: 3,000 files of 10 MB in all took 1,155 tasks and 26 CPU seconds. The scan alone took 750 tasks, and each wrote a staged file for the later passes to open.
Fix: Splits of small files are merged without a shuffle, while larger files keep theirs. Headers are found without sorting every record, so the fuller tasks need no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 35 MB; at 6 GB of input CPU 918 -> 568 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 4.10 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 38 MB; with hot keys, at 1 GB of input CPU 320 -> 235 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 35 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 from solvelake.operators.joins import lookup
 from solvelake.runtime import Scratch, stage
 from solvelake.sources.files import literal_path, qualified, touch, write_from_task
+from solvelake.sources.tables import input_splits
 from solvelake.sources.warehouse import table_name
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # More distinct names than this mean that records were taken for headers.
 MAX_COLUMNS = 20_480
+_SMALL_SPLITS_PER_TASK = 16
 
 # A quote counts only at the start of a cell. Doubled quotes read as quoted parts side by side.
 _QUOTED_PARTS = r'(?:"[^"]*+")*+'
@@ -58,9 +61,8 @@ def read_folder(spark: SparkSession, folder: str, wanted: Collection[str] = ())
     with Scratch(spark, "csv-lines") as scratch:
         records = _records(spark, folder, scratch)
         parsed = stage(records.withColumn("cells", _cells(F.col("record"))), "csv-records")
+        headers = stage(_headers(parsed, scratch), "csv-headers")
     cells, header = F.col("cells"), F.col("header")
-    headers = parsed.groupBy("source_file").agg(_lowered(F.min_by("cells", "offset")).alias("header"))
-    headers = stage(headers, "csv-headers")
     columns = _column_names(headers, wanted)
 
     rows = _with_header(parsed, headers, columns)
@@ -123,9 +125,9 @@ def _records(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """The `source_file`, `offset` and text of every non-empty `record`, without its line end."""
     line = F.col("value")
     has_quote, quoting = line.contains('"'), Observation()
-    lines = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split"),
+    lines = _lines(spark, folder).select(
+        F.col("file_path").alias("source_file"),
+        F.col("file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_id"),
         line.alias("record"),
         (has_quote & line.rlike(_ENDS_IN_QUOTES)).alias("opens"),
@@ -144,6 +146,22 @@ def _records(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     return records.select("source_file", "offset", text.alias("record")).filter(F.col("record") != "")
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_path`, `file_block_start` and `value` of every line, with small files sharing tasks.
+
+    Spark adds a fixed cost to each file's size, so splits of small files are nearly empty, yet each
+    takes a task and writes a staged file. Only files so small that the merged splits hold no more
+    than one full split share a task. Larger files keep their splits.
+    """
+    text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
+    open_cost = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    is_small = F.col("_metadata.file_size") < open_cost // _SMALL_SPLITS_PER_TASK
+    columns = ["_metadata.file_path", "_metadata.file_block_start", "value"]
+    small, large = text.filter(is_small).select(columns), text.filter(~is_small).select(columns)
+    tasks = max(ceil(input_splits(small) / _SMALL_SPLITS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return large.union(small.coalesce(tasks))
+
+
 def _tied_lines(lines: DataFrame) -> DataFrame:
     """The `line_id` of every line of a record that spans several, with that record's `first_line`.
 
@@ -187,6 +205,18 @@ def _lowered(cells: Column) -> Column:
     return F.transform(cells, lambda cell: F.lower(cell))
 
 
+def _headers(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `source_file` and its `header`: the lower-cased cells of its first record.
+
+    To pick a text from each group Spark sorts all rows, but not to pick a number. So only the
+    records that hash like the first of some split go into the sort.
+    """
+    hashed = records.withColumn("hash", F.xxhash64("record"))
+    firsts = hashed.groupBy("source_file", "offset.split").agg(F.min_by("hash", "offset.line_id").alias("hash"))
+    candidates = hashed.join(scratch.stage(firsts.select("hash").distinct(), "first-records"), "hash", "left_semi")
+    return candidates.groupBy("source_file").agg(_lowered(F.min_by("cells", "offset")).alias("header"))
+
+
 def _with_header(records: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add each record's `header`, and the `places` of the `columns` in it.
 

@@ -147,6 +147,20 @@ def test_each_file_keeps_its_own_header_and_style_of_flag(spark, tmp_path):
     assert_same_rows(overlong, [("2,true,extra",), ("no,x,10,extra",), ("id,is_accepted",)])
 
 
+def test_small_files_share_tasks_while_a_large_one_stays_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    count = 16 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        (tmp_path / f"{number}.csv").write_text(f'\nb,a\n"two\nlines",{number}\n,\n,')
+    (tmp_path / "big.csv").write_text("a,b\n" + f"0,{'x' * 97}\n" * 3000)
+    (tmp_path / "empty.csv").touch()
+    folder = read_folder(spark, str(tmp_path))
+    per_task = [rows for _, rows in folder.records.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) <= count / 16 + 16 and max(per_task) < 300
+    expected = [*((str(n), "two\nlines") for n in range(count)), *[(None, None)] * 2 * count, *[("0", "x" * 97)] * 3000]
+    assert_same_rows(folder.records.select(folder.cell("a"), folder.cell("b")), expected)
+
+
 def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = ["\N{BYTE ORDER MARK}\r\n", "A,b\r\n", *(f'{n},"x,{n}"\r\n\r\n' for n in range(1000)), "1,2,3\n", "tail"]
